@@ -21,7 +21,7 @@ def ingest_extracts_as_ready(spark: SparkSession, folder: str) -> DataFrame:
     store_folder = scratch_folder(spark, "store")
     ingest_as_ready(
         stream_table(spark, folder, "extract_files"),
-        lambda session: read_table(session, folder, "download_requests"),
+        lambda batch: read_table(batch.sparkSession, folder, "download_requests"),
         store_folder,
         Selection(PROGRAMS),
     ).awaitTermination()

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library also runs on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or start a session. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("fundtrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session within a block, and then put back what was there."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.jobs.ingest import Selection, load_extracts
@@ -12,19 +12,18 @@ from fundtrail.streaming.runner import start_stream
 
 def ingest_as_ready(
     files: DataFrame,
-    read_requests: Callable[[SparkSession], DataFrame],
+    requests_for: Callable[[DataFrame], DataFrame],
     store_folder: str,
     selection: Selection,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the store equal to a batch load of all the files seen so far.
 
-    The requests are read anew for every batch. A file that lands before its request is marked finished is passed
-    over; a batch load into the same store picks it up later.
+    `requests_for` gives the download requests for a batch of files. A file that lands before its request is marked
+    finished is passed over; a batch load into the same store picks it up later.
     """
 
     def load(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        load_extracts(batch, read_requests(spark), ExtractStore(spark, store_folder), selection)
+        load_extracts(batch, requests_for(batch), ExtractStore(batch.sparkSession, store_folder), selection)
 
     return start_stream(files, load, store_folder, every=every)

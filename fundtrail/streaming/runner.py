@@ -1,11 +1,12 @@
 """Starting a stream whose batches go to a function."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fundtrail.session import temporary_settings
+
 
 def start_stream(
     stream: DataFrame,
@@ -23,21 +24,6 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(lambda batch, _: handle(batch))
-    with _settings(stream.sparkSession, settings or {}):
+    # A query copies its session's settings when it starts, so they can be put back straight away.
+    with temporary_settings(stream.sparkSession, settings or {}):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies its session's settings when it starts, so they can be put back straight away."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
