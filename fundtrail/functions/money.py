@@ -67,8 +67,8 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName, *, half_even: bool)
     """
     part, whole = as_column(part), as_column(whole)
     dividend, divisor = F.abs(part) * 1000, F.abs(whole)
-    remainder = F.try_mod(dividend, divisor)
-    tenths = F.try_divide(dividend - remainder, divisor)
+    tenths = F.floor(F.try_divide(dividend, divisor))
+    remainder = dividend - tenths * divisor
     if half_even:
         rounds_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (tenths % 2 == 1))
     else:

@@ -12,7 +12,7 @@ from fundtrail.functions import ColumnOrName, as_column
 from fundtrail.schema import ACTION_DATE, SEQUENCE, YEAR
 
 _FILE_ORDER = f"{YEAR} * {10**20}BD + {SEQUENCE}"
-_OLDER_THAN_ANY_DAY = 90_000_000
+_AFTER_ANY_DAY = 90_000_000
 
 
 def file_order() -> Column:
@@ -22,7 +22,12 @@ def file_order() -> Column:
 
 def newest_first() -> Column:
     """Ascends from the latest action date to the earliest, then undated rows; ties are in file order."""
-    return F.expr(f"coalesce(-unix_date({ACTION_DATE}), {_OLDER_THAN_ANY_DAY}) * {10**30}BD + {_FILE_ORDER}")
+    return F.expr(f"coalesce(-unix_date({ACTION_DATE}), {_AFTER_ANY_DAY}) * {10**30}BD + {_FILE_ORDER}")
+
+
+def oldest_first() -> Column:
+    """Ascends from the earliest action date to the latest, then undated rows; ties are in file order."""
+    return F.expr(f"coalesce(unix_date({ACTION_DATE}), {_AFTER_ANY_DAY}) * {10**30}BD + {_FILE_ORDER}")
 
 
 def first_known(value: ColumnOrName, order: Column) -> Column:

@@ -2,11 +2,9 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from fundtrail.functions.money import total
 from fundtrail.operators import cohorts, deobligations, seasonality, spending, transactions
 from fundtrail.operators.cleaning import Conformed, conform
 from fundtrail.operators.status import OutlayRule, award_outlay, funded_awards
+from fundtrail.scaling.parallel import run_side_by_side
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, END_DATE, OUTLAY, RECIPIENT, SEQUENCE, STATE, YEAR
 from fundtrail.sources.extract_store import with_load_order
 from fundtrail.sources.report_files import read_section, section_schema, write_section
@@ -103,10 +102,7 @@ def write_report(rows: DataFrame, folder: str, as_of: datetime, *, source: str =
                 logger.info("Section %s stays empty for want of %s", name, ", ".join(absent))
             write_section(no_rows(spark, section_schema(name)) if absent else builders[name](), folder, name)
 
-        with ThreadPoolExecutor(len(REQUIRED_COLUMNS)) as pool:
-            writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in REQUIRED_COLUMNS]
-        for written in writes:
-            written.result()
+        run_side_by_side(spark, [partial(write, name) for name in REQUIRED_COLUMNS])
     finally:
         awards.unpersist()
         months.unpersist()
@@ -142,9 +138,8 @@ def _metadata(download: Conformed, as_of: datetime, source: str) -> DataFrame:
         "obligation_column": download.sources.get(AMOUNT),
         "outlay_column": download.sources.get(OUTLAY),
     }
-    years = download.ledger.select(YEAR).distinct().agg(F.sort_array(F.collect_list(YEAR)).alias("fiscal_years"))
-    labelled = years.withColumn("fiscal_years_string", fiscal_years_label("fiscal_years"))
-    return labelled.withColumns({name: F.lit(text).cast("string") for name, text in texts.items()})
+    years = spending.fiscal_years(download.ledger).withColumn("fiscal_years_string", fiscal_years_label("fiscal_years"))
+    return years.withColumns({name: F.lit(text).cast("string") for name, text in texts.items()})
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:

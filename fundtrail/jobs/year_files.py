@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
 from fundtrail.scaling.bounded import collect_bounded
+from fundtrail.scaling.parallel import across_all_cores
 from fundtrail.schema import AWARDS
 from fundtrail.sources import year_files
 from fundtrail.sources.store import NothingStoredError
@@ -20,7 +21,7 @@ def load_ledger(files: DataFrame, report_folder: str, kind: str = AWARDS) -> Dat
     Each file's row count, null if it is unreadable, is written to `<report_folder>/year_files`, and the years found
     are logged. It is an error if no file has a fitting name.
     """
-    matching = year_files.of_kind(files, kind)
+    matching = across_all_cores(year_files.of_kind(files, kind))
     inventory, path = year_files.inventory(matching), f"{report_folder}/year_files"
     inventory.write.json(path, mode="overwrite", ignoreNullFields=False)
     per_year = (

@@ -36,4 +36,4 @@ def deobligation_risk(ledger: DataFrame, last_training_cohort: int) -> DataFrame
     )
     is_training = F.col(COHORT) <= last_training_cohort
     model = ShareModel.fit(awards.where(is_training), list(features), F.col("had_deobligation").cast("double"))
-    return model.predict(awards.where(~is_training), "risk")
+    return awards.where(~is_training).withColumn("risk", model.prediction()).drop(*features)

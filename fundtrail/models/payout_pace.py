@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.money import is_deobligation
 from fundtrail.models.shares import ShareModel, size_class
-from fundtrail.operators.status import award_totals, first_funded_on, latest
+from fundtrail.operators.status import award_totals, first_funded_on
 from fundtrail.scaling.bounded import top_per_group
 from fundtrail.schema import AWARD, AWARD_TYPE, COHORT, OUTLAY, PROGRAM
 from fundtrail.workspace import materialize
@@ -22,6 +22,11 @@ def _clipped(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def _code_of_award(column: str) -> Column:
+    """One of the codes on an award's rows, which rarely differ. As a hash, it is aggregated without sorting."""
+    return F.max(F.when(F.isnotnull(column), F.hash(column)))
+
+
 def _features(as_of: datetime) -> dict[str, Column]:
     age_days = F.datediff(F.lit(as_of.date().isoformat()), "funded_on")
     term_days = F.datediff("end_date", "funded_on")
@@ -40,8 +45,8 @@ def expected_pace(ledger: DataFrame, as_of: datetime) -> DataFrame:
     has not learnt from.
     """
     categories = {
-        PROGRAM: latest(ledger, PROGRAM),
-        AWARD_TYPE: latest(ledger, AWARD_TYPE),
+        PROGRAM: _code_of_award(PROGRAM),
+        AWARD_TYPE: _code_of_award(AWARD_TYPE),
         "was_reduced": F.bool_or(is_deobligation()),
     }
     totals = award_totals(
@@ -64,7 +69,7 @@ def expected_pace(ledger: DataFrame, as_of: datetime) -> DataFrame:
         )
     )
     model = ShareModel.fit(awards.where("NOT held_out"), [*categories, *classes], "paid_share")
-    return model.predict(awards, "expected_share")
+    return awards.withColumn("expected_share", model.prediction()).drop(*model.features)
 
 
 def slow_spenders(pace: DataFrame, size: int = SLOW_SPENDERS_PER_COHORT) -> DataFrame:

@@ -1,18 +1,19 @@
 """A logistic model of a share or chance from categorical features."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions import ColumnOrName
 from fundtrail.workspace import materialize
 
-HASHED_FEATURES = 2**14
+# Categories are hashed into this many slots, which bounds the model's size whatever the data holds.
+SLOTS = 2**14
 MAX_ITERATIONS = 30
 
 # The ridge penalty, as a number of examples: a category seen much less often than this has little effect.
@@ -24,46 +25,51 @@ def size_class(amount: ColumnOrName) -> Column:
     return F.floor(F.log2(amount))
 
 
-def _encoded(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Hashing needs no vocabulary, and gives null and unseen categories no effect."""
-    categories = rows.withColumns({name: F.col(name).cast("string") for name in features})
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(categories)
+def _slots(features: Sequence[str]) -> list[Column]:
+    """The slot of each feature's value. Null is a category like any other."""
+    return [F.pmod(F.hash(F.lit(name), name), F.lit(SLOTS)) for name in features]
 
 
 @dataclass(frozen=True)
 class ShareModel:
+    """Log-odds as an intercept plus an effect for each slot. A category that training never saw has none."""
+
     features: tuple[str, ...]
-    regression: LogisticRegressionModel | None
+    intercept: float
+    effects: dict[int, float]
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], target: ColumnOrName) -> "ShareModel":
-        """Learn a `target` that lies between 0 and 1.
+        """Learn a `target` that lies between 0 and 1. Without examples, the model predicts 0.
 
         Examples with equal features are merged into a weighted success and a weighted failure. That gives the same
-        fit, and the iterations then cost no more for a billion awards than for a million.
+        fit, and the cost of an iteration then depends on the number of feature combinations, not of awards.
         """
         cells = materialize(
-            examples.groupBy(*features).agg(F.sum(target).alias("successes"), F.count("*").alias("examples"))
+            examples.groupBy(*features)
+            .agg(F.sum(target).alias("successes"), F.count("*").alias("examples"))
+            .select(F.array(*_slots(features)).cast("array<string>").alias("slots"), "successes", "examples")
         )
-        example_count = cells.agg(F.sum("examples")).first()[0]
-        if not example_count:
-            return cls(tuple(features), None)
-        outcomes = cells.selectExpr(*features, "stack(2, 1D, successes, 0D, examples - successes) AS (label, weight)")
-        learner = LogisticRegression(
+        seen = dict(cells.select(F.explode("slots").alias("slot"), "examples").groupBy("slot").sum().collect())
+        if not seen:
+            return cls(tuple(features), float("-inf"), {})
+
+        vocabulary, example_count = sorted(seen), sum(seen.values()) / len(features)
+        outcomes = cells.selectExpr("slots", "stack(2, 1D, successes, 0D, examples - successes) AS (label, weight)")
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "slots", "features")
+        fitted = LogisticRegression(
             family="binomial",
             weightCol="weight",
             regParam=PRIOR_EXAMPLES / example_count,
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=1e-4,
-        )
-        return cls(tuple(features), learner.fit(_encoded(outcomes.where("weight > 0"), features)))
-
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Replace the features by the predicted share, which is 0 if there was nothing to learn from."""
-        kept = [name for name in rows.columns if name not in self.features]
-        if self.regression is None:
-            return rows.select(*kept, F.lit(0.0).alias(output))
-        scored = self.regression.transform(_encoded(rows, self.features))
-        return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias(output))
+        ).fit(encoder.transform(outcomes.where("weight > 0")))
+        return cls(tuple(features), fitted.intercept, dict(zip(map(int, vocabulary), fitted.coefficients.toArray())))
+
+    def prediction(self) -> Column:
+        """The predicted share of a row that has the features, as a plain expression."""
+        table = json.dumps([self.effects.get(slot, 0) for slot in range(SLOTS)])
+        effects = F.from_json(F.lit(table), "array<double>")
+        log_odds = sum((effects[slot] for slot in _slots(self.features)), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))

@@ -12,25 +12,31 @@ from fundtrail.operators.status import OutlayRule, award_outlay
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, CITY, OFFICE, RECIPIENT, STATE, YEAR
 
 
-def rollup(ledger: DataFrame, rule: OutlayRule = OutlayRule.OLDEST) -> DataFrame:
+def rollup(
+    ledger: DataFrame,
+    described_by: Sequence[str] = (RECIPIENT, CITY, STATE, OFFICE),
+    rule: OutlayRule = OutlayRule.OLDEST,
+) -> DataFrame:
     """One row per award id; rows without an id form one award.
 
-    Recipient, place and office are those of the newest row, even where they are null. `fiscal_years` is a sorted
+    The columns `described_by` are those of the newest row, even where they are null. `fiscal_years` is a sorted
     array. The award browser shows the oldest outlay reported, so `unspent` can differ from the cohort reports.
     """
-    order = newest_first()
     obligations, outlays = total(AMOUNT), award_outlay(ledger, rule)
-    return ledger.groupBy(AWARD).agg(
-        *(F.min_by(name, order).alias(name) for name in (RECIPIENT, CITY, STATE, OFFICE)),
-        F.sort_array(F.collect_set(YEAR)).alias("fiscal_years"),
-        obligations.alias("obligations"),
-        outlays.alias("outlays"),
-        (obligations - outlays).alias("unspent"),
-        percent(outlays, obligations).alias("outlay_rate"),
-        F.min(ACTION_DATE).alias("first_action_date"),
-        F.max(ACTION_DATE).alias("last_action_date"),
-        F.count("*").alias("transaction_count"),
-    )
+    measures = {
+        "fiscal_years": F.sort_array(F.collect_set(YEAR)),
+        "obligations": obligations,
+        "outlays": outlays,
+        "unspent": obligations - outlays,
+        "outlay_rate": percent(outlays, obligations),
+        "first_action_date": F.min(ACTION_DATE),
+        "last_action_date": F.max(ACTION_DATE),
+        "transaction_count": F.count("*"),
+    }
+    newest = F.min_by(F.struct(*described_by), newest_first()).alias("newest")
+    # Picking text makes Spark aggregate by sorting. Ids share long prefixes, so they sort faster behind their hash.
+    awards = ledger.groupBy(F.hash(AWARD), AWARD).agg(newest, *(value.alias(name) for name, value in measures.items()))
+    return awards.select(AWARD, "newest.*", *measures)
 
 
 def displayed_columns() -> dict[str, Column]:

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.operators.views import DEFAULT_PAGE_SIZE, NUMBER_SORT_COLUMNS, View, searchable, sort_value
-from fundtrail.scaling.slices import Order, number_rows
+from fundtrail.scaling.slices import Order, number_rows, rows_at
 from fundtrail.schema import AWARD, EXPLORER_VIEWS
 from fundtrail.workspace import materialize
 
@@ -46,7 +46,7 @@ def paginate(awards: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame
 
 def pages(awards: DataFrame, views: Iterable[View]) -> DataFrame:
     """The page of each view: `view_id`, the award's `position` among the view's matches, then the award's columns."""
-    return _in_passes(_pages, materialize(awards), views)
+    return _in_passes(_pages, awards, views)
 
 
 def page_info(awards: DataFrame, views: Iterable[View]) -> DataFrame:
@@ -57,19 +57,28 @@ def page_info(awards: DataFrame, views: Iterable[View]) -> DataFrame:
 def _in_passes(
     serve: Callable[[DataFrame, Sequence[View]], DataFrame], awards: DataFrame, views: Iterable[View]
 ) -> DataFrame:
-    served = [serve(awards, batch) for batch in batched(views, VIEWS_PER_PASS)]
-    return reduce(DataFrame.unionByName, served) if served else serve(awards.limit(0), [View()]).limit(0)
+    """Serve the views a batch at a time, which keeps each plan small however many there are."""
+    batches = list(batched(views, VIEWS_PER_PASS))
+    if not batches:
+        return _in_passes(serve, awards.limit(0), [View()]).limit(0)
+    awards = materialize(awards) if len(batches) > 1 else awards
+    return reduce(DataFrame.unionByName, (serve(_matched(awards, batch), batch) for batch in batches))
 
 
-def _page_info(awards: DataFrame, views: Sequence[View]) -> DataFrame:
-    def counted(view: View) -> Column:
+def _matched(awards: DataFrame, views: Sequence[View]) -> DataFrame:
+    """Add `_kept_by`, which holds for each of the views its id if it keeps the award, and null otherwise."""
+    kept_by = F.array(*(F.when(view.condition(), F.expr(f"{view.view_id:d}L")) for view in views))
+    return searchable(awards).select(*awards.columns, kept_by.alias("_kept_by"))
+
+
+def _page_info(matched: DataFrame, views: Sequence[View]) -> DataFrame:
+    def counted(place: int, view: View) -> str:
         number, size = view.page
-        settings = f"struct({view.view_id:d}L AS view_id, {number:d}L AS number, {size:d}L AS size)"
-        return F.expr(settings).withField("matches", F.count_if(view.condition()))
+        return f"({view.view_id:d}L, {number:d}L, {size:d}L, count(_kept_by[{place}]))"
 
+    counts = matched.agg(F.expr(f"array({', '.join(starmap(counted, enumerate(views)))}) AS views"))
     has_rows = "size >= 1 AND number >= 1 AND (number - 1) * size < matches"
-    counts = searchable(awards).agg(F.array(*map(counted, views)).alias("views")).select(F.inline("views"))
-    return counts.selectExpr(
+    return counts.selectExpr("inline(views) AS (view_id, number, size, matches)").selectExpr(
         "view_id",
         "matches AS total_records",
         "if(size >= 1, (matches + size - 1) div size, 0) AS total_pages",
@@ -78,27 +87,25 @@ def _page_info(awards: DataFrame, views: Sequence[View]) -> DataFrame:
     )
 
 
-def _pages(awards: DataFrame, views: Sequence[View]) -> DataFrame:
+def _pages(matched: DataFrame, views: Sequence[View]) -> DataFrame:
     """Line the views' matches up one view after another; every page is then a range of positions in that line."""
-    by_id = {view.view_id: view for view in views}
-    if len(by_id) < len(views):
+    if len({view.view_id for view in views}) < len(views):
         raise ValueError("Views that are served together need different ids")
-    wanted, rows_before, line_length = [], {}, 0
-    for info in sorted(_page_info(awards, views).where("showing_start > 0").collect()):
-        wanted.append(range(line_length + info.showing_start, line_length + info.showing_end + 1))
+    columns = matched.drop("_kept_by").columns
+    matched = materialize(matched)
+    spans, rows_before, line_length = [], {}, 0
+    for info in sorted(_page_info(matched, views).where("showing_start > 0").collect()):
+        spans.append(range(line_length + info.showing_start, line_length + info.showing_end + 1))
         rows_before[info.view_id] = F.lit(line_length)
         line_length += info.total_records
 
-    shown = [by_id[view_id] for view_id in rows_before]
-    line = _matches(awards, shown).withColumns({**_sort_slots(shown), "_no_id": F.isnull(AWARD)})
-    numbered = number_rows(line, _VIEW_ORDER, row_count=line_length, only=wanted)
-    return numbered.select("view_id", (F.col("position") - _per_view(rows_before)).alias("position"), *awards.columns)
-
-
-def _matches(awards: DataFrame, views: Sequence[View]) -> DataFrame:
-    """One row per view and award that it keeps."""
-    keeping = F.array(*(F.when(view.condition(), view.view_id) for view in views)).cast("array<bigint>")
-    return searchable(awards).select(F.explode(keeping).alias("view_id"), *awards.columns).where(F.isnotnull("view_id"))
+    line = (
+        matched.select(F.explode("_kept_by").alias("view_id"), *columns)
+        .where(F.col("view_id").isin(*rows_before))
+        .withColumns({**_sort_slots(views), "_no_id": F.isnull(AWARD)})
+    )
+    shown = rows_at(line, _VIEW_ORDER, spans, line_length)
+    return shown.select("view_id", (F.col("position") - _per_view(rows_before)).alias("position"), *columns)
 
 
 def _sort_slots(views: Sequence[View]) -> dict[str, Column]:

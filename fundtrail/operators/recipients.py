@@ -17,16 +17,15 @@ def identity_groups(ledger: DataFrame) -> DataFrame:
         ledger.where(F.isnotnull(RECIPIENT)).groupBy(RECIPIENT, AWARD).agg(F.sum(AMOUNT).alias("net"))
     )
     # Linking every name of an award to its lowest one connects them without listing their pairs.
-    links = with_group_values(holdings.where(F.isnotnull(AWARD)), AWARD, F.min(RECIPIENT).alias("lowest_name"))
+    links = with_group_values(holdings.where(F.isnotnull(AWARD)), AWARD, lowest_name=F.min(RECIPIENT))
     members = connected_components(links.select(RECIPIENT, "lowest_name")).withColumnRenamed("node", RECIPIENT)
     names = materialize(
         holdings.groupBy(RECIPIENT)
-        .agg(F.sum("net").alias("net"))
+        .agg(total("net").alias("net"))
         .join(members, RECIPIENT, "left")
         .select(RECIPIENT, F.coalesce("root", RECIPIENT).alias("group_name"), "net")
     )
-    grouped = with_group_values(names, "group_name", F.count("*").alias("group_size"), total("net").alias("group_net"))
-    return grouped.drop("net")
+    return with_group_values(names, "group_name", group_size=F.count("*"), group_net=F.sum("net")).drop("net")
 
 
 def plain_form(name: ColumnOrName) -> Column:

@@ -21,12 +21,17 @@ def unique_awards() -> Column:
     return F.count_distinct(AWARD).alias("unique_awards")
 
 
+def fiscal_years(ledger: DataFrame) -> DataFrame:
+    """One row with the sorted array `fiscal_years`."""
+    return ledger.select(YEAR).distinct().agg(F.sort_array(F.collect_list(YEAR)).alias("fiscal_years"))
+
+
 def summary(ledger: DataFrame) -> DataFrame:
     """One row of headline figures. Rows with an amount of exactly 0 do not count as transactions."""
     return ledger.agg(
         F.count_if(is_not_zero()).alias("total_transactions"),
         unique_awards(),
-        years_label(F.sort_array(F.collect_set(YEAR))).alias("fiscal_years"),
+        years_label(fiscal_years(ledger).scalar()).alias("fiscal_years"),
         F.min(ACTION_DATE).alias("date_start"),
         F.max(ACTION_DATE).alias("date_end"),
         committed().alias("total_obligated"),

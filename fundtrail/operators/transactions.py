@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.fiscal import fiscal_month_of, fiscal_year_of, month_label
 from fundtrail.functions.money import is_obligation, or_zero, transaction_type
-from fundtrail.functions.ordering import last_known
+from fundtrail.functions.ordering import last_known, oldest_first
 from fundtrail.scaling.bounded import broadcast_if_small
 from fundtrail.scaling.hot_keys import with_group_values
 from fundtrail.scaling.slices import SLICE, Order, Slicing, number_rows
@@ -70,7 +70,7 @@ def award_ids(ledger: DataFrame, condition: Column) -> DataFrame:
 
 def of_funded_awards(ledger: DataFrame) -> DataFrame:
     """The whole history of every award that has a positive amount. Rows without an id count as one award."""
-    return with_group_values(ledger, AWARD, F.bool_or(is_obligation()).alias("_funded")).where("_funded").drop("_funded")
+    return with_group_values(ledger, AWARD, _funded=F.max(is_obligation())).where("_funded").drop("_funded")
 
 
 def select_extract(
@@ -83,7 +83,7 @@ def select_extract(
     award_types: Sequence[str] = (),
 ) -> DataFrame:
     """The rows dated from `start` to `end` that match every non-empty list. The filters reach the scan."""
-    selected = ledger.where(F.col(ACTION_DATE).between(start, end))
+    selected = ledger.where(F.col(ACTION_DATE).between(start.isoformat(), end.isoformat()))
     for column, allowed in ((AGENCY, agencies), (PROGRAM, programs), (AWARD_TYPE, award_types)):
         if allowed:
             selected = selected.where(F.col(column).isin(*allowed))
@@ -149,7 +149,7 @@ def _carried_over(actions: DataFrame, slicing: Slicing) -> DataFrame:
         .agg(
             F.count("*").alias("actions"),
             F.sum(AMOUNT).alias("net"),
-            last_known(END_DATE, F.struct(*_AWARD_HISTORY.columns[1:])).alias("end"),
+            last_known(END_DATE, oldest_first()).alias("end"),
             F.max(ACTION_DATE).alias("date"),
         )
     )

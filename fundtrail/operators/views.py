@@ -21,11 +21,13 @@ DEFAULT_PAGE_SIZE = 25
 TEXT_SORT_COLUMNS = (RECIPIENT, CITY, STATE, AWARD, "fiscal_years")
 NUMBER_SORT_COLUMNS = ("obligations", "outlays", "unspent", "outlay_rate")
 
-_BASIC_SEARCH_COLUMNS = {"_recipient_text": RECIPIENT, "_city_text": CITY, "_award_text": AWARD}
-_GRID_SEARCH_COLUMN = "_row_text"
+_BASIC_TEXTS = {"_recipient_text": RECIPIENT, "_city_text": CITY, "_award_text": AWARD}
 
 # The grid's cells from left to right. A quoted phrase can run from one into the next.
-_GRID_CELLS = (RECIPIENT, CITY, STATE, AWARD, "obligated", "outlayed", "unspent", "outlay_percent", "fiscal_years")
+_NAME_CELLS = (RECIPIENT, CITY, STATE, AWARD)
+_NUMBER_CELLS = ("obligated", "outlayed", "unspent", "outlay_percent", "fiscal_years")
+_NUMBER_CHARACTERS = "0123456789$,.%- "
+_GRID_TEXTS = {"_names_text": _NAME_CELLS, "_row_text": _NAME_CELLS + _NUMBER_CELLS}
 
 
 def search_terms(query: str) -> list[str]:
@@ -35,10 +37,9 @@ def search_terms(query: str) -> list[str]:
 
 def searchable(awards: DataFrame) -> DataFrame:
     """Add the lower-cased texts that searches look at, so that many views share the work of making them."""
-    displayed = displayed_columns()
-    row_text = F.concat_ws("  ", *(F.coalesce(displayed[name], F.lit("")) for name in _GRID_CELLS))
-    texts = {**_BASIC_SEARCH_COLUMNS, _GRID_SEARCH_COLUMN: row_text}
-    return awards.withColumns({name: F.lower(text) for name, text in texts.items()})
+    cells = {name: F.coalesce(text, F.lit("")) for name, text in displayed_columns().items()}
+    rows = {name: F.concat_ws("  ", *map(cells.get, joined)) for name, joined in _GRID_TEXTS.items()}
+    return awards.withColumns({name: F.lower(text) for name, text in (_BASIC_TEXTS | rows).items()})
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class View:
 
     def filter(self, awards: DataFrame) -> DataFrame:
         """All the rows of the award table that the view keeps, unsorted and unpaged."""
-        return searchable(awards).where(self.condition()).drop(*_BASIC_SEARCH_COLUMNS, _GRID_SEARCH_COLUMN)
+        return searchable(awards).where(self.condition()).drop(*_BASIC_TEXTS, *_GRID_TEXTS)
 
     def condition(self) -> Column:
         """Whether a row of the `searchable` award table is kept."""
@@ -75,10 +76,10 @@ class View:
         if self.page_style == BASIC and self.spend_status in ("unspent", "fullyspent"):
             conditions.append(F.expr("unspent > 0" if self.spend_status == "unspent" else "unspent <= 0"))
         if self.search_text and self.page_style == BASIC:
-            found = (_contains(name, self.search_text) for name in _BASIC_SEARCH_COLUMNS)
+            found = (_contains(name, self.search_text) for name in _BASIC_TEXTS)
             conditions.append(reduce(operator.or_, found))
         elif self.search_text:
-            conditions.extend(_contains(_GRID_SEARCH_COLUMN, term) for term in search_terms(self.search_text))
+            conditions.extend(_grid_conditions(search_terms(self.search_text)))
         return reduce(operator.and_, conditions, F.lit(True))
 
     @property
@@ -102,5 +103,12 @@ def sort_value(column: str) -> Column:
     return F.lower(F.coalesce(text, F.lit("0")))
 
 
+def _grid_conditions(terms: Sequence[str]) -> list[Column]:
+    """A term that ends in a letter cannot reach into the number cells. It goes first and spares their formatting."""
+    in_names = [term for term in terms if term[-1:] not in _NUMBER_CHARACTERS]
+    anywhere = [term for term in terms if term not in in_names]
+    return [_contains("_names_text", term) for term in in_names] + [_contains("_row_text", term) for term in anywhere]
+
+
 def _contains(column: str, term: str) -> Column:
     return F.contains(column, F.lower(F.lit(term)))

@@ -16,14 +16,15 @@ from fundtrail.sources.report_files import write_section
 from fundtrail.sources.tables import read_ledger, read_table
 from fundtrail.workspace import scratch_folder
 
-_IDENTITY = (AWARD, RECIPIENT, CITY, STATE)
+_DESCRIPTION = (RECIPIENT, CITY, STATE)
+_IDENTITY = (AWARD, *_DESCRIPTION)
 _BALANCE = ("obligations", "outlays", "unspent")
 _BROWSED = (*_IDENTITY, *_BALANCE, "outlay_rate", "fiscal_years")
 _GRID_COLUMNS = (*_IDENTITY, "obligated", "outlayed", "unspent", "outlay_percent", "fiscal_years")
 
 
 def _awards(spark: SparkSession, folder: str) -> DataFrame:
-    return awards.rollup(read_ledger(spark, folder))
+    return awards.rollup(read_ledger(spark, folder), _DESCRIPTION)
 
 
 def _awards_through_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def _with_years_as_text(rows: DataFrame) -> DataFrame:
 @query
 def award_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per award: recipient, years, and money committed, paid and unspent."""
-    return _with_years_as_text(_awards(spark, folder))
+    return _with_years_as_text(awards.rollup(read_ledger(spark, folder)))
 
 
 @query
@@ -55,7 +56,7 @@ def awards_per_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def explorer_facets(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted choices of the award browser's state and year filters."""
-    return awards.facets(_awards(spark, folder))
+    return awards.facets(awards.rollup(read_ledger(spark, folder), [STATE]))
 
 
 @query
@@ -88,7 +89,7 @@ def award_listing_export(spark: SparkSession, folder: str, columns: Sequence[str
 @query
 def paginate_all_awards(spark: SparkSession, folder: str) -> DataFrame:
     """Every award's page and place in the listing, with the most unspent money first."""
-    return pages.paginate(_awards(spark, folder).select(AWARD, RECIPIENT, "unspent"))
+    return pages.paginate(awards.rollup(read_ledger(spark, folder), [RECIPIENT]).select(AWARD, RECIPIENT, "unspent"))
 
 
 @query

@@ -5,6 +5,7 @@ Beyond" (2014), whose number of passes grows with the logarithm of a component's
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.scaling.hot_keys import with_group_values
+from fundtrail.scaling.hot_keys import find_hot_keys, with_group_values
 from fundtrail.workspace import materialize
 
+BATCHES_MERGED_TOGETHER = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes, give (`node`, `root`), where `root` is the lowest node of the component.
@@ -24,13 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = _merged(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
     while not _is_settled(links):
-        links = _merged(_small_star(_merged(_large_star(links))))
+        # The large-star step gives no node more lower neighbours, so the same hubs hold for both steps.
+        hubs = find_hot_keys(_both_directions(links), "node")
+        links = _merged(_small_star(_large_star(links, hubs), hubs))
     return links
 
 
 def _merged(links: DataFrame) -> DataFrame:
-    distinct = links.where("node != root").distinct()
-    return materialize(distinct.mapInArrow(_merge_within_batches, "node string, root string").distinct())
+    return materialize(links.where("node != root").mapInArrow(_merge_nearby, "node string, root string").distinct())
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -43,23 +47,24 @@ def _is_settled(links: DataFrame) -> bool:
     return nodes.where("open").isEmpty()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: list[str]) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    around = with_group_values(_both_directions(links), "node", F.min("neighbour").alias("lowest"))
+    around = with_group_values(_both_directions(links), "node", hubs, lowest=F.min("neighbour"))
     return around.where("neighbour > node").selectExpr("neighbour AS node", "least(lowest, node) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list[str]) -> DataFrame:
     """Hand each node's lower neighbours over to its lowest one."""
-    below = with_group_values(links, "node", F.min("root").alias("lowest"))
+    below = with_group_values(links, "node", hubs, lowest=F.min("root"))
     return below.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
-def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse the chains that happen to lie within one batch, which saves whole passes and adds no link."""
-    for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+def _merge_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse the chains that happen to lie within a few batches, which saves whole passes and adds no link."""
+    for nearby in batched(batches, BATCHES_MERGED_TOGETHER):
+        ends = [column.combine_chunks() for column in pa.Table.from_batches(nearby).columns]
+        nodes = pc.unique(pa.concat_arrays(ends)).sort()
+        left, right = (pc.index_in(column, nodes).to_numpy() for column in ends)
         roots = np.arange(len(nodes))
         while np.any(roots[left] != roots[right]):
             np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))

@@ -1,30 +1,43 @@
 """Give every row the aggregates of its group without bringing a large group into one task."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 20_000
+HOT_KEY_ROWS = 5_000
+MAX_HOT_KEYS = 10_000
+
+# A key at the threshold is expected this many times in the sample; one twice as large is all but never missed.
+_SAMPLED_ROWS_PER_HOT_KEY = 25
 
 
-def with_group_values(rows: DataFrame, key: str, *aggregates: Column, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Add named `aggregates` over each `key`, like a window partitioned by it. Null keys form one group.
+def find_hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
+    """The keys that a sample shows to have more than `hot_rows` rows, at most the `MAX_HOT_KEYS` largest.
 
-    The largest groups, at most `MAX_HOT_KEYS` of them, are answered by broadcast, and their rows are not shuffled
-    at all. All other groups take a shuffle join, where none can hold more than `hot_rows` rows or one
-    `MAX_HOT_KEYS`-th of the table. Adaptive execution cannot do this by itself, since it does not split a join whose
-    other side is an aggregate. `rows` is read three times, so materialize it if it is costly.
+    Any other key is below the threshold or holds under one `MAX_HOT_KEYS`-th of the table.
     """
-    groups = rows.groupBy(F.col(key).alias("_key")).agg(
-        F.count("*").alias("_rows"), F.struct(*aggregates).alias("_values")
-    )
-    own_key, group_key = F.col(key), F.col("_key")
-    hot_groups = F.broadcast(
-        groups.where(group_key.isNull() | (F.col("_rows") > hot_rows))
-        .orderBy(group_key.isNotNull(), F.desc("_rows"), group_key)
-        .limit(MAX_HOT_KEYS)
-    )
-    is_hot = own_key.eqNullSafe(group_key)
-    hot = rows.join(hot_groups, is_hot)
-    others = rows.join(hot_groups, is_hot, "left_anti").join(groups, own_key == group_key)
-    return hot.unionByName(others).select("*", "_values.*").drop("_key", "_rows", "_values")
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    largest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [row[key] for row in largest.collect()]
+
+
+def with_group_values(rows: DataFrame, key: str, hot_keys: Sequence | None = None, **aggregates: Column) -> DataFrame:
+    """Add `aggregates` over each `key`, like a window partitioned by it. Null keys form one group.
+
+    Ordinary groups do take that window. Hot groups are aggregated in place and their results broadcast, so their rows
+    are not shuffled at all. Which keys count as hot affects only the balance, never the result. `rows` is read several
+    times, so materialize it if it is costly.
+    """
+    hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
+    windowed = {name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()}
+    if not hot_keys:
+        return rows.withColumns(windowed)
+
+    own_key = F.col(key)
+    is_hot = F.when(own_key.isNull(), None in hot_keys).otherwise(own_key.isin([k for k in hot_keys if k is not None]))
+    hot = rows.where(is_hot)
+    values = hot.groupBy(own_key.alias("_key")).agg(*(value.alias(name) for name, value in aggregates.items()))
+    answered = hot.join(F.broadcast(values), own_key.eqNullSafe(F.col("_key"))).drop("_key")
+    return rows.where(~is_hot).withColumns(windowed).unionByName(answered)

@@ -8,7 +8,7 @@ every retried task puts a row in the same slice, and nothing has to be cached in
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ SLICE = "_slice"
 MIN_SLICE_ROWS = 200
 TARGET_SLICE_ROWS = 2_000_000
 MAX_SLICES = 16_384
+SLICES_PER_SPAN = 8
 SAMPLED_KEYS_PER_SLICE = 32
 MIN_SAMPLED_KEYS = 2_000
 
@@ -52,25 +53,28 @@ class Slicing:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Order, row_count: int | None = None) -> "Slicing":
-        """Choose cuts that give `rows` slices of about equal size. The sample affects only that balance."""
+    def of(cls, rows: DataFrame, order: Order, row_count: int | None = None, at_least: int = 1) -> "Slicing":
+        """Choose cuts that give `rows` slices of about equal size. The sample affects only that balance.
+
+        Unless that makes them tiny, there is a slice for every core, and `at_least` that many.
+        """
         row_count = rows.count() if row_count is None else row_count
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = max(math.ceil(row_count / TARGET_SLICE_ROWS), min(cores, row_count // MIN_SLICE_ROWS))
+        at_least = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
+        wanted = max(math.ceil(row_count / TARGET_SLICE_ROWS), min(at_least, row_count // MIN_SLICE_ROWS))
         keys = rows.select(*order.columns)
         cuts = _evenly_spaced_keys(keys, order, row_count, min(wanted, MAX_SLICES))
         return cls(order, F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema)), len(cuts) + 1)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`: the number of cuts that the row has reached, found by bisection."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            candidate = passed + step
+        rows, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for bit in reversed(range((self.count - 1).bit_length())):
+            candidate = passed + 2**bit
             reached = (candidate < self.count) & self.order.has_reached(F.get(self.cuts, candidate - 1))
-            return F.when(reached, candidate).otherwise(passed)
-
-        steps = [1 << bit for bit in reversed(range(max(self.count - 1, 1).bit_length()))]
-        return rows.withColumn(SLICE, F.aggregate(F.lit(steps), F.lit(0), advance))
+            rows = rows.withColumn(SLICE, F.when(reached, candidate).otherwise(passed))
+        # A filter on the slice cannot be pushed through a generator. If it could, the steps would be substituted into
+        # one another and the expression would grow exponentially.
+        return rows.withColumn(SLICE, F.explode(F.array(passed)))
 
     def spread(self, labelled: DataFrame) -> DataFrame:
         """One partition for each slice, in order, ready for a window partitioned by `SLICE`."""
@@ -86,31 +90,40 @@ def _evenly_spaced_keys(keys: DataFrame, order: Order, row_count: int, slices: i
     return [found[len(found) * cut // slices][0] for cut in range(1, slices)]
 
 
-def number_rows(
-    rows: DataFrame, order: Order, *, row_count: int | None = None, only: Sequence[range] | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """Sort `rows` and add `position`, counting from 1 without gaps.
 
-    With `only`, just the rows at those positions are returned, and slices that hold none of them are neither
-    shuffled nor sorted. The order's columns are read several times, so materialize `rows` if it is costly.
+    The order's columns are read several times, so materialize `rows` if it is costly.
+    """
+    slicing = Slicing.of(rows, order)
+    labelled = slicing.label(rows)
+    return _with_position(slicing.spread(labelled), order, _rows_before(labelled, slicing))
+
+
+def rows_at(rows: DataFrame, order: Order, spans: Sequence[range], row_count: int | None = None) -> DataFrame:
+    """The rows of `number_rows` whose position lies in one of `spans`, in no particular order.
+
+    The slices are cut fine, and those that hold no wanted row are neither shuffled nor sorted.
     """
-    slicing = Slicing.of(rows, order, row_count)
+    slicing = Slicing.of(rows, order, row_count, at_least=SLICES_PER_SPAN * len(spans))
     labelled = slicing.label(rows)
+    rows_before = _rows_before(labelled, slicing)
+    holds_wanted = [
+        any(span.start <= last and before + 1 < span.stop for span in spans) for before, last in pairwise(rows_before)
+    ]
+    is_wanted = " OR ".join(f"position BETWEEN {span.start} AND {span.stop - 1}" for span in spans) or "false"
+    return _with_position(labelled.where(_of_own_slice(holds_wanted)), order, rows_before).where(is_wanted)
+
+
+def _rows_before(labelled: DataFrame, slicing: Slicing) -> list[int]:
+    """The number of rows ahead of each slice, and at the end that of all rows."""
     sizes = dict(labelled.groupBy(SLICE).count().collect())
-    rows_before = list(accumulate((sizes.get(number, 0) for number in range(slicing.count)), initial=0))
+    return list(accumulate((sizes.get(number, 0) for number in range(slicing.count)), initial=0))
 
-    is_wanted = "true"
-    if only is not None:
-        is_wanted = " OR ".join(f"position BETWEEN {span.start} AND {span.stop - 1}" for span in only) or "false"
-        holds_wanted = [
-            any(span.start <= last and before + 1 < span.stop for span in only)
-            for before, last in zip(rows_before, rows_before[1:])
-        ]
-        labelled = labelled.where(_of_own_slice(holds_wanted))
 
+def _with_position(labelled: DataFrame, order: Order, rows_before: Sequence[int]) -> DataFrame:
     within_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order.sort_columns()))
-    position = _of_own_slice(rows_before).cast("bigint") + within_slice
-    return slicing.spread(labelled).withColumn("position", position).where(is_wanted).drop(SLICE)
+    return labelled.withColumn("position", _of_own_slice(rows_before).cast("bigint") + within_slice).drop(SLICE)
 
 
 def _of_own_slice(values: Sequence[int]) -> Column:

@@ -10,13 +10,15 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 # Null is written as nothing and empty text as "". The reader keeps them apart only if its marker for null is some
 # other text, here one that no field holds.
-_NULL_MARKER = "￾"
+_NULL_MARKER = "\N{SYMBOL FOR NULL}\N{WORD JOINER}"
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write `rows`, replacing an earlier export of the same table or partitions."""
     writer = rows.write.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="dynamic").partitionBy(*partition_by)
-    writer.csv(path, mode="overwrite")
+    # In a file with a single column, nothing would make a blank line, which readers skip.
+    has_one_column = len(rows.columns) - len(partition_by) == 1
+    writer.csv(path, mode="overwrite", nullValue=_NULL_MARKER if has_one_column else "")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
