@@ -7,6 +7,7 @@ and writes the journal last, and each of its writes can be repeated, so a stop a
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fundtrail.functions import roles
 from fundtrail.functions.money import or_zero
 from fundtrail.operators.cleaning import typed
 from fundtrail.scaling.bounded import broadcast_if_small, collect_bounded
+from fundtrail.scaling.parallel import run_side_by_side
 from fundtrail.schema import KINDS, YEAR
 from fundtrail.sources.extract_store import JOURNAL, ORIGIN_TYPES, ExtractStore, newest_requests, stored_names
 from fundtrail.sources.extracts import decode_records, distinct_files, inspect_files
@@ -34,6 +36,10 @@ class Selection:
     kinds: Sequence[str] = KINDS
     years: Sequence[int] = ()
 
+    def __post_init__(self):
+        if unknown := set(self.kinds) - set(KINDS):
+            raise ValueError(f"Unknown kinds {sorted(unknown)}; choose from {KINDS}")
+
     def of(self, requests: DataFrame) -> DataFrame:
         """The requests for the selected kinds and years, whatever their status."""
         selected = requests.where(F.col("kind").isin(*self.kinds))
@@ -61,58 +67,70 @@ def load_extracts(files: DataFrame, requests: DataFrame, store: ExtractStore, se
     program filter. Files are inspected first to learn which request that is, and only its files are converted.
     """
     programs = sorted(set(selection.programs))
-    earlier_runs = store.journal.partitions()
-    run_no = max(earlier_runs, default=0) + 1
+    run_no = max(store.journal.partitions(), default=0) + 1
     handled = store.journal.read()
-    if earlier_runs:
-        _require_same_programs(handled, programs)
-        files = files.join(broadcast_if_small(handled.select("file_id")), "file_id", "left_anti")
-
     finished = selection.of(requests).where(has_status("finished")).select("request_id", "kind", YEAR)
-    arrivals = files.join(broadcast_if_small(finished), "request_id")
+    arrivals = files if run_no == 1 else _not_yet_handled(files, handled, programs)
+    arrivals = arrivals.join(broadcast_if_small(finished), "request_id")
+
     stamps = {"programs": F.lit(programs).cast("array<string>"), "run_no": F.lit(run_no)}
     inspected = materialize(inspect_files(distinct_files(arrivals)).withColumns(stamps).select(*JOURNAL.names))
+    run = _Run(store, run_no, programs, arrivals, journal=handled.unionByName(inspected))
+    changed = collect_bounded(newest_requests(run.journal).where(F.col("last_run_no") == run_no), "fiscal years")
 
-    journal = handled.unionByName(inspected)
-    changed = collect_bounded(newest_requests(journal).where(F.col("last_run_no") == run_no), "fiscal years")
-    for kind in sorted({year.kind for year in changed}):
-        names = stored_names(journal.where(F.col("kind") == kind))
-        replaced = [year for year in changed if year.kind == kind and year.first_run_no == run_no]
-        continued = [year for year in changed if year.kind == kind and year.first_run_no < run_no]
-        if replaced:
-            store.years(kind).replace(_rows(arrivals, replaced, names, programs), [year[YEAR] for year in replaced])
-        if continued:
-            rows = _rows(arrivals, continued, names, programs)
-            store.years(kind).append(_not_yet_stored(rows, store, kind, continued, inspected))
-
+    writes = [partial(run.store_years, kind, [year for year in changed if year.kind == kind]) for kind in KINDS]
+    run_side_by_side(store.spark, [*writes, partial(_log_unreadable, inspected, store)])
     store.journal.replace(inspected, [run_no])
-    _log_unreadable(inspected, store)
     return run_no
 
 
-def _require_same_programs(handled: DataFrame, programs: list[str]) -> None:
-    earlier = handled.select("programs").first()
-    if earlier and earlier.programs != programs:
-        raise ValueError(f"This store holds the programs {earlier.programs}; load {programs} into another folder")
+def _not_yet_handled(files: DataFrame, handled: DataFrame, programs: list[str]) -> DataFrame:
+    file_count, earlier_programs = handled.agg(F.count("*"), F.first("programs")).first()
+    if file_count and earlier_programs != programs:
+        raise ValueError(f"This store holds the programs {earlier_programs}; load {programs} into another folder")
+    return files.join(broadcast_if_small(handled.select("file_id"), file_count), "file_id", "left_anti")
 
 
-def _rows(arrivals: DataFrame, years: Sequence[Row], names: dict[str, str], programs: Sequence[str]) -> DataFrame:
-    """The typed rows that the years' requests deliver. A file without a program column keeps all its records."""
-    files = distinct_files(arrivals.where(F.col("request_id").isin([year.request_id for year in years])))
-    fields = {f"field_{place}": header for place, header in enumerate(names)}
-    records = decode_records(files.select("request_id", "file_id", YEAR, "content"), fields | {"program": roles.PROGRAM})
-    if programs:
-        records = records.where(F.isnull("program_column") | F.col("program").isin(*programs))
-    return typed(records.select(*ORIGIN_TYPES, *fields).toDF(*ORIGIN_TYPES, *names.values()))
-
-
-def _not_yet_stored(
-    rows: DataFrame, store: ExtractStore, kind: str, years: Sequence[Row], new_files: DataFrame
-) -> DataFrame:
-    """Leave out the rows that a stopped run stored without entering their files in the journal."""
-    stored = store.read_columns(kind).where(F.col(YEAR).isin([year[YEAR] for year in years]))
-    leftovers = stored.join(broadcast_if_small(new_files.select("file_id")), "file_id", "left_semi")
-    return rows if leftovers.isEmpty() else rows.join(leftovers, ["file_id", "record_no"], "left_anti")
+@dataclass(frozen=True)
+class _Run:
+    """One run of the load. `arrivals` are its files, and `journal` already includes them."""
+
+    store: ExtractStore
+    number: int
+    programs: Sequence[str]
+    arrivals: DataFrame
+    journal: DataFrame
+
+    def store_years(self, kind: str, years: Sequence[Row]) -> None:
+        """Replace the years whose newest request is new, and add to those whose request has delivered more files."""
+        if not years:
+            return
+        request_ids = [year.request_id for year in years]
+        names = stored_names(self.journal.where(F.col("kind") == kind), F.col("request_id").isin(request_ids))
+        if replaced := [year for year in years if year.first_run_no == self.number]:
+            self.store.years(kind).replace(self._rows(replaced, names), [year[YEAR] for year in replaced])
+        if continued := [year for year in years if year.first_run_no < self.number]:
+            self.store.years(kind).append(self._not_yet_stored(self._rows(continued, names), kind, continued))
+
+    def _rows(self, years: Sequence[Row], names: dict[str, str]) -> DataFrame:
+        """The typed rows that the years' requests deliver. A file without a program column keeps all its records."""
+        files = self.arrivals.where(F.col("request_id").isin([year.request_id for year in years]))
+        fields = {f"field_{place}": header for place, header in enumerate(names)}
+        records = decode_records(
+            files.select("request_id", "file_id", YEAR, "content"), fields | {"program": roles.PROGRAM}
+        )
+        if self.programs:
+            records = records.where(F.isnull("program_column") | F.col("program").isin(*self.programs))
+        return typed(records.select(*ORIGIN_TYPES, *fields).toDF(*ORIGIN_TYPES, *names.values()))
+
+    def _not_yet_stored(self, rows: DataFrame, kind: str, years: Sequence[Row]) -> DataFrame:
+        """Leave out the rows that a stopped run stored without entering their files in the journal."""
+        in_years = F.col(YEAR).isin([year[YEAR] for year in years])
+        of_requests = F.col("request_id").isin([year.request_id for year in years])
+        new_files = self.journal.where(of_requests & (F.col("run_no") == self.number)).select("file_id")
+        new_files = broadcast_if_small(new_files, sum(year.files for year in years))
+        leftovers = self.store.read_columns(kind).where(in_years).join(new_files, "file_id", "left_semi")
+        return rows.join(leftovers, ["file_id", "record_no"], "left_anti") if leftovers.count() else rows
 
 
 def request_outcomes(store: ExtractStore, requests: DataFrame, run_no: int) -> DataFrame:
@@ -149,7 +167,7 @@ def log_years(store: ExtractStore, requests: DataFrame, selection: Selection) ->
             logger.warning("FY%d %s failed: no finished request has delivered a record", year, kind)
         else:
             message = "FY%d %s processed from request %d: %d records before the program filter, %d after"
-            logger.info(message, year, kind, request_id, records, rows)
+            logger.log(logging.INFO if rows else logging.WARNING, message, year, kind, request_id, records, rows)
 
 
 def _log_unreadable(inspected: DataFrame, store: ExtractStore) -> None:

@@ -1,6 +1,6 @@
 """Checks of downloaded files before they are loaded. `files` has the columns of `schema.EXTRACT_FILES`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions import roles
@@ -8,6 +8,7 @@ from fundtrail.functions.money import or_zero
 from fundtrail.functions.parsing import parse_amount
 from fundtrail.schema import AWARD, YEAR
 from fundtrail.sources.extracts import decode_records, distinct_files, inspect_files
+from fundtrail.workspace import materialize
 
 
 def audit(files: DataFrame) -> DataFrame:
@@ -43,53 +44,46 @@ def column_roles(files: DataFrame) -> DataFrame:
     return headers.select(
         "file_id",
         *(role.pick_in("columns").alias(name) for name, role in single.items()),
-        *(F.array_join(role.all_in("columns"), ",").alias(name) for name, role in several.items()),
+        *(F.nullif(F.array_join(role.all_in("columns"), ","), F.lit("")).alias(name) for name, role in several.items()),
     )
 
 
 def canonical_records(files: DataFrame) -> DataFrame:
     """The records of all layouts under fixed names. Source columns are chosen per file, never per record."""
     fields = {AWARD: AWARD, "program_code": roles.PROGRAM, "obligation": roles.COMMITMENT, "outlay": roles.TOTAL_OUTLAY}
-    records = decode_records(distinct_files(files).select("file_id", "content"), fields)
+    records = decode_records(files.select("file_id", "content"), fields)
     amounts = (parse_amount(name).alias(name) for name in ("obligation", "outlay"))
     return records.select("file_id", "record_no", AWARD, "program_code", *amounts)
 
 
 def schema_drift(files: DataFrame, requests: DataFrame) -> DataFrame:
-    """For every kind, year and column that the kind has in any year: the files that carry it and how well it is filled."""
+    """Per kind, year and column that the kind has in any year: the files that carry it, and how well it is filled."""
     headers = inspect_files(distinct_files(files).select("request_id", "content"), count_filled=True)
-    # Every file has exactly one first column, which stands for the file in the totals of its year.
-    is_first = F.col("place") == 0
-    columns = (
-        headers.select("request_id", "records", "filled", F.posexplode("columns").alias("place", "name"))
-        .groupBy("request_id", "name")
-        .agg(
-            F.count_if(is_first).alias("files"),
-            F.sum(F.when(is_first, F.col("records"))).alias("records"),
-            F.count("*").alias("carried"),
-            F.sum(F.expr("filled[place]")).alias("filled"),
-        )
+    # Each file gives a row for each of its columns, and one without a name that counts it in its year's totals.
+    entries = F.arrays_zip(F.array_append("columns", F.lit(None)).alias("column_name"), "filled")
+    tallies = materialize(
+        headers.where("size(columns) > 0")
+        .select("request_id", F.lit(1).alias("files"), "records", F.inline(entries))
+        .transform(_add_up, "request_id", "column_name")
         .join(requests.select("request_id", "kind", YEAR), "request_id")
-        .groupBy("kind", YEAR, "name")
-        .agg(*(F.sum(name).alias(name) for name in ("files", "records", "carried", "filled")))
-    )
-    years = columns.groupBy("kind", YEAR).agg(
-        F.sum("files").alias("files"),
-        F.sum("records").alias("records"),
-        F.map_from_entries(F.collect_list(F.struct("name", F.struct("carried", "filled")))).alias("columns"),
+        .transform(_add_up, "kind", YEAR, "column_name")
     )
-    names_of_kind = F.array_distinct(F.flatten(F.collect_list(F.map_keys("columns")).over(Window.partitionBy("kind"))))
-    own = F.try_element_at("columns", "column_name")
+    years = tallies.where(F.isnull("column_name")).select("kind", YEAR, "files", "records")
+    columns = tallies.where(F.isnotnull("column_name")).drop("records").withColumnRenamed("files", "carrying")
     return (
-        years.withColumn("names", names_of_kind)
-        .withColumn("column_name", F.explode("names"))
+        years.join(columns.select("kind", "column_name").distinct(), "kind")
+        .join(columns, ["kind", YEAR, "column_name"], "left")
         .select(
             "kind",
             YEAR,
             "column_name",
             "files",
-            or_zero(own["carried"]).alias("files_with_column"),
+            or_zero("carrying").alias("files_with_column"),
             "records",
-            or_zero(own["filled"]).alias("filled_records"),
+            or_zero("filled").alias("filled_records"),
         )
     )
+
+
+def _add_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("files", "records", "filled")))

@@ -142,7 +142,8 @@ def running_balance(ledger: DataFrame) -> DataFrame:
 
 def _carried_over(actions: DataFrame, slicing: Slicing) -> DataFrame:
     """What an award that lies on a cut brings into each of its slices: at most two rows for each slice."""
-    cut_awards = actions.sparkSession.range(1, numPartitions=1).select(F.explode(slicing.cuts[AWARD]).alias(AWARD))
+    one_row = actions.sparkSession.range(1, numPartitions=1)
+    cut_awards = one_row.select(F.explode(slicing.cut_keys()[AWARD]).alias(AWARD))
     pieces = (
         slicing.label(actions.join(F.broadcast(cut_awards), AWARD, "left_semi"))
         .groupBy(AWARD, SLICE)

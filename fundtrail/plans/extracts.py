@@ -25,7 +25,7 @@ from fundtrail.schema import (
     YEAR,
 )
 from fundtrail.sources.extract_store import ExtractStore
-from fundtrail.sources.extracts import decode_records, distinct_files
+from fundtrail.sources.extracts import decode_records
 from fundtrail.sources.tables import read_table
 from fundtrail.workspace import scratch_folder
 
@@ -53,7 +53,7 @@ def extract_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def decode_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives and bare CSV files as one table of text, numbered within their files."""
     names = (AWARD, ACTION_DATE, AMOUNT, "total_obligated_amount", PROGRAM, RECIPIENT, DESCRIPTION)
-    files = distinct_files(read_table(spark, folder, "extract_files")).select("file_id", "content")
+    files = read_table(spark, folder, "extract_files").select("file_id", "content")
     return decode_records(files, {name: name for name in names})
 
 

@@ -10,7 +10,7 @@ from fundtrail.operators import downloads, profiles
 from fundtrail.operators.status import funded_awards
 from fundtrail.plans.catalog import query
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, END_DATE, FETCHED_AT, OUTLAY, RECIPIENT, SEQUENCE, STATE, YEAR
-from fundtrail.sources.tables import read_ledger, read_table
+from fundtrail.sources.tables import read_ledger, read_table, table_path
 from fundtrail.workspace import scratch_folder
 
 _CORE_COLUMNS = (AWARD, ACTION_DATE, AMOUNT, OUTLAY, END_DATE, RECIPIENT)
@@ -67,7 +67,7 @@ def outlays_between_downloads(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def yearly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A quick check of each stored year: rows, columns, net commitments, awards and date range."""
-    return profiles.profile(read_ledger(spark, folder))
+    return profiles.profile(spark.read.parquet(table_path(folder, "award_transactions")))
 
 
 @query

@@ -12,7 +12,10 @@ MAX_COLLECTED_ROWS = 20_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if its count shows it to be small; otherwise its join shuffles."""
+    """Mark a table of narrow rows for broadcast if it is small; otherwise its join shuffles.
+
+    The rows are counted unless the caller knows their number, or a bound on it.
+    """
     row_count = rows.count() if row_count is None else row_count
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 

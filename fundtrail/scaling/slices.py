@@ -12,7 +12,7 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 
@@ -46,11 +46,11 @@ class Order:
 
 @dataclass(frozen=True)
 class Slicing:
-    """`count` consecutive ranges of an order. `cuts` is the constant array of keys at which a new one starts."""
+    """Consecutive ranges of an order. `cuts` are the keys at which a new one starts, as JSON."""
 
     order: Order
-    cuts: Column
-    count: int
+    key_type: StructType
+    cuts: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Order, row_count: int | None = None, at_least: int = 1) -> "Slicing":
@@ -62,19 +62,27 @@ class Slicing:
         at_least = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
         wanted = max(math.ceil(row_count / TARGET_SLICE_ROWS), min(at_least, row_count // MIN_SLICE_ROWS))
         keys = rows.select(*order.columns)
-        cuts = _evenly_spaced_keys(keys, order, row_count, min(wanted, MAX_SLICES))
-        return cls(order, F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema)), len(cuts) + 1)
+        return cls(order, keys.schema, _evenly_spaced_keys(keys, order, row_count, min(wanted, MAX_SLICES)))
+
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
+
+    def cut_keys(self, which: slice = slice(None)) -> Column:
+        """The cuts as a constant array of structs."""
+        return F.from_json(F.lit(f"[{','.join(self.cuts[which])}]"), ArrayType(self.key_type))
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`: the number of cuts that the row has reached, found by bisection."""
-        rows, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
-        for bit in reversed(range((self.count - 1).bit_length())):
-            candidate = passed + 2**bit
-            reached = (candidate < self.count) & self.order.has_reached(F.get(self.cuts, candidate - 1))
-            rows = rows.withColumn(SLICE, F.when(reached, candidate).otherwise(passed))
+        """Add the column `SLICE`: the number of cuts that the row has reached, found bit by bit through bisection."""
+        bits_so_far, cut = F.col(SLICE), F.col("_cut")
+        one_more_bit = bits_so_far * 2 + (cut.isNotNull() & self.order.has_reached(cut)).cast("int")
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middle_cuts = self.cut_keys(slice(2**bit - 1, None, 2 ** (bit + 1)))
+            rows = rows.withColumn("_cut", F.get(middle_cuts, bits_so_far)).withColumn(SLICE, one_more_bit)
         # A filter on the slice cannot be pushed through a generator. If it could, the steps would be substituted into
         # one another and the expression would grow exponentially.
-        return rows.withColumn(SLICE, F.explode(F.array(passed)))
+        return rows.drop("_cut").withColumn(SLICE, F.explode(F.array(bits_so_far)))
 
     def spread(self, labelled: DataFrame) -> DataFrame:
         """One partition for each slice, in order, ready for a window partitioned by `SLICE`."""

@@ -3,17 +3,16 @@
 import csv
 import io
 import lzma
-import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
-from typing import IO, NamedTuple
+from collections.abc import Iterator
+from itertools import batched, chain, islice
+from typing import NamedTuple, TextIO
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 BLOCK_RECORDS = 2_048
-MAX_HELD_RECORDS = 100_000
 MAX_FIELD_CHARACTERS = 2**31 - 1
 
-_DAMAGE = (csv.Error, zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (csv.Error, BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
 class UnreadableFile(Exception):
@@ -21,11 +20,21 @@ class UnreadableFile(Exception):
 
 
 class Block(NamedTuple):
-    """Consecutive records of one CSV. `member` is None for a bare CSV."""
+    """Consecutive records of one CSV and the lines they take up. `member` is None for a bare CSV."""
 
-    member: str | None
+    member: ZipInfo | None
     header: list[str]
     records: list[list[str]]
+    lines: range
+
+
+class Piece(NamedTuple):
+    """A block as a bare CSV of its own, with what it needs to know about the whole file."""
+
+    content: bytes
+    member_name: str | None
+    records_before: int
+    file_columns: list[str]
 
 
 class Download:
@@ -34,52 +43,58 @@ class Download:
     def __init__(self, content: bytes):
         self._content = content
         try:
-            self._archive = zipfile.ZipFile(io.BytesIO(content))
+            self._archive = ZipFile(io.BytesIO(content))
         except _DAMAGE:
-            self._archive = None
-        members = self._archive.infolist() if self._archive else []
-        self._csvs = [member for member in members if member.filename.endswith(".csv")]
-        self.format = "zip" if self._archive else "csv" if content else "empty"
-        self.csv_members = 1 if self.format == "csv" else len(self._csvs)
-        self.other_members = len(members) - len(self._csvs)
+            self.format, self.csvs = ("csv", [None]) if content else ("empty", [])
+            self.other_members, self.unpacked_bytes = 0, len(content)
+        else:
+            members = self._archive.infolist()
+            self.format, self.csvs = "zip", [member for member in members if member.filename.endswith(".csv")]
+            self.other_members = len(members) - len(self.csvs)
+            self.unpacked_bytes = sum(member.file_size for member in self.csvs)
 
     def blocks(self) -> Iterator[Block]:
         """Stream the records of all CSVs in order. Raises `UnreadableFile` on reaching any damage."""
         try:
-            if self.format == "csv":
-                yield from _read_csv(io.BytesIO(self._content), None)
-            for member in self._csvs:
-                yield from _read_csv(self._archive.open(member), member.filename)
+            for member in self.csvs:
+                yield from _read_csv(self._open(member), member)
         except _DAMAGE as error:
             raise UnreadableFile(str(error)) from error
 
-    def checked_blocks(self) -> tuple[list[str], Iterable[Block]]:
-        """The file's columns and blocks, or nothing if it is unreadable.
+    def pieces(self) -> Iterator[Piece]:
+        """Cut the file between records, so that other tasks can take over. Raises `UnreadableFile` before any piece.
 
-        Damage at the very end voids the whole file, so it is read through first. A small file is kept from that
-        reading; a large one is streamed again, which keeps memory bounded.
+        Only a reading from the start can tell a line break within quotes from the end of a record, and damage at the
+        very end voids the whole file. So the file is streamed twice: to find the cuts, and to copy its lines.
         """
-        columns, held, records = {}, [], 0
-        try:
-            for block in self.blocks():
-                columns |= dict.fromkeys(block.header)
-                records += len(block.records)
-                if records <= MAX_HELD_RECORDS:
-                    held.append(block)
-        except UnreadableFile:
-            return [], []
-        return list(columns), held if records <= MAX_HELD_RECORDS else self.blocks()
-
-
-def _read_csv(stream: IO[bytes], member: str | None) -> Iterator[Block]:
+        columns, outlines = {}, {}
+        for block in self.blocks():
+            columns |= dict.fromkeys(block.header)
+            outlines.setdefault(block.member, []).append((block.lines, len(block.records)))
+        records_before = 0
+        for member, outline in outlines.items():
+            text, (first_lines, _) = self._open(member), outline[0]
+            header = list(islice(text, first_lines.start))
+            for lines, record_count in outline:
+                content = "".join(chain(header, islice(text, len(lines)))).encode("utf-8-sig")
+                yield Piece(content, member and member.filename, records_before, list(columns))
+                records_before += record_count
+
+    def _open(self, member: ZipInfo | None) -> TextIO:
+        stream = self._archive.open(member) if member else io.BytesIO(self._content)
+        return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
+
+
+def _read_csv(text: TextIO, member: ZipInfo | None) -> Iterator[Block]:
     csv.field_size_limit(MAX_FIELD_CHARACTERS)
     # An added blank line comes back as an empty row, unless an open quote swallows it.
-    rows = csv.reader(chain(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""), ["\n"]))
+    rows = csv.reader(chain(text, ["\n"]))
     header = last_row = next(filter(None, rows), [])
+    lines = range(rows.line_num)
     for batch in batched(rows, BLOCK_RECORDS):
         if max(map(len, batch)) > len(header):
             raise csv.Error("a record has more fields than its header")
-        last_row = batch[-1]
-        yield Block(member, header, list(filter(None, batch)))
+        last_row, lines = batch[-1], range(lines.stop, rows.line_num)
+        yield Block(member, header, list(filter(None, batch)), lines)
     if last_row:
         raise csv.Error("a quote is left open")

@@ -7,8 +7,9 @@
 import itertools
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
@@ -58,13 +59,10 @@ class ExtractStore:
     def read_as_delivered(self, kind: str) -> DataFrame:
         """All rows, with the columns of the files that gave any, in order of year, file and place in the header."""
         origins = self.read_columns(kind)
-        handled = self.journal.read().where(F.col("kind") == kind)
-        contributing = handled.join(origins.select("file_id").distinct(), "file_id", "left_semi")
-        delivered = header_names(contributing, YEAR)
-        if not delivered:
-            return origins
-        names = stored_names(handled)
-        return self.years(kind).read().select(*ORIGIN_TYPES, *(quoted(names[name]) for name in delivered))
+        giving_rows = origins.select("file_id", F.lit(True).alias("gave_rows")).distinct()
+        handled = self.journal.read().where(F.col("kind") == kind).join(giving_rows, "file_id", "left")
+        names = stored_names(handled, F.col("gave_rows")).values()
+        return self.years(kind).read().select(*ORIGIN_TYPES, *map(quoted, names)) if names else origins
 
     def contents(self) -> DataFrame:
         """Per kind and year: the request that fills it, its files and records, and the rows and awards stored."""
@@ -94,16 +92,20 @@ def newest_requests(journal: DataFrame) -> DataFrame:
     return requests.where("records_read > 0").groupBy("kind", YEAR).agg(newest).select("kind", YEAR, "newest.*")
 
 
-def header_names(journal: DataFrame, first_by: str) -> list[str]:
-    """The distinct columns of the journal's files, in order of `first_by`, file and place in the header."""
-    columns = journal.select(first_by, "file_id", F.posexplode("columns").alias("place", "name"))
-    first_seen = columns.groupBy("name").agg(F.min(F.struct(first_by, "file_id", "place")).alias("first_seen"))
-    return [row.name for row in sorted(collect_bounded(first_seen, "column names"), key=lambda row: row.first_seen)]
+def stored_names(journal: DataFrame, of_files: Column) -> dict[str, str]:
+    """The store's column for each header name of some files, in order of year, file and place in the header.
 
-
-def stored_names(journal: DataFrame) -> dict[str, str]:
-    """The column of the store for every header name in the journal. Later runs never change an earlier choice."""
-    return _distinct_names(header_names(journal, "run_no"))
+    Columns are named in the order that the whole journal of the kind met them, so no run changes an earlier choice.
+    """
+    headers = journal.select("run_no", YEAR, "file_id", of_files.alias("wanted"), F.posexplode("columns"))
+    seen = headers.groupBy(F.col("col").alias("name")).agg(
+        F.expr("min((run_no, file_id, pos)) AS first_met"),
+        F.expr(f"min(({YEAR}, file_id, pos)) FILTER (WHERE wanted) AS place"),
+    )
+    found = collect_bounded(seen, "column names")
+    names = _distinct_names(row.name for row in sorted(found, key=attrgetter("first_met")))
+    wanted = sorted((row for row in found if row.place), key=attrgetter("place"))
+    return {row.name: names[row.name] for row in wanted}
 
 
 def _distinct_names(delivered: Iterable[str]) -> dict[str, str]:

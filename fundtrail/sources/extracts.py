@@ -1,9 +1,10 @@
-"""Downloaded files as tables. `files` is any DataFrame with a binary `content` column; its other columns are kept.
+"""Downloaded files as tables. `files` has a `file_id` and a binary `content`; its other columns are carried along.
 
 Files are unpacked on the executors, in parallel, and everything after the unpacking is left to Spark.
 """
 
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from functools import partial
 from itertools import zip_longest
 
@@ -11,12 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from fundtrail.functions.parsing import MISSING_TEXTS
 from fundtrail.functions.roles import Role
 from fundtrail.schema import struct_of
-from fundtrail.sources.archives import BLOCK_RECORDS, Block, Download, UnreadableFile
+from fundtrail.sources.archives import BLOCK_RECORDS, Block, Download, Piece, UnreadableFile
+
+# A file that unpacks to more than this is cut into pieces, which the whole cluster decodes.
+MAX_UNCUT_BYTES = 4 * 2**20
 
 INSPECTION = struct_of(
     {
@@ -30,8 +34,21 @@ INSPECTION = struct_of(
     }
 )
 
+_PIECE = struct_of(
+    {
+        "content": BinaryType(),
+        "member_name": StringType(),
+        "records_before": LongType(),
+        "file_columns": ArrayType(StringType()),
+        "piece_no": LongType(),
+    }
+)
+
 _NO_VALUE = frozenset([*MISSING_TEXTS, None])
 
+Batches = Iterator[pa.RecordBatch]
+Fields = Mapping[str, str | Role]
+
 
 def distinct_files(files: DataFrame) -> DataFrame:
     """One row per `file_id`. Copies are dropped within each task first, and the shuffle evens out the file sizes."""
@@ -48,17 +65,20 @@ def inspect_files(files: DataFrame, count_filled: bool = False) -> DataFrame:
     return files.mapInArrow(inspect, _in_place_of_content(files, INSPECTION))
 
 
-def decode_records(files: DataFrame, fields: Mapping[str, str | Role]) -> DataFrame:
-    """One row per record: `record_no` from 1 within its file, `member_name`, and a text column for each of `fields`.
+def decode_records(files: DataFrame, fields: Fields) -> DataFrame:
+    """One row per record of each distinct file: `record_no` from 1, `member_name` and a text column for each field.
 
     A field is a header name, or a `Role` that picks one for each file; the name picked is added as `<field>_column`.
-    Absent columns and missing values are null, and unreadable files give no rows.
+    Absent columns and missing values are null, and unreadable files give no rows. A single shuffle both drops the
+    repeated deliveries and spreads the pieces of large files.
     """
+    cut = partial(_cut_batches, schema=to_arrow_schema(_PIECE))
+    pieces = files.mapInArrow(cut, _in_place_of_content(files, _PIECE)).dropDuplicates(["file_id", "piece_no"])
+
     picked = [f"{name}_column" for name, field in fields.items() if isinstance(field, Role)]
-    texts = dict.fromkeys(["member_name", *picked, *fields], StringType())
-    added = struct_of({"record_no": LongType()} | texts)
-    decode = partial(_decode_batches, fields=dict(fields), schema=to_arrow_schema(added))
-    return files.mapInArrow(decode, _in_place_of_content(files, added))
+    record = struct_of({"record_no": LongType()} | dict.fromkeys(["member_name", *picked, *fields], StringType()))
+    decode = partial(_decode_batches, fields=dict(fields), schema=to_arrow_schema(record))
+    return pieces.mapInArrow(decode, _in_place_of_content(files, record))
 
 
 def _in_place_of_content(files: DataFrame, added: StructType) -> StructType:
@@ -74,9 +94,7 @@ def _by_column(block: Block) -> dict[str, tuple[str | None, ...]]:
     return dict(reversed(list(zip(block.header, zip_longest(*block.records)))))
 
 
-def _inspect_batches(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, count_filled: bool
-) -> Iterator[pa.RecordBatch]:
+def _inspect_batches(batches: Batches, schema: pa.Schema, count_filled: bool) -> Batches:
     for batch in batches:
         findings = [_inspect(Download(content.as_py()), count_filled) for content in batch["content"]]
         yield _side_by_side(batch.drop_columns("content"), pa.RecordBatch.from_pylist(findings, schema))
@@ -88,13 +106,14 @@ def _inspect(download: Download, count_filled: bool) -> dict:
         for block in download.blocks():
             records += len(block.records)
             filled |= {name: 0 for name in block.header if name not in filled}
-            for name, values in _by_column(block).items() if count_filled else ():
-                filled[name] += len(values) - sum(map(_NO_VALUE.__contains__, values))
+            if count_filled:
+                for name, values in _by_column(block).items():
+                    filled[name] += len(values) - sum(map(_NO_VALUE.__contains__, values))
     except UnreadableFile as problem:
         return dict(format="unreadable", problem=str(problem), csv_members=0, other_members=0, records=0, columns=[])
     return dict(
         format=download.format,
-        csv_members=download.csv_members,
+        csv_members=len(download.csvs),
         other_members=download.other_members,
         records=records,
         columns=list(filled),
@@ -102,43 +121,65 @@ def _inspect(download: Download, count_filled: bool) -> dict:
     )
 
 
-def _decode_batches(
-    batches: Iterator[pa.RecordBatch], fields: dict[str, str | Role], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Gather the records of many small files into one Arrow batch, and cut large files into several."""
+def _cut_batches(batches: Batches, schema: pa.Schema) -> Batches:
+    """Pass the small files on whole, each as its own only piece, and cut the large ones."""
+
+    def as_batch(files: pa.RecordBatch, pieces: list[dict]) -> pa.RecordBatch:
+        return _side_by_side(files.drop_columns("content"), pa.RecordBatch.from_pylist(pieces, schema))
+
+    for batch in batches:
+        small = {}
+        for row, content in enumerate(batch["content"].to_pylist()):
+            download = Download(content)
+            if download.unpacked_bytes <= MAX_UNCUT_BYTES:
+                small[row] = dict(content=content, records_before=0, piece_no=0)
+                continue
+            with suppress(UnreadableFile):
+                for number, piece in enumerate(download.pieces()):
+                    yield as_batch(batch.slice(row, 1), [dict(piece._asdict(), piece_no=number)])
+        if small:
+            yield as_batch(batch.take(list(small)), list(small.values()))
+
+
+def _decode_batches(batches: Batches, fields: Fields, schema: pa.Schema) -> Batches:
+    """Gather the records of many small files into each Arrow batch, since every batch has a fixed cost."""
     missing = pa.array(MISSING_TEXTS)
 
-    def finished(files: pa.RecordBatch, file_rows: list[int], gathered: dict[str, list]) -> pa.RecordBatch:
+    def as_batch(pieces: pa.RecordBatch, rows: list[int], gathered: dict[str, list]) -> pa.RecordBatch:
         arrays = {field.name: pa.array(gathered[field.name], field.type) for field in schema}
         arrays |= {name: pc.if_else(pc.is_in(arrays[name], missing), None, arrays[name]) for name in fields}
-        return _side_by_side(files.drop_columns("content").take(file_rows), pa.record_batch(arrays))
+        return _side_by_side(pieces.drop_columns(_PIECE.names).take(rows), pa.record_batch(arrays))
 
     for batch in batches:
-        file_rows, gathered = [], {name: [] for name in schema.names}
-        for file_row, content in enumerate(batch["content"]):
-            for part in _decode(Download(content.as_py()), fields):
-                file_rows += [file_row] * len(part["record_no"])
+        rows, gathered = [], {name: [] for name in schema.names}
+        for row, piece in enumerate(batch.select(Piece._fields).to_pylist()):
+            for part in _decode(Piece(**piece), fields):
+                rows += [row] * len(part["record_no"])
                 for name, values in part.items():
                     gathered[name] += values
-                if len(file_rows) >= BLOCK_RECORDS:
-                    yield finished(batch, file_rows, gathered)
-                    file_rows, gathered = [], {name: [] for name in schema.names}
-        if file_rows:
-            yield finished(batch, file_rows, gathered)
+            if len(rows) >= BLOCK_RECORDS:
+                yield as_batch(batch, rows, gathered)
+                rows, gathered = [], {name: [] for name in schema.names}
+        if rows:
+            yield as_batch(batch, rows, gathered)
 
 
-def _decode(download: Download, fields: dict[str, str | Role]) -> Iterator[dict]:
-    columns, blocks = download.checked_blocks()
+def _decode(piece: Piece, fields: Fields) -> Iterator[dict]:
+    """The values of the output columns, block by block."""
+    try:
+        blocks = list(Download(piece.content).blocks())
+    except UnreadableFile:
+        return
+    columns = piece.file_columns or [name for block in blocks for name in block.header]
     picked = {name: field.pick(columns) for name, field in fields.items() if isinstance(field, Role)}
-    constants = {f"{name}_column": column for name, column in picked.items()}
-    next_number = 1
+    next_number = piece.records_before + 1
     for block in blocks:
         size, values = len(block.records), _by_column(block)
         absent = [None] * size
         yield {
             "record_no": range(next_number, next_number + size),
-            "member_name": [block.member] * size,
-            **{name: [value] * size for name, value in constants.items()},
-            **{name: values.get(column, absent) for name, column in (fields | picked).items()},
+            "member_name": [block.member.filename if block.member else piece.member_name] * size,
+            **{f"{name}_column": [column] * size for name, column in picked.items()},
+            **{name: values.get(column, absent) for name, column in {**fields, **picked}.items()},
         }
         next_number += size

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtrail.schema import YEAR
+from fundtrail.sources.folders import folder_entries
 from fundtrail.workspace import materialize
 
 DEFAULT_BUCKETS = 8
-_BUCKET = "bucket"
 
 
 class NothingStoredError(FileNotFoundError):
@@ -24,13 +24,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def folder_entries(spark: SparkSession, folder: str) -> set[str]:
-    """The names in a folder; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return {entry.getPath().getName() for entry in file_system.listStatus(path)} if file_system.exists(path) else set()
-
-
 class PartitionedTable:
     """A Parquet folder partitioned by one integer column. Without a `schema`, the files' own are merged by name."""
 
@@ -86,9 +79,13 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int = DEFAULT_BUCKETS):
         self._columns, self._key, self._buckets = schema.names, key, buckets
-        stored = StructType(list(schema)).add(_BUCKET, "integer")
-        self._current = PartitionedTable(spark, f"{folder}/current", _BUCKET, stored)
-        self._staged = PartitionedTable(spark, f"{folder}/staged", _BUCKET, stored)
+        self._bucket = f"bucket_of_{buckets}"
+        stored = StructType(list(schema)).add(self._bucket, "integer")
+        self._current = PartitionedTable(spark, f"{folder}/current", self._bucket, stored)
+        self._staged = PartitionedTable(spark, f"{folder}/staged", self._bucket, stored)
+        layouts = {name.split("=")[0] for name in folder_entries(spark, self._current.path) if "=" in name}
+        if layouts - {self._bucket}:
+            raise ValueError(f"{self._current.path} is partitioned by {', '.join(layouts)}, not {self._bucket}")
 
     def read(self) -> DataFrame:
         return self._current.read().select(*self._columns)
@@ -99,14 +96,21 @@ class KeyedTable:
             self._current.replace(self._staged.read(missing), missing)
 
     def merge(self, changes: DataFrame, is_deletion: str = "false") -> None:
-        """Insert or update each row of `changes`, or delete its key where `is_deletion` holds. Safe to repeat."""
+        """Insert or update each row of `changes`, or delete its key where `is_deletion` holds.
+
+        `changes` is computed exactly once, and merging it again does no harm.
+        """
+
+        def upserts(rows: DataFrame) -> DataFrame:
+            return rows.where(~F.expr(is_deletion)).select(*self._columns, self._bucket)
+
         self.finish_swap()
-        changes = materialize(changes.withColumn(_BUCKET, F.pmod(F.hash(self._key), F.lit(self._buckets))))
-        touched = [bucket for (bucket,) in changes.select(_BUCKET).distinct().collect()]
-        written = changes.where(~F.expr(is_deletion)).select(*self._columns, _BUCKET)
-        if set(touched) & set(self._current.partitions()):
+        changes = changes.withColumn(self._bucket, F.pmod(F.hash(self._key), F.lit(self._buckets)))
+        if not self._current.partitions():
+            self._current.replace(upserts(changes))
+            return
+        changes = materialize(changes)
+        if touched := [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]:
             kept = self._current.read(touched).join(changes, self._key, "left_anti")
-            self._staged.replace(kept.unionByName(written), touched)
-            written = self._staged.read(touched)
-        if touched:
-            self._current.replace(written, touched)
+            self._staged.replace(kept.unionByName(upserts(changes)), touched)
+            self._current.replace(self._staged.read(touched), touched)

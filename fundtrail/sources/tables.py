@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail import schema
+from fundtrail.sources.folders import is_file
 
 # Tables with a fixed layout. The columns of the others depend on the download and are read from the files.
 SCHEMAS = {
@@ -35,5 +36,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if its time stamp is a week behind the newest, as a copied download's may be.
     reader = reader.option("maxFileAge", "36500d")
-    # A file stream takes a folder or a glob. Written as a glob, the path may also be a single file.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    # A file stream takes a folder or a glob, so a table that is a single file is written as a glob.
+    path = table_path(folder, name)
+    return reader.parquet(table_path(folder, f"{{{name}}}") if is_file(spark, path) else path)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundtrail.jobs.refresh import apply_downloads, ledger_store, seed_years
 from fundtrail.operators.cohorts import money_expiration
 from fundtrail.operators.status import OutlayRule, funded_awards
-from fundtrail.sources.store import folder_entries
+from fundtrail.sources.folders import folder_entries
 from fundtrail.streaming.runner import start_stream
 
 _REPORT = "money_expiration"

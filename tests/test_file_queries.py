@@ -18,6 +18,7 @@ from tests.builders import read_rows
 from tests.compare import assert_same_rows
 
 FOLLOWED = "10.868"
+MONEY_WORDS = "amount|obligation|outlay|value"
 COMMITMENTS = (AMOUNT, "total_obligated_amount", "award_amount")
 
 
@@ -53,8 +54,8 @@ def test_column_roles(spark, folder):
             found.first_column("award", "id"),
             found.first_column("recipient", "name"),
             found.first_column("state", "code"),
-            ",".join(name for name in found.columns if "date" in name.lower()),
-            ",".join(name for name in found.columns if re.search("amount|obligation|outlay|value", name.lower())),
+            ",".join(name for name in found.columns if "date" in name.lower()) or None,
+            ",".join(name for name in found.columns if re.search(MONEY_WORDS, name.lower())) or None,
         )
         for file in opened_files(folder)
         if (found := file["opened"]).columns

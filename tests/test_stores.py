@@ -74,11 +74,13 @@ def test_a_merge_stopped_during_its_swap_loses_no_unchanged_row(spark, tmp_path)
     schema = StructType.fromDDL("key string, value int")
     table = KeyedTable(spark, str(tmp_path), schema, "key", buckets=1)
     # The state after such a stop: the merged bucket is staged, and the table has neither the old one nor the new.
-    spark.createDataFrame([("kept", 1), ("changed", 2)], schema).write.parquet(str(tmp_path / "staged/bucket=0"))
+    spark.createDataFrame([("kept", 1), ("changed", 2)], schema).write.parquet(str(tmp_path / "staged/bucket_of_1=0"))
     table.merge(spark.createDataFrame([("changed", 2)], schema))
     assert rows_of(table.read()) == [("changed", 2), ("kept", 1)]
     table.merge(spark.createDataFrame([("kept", None), ("changed", None)], schema), is_deletion="value IS NULL")
     assert table.read().isEmpty()
+    with pytest.raises(ValueError, match="partitioned by bucket_of_1"):
+        KeyedTable(spark, str(tmp_path), schema, "key", buckets=2)
 
 
 def test_year_files_in_a_folder_are_loaded_and_reported(spark, tmp_path, caplog):
