@@ -9,22 +9,24 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from fundtrail.jobs import dashboard, exports, ingest, refresh, report
+from fundtrail.jobs.year_files import import_years
 from fundtrail.operators import awards, pages
 from fundtrail.operators.views import BASIC, DEFAULT_PAGE_SIZE, GRID, NUMBER_SORT_COLUMNS, TEXT_SORT_COLUMNS, View
 from fundtrail.plans.catalog import all_queries
 from fundtrail.schema import KINDS, TRANSACTIONS
 from fundtrail.session import build_session
-from fundtrail.sources import landing
+from fundtrail.sources import landing, year_files
 from fundtrail.sources.extract_store import ExtractStore
+from fundtrail.sources.report_files import write_overview
 from fundtrail.sources.store import NothingStoredError
 from fundtrail.sources.tables import read_ledger, read_table, stream_table
 from fundtrail.streaming.awards import track_awards
 from fundtrail.streaming.expiration import track_expiration
-from fundtrail.streaming.extracts import ingest_as_ready
+from fundtrail.streaming.extracts import ingest_as_ready, ingest_landed_as_ready
 from fundtrail.streaming.monthly import track_monthly_totals
 
 _OPTIONS = {
-    "--input": dict(required=True, help="folder of the input tables"),
+    "--input": dict(required=True, help="folder to read from"),
     "--store": dict(required=True, help="folder of the yearly store"),
     "--report": dict(required=True, help="folder of the JSON report"),
     "--output": dict(required=True, help="folder to write into"),
@@ -33,9 +35,9 @@ _OPTIONS = {
     "--kinds": dict(choices=KINDS, nargs="+", default=KINDS, help="kinds of download (default: both)"),
     "--programs": dict(nargs="+", default=(), metavar="CODE", help="program codes to keep (default: all)"),
     "--years": dict(nargs="+", type=int, default=(), metavar="YEAR", help="fiscal years (default: all)"),
-    "--as-of": dict(type=datetime.fromisoformat, help="when awards are judged expired (default: now)"),
+    "--as-of": dict(type=datetime.fromisoformat, help="awards that ended before this are expired (default: now)"),
     "--source": dict(default=report.DEFAULT_SOURCE, help="label for the report's metadata"),
-    "--stages": dict(choices=dashboard.STAGES, nargs="+", default=dashboard.STAGES, help="stages to run (default: all)"),
+    "--stages": dict(choices=dashboard.STAGES, nargs="+", default=dashboard.STAGES, help="default: all"),
     "--every": dict(metavar="INTERVAL", help="keep running, such as '1 minute' (default: stop when caught up)"),
     "--columns": dict(nargs="+", default=(), metavar="NAME", help="columns to write (default: all)"),
     "--search": dict(help="text to look for"),
@@ -63,10 +65,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         ingest.ingest(spark, args.input, args.store, selection)
 
 
+def _import_years(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of yearly Parquet files, named like x_fy2024_awards.parquet, into the yearly store."""
+    import_years(year_files.read_folder(spark, args.input), args.store, args.kind)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Write the JSON report from the stored years."""
+    """Write the JSON report from the stored years, and its small sections once more as a single document."""
     as_of = args.as_of or datetime.now()
     report.build_report(spark, f"{args.store}/{args.kind}", args.report, as_of, years=args.years, source=args.source)
+    write_overview(spark, args.report)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -115,15 +123,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _stream_extracts(spark: SparkSession, args: Namespace) -> None:
     """Load extracts as they land."""
     selection = ingest.Selection(args.programs, args.kinds, args.years)
-    if args.loose:
-        files, requests_for = landing.stream_landed(spark, args.input), landing.implied_requests
-    else:
-        files = stream_table(spark, args.input, "extract_files")
-
-        def requests_for(batch):
-            return read_table(batch.sparkSession, args.input, "download_requests")
-
-    ingest_as_ready(files, requests_for, args.store, selection, args.every).awaitTermination()
+    start = ingest_landed_as_ready if args.loose else ingest_as_ready
+    start(spark, args.input, args.store, selection, args.every).awaitTermination()
 
 
 def _stream_monthly(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +155,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     "ingest": (_ingest, "--input --store --loose --kinds --programs --years"),
+    "import-years": (_import_years, "--input --store --kind"),
     "report": (_report, "--store --report --kind --years --as-of --source"),
     "dashboard": (_dashboard, "--input --output --kind --programs --years --as-of --stages"),
     "browse": (_browse, "--report --search --style --states --years --status --sort --ascending --page --rows"),

@@ -1,4 +1,4 @@
-"""Which column plays which part, judged by name, because the provider's headers drift between downloads."""
+"""Which column plays which part, told by name, because the provider's headers drift between downloads."""
 
 import re
 from collections.abc import Iterable

@@ -1 +1 @@
-"""Batch jobs that read and write folders. Each can be run again after a stop."""
+"""Batch jobs that read and write folders."""

@@ -1,4 +1,4 @@
-"""CSV exports. Each returns what it wrote, as read back."""
+"""CSV exports. Each refuses to overwrite an earlier one, and returns what it wrote, as read back."""
 
 from collections.abc import Sequence
 

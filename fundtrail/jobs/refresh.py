@@ -57,8 +57,8 @@ def status_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKET
 def sync_award_status(table: KeyedTable, ledger: DataFrame) -> DataFrame:
     """Merge inserts, updates and deletes into `table` until it equals a rebuild from `ledger`; return the comparison.
 
-    Replacing a year can move an award to another cohort or take its funding away, so awards are judged on their whole
-    history and not on the replaced years alone.
+    Replacing a year can move an award to another cohort or take its funding away, so an award is rebuilt from its
+    whole history and not from the replaced years alone.
     """
     table.finish_swap()
     changes = materialize(status_changes(table.read(), funded_awards(ledger)))

@@ -6,34 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
-from fundtrail.scaling.bounded import collect_bounded
+from fundtrail.scaling.bounded import broadcast_if_small, collect_bounded
 from fundtrail.scaling.parallel import across_all_cores
+from fundtrail.scaling.slices import Order, number_rows
 from fundtrail.schema import AWARDS
 from fundtrail.sources import year_files
-from fundtrail.sources.store import NothingStoredError
+from fundtrail.sources.store import NothingStoredError, year_store
+from fundtrail.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 
-def load_ledger(files: DataFrame, report_folder: str, kind: str = AWARDS) -> DataFrame:
-    """The rows of all files of one kind.
+def load_ledger(files: DataFrame, kind: str = AWARDS, inventory_path: str | None = None) -> DataFrame:
+    """The rows of all files of one kind, with every column that any of them has.
 
-    Each file's row count, null if it is unreadable, is written to `<report_folder>/year_files`, and the years found
-    are logged. It is an error if no file has a fitting name.
+    Each file's row count, null if it is unreadable, is written as JSON to the new path `inventory_path`, and the
+    years found are logged. It is an error if no file has a fitting name.
     """
+    spark = files.sparkSession
     matching = across_all_cores(year_files.of_kind(files, kind))
-    inventory, path = year_files.inventory(matching), f"{report_folder}/year_files"
-    inventory.write.json(path, mode="overwrite", ignoreNullFields=False)
-    per_year = (
-        files.sparkSession.read.json(path, inventory.schema)
-        .groupBy("named_year")
-        .agg(F.count("row_count"), total("row_count"), F.count_if(F.isnull("row_count")))
-    )
-    years = sorted(collect_bounded(per_year, "fiscal years"))
-    if not years:
+    path = inventory_path or scratch_folder(spark, "inventory")
+    inventory = year_files.inventory(matching)
+    inventory.write.json(path, ignoreNullFields=False)
+    inventory = spark.read.json(path, inventory.schema)
+    if not _log_years(inventory, path):
         raise NothingStoredError(f"No file is named like ..._fy<year>_{kind}.parquet")
+    return year_files.read_rows(matching, _columns_in_order(inventory))
+
+
+def import_years(files: DataFrame, store_folder: str, kind: str = AWARDS) -> None:
+    """Replace the store's years by those in the files. The rows keep their order: by file name, then place in it."""
+    rows = load_ledger(files, kind).withColumnRenamed("row_no", "record_no")
+    names = year_files.of_kind(files, kind).select("file_name")
+    file_ids = number_rows(names, Order(("file_name",))).withColumnRenamed("position", "file_id")
+    year_store(files.sparkSession, store_folder, kind).replace(rows.join(broadcast_if_small(file_ids), "file_name"))
+
+
+def _log_years(inventory: DataFrame, path: str) -> int:
+    """Log what was found for each year named, and return the number of those years."""
+    counts = (F.count("row_count"), total("row_count"), F.count_if(F.isnull("row_count")))
+    years = sorted(collect_bounded(inventory.groupBy("named_year").agg(*counts), "fiscal years"))
     for year, readable, rows, unreadable in years:
         logger.info("FY%d: %d rows in %d files, listed in %s", year, rows, readable, path)
         if unreadable:
             logger.warning("FY%d: skipped %d unreadable files, listed in %s", year, unreadable, path)
-    return year_files.read_rows(matching)
+    return len(years)
+
+
+def _columns_in_order(inventory: DataFrame) -> list[str]:
+    headers = inventory.select("file_name", F.posexplode("columns").alias("place", "name"))
+    first_seen = headers.groupBy("name").agg(F.min(F.struct("file_name", "place")).alias("first_seen"))
+    return [name for _, name in sorted(collect_bounded(first_seen.select("first_seen", "name"), "column names"))]

@@ -1,4 +1,4 @@
-"""The chance that an award will have money cancelled, judged on the day it is first funded."""
+"""The chance that an award will have money cancelled, as seen on the day it is first funded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

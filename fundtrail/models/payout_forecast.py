@@ -23,19 +23,30 @@ from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, COHORT, FETCHED_AT, YEA
 from fundtrail.workspace import materialize
 
 HORIZON_YEARS = 10
-_DAYS_PER_YEAR = 365.25
-
-
-def final_payouts(ledger: DataFrame, downloads: DataFrame, as_of: datetime, horizon: int = HORIZON_YEARS) -> DataFrame:
+_SECONDS_PER_DAY = 24 * 60 * 60
+_SECONDS_PER_YEAR = 365.25 * _SECONDS_PER_DAY
+
+
+def final_payouts(
+    ledger: DataFrame,
+    downloads: DataFrame,
+    as_of: datetime,
+    *,
+    requests: DataFrame | None = None,
+    horizon: int = HORIZON_YEARS,
+) -> DataFrame:
     """Per cohort and coming year: `opening_unspent`, split into `paid`, `cancelled`, `lapsed` and `closing_unspent`.
 
     Only awards with money left count. Money whose window has already closed lapses in the first year, and money
-    without an end date never lapses.
+    without an end date never lapses. The ledger does not record when it was downloaded, so the earliest possible time
+    stands in: that of its last action or of the first of the download `requests`, whichever is later.
     """
     latest_year, last_day = ledger.agg(F.max(YEAR), F.unix_date(F.max(ACTION_DATE))).first()
+    first_request = None if requests is None else requests.agg(F.unix_seconds(F.min("requested_at"))).first()[0]
+    ledger_second = max((last_day or 0) * _SECONDS_PER_DAY, first_request or 0)
     recently_cancelled = -total(AMOUNT, where=is_deobligation() & (F.col(YEAR) == latest_year))
     awards = materialize(funded_awards(ledger, recently_cancelled.alias("recently_cancelled")))
-    payments = _observed_payments(outlay_readings(ledger, downloads), awards, last_day)
+    payments = _observed_payments(outlay_readings(ledger, downloads), awards, ledger_second)
     balances = (
         awards.where("unspent > 0")
         .groupBy(COHORT, (lapse_year("end_date") - as_of.year).alias("years_left"))
@@ -45,14 +56,10 @@ def final_payouts(ledger: DataFrame, downloads: DataFrame, as_of: datetime, hori
     return _run_off(balances.join(survival, COHORT), as_of)
 
 
-def _observed_payments(readings: DataFrame, awards: DataFrame, ledger_day: int | None) -> DataFrame:
-    """Per cohort, the money paid between downloads and the dollar-years that were waiting to be paid.
-
-    The ledger does not record when it was downloaded, so the day of its last action stands in.
-    """
-    seconds_per_day = 24 * 60 * 60
-    since = F.coalesce(F.unix_seconds(f"previous_{FETCHED_AT}") / seconds_per_day, F.lit(ledger_day))
-    years = (F.unix_seconds(FETCHED_AT) / seconds_per_day - since) / _DAYS_PER_YEAR
+def _observed_payments(readings: DataFrame, awards: DataFrame, ledger_second: int) -> DataFrame:
+    """Per cohort, the money paid between downloads and the dollar-years that were waiting to be paid."""
+    since = F.coalesce(F.unix_seconds(f"previous_{FETCHED_AT}"), F.lit(ledger_second))
+    years = (F.unix_seconds(FETCHED_AT) - since) / _SECONDS_PER_YEAR
     before, after = (F.expr(f"double(greatest(net_obligations - {name}, 0))") for name in ("previous_outlay", "outlay"))
     return (
         readings.join(awards, AWARD)

@@ -1,7 +1,7 @@
 """From records of text to a typed ledger, and checks of what is lost on the way."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,22 +79,21 @@ class Conformed:
     sources: dict[str, str]
 
 
-def conform(rows: DataFrame) -> Conformed:
+def conform(rows: DataFrame, overrides: Mapping[str, str] | None = None) -> Conformed:
     """Map typed rows of either kind onto the ledger's columns, finding the money columns by name.
 
-    Columns that the download lacks are null, except that a missing row order stays missing.
+    `overrides` names the source of a ledger column outright. Columns that the download lacks are null, except that a
+    missing fiscal year follows from the action date and a missing row order stays missing.
     """
-    names = rows.columns
-    found = {AMOUNT: roles.OBLIGATION, OUTLAY: roles.OUTLAY}
-    money = [name for name in names if not roles.DATE.fits(name)]
-    sources = {column: source for column, role in found.items() if (source := role.pick(money))}
-    sources |= {name: name for name in LEDGER.names if name in names}
-    columns = [
-        (F.col(quoted(sources[f.name])) if f.name in sources else F.lit(None)).try_cast(f.dataType).alias(f.name)
-        for f in LEDGER
-        if f.name in sources or f.name != SEQUENCE
-    ]
-    return Conformed(rows.select(*columns), sources)
+    not_dates = [name for name in rows.columns if not roles.DATE.fits(name)]
+    sources = {AMOUNT: roles.OBLIGATION.pick(not_dates), OUTLAY: roles.OUTLAY.pick(not_dates)}
+    sources |= {name: name for name in LEDGER.names if name in rows.columns} | dict(overrides or {})
+    sources = {name: source for name, source in sources.items() if source}
+
+    found = (F.col(quoted(source)).try_cast(LEDGER[name].dataType).alias(name) for name, source in sources.items())
+    ledger = with_columns_of(rows.select(*found), LEDGER).select(*LEDGER.names)
+    ledger = ledger if YEAR in sources else with_fiscal_year(ledger)
+    return Conformed(ledger if SEQUENCE in sources else ledger.drop(SEQUENCE), sources)
 
 
 def conversion_loss(records: DataFrame) -> DataFrame:

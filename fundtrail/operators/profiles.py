@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, NumericType
 
 from fundtrail.functions import quoted, roles
 from fundtrail.functions.money import percent, total
@@ -70,7 +70,8 @@ def closing_totals(rows: DataFrame) -> DataFrame:
     positive = [F.when(value > 0, F.struct(value, F.lit(name))) for name, value in sums.items()]
     chosen = _first_present(positive, "struct<total: decimal(38,2), name: string>")
 
-    commitment, outlay = roles.COMMITMENT.pick(rows.columns), roles.TOTAL_OUTLAY.pick(rows.columns)
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    commitment, outlay = roles.COMMITMENT.pick(numbers), roles.TOTAL_OUTLAY.pick(numbers)
     obligated = outlayed = F.lit(None).cast(MONEY)
     if commitment and outlay:
         has_rate = sums[commitment] > 0

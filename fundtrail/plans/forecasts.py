@@ -38,6 +38,7 @@ def monthly_obligation_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 @query
 def final_payout_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How much of each cohort's unspent money will be paid, cancelled or left to lapse in each of the next ten years."""
+    """How much of each cohort's unspent money will be paid, cancelled or left to lapse in each coming year."""
     refetched = read_table(spark, folder, "refetched_transactions")
-    return payout_forecast.final_payouts(read_ledger(spark, folder), refetched, as_of)
+    requests = read_table(spark, folder, "download_requests")
+    return payout_forecast.final_payouts(read_ledger(spark, folder), refetched, as_of, requests=requests)

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-# The moment at which awards are judged expired or active.
+# Awards that ended before this moment are expired.
 AS_OF = datetime(2025, 12, 31, 12)
 
 # The program that the dashboard follows, and what the codes of its agency contain.

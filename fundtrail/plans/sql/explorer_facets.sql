@@ -3,5 +3,7 @@ WITH choices AS (
     UNION
     SELECT 'fiscal_year', fiscal_year::VARCHAR FROM award_transactions
 )
-SELECT facet, row_number() OVER (PARTITION BY facet ORDER BY coalesce(value, 'null'), value NULLS LAST) AS position, value
+SELECT facet,
+       row_number() OVER (PARTITION BY facet ORDER BY coalesce(value, 'null'), value NULLS LAST) AS position,
+       value
 FROM choices

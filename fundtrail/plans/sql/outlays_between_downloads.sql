@@ -12,7 +12,8 @@ readings AS (
     HAVING reading IS NOT NULL
 )
 SELECT n.fiscal_year::BIGINT AS fiscal_year, n.award_id_fain, n.download_no, p.download_no AS previous_download_no,
-       p.reading::DOUBLE AS previous_outlay, n.reading::DOUBLE AS outlay, (n.reading - p.reading)::DOUBLE AS paid_between
+       p.reading::DOUBLE AS previous_outlay, n.reading::DOUBLE AS outlay,
+       (n.reading - p.reading)::DOUBLE AS paid_between
 FROM readings n
 JOIN readings p ON p.fiscal_year = n.fiscal_year AND p.award_id_fain = n.award_id_fain AND p.download_no < n.download_no
 QUALIFY p.download_no = max(p.download_no) OVER (PARTITION BY n.fiscal_year, n.award_id_fain, n.download_no)

@@ -7,7 +7,7 @@ from fundtrail.plans.catalog import query
 from fundtrail.plans.settings import PROGRAMS
 from fundtrail.schema import YEAR
 from fundtrail.sources.extract_store import ExtractStore
-from fundtrail.sources.tables import read_ledger, read_table, stream_table
+from fundtrail.sources.tables import read_ledger, stream_table
 from fundtrail.streaming.awards import award_table, track_awards
 from fundtrail.streaming.expiration import read_expiration, track_expiration
 from fundtrail.streaming.extracts import ingest_as_ready
@@ -19,12 +19,7 @@ from fundtrail.workspace import scratch_folder
 def ingest_extracts_as_ready(spark: SparkSession, folder: str) -> DataFrame:
     """Load extracts of both kinds as they land, and return what each year of the store holds."""
     store_folder = scratch_folder(spark, "store")
-    ingest_as_ready(
-        stream_table(spark, folder, "extract_files"),
-        lambda batch: read_table(batch.sparkSession, folder, "download_requests"),
-        store_folder,
-        Selection(PROGRAMS),
-    ).awaitTermination()
+    ingest_as_ready(spark, folder, store_folder, Selection(PROGRAMS)).awaitTermination()
     contents = ExtractStore(spark, store_folder).contents()
     return contents.select("kind", YEAR, "request_id", "files", "records_read", "rows_stored", "unique_awards")
 

@@ -30,11 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # The large-star step gives no node more lower neighbours, so the same hubs hold for both steps.
         hubs = find_hot_keys(_both_directions(links), "node")
         links = _merged(_small_star(_large_star(links, hubs), hubs))
-    return links
+    return links.distinct()
 
 
 def _merged(links: DataFrame) -> DataFrame:
-    return materialize(links.where("node != root").mapInArrow(_merge_nearby, "node string, root string").distinct())
+    # What a task merges depends on the order of its rows, so its output is written down before anything shuffles it.
+    return materialize(links.where("node != root").mapInArrow(_merge_nearby, "node string, root string"))
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -42,9 +43,10 @@ def _both_directions(links: DataFrame) -> DataFrame:
 
 
 def _is_settled(links: DataFrame) -> bool:
-    """Whether every component is a star: a node that has a lower neighbour has no other link."""
-    nodes = _both_directions(links).groupBy("node").agg(F.expr("bool_or(neighbour < node) AND count(*) > 1 AS open"))
-    return nodes.where("open").isEmpty()
+    """Whether every component is a star: a node that has a lower neighbour has no other."""
+    extremes = (F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
+    nodes = _both_directions(links).groupBy("node").agg(*extremes)
+    return nodes.where("lowest < node AND lowest != highest").isEmpty()
 
 
 def _large_star(links: DataFrame, hubs: list[str]) -> DataFrame:

@@ -14,11 +14,11 @@ _NULL_MARKER = "\N{SYMBOL FOR NULL}\N{WORD JOINER}"
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write `rows`, replacing an earlier export of the same table or partitions."""
-    writer = rows.write.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="dynamic").partitionBy(*partition_by)
+    """Write `rows` to a path that must not exist yet."""
+    writer = rows.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by)
     # In a file with a single column, nothing would make a blank line, which readers skip.
     has_one_column = len(rows.columns) - len(partition_by) == 1
-    writer.csv(path, mode="overwrite", nullValue=_NULL_MARKER if has_one_column else "")
+    writer.csv(path, nullValue=_NULL_MARKER if has_one_column else "")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,8 +4,7 @@
     <folder>/handled_files/run_no=<n>/    the journal: one row for each file that run n has finished
 """
 
-import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import attrgetter
 
@@ -13,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
-from fundtrail.functions import quoted, roles
+from fundtrail.functions import quoted
 from fundtrail.functions.money import or_zero
 from fundtrail.scaling.bounded import broadcast_if_small, collect_bounded
 from fundtrail.scaling.slices import Order, number_rows
 from fundtrail.schema import AWARD, KINDS, LEDGER, SEQUENCE, YEAR, struct_of
+from fundtrail.sources.column_names import distinct_names
 from fundtrail.sources.store import PartitionedTable, year_store
 from fundtrail.workspace import materialize
 
@@ -40,8 +40,6 @@ JOURNAL = struct_of(
 # What every stored row says about its origin. Within a year, rows are ordered by file_id and record_no.
 ORIGIN_TYPES = {"request_id": LongType(), "file_id": LongType(), "record_no": LongType(), YEAR: IntegerType()}
 
-_KNOWN_COLUMNS = frozenset([*LEDGER.names, *roles.COMMITMENT_COLUMNS]) - {SEQUENCE, YEAR}
-
 
 class ExtractStore:
     def __init__(self, spark: SparkSession, folder: str):
@@ -103,21 +101,11 @@ def stored_names(journal: DataFrame, of_files: Column) -> dict[str, str]:
         F.expr(f"min(({YEAR}, file_id, pos)) FILTER (WHERE wanted) AS place"),
     )
     found = collect_bounded(seen, "column names")
-    names = _distinct_names(row.name for row in sorted(found, key=attrgetter("first_met")))
+    names = distinct_names(row.name for row in sorted(found, key=attrgetter("first_met")))
     wanted = sorted((row for row in found if row.place), key=attrgetter("place"))
     return {row.name: names[row.name] for row in wanted}
 
 
-def _distinct_names(delivered: Iterable[str]) -> dict[str, str]:
-    """Keep each name, unless Spark, which ignores case, would confuse it with another; then number it."""
-    taken, names = {"", SEQUENCE, *ORIGIN_TYPES, *_KNOWN_COLUMNS}, {}
-    for name in delivered:
-        candidates = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
-        names[name] = name if name in _KNOWN_COLUMNS else next(c for c in candidates if c.lower() not in taken)
-        taken.add(names[name].lower())
-    return names
-
-
 def with_load_order(rows: DataFrame) -> DataFrame:
     """Add the ledger's sequence number, ascending with `file_id` and then `record_no`.
 

@@ -97,3 +97,17 @@ def write_section(rows: DataFrame, folder: str, name: str) -> None:
 
 def read_section(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SECTIONS[name].schema).json(f"{folder}/{name}", mode="FAILFAST")
+
+
+def write_overview(spark: SparkSession, folder: str) -> None:
+    """Gather all sections but the transactions into one JSON document under `<folder>/overview`, for a web page."""
+
+    def nested(name: str) -> Column:
+        order = SECTIONS[name].order
+        records = read_section(spark, folder, name).select(*order, F.struct("*").alias("record"))
+        if order:
+            records = records.agg(F.sort_array(F.collect_list(F.struct(*order, "record")))["record"])
+        return records.scalar().alias(name)
+
+    document = spark.range(1, numPartitions=1).select(*(nested(name) for name in SECTIONS if name != "transactions"))
+    document.write.json(f"{folder}/overview", mode="overwrite", ignoreNullFields=False)

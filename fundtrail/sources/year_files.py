@@ -1,22 +1,24 @@
 """Yearly Parquet files left by earlier loads, whose columns and types differ from file to file.
 
-Spark's own reader refuses to merge conflicting types, so each file is opened in a task, its columns are rendered as
-text, and Spark types them uniformly. `files` has the columns of `schema.YEAR_FILES`.
+Spark's own reader refuses conflicting types and nanosecond timestamps, so each file is opened in a task, its columns
+are rendered as text, and Spark types them uniformly. `files` has the columns of `schema.YEAR_FILES`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType
+from pyspark.sql.types import LongType, StringType
 
+from fundtrail.functions import quoted, roles
 from fundtrail.functions.parsing import parse_amount, parse_iso_date
-from fundtrail.schema import LEDGER_TYPES, MONEY, SEQUENCE, YEAR
+from fundtrail.schema import YEAR, struct_of
+from fundtrail.sources.column_names import distinct_names
 
-_STORED_COLUMNS = [name for name in LEDGER_TYPES if name != SEQUENCE]
 _BATCH_ROWS = 16_384
 
 
@@ -34,61 +36,88 @@ def of_kind(files: DataFrame, kind: str) -> DataFrame:
 
 
 def inventory(year_files: DataFrame) -> DataFrame:
-    """For each file of `of_kind`: `file_name`, `named_year` and `row_count`, which is null if it is unreadable."""
-    return year_files.mapInArrow(_count_rows, "file_name string, named_year int, row_count bigint")
+    """Each file of `of_kind` with its `row_count` and `columns`, which are null if it is unreadable."""
+    schema = "file_name string, named_year int, row_count bigint, columns array<string>"
+    return year_files.mapInArrow(_list_contents, schema)
 
 
-def read_rows(year_files: DataFrame) -> DataFrame:
-    """The typed rows of the files of `of_kind`, with `file_name` and `row_no`. Unreadable files give none.
+def read_rows(year_files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`file_name`, `row_no`, the fiscal year and the typed `columns` of the files of `of_kind`.
 
-    A file's own fiscal year column wins over the year in its name.
+    A file's own fiscal year column wins over the year in its name. Columns that a file lacks are null, and unreadable
+    files give no rows.
     """
-    text_columns = ", ".join(f"{name} string" for name in _STORED_COLUMNS)
-    texts = year_files.mapInArrow(_render_rows, f"file_name string, row_no bigint, {text_columns}")
-    typed = (_parse(name, LEDGER_TYPES[name]).alias(name) for name in _STORED_COLUMNS)
-    return texts.select("file_name", "row_no", *typed)
-
-
-def _parse(name: str, data_type: DataType) -> Column:
-    if data_type == MONEY:
-        return parse_amount(name)
-    return parse_iso_date(name) if data_type == DateType() else F.col(name).try_cast(data_type)
-
-
-def _open(content: pa.BinaryScalar) -> pa.Table | None:
+    names = {YEAR: YEAR} | distinct_names(name for name in columns if name != YEAR)
+    schema = struct_of({"file_name": StringType(), "row_no": LongType()} | dict.fromkeys(names.values(), StringType()))
+    texts = year_files.mapInArrow(partial(_render_rows, names=names), schema)
+    return texts.select("file_name", "row_no", *(_typed(name).alias(name) for name in names.values()))
+
+
+def _typed(name: str) -> Column:
+    text = F.col(quoted(name))
+    if name == YEAR:
+        return text.try_cast("int")
+    if roles.DATE.fits(name):
+        return parse_iso_date(text)
+    return parse_amount(text) if roles.AMOUNT.fits(name) else text
+
+
+def _text_batches(content: pa.BinaryScalar) -> Iterator[pa.RecordBatch]:
+    """Stream a file with every plain column as text. A timestamp gives its day, without any shift of zone."""
+    for batch in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(_BATCH_ROWS, use_threads=False):
+        texts = []
+        for values in batch.columns:
+            if pa.types.is_timestamp(values.type):
+                values = values.cast(pa.timestamp(values.type.unit)).cast(pa.date32(), safe=False)
+            texts.append((pa.nulls(len(values)) if pa.types.is_nested(values.type) else values).cast(pa.string()))
+        yield pa.record_batch(texts, names=batch.schema.names)
+
+
+def _check(content: pa.BinaryScalar) -> tuple[int | None, pa.RecordBatch | None]:
+    """Read a file to its end, and give its row count and last batch. An unreadable file has neither."""
+    row_count, batch = 0, None
     try:
-        return pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(_STORED_COLUMNS, use_threads=False)
+        for batch in _text_batches(content):
+            row_count += batch.num_rows
     except (pa.ArrowException, OSError, ValueError):
-        return None
+        return None, None
+    return row_count, batch
 
 
-def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [None if table is None else table.num_rows for table in map(_open, batch["content"])]
-        yield batch.drop_columns("content").append_column("row_count", pa.array(counts, pa.int64()))
+        found = [(row_count, last and last.schema.names) for row_count, last in map(_check, batch["content"])]
+        row_counts = pa.array([row_count for row_count, _ in found], pa.int64())
+        columns = pa.array([names for _, names in found], pa.list_(pa.string()))
+        yield batch.drop_columns("content").append_column("row_count", row_counts).append_column("columns", columns)
 
 
-def _render_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _render_rows(batches: Iterator[pa.RecordBatch], names: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Gather the rows of many small files into each Arrow batch, since every batch has a fixed cost."""
     gathered, row_count = [], 0
     for batch in batches:
         for file_name, named_year, content in zip(*batch.columns):
-            if table := _open(content):
-                gathered.append(_as_text(table, file_name, named_year))
-                row_count += table.num_rows
-            if row_count >= _BATCH_ROWS:
-                yield from pa.concat_tables(gathered).combine_chunks().to_batches(_BATCH_ROWS)
-                gathered, row_count = [], 0
+            for rows in _rows_of_file(file_name, named_year, content, names):
+                gathered.append(rows)
+                row_count += rows.num_rows
+                if row_count >= _BATCH_ROWS:
+                    yield pa.concat_batches(gathered)
+                    gathered, row_count = [], 0
     if gathered:
-        yield from pa.concat_tables(gathered).combine_chunks().to_batches(_BATCH_ROWS)
-
-
-def _as_text(table: pa.Table, file_name: pa.StringScalar, named_year: pa.Int32Scalar) -> pa.Table:
-    size = table.num_rows
-    texts = dict.fromkeys(_STORED_COLUMNS, pa.nulls(size, pa.string()))
-    texts[YEAR] = pa.repeat(str(named_year), size)
-    for name, values in zip(table.column_names, table.columns):
-        if pa.types.is_timestamp(values.type):
-            values = values.cast(pa.timestamp(values.type.unit)).cast(pa.date32(), safe=False)
-        if not pa.types.is_nested(values.type):
-            texts[name] = values.cast(pa.string(), safe=False)
-    return pa.table({"file_name": pa.repeat(file_name, size), "row_no": np.arange(1, size + 1), **texts})
+        yield pa.concat_batches(gathered)
+
+
+def _rows_of_file(
+    file_name: pa.StringScalar, named_year: pa.Int32Scalar, content: pa.BinaryScalar, names: dict[str, str]
+) -> Iterator[pa.RecordBatch]:
+    row_count, last = _check(content)
+    if not row_count:
+        return
+    next_number = 1
+    for batch in [last] if row_count == last.num_rows else _text_batches(content):
+        size = batch.num_rows
+        texts = {YEAR: pa.repeat(str(named_year), size)} | dict(zip(batch.schema.names, batch.columns))
+        origin = {"file_name": pa.repeat(file_name, size), "row_no": np.arange(next_number, next_number + size)}
+        absent = pa.nulls(size, pa.string())
+        yield pa.record_batch(origin | {stored: texts.get(name, absent) for name, stored in names.items()})
+        next_number += size

@@ -1,29 +1,37 @@
-"""Load extracts as they land, in any order."""
+"""Load extracts as they land, in any order, keeping the store equal to a batch load of all the files seen so far."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.jobs.ingest import Selection, load_extracts
 from fundtrail.sources.extract_store import ExtractStore
+from fundtrail.sources.landing import implied_requests, stream_landed
+from fundtrail.sources.tables import read_table, stream_table
 from fundtrail.streaming.runner import start_stream
 
 
 def ingest_as_ready(
-    files: DataFrame,
-    requests_for: Callable[[DataFrame], DataFrame],
-    store_folder: str,
-    selection: Selection,
-    every: str | None = None,
+    spark: SparkSession, input_folder: str, store_folder: str, selection: Selection, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the store equal to a batch load of all the files seen so far.
+    """Follow the table `extract_files`, reading `download_requests` anew for every batch.
 
-    `requests_for` gives the download requests for a batch of files. A file that lands before its request is marked
-    finished is passed over; a batch load into the same store picks it up later.
+    A file that lands before its request is marked finished is passed over; a batch load into the same store picks it
+    up later.
     """
 
-    def load(batch: DataFrame) -> None:
-        load_extracts(batch, requests_for(batch), ExtractStore(batch.sparkSession, store_folder), selection)
+    def load(files: DataFrame) -> None:
+        requests = read_table(files.sparkSession, input_folder, "download_requests")
+        load_extracts(files, requests, ExtractStore(files.sparkSession, store_folder), selection)
+
+    return start_stream(stream_table(spark, input_folder, "extract_files"), load, store_folder, every=every)
+
+
+def ingest_landed_as_ready(
+    spark: SparkSession, landing_folder: str, store_folder: str, selection: Selection, every: str | None = None
+) -> StreamingQuery:
+    """Follow a folder into which whole-year extracts are dropped, as described in `sources.landing`."""
+
+    def load(files: DataFrame) -> None:
+        load_extracts(files, implied_requests(files), ExtractStore(files.sparkSession, store_folder), selection)
 
-    return start_stream(files, load, store_folder, every=every)
+    return start_stream(stream_landed(spark, landing_folder), load, store_folder, every=every)

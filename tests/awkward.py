@@ -45,6 +45,10 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def _any_long(random: Random) -> int:
+    return random.getrandbits(64) - 2**63
+
+
 def _award(random: Random) -> str | None:
     return random.choice(["HOT", random.choice([None, "", "hot", "007"])] + [f"A{random.randrange(250)}"] * 3)
 
@@ -77,7 +81,7 @@ def _ledger(random: Random, size: int, years: tuple[int, ...]) -> list[dict]:
             **{name: random.choice(TEXTS) for name in (schema.CITY, schema.DESCRIPTION, schema.OFFICE)},
         }
         rows += [row] * random.choice([1] * 20 + [2, 3])
-    positions = [-(2**63), 2**63 - 1, *(random.getrandbits(64) - 2**63 for _ in rows[2:])]
+    positions = [-(2**63), 2**63 - 1, *(_any_long(random) for _ in rows[2:])]
     return [{**row, schema.SEQUENCE: position} for row, position in zip(rows, positions)]
 
 
@@ -150,7 +154,7 @@ def _extract_files(random: Random, request_count: int) -> list[dict]:
         b'\naward_id_fain,recipient_name\n""\nA3,6" pipe',
     ]
     files = [
-        extract_file(random.getrandbits(64) - 2**63, random.randint(1, request_count + 1), content, random.randint(8, 14))
+        extract_file(_any_long(random), random.randint(1, request_count + 1), content, day=random.randint(8, 14))
         for content in good + odd
     ]
     return files + random.sample(files, 8)
@@ -190,7 +194,8 @@ def _year_files() -> list[dict]:
 
 
 def _views(random: Random) -> list[dict]:
-    searches = [None, "", "DAIRY", "café", "%", "t_w", " ", '""', '"hill da" 2023', "-$0", '"ia  a1"', 'big "barn', "a1"]
+    searches = [None, "", "DAIRY", "café", "%", "t_w", " ", '""']
+    searches += ['"hill da" 2023', "-$0", '"ia  a1"', 'big "barn', '"1  $"']
     sorts = [schema.RECIPIENT, schema.CITY, schema.STATE, schema.AWARD, "obligations", "outlays", "outlay_rate"]
     return [
         {

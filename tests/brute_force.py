@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from tests.builders import read_rows
 
+NO_VALUE = ("", "NA", "N/A", "NULL", "null", "NaN")
 FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|(?!")([^,\r\n]*))(,|\r?\n|\Z)')
 
 
@@ -64,8 +65,7 @@ def open_file(content: bytes) -> Opened:
         opened.columns = list(dict.fromkeys(opened.columns + header))
         for row in rows:
             fields = {name: row[header.index(name)] for name in header[: len(row)]}
-            present = {name: text for name, text in fields.items() if text not in ("", "NA", "N/A", "NULL", "null", "NaN")}
-            opened.records.append((member, present))
+            opened.records.append((member, {name: text for name, text in fields.items() if text not in NO_VALUE}))
     return opened
 
 

@@ -18,7 +18,8 @@ def run(spark, monkeypatch, capsys):
 
 @pytest.mark.parametrize("command", ["ingest", "stream-extracts"])
 def test_from_a_dropped_archive_to_a_page_of_awards(run, tmp_path, command):
-    extract = csv_bytes([AWARD, RECIPIENT, AMOUNT, OUTLAY], ["A1", "Hill Dairy", "2500", "500"], ["A2", "Mill", "9", ""])
+    header = [AWARD, RECIPIENT, AMOUNT, OUTLAY]
+    extract = csv_bytes(header, ["A1", "Hill Dairy", "2500", "500"], ["A2", "Mill", "9", ""])
     (tmp_path / "in").mkdir()
     (tmp_path / "in/x_fy2024_transactions.zip").write_bytes(zip_bytes({"x.csv": extract}))
     run(f"{command} --loose --input {tmp_path}/in --store {tmp_path}/store")

@@ -68,7 +68,8 @@ def test_canonical_records(spark, folder):
     for file in opened_files(folder):
         found = file["opened"]
         texts = (AWARD, found.first_column("cfda|program_number"))
-        money = (next((name for name in COMMITMENTS if name in found.columns), None), found.first_column("outlay", "total"))
+        commitment = next((name for name in COMMITMENTS if name in found.columns), None)
+        money = (commitment, found.first_column("outlay", "total"))
         for number, (_, fields) in enumerate(found.records, 1):
             amounts = (as_float(amount(fields.get(name))) for name in money)
             expected.append((file["file_id"], number, *map(fields.get, texts), *amounts))
@@ -111,7 +112,7 @@ def test_award_load(spark, folder):
     expected = []
     for year in {row[0] for row in rows}:
         records = [fields for own_year, _, _, fields in rows if own_year == year]
-        sums = {name: float(sum(amount(fields.get(name)) or 0 for fields in records)) for name in (*COMMITMENTS, outlay)}
+        sums = {name: float(sum(amount(row.get(name)) or 0 for row in records)) for name in (*COMMITMENTS, outlay)}
         total = next((sums[name] for name in COMMITMENTS if sums[name] > 0), None)
         obligated, paid = sums[commitment], sums[outlay]
         rate = (obligated, paid, 100 * paid / obligated) if obligated > 0 else (None, None, None)

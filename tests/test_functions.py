@@ -38,7 +38,8 @@ def test_amounts(spark):
         **{"1e3": "1000", "2.5E-2": "0.03", "1e-999999999": "0", "0e99": "0", "0" * 60 + "7": "7"},
         "9999999999999999.994": "9999999999999999.99",
     }
-    invalid = ["9999999999999999.995", "1e16", "1e999999999999", "$5", "1,234.50", "(7.00)", "5d", "inf", ".", "5\n", None]
+    invalid = ["9999999999999999.995", "1e16", "1e999999999999"]
+    invalid += ["$5", "1,234.50", "(7.00)", "5d", "inf", ".", "5\n", None]
     check_texts(spark, parsing.parse_amount, {k: Decimal(v) for k, v in valid.items()} | dict.fromkeys(invalid))
 
 
@@ -114,7 +115,8 @@ def test_search_terms():
 
 
 def test_typing_finds_columns_by_name_unless_they_are_listed(spark):
-    records = spark.createDataFrame([("01/05/2022", "7", "Y", "8")], ["a.date", "loan_value", "consolidated_flag", "fee"])
+    names = ["a.date", "loan_value", "consolidated_flag", "fee"]
+    records = spark.createDataFrame([("01/05/2022", "7", "Y", "8")], names)
     assert tuple(cleaning.typed(records).first()) == (date(2022, 1, 5), 7, "Y", "8")
     assert tuple(cleaning.typed(records, dates=[], amounts=["fee"]).first()) == ("01/05/2022", "7", "Y", 8)
 
@@ -138,3 +140,9 @@ def test_conform_reports_the_money_columns_it_chose(spark):
     assert download.sources == {AMOUNT: "Total_Obligated", OUTLAY: "total_outlayed_amount", YEAR: YEAR}
     assert tuple(download.ledger.select(AMOUNT, OUTLAY, "action_date").first()) == (Decimal("2.5"), 3, None)
     assert SEQUENCE not in download.ledger.columns
+
+
+def test_conform_takes_overrides_and_derives_a_missing_year(spark):
+    rows = spark.createDataFrame([(date(2022, 10, 1), 1, 2)], ["signed_on", "obligated", "award_amount"])
+    ledger = cleaning.conform(rows, {AMOUNT: "award_amount", "action_date": "signed_on"}).ledger
+    assert tuple(ledger.select(YEAR, AMOUNT).first()) == (2023, 2)

@@ -100,7 +100,8 @@ def test_a_store_keeps_to_one_choice_of_programs(store):
 
 def test_all_delivered_columns_are_stored_and_typed(store):
     header = ["Award_ID_FAIN", AWARD, "fiscal_year", "loan.value", "signed_date", "consolidated_flag"]
-    members = {"1.csv": csv_bytes(header, ["X", "a", "1999", "1e2", "01/05/2022", "Y"]), "2.csv": csv_bytes([AMOUNT], ["$5"])}
+    record = ["X", "a", "1999", "1e2", "01/05/2022", "Y"]
+    members = {"1.csv": csv_bytes(header, record), "2.csv": csv_bytes([AMOUNT], ["$5"])}
     load(store, extract_file(7, 1, zip_bytes(members)))
     rows = store.read_as_delivered(TRANSACTIONS).orderBy("record_no")
     delivered = ["Award_ID_FAIN_2", AWARD, "fiscal_year_2", "loan.value", "signed_date", "consolidated_flag", AMOUNT]
@@ -113,7 +114,8 @@ def test_all_delivered_columns_are_stored_and_typed(store):
 
 def test_ingest_selects_kinds_and_years_and_reports_what_happened(spark, tmp_path, caplog):
     mixed = zip_bytes({"1.csv": extract("a"), "2.csv": extract("b", program="10.8680")})
-    files = [extract_file(1, 1, mixed), extract_file(2, 2, mixed), extract_file(3, 5, mixed[:-30]), extract_file(4, 6, mixed)]
+    files = [extract_file(1, 1, mixed), extract_file(2, 2, mixed), extract_file(4, 6, mixed)]
+    files += [extract_file(3, 5, mixed[:-30])]
     folder = write_tables(tmp_path / "in", extract_files=files, download_requests=[*REQUESTS, request(6, 2022, AWARDS)])
     with caplog.at_level("INFO", "fundtrail"):
         store = ingest(spark, folder, str(tmp_path / "store"), Selection(["10.868"], [TRANSACTIONS], [2022, 2024]))

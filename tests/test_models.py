@@ -1,6 +1,7 @@
 import math
 from collections import defaultdict
 from datetime import UTC, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from fundtrail.plans import forecasts
 from fundtrail.plans.catalog import sql_for
 from fundtrail.plans.settings import AS_OF
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, COHORT, FETCHED_AT, PROGRAM, YEAR
+from fundtrail.sources.tables import read_ledger, read_table
 from tests.builders import action, frame, ledger_of, numbered, read_rows, write_tables
 from tests.compare import assert_same_rows, duckdb_over, rows_of
 
@@ -20,7 +22,7 @@ from tests.compare import assert_same_rows, duckdb_over, rows_of
 def test_pace_beats_the_mean_on_held_out_awards(spark, data_root):
     awards = forecasts.payout_pace_model(spark, f"{data_root}/sf0.01").toPandas()
     held_out, mean = awards[awards.held_out], awards[~awards.held_out].paid_share.mean()
-    error, baseline = (np.sqrt(np.mean((held_out.paid_share - guess) ** 2)) for guess in (held_out.expected_share, mean))
+    error, baseline = (np.linalg.norm(held_out.paid_share - guess) for guess in (held_out.expected_share, mean))
     assert len(held_out) >= 400 and error <= 0.8 * baseline
 
 
@@ -60,7 +62,8 @@ def test_risk_covers_the_later_cohorts(spark, awkward_folder):
 
 def test_risk_depends_on_the_first_funding_alone(spark):
     training = [action(f"T{n}", 2022, 10**n) for n in range(6)] + [action("T4", 2023, -1), action("T5", 2023, -1)]
-    later = [action("quiet", 2023, 10), action("busy", 2023, 10, 7), action("busy", 2024, 10**5), action("busy", 2024, -9)]
+    later = [action("quiet", 2023, 10), action("busy", 2023, 10, 7)]
+    later += [action("busy", 2024, 10**5), action("busy", 2024, -9)]
     risks = dict(deobligation_risk(ledger_of(spark, *training, *later), 2022).select(AWARD, "risk").collect())
     assert 0 < risks["quiet"] == risks["busy"] < 1
 
@@ -93,7 +96,8 @@ def test_monthly_forecast_equals_least_squares(spark, folder):
 
 
 def test_monthly_forecast_repeats_a_single_year(spark, tmp_path):
-    folder = write_tables(tmp_path, award_transactions=numbered([action("A", 2022, 7, day="2021-11-03", cfda_number="p")]))
+    rows = numbered([action("A", 2022, 7, day="2021-11-03", cfda_number="p")])
+    folder = write_tables(tmp_path, award_transactions=rows)
     expected = [("p", month, 2023, 0.0, 7.0 if month == 2 else 0.0) for month in range(1, 13)]
     assert_same_rows(forecasts.monthly_obligation_forecast(spark, folder), expected)
 
@@ -102,18 +106,46 @@ def test_payout_forecast_accounts_for_every_unspent_dollar(spark, folder):
     awards = duckdb_over(folder).sql(sql_for("_funded_awards")).filter("net > last_outlay")
     balances = dict(awards.aggregate("cohort, sum(net - last_outlay)::DOUBLE").fetchall())
     forecast = rows_of(forecasts.final_payout_forecast(spark, folder))
-    assert [row[:2] for row in forecast] == [(cohort, year) for cohort in sorted(balances) for year in range(2026, 2036)]
+    assert [row[:2] for row in forecast] == list(product(sorted(balances), range(2026, 2036)))
     for cohort, _, opening, *parts in forecast:
         assert opening == pytest.approx(balances[cohort], abs=1e-4) == sum(parts)
         assert min(parts) >= 0
         balances[cohort] = parts[-1]
 
 
+def test_payout_pace_from_earlier_downloads_predicts_the_payments_seen_in_the_last(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    held_out = duckdb_over(folder).sql(
+        f"""WITH readings AS (
+                SELECT cohort, fiscal_year, award_id_fain, epoch(fetched_at) AS seconds,
+                       greatest(net - max(total_outlayed_amount_for_overall_award), 0)::DOUBLE AS balance
+                FROM refetched_transactions JOIN ({sql_for("_funded_awards")}) USING (award_id_fain)
+                WHERE total_outlayed_amount_for_overall_award IS NOT NULL
+                GROUP BY cohort, fiscal_year, award_id_fain, fetched_at, net)
+            SELECT cohort, (b.seconds - a.seconds) / 86400 / 365.25, sum(a.balance), sum(a.balance - b.balance)
+            FROM readings a JOIN readings b USING (cohort, fiscal_year, award_id_fain)
+            WHERE a.seconds < b.seconds AND b.seconds = (SELECT max(seconds) FROM readings)
+            GROUP BY ALL"""
+    )
+    downloads = read_table(spark, folder, "refetched_transactions")
+    earlier = downloads.where(F.col(FETCHED_AT) < downloads.agg(F.max(FETCHED_AT)).scalar())
+    requests = read_table(spark, folder, "download_requests")
+    first_year = final_payouts(read_ledger(spark, folder), earlier, AS_OF, requests=requests, horizon=1)
+    pay_rates = {
+        cohort: -math.log(1 - (paid + cancelled) / opening) * paid / (paid + cancelled)
+        for cohort, _, opening, paid, cancelled, *_ in first_year.collect()
+    }
+    cohorts = held_out.fetchall()
+    predicted = sum(-balance * math.expm1(-pay_rates[cohort] * years) for cohort, years, balance, _ in cohorts)
+    assert predicted == pytest.approx(sum(paid for *_, paid in cohorts), rel=0.25)
+
+
 def test_payout_forecast_recovers_a_known_pace_and_lapses_the_rest(spark):
     """Payments run at half of the balance a year, seen over a tenth of a year. The money lapses at the end of 2027."""
     stored = action("A", 2021, 1_000_000, 0, "2021-01-01", "2022-06-30")
     later = action("A", 2021, 1_000_000, round(1_000_000 * (1 - 0.5**0.1), 2))
-    downloads = frame(spark, "refetched_transactions", numbered([later | {FETCHED_AT: datetime(2021, 2, 6, 12, 36, tzinfo=UTC)}]))
+    later[FETCHED_AT] = datetime(2021, 2, 6, 12, 36, tzinfo=UTC)
+    downloads = frame(spark, "refetched_transactions", numbered([later]))
     forecast = rows_of(final_payouts(ledger_of(spark, stored), downloads, AS_OF, horizon=3))
     assert forecast == [
         pytest.approx((2021, 2026, 1e6, 5e5, 0, 0, 5e5), rel=1e-3),

@@ -9,7 +9,7 @@ from fundtrail.operators.awards import rollup
 from fundtrail.plans.catalog import all_queries, published
 from fundtrail.plans.settings import AS_OF, PROGRAMS
 from fundtrail.schema import ACTION_DATE, AMOUNT, OUTLAY
-from fundtrail.sources.report_files import SECTIONS, read_section, section_schema, write_section
+from fundtrail.sources.report_files import SECTIONS, read_section, section_schema, write_overview, write_section
 from fundtrail.sources.store import NothingStoredError
 from fundtrail.sources.tables import read_ledger
 from tests.builders import action, data_files, ledger_of
@@ -64,8 +64,15 @@ def test_metadata(written):
     (metadata,) = strict_records(written / "metadata")
     assert metadata["fiscal_years"] == [2019, 2021, 2022, 2023, 2024, 2025]
     assert metadata["fiscal_years_string"].startswith("FY2019, FY2021, ")
-    assert (metadata["source"], metadata["obligation_column"], metadata["outlay_column"]) == ("Test ledger", AMOUNT, OUTLAY)
-    assert metadata["generated_at"]
+    assert (metadata["obligation_column"], metadata["outlay_column"]) == (AMOUNT, OUTLAY)
+    assert metadata["source"] == "Test ledger" and metadata["generated_at"]
+
+
+def test_the_overview_holds_every_small_section_in_one_document(spark, written):
+    write_overview(spark, str(written))
+    sections = {name: strict_records(written / name) for name in SECTIONS if name != "transactions"}
+    objects = {name: sections[name][0] for name in ("summary", "metadata")}
+    assert strict_records(written / "overview") == [sections | objects]
 
 
 def test_the_award_table_is_the_same_from_the_report_as_from_the_ledger(spark, awkward_folder, written):
@@ -74,13 +81,15 @@ def test_the_award_table_is_the_same_from_the_report_as_from_the_ledger(spark, a
 
 def test_numbers_that_json_cannot_hold_become_null(spark, tmp_path):
     rows = [(month, "NaN", rate, None) for month, rate in enumerate(map(float, ["nan", "inf", "-inf", "1.5"]))]
-    write_section(spark.createDataFrame(rows, section_schema("outlay_progression")), str(tmp_path), "outlay_progression")
-    records = strict_records(tmp_path / "outlay_progression")
+    section = "outlay_progression"
+    write_section(spark.createDataFrame(rows, section_schema(section)), str(tmp_path), section)
+    records = strict_records(tmp_path / section)
     assert [(record["month"], record["avg_outlay_rate"]) for record in records] == [("NaN", None)] * 3 + [("NaN", 1.5)]
 
 
 def test_a_rerun_replaces_the_report_and_sections_without_their_columns_stay_empty(spark, tmp_path):
-    ledger = ledger_of(spark, *(action("A", year, 5, 1, "2022-01-01", "2030-01-01", "Name", "IA") for year in (2022, 2023)))
+    rows = [action("A", year, 5, 1, "2022-01-01", "2030-01-01", "Name", "IA") for year in (2022, 2023)]
+    ledger = ledger_of(spark, *rows)
     report.write_report(ledger, str(tmp_path), AS_OF)
     assert {name for name in SECTIONS if not strict_records(tmp_path / name)} == {"deobligation_analysis"}
     report.write_report(ledger.where("fiscal_year = 2022").drop(ACTION_DATE, OUTLAY), str(tmp_path), AS_OF)

@@ -20,12 +20,9 @@ ORDER = Order(("word", "number", "id"), descending=("word",))
 def rows(spark):
     """Half of the rows share one word, and there are nulls and texts that JSON has to escape."""
     random = Random(0)
-    words = [None, "", 'a"b\\', "é", "\U0001d400", "Ａ", "line\nbreak"]
-    values = [
-        (random.choice(["hot", random.choice(words + [f"w{number % 90}"] * 7)]), random.choice([None, -1, 0, 7]), number)
-        for number in range(6_000)
-    ]
-    return spark.createDataFrame(values, "word string, number int, id int").transform(workspace.materialize).repartition(8, "id")
+    words = [None, "", 'a"b\\', "é", "\U0001d400", "Ａ", "line\nbreak"] * 13 + [f"w{n}" for n in range(90)]
+    values = [(random.choice(["hot", random.choice(words)]), random.choice([None, -1, 0, 7]), n) for n in range(6_000)]
+    return workspace.materialize(spark.createDataFrame(values, "word string, number int, id int").repartition(8, "id"))
 
 
 def numbered_in_one_task(rows):

@@ -1,14 +1,17 @@
-from datetime import date
+from datetime import date, datetime
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from fundtrail.jobs import exports, refresh
-from fundtrail.jobs.year_files import load_ledger
+from fundtrail.jobs.report import read_stored_years
+from fundtrail.jobs.year_files import import_years, load_ledger
 from fundtrail.operators.awards import rollup
 from fundtrail.operators.status import funded_awards
-from fundtrail.schema import AMOUNT, AWARD, LEDGER, YEAR
+from fundtrail.schema import AMOUNT, AWARD, LEDGER, SEQUENCE, YEAR
 from fundtrail.sources import csv_files, year_files
 from fundtrail.sources.store import KeyedTable, NothingStoredError, year_store
 from tests.awkward import TEXTS
@@ -83,20 +86,34 @@ def test_a_merge_stopped_during_its_swap_loses_no_unchanged_row(spark, tmp_path)
         KeyedTable(spark, str(tmp_path), schema, "key", buckets=2)
 
 
-def test_year_files_in_a_folder_are_loaded_and_reported(spark, tmp_path, caplog):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in/x_fy2022_awards.parquet").write_bytes(parquet_bytes({AMOUNT: [1, 2]}))
-    (tmp_path / "in/x_fy2023_awards.parquet").write_bytes(parquet_bytes({AMOUNT: [0.5], YEAR: [2030]}))
-    # Made-up damage: this file is not Parquet.
-    (tmp_path / "in/y_fy2023_awards.parquet").write_bytes(b"PAR1")
+def test_year_files_are_combined_by_name_and_reported(spark, tmp_path, caplog):
+    contents = {
+        "x_fy2022_awards.parquet": parquet_bytes({AMOUNT: [1, 2]}),
+        "x_fy2023_awards.parquet": parquet_bytes({"Row_No": [7], AMOUNT: [0.5], YEAR: [2030.0], "tags": [["a"]]}),
+        # Made-up damage: this file is not Parquet.
+        "y_fy2023_awards.parquet": b"PAR1",
+    }
+    files = frame(spark, "year_files", [dict(file_name=name, content=content) for name, content in contents.items()])
     with caplog.at_level("INFO", "fundtrail"):
-        rows = load_ledger(year_files.read_folder(spark, str(tmp_path / "in")), str(tmp_path))
-    assert rows_of(rows.select(YEAR, AMOUNT)) == [(2022, 1), (2022, 2), (2030, 0.5)]
-    inventory = spark.read.json(str(tmp_path / "year_files")).select("file_name", "row_count")
+        rows = load_ledger(files, inventory_path=str(tmp_path / "inventory"))
+    assert rows.columns == ["file_name", "row_no", YEAR, AMOUNT, "Row_No_2", "tags"]
+    assert rows_of(rows.select(YEAR, AMOUNT, "Row_No_2")) == [(2022, 1, None), (2022, 2, None), (2030, 0.5, "7")]
+    inventory = spark.read.json(str(tmp_path / "inventory")).select("file_name", "row_count")
     assert [row_count for _, row_count in rows_of(inventory)] == [2, 1, None]
     assert "FY2022: 2 rows in 1 files" in caplog.text and "FY2023: skipped 1 unreadable" in caplog.text
 
 
+def test_imported_years_keep_the_order_of_their_files_and_rows(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    nanoseconds = pa.array([datetime(2022, 3, 1, 23, 59)], pa.timestamp("ns"))
+    (tmp_path / "in/b_fy2022_awards.parquet").write_bytes(parquet_bytes({AMOUNT: [40_000], "due_date": nanoseconds}))
+    (tmp_path / "in/a_fy2022_awards.parquet").write_bytes(parquet_bytes({AMOUNT: range(40_000)}))
+    import_years(year_files.read_folder(spark, str(tmp_path / "in")), str(tmp_path))
+    rows = read_stored_years(spark, str(tmp_path / "awards")).orderBy(SEQUENCE).collect()
+    assert [row[AMOUNT] for row in rows] == list(range(40_001))
+    assert rows[-1].due_date == date(2022, 3, 1)
+
+
 def test_csv_reads_back_unchanged(spark, tmp_path):
     texts = [*TEXTS, '"', '""', "\\", '\\"', "\r", "\n", "#hash", "\t", ",", "null", "long " * 5_000]
     rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
@@ -114,7 +131,9 @@ def test_bare_csv_layouts_are_lined_up_by_name(spark, tmp_path):
 def test_the_listing_has_the_chosen_columns(ledger, tmp_path):
     listing = exports.export_listing(rollup(ledger), str(tmp_path), ["unspent", AWARD])
     assert rows_of(listing) == [("$5", "C"), ("$50", "B"), ("$90", "A")]
-    assert rows_of(exports.export_listing(rollup(ledger), str(tmp_path), ["recipient_name"])) == [(None,)] * 3
+    assert rows_of(exports.export_listing(rollup(ledger), f"{tmp_path}/other", ["recipient_name"])) == [(None,)] * 3
+    with pytest.raises(AnalysisException, match="already exists"):
+        exports.export_listing(rollup(ledger), str(tmp_path))
     with pytest.raises(ValueError, match="Unknown listing columns"):
         exports.export_listing(rollup(ledger), str(tmp_path), ["colour"])
 

@@ -13,7 +13,7 @@ from fundtrail.plans.catalog import published, sql_for
 from fundtrail.plans.settings import PROGRAMS
 from fundtrail.schema import KINDS
 from fundtrail.sources.extract_store import ExtractStore
-from fundtrail.sources.tables import read_ledger, read_table, stream_table
+from fundtrail.sources.tables import read_ledger, stream_table
 from fundtrail.streaming.awards import award_table, track_awards
 from fundtrail.streaming.expiration import read_expiration, track_expiration
 from fundtrail.streaming.extracts import ingest_as_ready
@@ -79,11 +79,8 @@ def test_expiration_report(spark, awkward_folder, run_with_a_stop):
 
 def test_extracts(spark, awkward_folder, run_with_a_stop, tmp_path):
     selection = Selection(PROGRAMS)
-
-    def requests_for(batch):
-        return read_table(batch.sparkSession, awkward_folder, "download_requests")
-
-    output = run_with_a_stop("extract_files", lambda stream, out: ingest_as_ready(stream, requests_for, out, selection))
+    deliver(tmp_path / "in", "download_requests", read_rows(awkward_folder, "download_requests"))
+    output = run_with_a_stop("extract_files", lambda _, out: ingest_as_ready(spark, f"{tmp_path}/in", out, selection))
     streamed, at_once = ExtractStore(spark, output), ingest(spark, awkward_folder, str(tmp_path / "batch"), selection)
     for kind in KINDS:
         assert_same_rows(streamed.read_as_delivered(kind), at_once.read_as_delivered(kind))

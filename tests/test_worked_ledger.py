@@ -66,7 +66,8 @@ def test_states_that_net_to_zero_are_left_out(ledger):
 
 
 def test_recipients_keep_their_first_state(ledger):
-    top = lookup(spending.top_recipients(ledger, 2), "position", f"{RECIPIENT} net_obligations state unique_awards outlays")
+    columns = "recipient_name net_obligations state unique_awards outlays"
+    top = lookup(spending.top_recipients(ledger, 2), "position", columns)
     assert top == {1: ("Acme Farms", 1300, "IA", 2, 1500), 2: ("Hill Dairy", 800, None, 1, 100)}
 
 
@@ -114,8 +115,9 @@ def test_unspent_money_is_clipped_after_summing(ledger):
 
 
 def test_rows_without_id_count_as_one_deobligated_award(ledger):
-    columns = "total_deobligation_amount total_obligation_amount deobligation_count awards_with_deobligations total_awards"
-    years = lookup(deobligations.by_year(ledger), YEAR, columns)
+    amounts = "total_deobligation_amount total_obligation_amount"
+    counts = "deobligation_count awards_with_deobligations total_awards"
+    years = lookup(deobligations.by_year(ledger), YEAR, f"{amounts} {counts}")
     assert years == {2022: (300, 1900, 1, 1, 4), 2023: (390, 1050, 3, 3, 5)}
 
 
