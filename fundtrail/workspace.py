@@ -16,9 +16,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="fundtrail-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fundtrail-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -28,6 +27,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that are read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, for results that are read several times.
+
+    Unlike a checkpoint, a written table lets later steps skip columns and tells Spark its true size. A checkpoint
+    inherits an estimate, which loops of joins inflate until planning takes longer than running.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
