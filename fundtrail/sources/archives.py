@@ -5,12 +5,10 @@ import io
 import lzma
 import zlib
 from collections.abc import Iterator
-from itertools import batched, chain, islice
-from typing import NamedTuple, TextIO
+from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
-BLOCK_RECORDS = 2_048
-MAX_FIELD_CHARACTERS = 2**31 - 1
+from fundtrail.sources.csv_blocks import Block, read_blocks
 
 _DAMAGE = (csv.Error, BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
@@ -19,15 +17,6 @@ class UnreadableFile(Exception):
     """A CSV of the file cannot be unpacked, is not UTF-8, leaves a quote open or is wider than its header."""
 
 
-class Block(NamedTuple):
-    """Consecutive records of one CSV and the lines they take up. `member` is None for a bare CSV."""
-
-    member: ZipInfo | None
-    header: list[str]
-    records: list[list[str]]
-    lines: range
-
-
 class Piece(NamedTuple):
     """A block as a bare CSV of its own, with what it needs to know about the whole file."""
 
@@ -53,11 +42,12 @@ class Download:
             self.other_members = len(members) - len(self.csvs)
             self.unpacked_bytes = sum(member.file_size for member in self.csvs)
 
-    def blocks(self) -> Iterator[Block]:
-        """Stream the records of all CSVs in order. Raises `UnreadableFile` on reaching any damage."""
+    def blocks(self) -> Iterator[tuple[ZipInfo | None, Block]]:
+        """Stream all CSVs in order, with the member if there is one. Raises `UnreadableFile` on reaching damage."""
         try:
             for member in self.csvs:
-                yield from _read_csv(self._open(member), member)
+                for block in read_blocks(self._open(member)):
+                    yield member, block
         except _DAMAGE as error:
             raise UnreadableFile(str(error)) from error
 
@@ -65,36 +55,19 @@ class Download:
         """Cut the file between records, so that other tasks can take over. Raises `UnreadableFile` before any piece.
 
         Only a reading from the start can tell a line break within quotes from the end of a record, and damage at the
-        very end voids the whole file. So the file is streamed twice: to find the cuts, and to copy its lines.
+        very end voids the whole file. So the file is streamed twice: to find the cuts, and to copy its bytes.
         """
         columns, outlines = {}, {}
-        for block in self.blocks():
+        for member, block in self.blocks():
             columns |= dict.fromkeys(block.header)
-            outlines.setdefault(block.member, []).append((block.lines, len(block.records)))
+            outlines.setdefault(member, []).append((block.span, len(block.records)))
         records_before = 0
         for member, outline in outlines.items():
-            text, (first_lines, _) = self._open(member), outline[0]
-            header = list(islice(text, first_lines.start))
-            for lines, record_count in outline:
-                content = "".join(chain(header, islice(text, len(lines)))).encode("utf-8-sig")
-                yield Piece(content, member and member.filename, records_before, list(columns))
+            stream, (first_span, _) = self._open(member), outline[0]
+            header = stream.read(first_span.start)
+            for span, record_count in outline:
+                yield Piece(header + stream.read(len(span)), member and member.filename, records_before, list(columns))
                 records_before += record_count
 
-    def _open(self, member: ZipInfo | None) -> TextIO:
-        stream = self._archive.open(member) if member else io.BytesIO(self._content)
-        return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-
-
-def _read_csv(text: TextIO, member: ZipInfo | None) -> Iterator[Block]:
-    csv.field_size_limit(MAX_FIELD_CHARACTERS)
-    # An added blank line comes back as an empty row, unless an open quote swallows it.
-    rows = csv.reader(chain(text, ["\n"]))
-    header = last_row = next(filter(None, rows), [])
-    lines = range(rows.line_num)
-    for batch in batched(rows, BLOCK_RECORDS):
-        if max(map(len, batch)) > len(header):
-            raise csv.Error("a record has more fields than its header")
-        last_row, lines = batch[-1], range(lines.stop, rows.line_num)
-        yield Block(member, header, list(filter(None, batch)), lines)
-    if last_row:
-        raise csv.Error("a quote is left open")
+    def _open(self, member: ZipInfo | None) -> BinaryIO:
+        return self._archive.open(member) if member else io.BytesIO(self._content)

@@ -6,18 +6,17 @@ Files are unpacked on the executors, in parallel, and everything after the unpac
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from functools import partial
-from itertools import zip_longest
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
-from fundtrail.functions.parsing import MISSING_TEXTS
 from fundtrail.functions.roles import Role
 from fundtrail.schema import struct_of
-from fundtrail.sources.archives import BLOCK_RECORDS, Block, Download, Piece, UnreadableFile
+from fundtrail.sources.archives import Download, Piece, UnreadableFile
 
 # A file that unpacks to more than this is cut into pieces, which the whole cluster decodes.
 MAX_UNCUT_BYTES = 4 * 2**20
@@ -44,7 +43,7 @@ _PIECE = struct_of(
     }
 )
 
-_NO_VALUE = frozenset([*MISSING_TEXTS, None])
+_BATCH_RECORDS = 8_192
 
 Batches = Iterator[pa.RecordBatch]
 Fields = Mapping[str, str | Role]
@@ -77,8 +76,7 @@ def decode_records(files: DataFrame, fields: Fields) -> DataFrame:
 
     picked = [f"{name}_column" for name, field in fields.items() if isinstance(field, Role)]
     record = struct_of({"record_no": LongType()} | dict.fromkeys(["member_name", *picked, *fields], StringType()))
-    decode = partial(_decode_batches, fields=dict(fields), schema=to_arrow_schema(record))
-    return pieces.mapInArrow(decode, _in_place_of_content(files, record))
+    return pieces.mapInArrow(partial(_decode_batches, fields=dict(fields)), _in_place_of_content(files, record))
 
 
 def _in_place_of_content(files: DataFrame, added: StructType) -> StructType:
@@ -89,11 +87,6 @@ def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch
     return pa.record_batch(left.columns + right.columns, names=left.schema.names + right.schema.names)
 
 
-def _by_column(block: Block) -> dict[str, tuple[str | None, ...]]:
-    """The block's values by header name. Of two columns with one name the first counts."""
-    return dict(reversed(list(zip(block.header, zip_longest(*block.records)))))
-
-
 def _inspect_batches(batches: Batches, schema: pa.Schema, count_filled: bool) -> Batches:
     for batch in batches:
         findings = [_inspect(Download(content.as_py()), count_filled) for content in batch["content"]]
@@ -101,21 +94,21 @@ def _inspect_batches(batches: Batches, schema: pa.Schema, count_filled: bool) ->
 
 
 def _inspect(download: Download, count_filled: bool) -> dict:
-    records, filled = 0, {}
+    record_count, filled = 0, {}
     try:
-        for block in download.blocks():
-            records += len(block.records)
+        for _, block in download.blocks():
+            record_count += len(block.records)
             filled |= {name: 0 for name in block.header if name not in filled}
             if count_filled:
-                for name, values in _by_column(block).items():
-                    filled[name] += len(values) - sum(map(_NO_VALUE.__contains__, values))
+                for name, values in block.columns(block.header).items():
+                    filled[name] += len(values) - values.null_count
     except UnreadableFile as problem:
         return dict(format="unreadable", problem=str(problem), csv_members=0, other_members=0, records=0, columns=[])
     return dict(
         format=download.format,
         csv_members=len(download.csvs),
         other_members=download.other_members,
-        records=records,
+        records=record_count,
         columns=list(filled),
         filled=list(filled.values()) if count_filled else None,
     )
@@ -141,45 +134,53 @@ def _cut_batches(batches: Batches, schema: pa.Schema) -> Batches:
             yield as_batch(batch.take(list(small)), list(small.values()))
 
 
-def _decode_batches(batches: Batches, fields: Fields, schema: pa.Schema) -> Batches:
+def _decode_batches(batches: Batches, fields: Fields) -> Batches:
     """Gather the records of many small files into each Arrow batch, since every batch has a fixed cost."""
-    missing = pa.array(MISSING_TEXTS)
-
-    def as_batch(pieces: pa.RecordBatch, rows: list[int], gathered: dict[str, list]) -> pa.RecordBatch:
-        arrays = {field.name: pa.array(gathered[field.name], field.type) for field in schema}
-        arrays |= {name: pc.if_else(pc.is_in(arrays[name], missing), None, arrays[name]) for name in fields}
-        return _side_by_side(pieces.drop_columns(_PIECE.names).take(rows), pa.record_batch(arrays))
-
     for batch in batches:
-        rows, gathered = [], {name: [] for name in schema.names}
+        carried, parts, record_count = batch.drop_columns(_PIECE.names), [], 0
         for row, piece in enumerate(batch.select(Piece._fields).to_pylist()):
-            for part in _decode(Piece(**piece), fields):
-                rows += [row] * len(part["record_no"])
-                for name, values in part.items():
-                    gathered[name] += values
-            if len(rows) >= BLOCK_RECORDS:
-                yield as_batch(batch, rows, gathered)
-                rows, gathered = [], {name: [] for name in schema.names}
-        if rows:
-            yield as_batch(batch, rows, gathered)
-
-
-def _decode(piece: Piece, fields: Fields) -> Iterator[dict]:
-    """The values of the output columns, block by block."""
+            for part in _decode(row, Piece(**piece), fields):
+                parts.append(part)
+                record_count += len(part.numbers)
+            if record_count >= _BATCH_RECORDS:
+                yield _joined(carried, parts)
+                parts, record_count = [], 0
+        if record_count:
+            yield _joined(carried, parts)
+
+
+class _Part(NamedTuple):
+    """Consecutive records of the piece in one `row` of a batch: the texts they all share, and their own fields."""
+
+    row: int
+    numbers: np.ndarray
+    shared: dict[str, str | None]
+    fields: dict[str, pa.Array]
+
+
+def _decode(row: int, piece: Piece, fields: Fields) -> Iterator[_Part]:
     try:
         blocks = list(Download(piece.content).blocks())
     except UnreadableFile:
         return
-    columns = piece.file_columns or [name for block in blocks for name in block.header]
+    columns = piece.file_columns or [name for _, block in blocks for name in block.header]
     picked = {name: field.pick(columns) for name, field in fields.items() if isinstance(field, Role)}
-    next_number = piece.records_before + 1
-    for block in blocks:
-        size, values = len(block.records), _by_column(block)
-        absent = [None] * size
-        yield {
-            "record_no": range(next_number, next_number + size),
-            "member_name": [block.member.filename if block.member else piece.member_name] * size,
-            **{f"{name}_column": [column] * size for name, column in picked.items()},
-            **{name: values.get(column, absent) for name, column in {**fields, **picked}.items()},
-        }
+    sources, next_number = {**fields, **picked}, piece.records_before + 1
+    for member, block in blocks:
+        shared = {"member_name": member.filename if member else piece.member_name}
+        shared |= {f"{name}_column": column for name, column in picked.items()}
+        size, found = len(block.records), block.columns(sources.values())
+        absent = pa.nulls(size, pa.string())
+        values = {name: found.get(column, absent) for name, column in sources.items()}
+        yield _Part(row, np.arange(next_number, next_number + size), shared, values)
         next_number += size
+
+
+def _joined(carried: pa.RecordBatch, parts: list[_Part]) -> pa.RecordBatch:
+    part_of_record = np.repeat(np.arange(len(parts)), [len(part.numbers) for part in parts])
+    arrays = {"record_no": np.concatenate([part.numbers for part in parts])}
+    for name in parts[0].shared:
+        arrays[name] = pa.array([part.shared[name] for part in parts], pa.string()).take(part_of_record)
+    for name in parts[0].fields:
+        arrays[name] = pa.concat_arrays([part.fields[name] for part in parts])
+    return _side_by_side(carried.take([part.row for part in parts]).take(part_of_record), pa.record_batch(arrays))

@@ -1,7 +1,10 @@
 """Decoding of single files, large ones above all. The damaged files are made up."""
 
+import csv
+import io
 from contextlib import suppress
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,23 +12,40 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions import roles
 from fundtrail.session import temporary_settings
-from fundtrail.sources import archives, extracts
+from fundtrail.sources import csv_blocks, extracts
 from fundtrail.sources.archives import Download, UnreadableFile
 from fundtrail.sources.tables import read_table
 from tests.builders import RAW_COLUMNS, csv_bytes, zip_bytes
 from tests.compare import assert_same_rows, rows_of
 
+FRAGMENTS = [*'a ,,""\n\n\\é\x00\N{BYTE ORDER MARK}', "\r\n", "NA", "end", ',"\n"']
 ARCHIVE = zip_bytes({"a.csv": csv_bytes(["x", "y"], *[["some", "text"]] * 20), "b.csv": b"z\n1\n"})
 
 
-def records_of(content: bytes) -> list[list[str]]:
-    return [record for block in Download(content).blocks() for record in block.records]
+def records_of(content: bytes) -> list[dict[str, str]]:
+    tables = (pa.table(block.columns(block.header)) for _, block in Download(content).blocks())
+    records = (record for table in tables for record in table.to_pylist())
+    return [{name: text for name, text in record.items() if text is not None} for record in records]
+
+
+def records_of_pieces(content: bytes) -> list[dict[str, str]]:
+    return [record for piece in Download(content).pieces() for record in records_of(piece.content)]
+
+
+def read_in_one_go(text: str) -> list[dict[str, str]] | None:
+    """What Python's reader makes of the whole text; None if a quote is left open or a record is too long."""
+    *rows, last = csv.reader([*io.StringIO(text, newline=""), "\n"])
+    header, *records = list(filter(None, rows)) or [[]]
+    if last or any(len(record) > len(header) for record in records):
+        return None
+    first_fields = (dict(reversed(list(zip(header, record)))) for record in records)
+    return [{name: text for name, text in fields.items() if text not in ("", "NA")} for fields in first_fields]
 
 
 def test_a_large_file_is_decoded_by_all_tasks_unless_its_last_line_is_damaged(spark):
     size, long_text = 200_000, 'a "long",\r\ntext\\' * 300_000
-    content = csv_bytes(["n"], *zip(range(1, size)), [long_text])
-    contents = [(1, zip_bytes({"n.csv": content}))] * 2 + [(2, content + b'"open')]
+    content = csv_bytes(["n", "padding"], *([n, "x" * 300] for n in range(1, size)), [long_text])
+    contents = [(1, zip_bytes({"n.csv": content}))] * 2 + [(2, zip_bytes({"n.csv": content + b'"open'}))]
     records = extracts.decode_records(spark.createDataFrame(contents, "file_id int, content binary"), {"n": "n"})
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         task_sizes = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
@@ -38,19 +58,29 @@ def test_cutting_files_into_pieces_changes_no_record(spark, awkward_folder, monk
     fields = {name: name for name in RAW_COLUMNS} | {"program": roles.PROGRAM, "outlay": roles.OUTLAY}
     whole = extracts.decode_records(files, fields).collect()
     monkeypatch.setattr(extracts, "MAX_UNCUT_BYTES", 0)
-    monkeypatch.setattr(archives, "BLOCK_RECORDS", 3)
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 400)
     assert_same_rows(extracts.decode_records(files, fields), whole)
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.text('a ,"\r\n\\é\x00\N{BYTE ORDER MARK}'), min_size=1, max_size=3)), st.booleans())
-def test_any_records_survive_whole_and_in_pieces(records, zipped):
-    content = csv_bytes(["x", "y\ny", "z"], *records, line_end="\r\n")
-    content = zip_bytes({"a.csv": content}) if zipped else content
+@settings(database=None, deadline=None, max_examples=2_000)
+@given(
+    header=st.sampled_from(["", "x\n", "x,y,z\n", '\n"x\ny",x,x,\r\n']),
+    body=st.lists(st.sampled_from(FRAGMENTS), max_size=40),
+    block_bytes=st.sampled_from([1, 7, 16, 1_000]),
+    lines_tried=st.sampled_from([0, 1_000]),
+    arrow_from=st.sampled_from([0, 1_000]),
+)
+def test_blocks_and_pieces_of_any_text_hold_what_one_reading_gives(header, body, block_bytes, lines_tried, arrow_from):
+    text = header + "".join(body)
+    content, expected = zip_bytes({"a.csv": text.encode("utf-8-sig")}), read_in_one_go(text)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(archives, "BLOCK_RECORDS", 2)
-        assert records_of(content) == records
-        assert [record for piece in Download(content).pieces() for record in records_of(piece.content)] == records
+        patch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
+        patch.setattr(csv_blocks, "LINES_TRIED_FOR_A_CLOSING_QUOTE", lines_tried)
+        patch.setattr(csv_blocks, "MIN_ARROW_BYTES", arrow_from)
+        if expected is None:
+            pytest.raises(UnreadableFile, records_of, content)
+        else:
+            assert records_of(content) == records_of_pieces(content) == expected
 
 
 @settings(database=None, deadline=None, max_examples=500)
