@@ -7,7 +7,8 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType
 from fundtrail.operators.downloads import fetched_at, newest_times, status_changes
 from fundtrail.operators.status import funded_awards
 from fundtrail.schema import AWARD, COHORT, FETCHED_AT, MONEY, REFETCHED_LEDGER, SEQUENCE, TRANSACTIONS, YEAR, struct_of
-from fundtrail.sources.store import DEFAULT_BUCKETS, KeyedTable, PartitionedTable, year_store
+from fundtrail.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from fundtrail.sources.store import PartitionedTable, year_store
 from fundtrail.workspace import materialize
 
 AWARD_STATUS = struct_of(

@@ -1,6 +1,6 @@
 """Pages of the award table. Many views are served by the same few passes, however deep their pages lie."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched, starmap
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.operators.views import DEFAULT_PAGE_SIZE, NUMBER_SORT_COLUMNS, View, searchable, sort_value
+from fundtrail.scaling.bounded import collect_bounded
 from fundtrail.scaling.slices import Order, number_rows, rows_at
 from fundtrail.schema import AWARD, EXPLORER_VIEWS
 from fundtrail.workspace import materialize
@@ -26,9 +27,9 @@ _VIEW_ORDER = Order(("view_id", *_SORT_SLOTS, "_no_id", AWARD), descending=("_nu
 _MOST_UNSPENT_FIRST = Order(("unspent", "_no_id", AWARD), descending=("unspent",))
 
 
-def saved_views(settings: DataFrame) -> Iterator[View]:
+def saved_views(settings: DataFrame) -> list[View]:
     """The views in a table of saved settings. They become part of the query, like any other parameter."""
-    return (View(**row.asDict()) for row in settings.select(*EXPLORER_VIEWS.names).toLocalIterator())
+    return [View(**row.asDict()) for row in collect_bounded(settings.select(*EXPLORER_VIEWS.names), "saved views")]
 
 
 def paginate(awards: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

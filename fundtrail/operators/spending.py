@@ -87,11 +87,13 @@ def top_recipients(ledger: DataFrame, size: int = TOP_RECIPIENTS) -> DataFrame:
 
     A plain sum finds the winners first, so awards are counted for `size` recipients instead of all.
     """
-    order = [F.desc("net_obligations"), F.asc(RECIPIENT)]
-    nets = ledger.where(F.isnotnull(RECIPIENT)).groupBy(RECIPIENT).agg(total(AMOUNT).alias("net_obligations"))
-    winners = F.broadcast(nets.orderBy(*order).limit(size).select(RECIPIENT))
-    top = by_recipient(ledger.join(winners, RECIPIENT, "left_semi")).orderBy(*order).limit(size)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    nets = ledger.where(F.isnotnull(RECIPIENT)).groupBy(RECIPIENT).agg(total(AMOUNT).alias("net"))
+    winners = F.broadcast(nets.orderBy(F.desc("net"), RECIPIENT).limit(size).select(RECIPIENT))
+    top = by_recipient(ledger.join(winners, RECIPIENT, "left_semi"))
+    # At most `size` rows are left. Each starts with its name, which breaks the ties.
+    ranked = F.sort_array(F.collect_list(F.struct(F.negative("net_obligations"), F.struct(*top.columns).alias("row"))))
+    numbered = top.agg(ranked["row"].alias("rows")).select(F.posexplode("rows").alias("place", "row"))
+    return numbered.select((F.col("place") + 1).alias("position"), "row.*")
 
 
 def year_comparison(ledger: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The award table, and searching, filtering, sorting and paging it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def _awards_through_report(spark: SparkSession, folder: str) -> DataFrame:
     return awards_from_report(spark, report_folder).select(*_BROWSED)
 
 
-def _views(spark: SparkSession, folder: str, *styles: str) -> Iterator[View]:
+def _views(spark: SparkSession, folder: str, *styles: str) -> list[View]:
     return pages.saved_views(read_table(spark, folder, "explorer_views").where(F.col("page_style").isin(*styles)))
 
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_side_by_side(spark: SparkSession, steps: Collection[Callable[[], object]]) -> None:
@@ -19,6 +20,7 @@ def run_side_by_side(spark: SparkSession, steps: Collection[Callable[[], object]
 
 
 def across_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work. A larger one is not shuffled."""
+    """Ahead of costly work, spread a scan that would leave most cores idle. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits_with_rows = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits_with_rows <= cores // 2 else scan

@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 
 from fundtrail.schema import YEAR
 from fundtrail.sources.folders import folder_entries
-from fundtrail.workspace import materialize
-
-DEFAULT_BUCKETS = 8
 
 
 class NothingStoredError(FileNotFoundError):
@@ -68,49 +65,3 @@ class PartitionedTable:
 def year_store(spark: SparkSession, folder: str, kind: str, schema: StructType | None = None) -> PartitionedTable:
     """The rows of one kind of download, at `<folder>/<kind>/fiscal_year=<year>`."""
     return PartitionedTable(spark, f"{folder}/{kind}", YEAR, schema)
-
-
-class KeyedTable:
-    """One row per non-null key at `<folder>/current`, in hash buckets so that a merge rewrites only those it touches.
-
-    Merged buckets are written to `<folder>/staged` before they are swapped in. If a run stops during the swap, the
-    next merge finds the missing buckets there, so rows that did not change are never lost.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int = DEFAULT_BUCKETS):
-        self._columns, self._key, self._buckets = schema.names, key, buckets
-        self._bucket = f"bucket_of_{buckets}"
-        stored = StructType(list(schema)).add(self._bucket, "integer")
-        self._current = PartitionedTable(spark, f"{folder}/current", self._bucket, stored)
-        self._staged = PartitionedTable(spark, f"{folder}/staged", self._bucket, stored)
-        layouts = {name.split("=")[0] for name in folder_entries(spark, self._current.path) if "=" in name}
-        if layouts - {self._bucket}:
-            raise ValueError(f"{self._current.path} is partitioned by {', '.join(layouts)}, not {self._bucket}")
-
-    def read(self) -> DataFrame:
-        return self._current.read().select(*self._columns)
-
-    def finish_swap(self) -> None:
-        """Bring back the buckets that a stopped merge left out of the table."""
-        if missing := set(self._staged.partitions()) - set(self._current.partitions()):
-            self._current.replace(self._staged.read(missing), missing)
-
-    def merge(self, changes: DataFrame, is_deletion: str = "false") -> None:
-        """Insert or update each row of `changes`, or delete its key where `is_deletion` holds.
-
-        `changes` is computed exactly once, and merging it again does no harm.
-        """
-
-        def upserts(rows: DataFrame) -> DataFrame:
-            return rows.where(~F.expr(is_deletion)).select(*self._columns, self._bucket)
-
-        self.finish_swap()
-        changes = changes.withColumn(self._bucket, F.pmod(F.hash(self._key), F.lit(self._buckets)))
-        if not self._current.partitions():
-            self._current.replace(upserts(changes))
-            return
-        changes = materialize(changes)
-        if touched := [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]:
-            kept = self._current.read(touched).join(changes, self._key, "left_anti")
-            self._staged.replace(kept.unionByName(upserts(changes)), touched)
-            self._current.replace(self._staged.read(touched), touched)

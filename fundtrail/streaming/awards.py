@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.operators.status import award_totals
 from fundtrail.schema import AWARD, COHORT, LEDGER
-from fundtrail.sources.store import DEFAULT_BUCKETS, KeyedTable, no_rows
+from fundtrail.sources.keyed import BufferedTable
+from fundtrail.sources.store import no_rows
 from fundtrail.streaming.runner import start_stream
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -18,13 +19,11 @@ def _current_rows(transactions: DataFrame) -> DataFrame:
     return totals.select(AWARD, "transaction_count", COHORT, "net_obligations", "outlays", "unspent", "end_date")
 
 
-def award_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    return KeyedTable(spark, folder, _current_rows(no_rows(spark, LEDGER)).schema, AWARD, buckets)
+def award_table(spark: SparkSession, folder: str) -> BufferedTable:
+    return BufferedTable(spark, folder, _current_rows(no_rows(spark, LEDGER)).schema, AWARD)
 
 
-def track_awards(
-    transactions: DataFrame, folder: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def track_awards(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Upsert the awards that each batch changes into `award_table`.
 
     An award's state is one fixed-size row, and "last" is decided by file order, never by arrival. No award is ever
@@ -32,7 +31,7 @@ def track_awards(
     """
     return start_stream(
         _current_rows(transactions),
-        lambda changed: KeyedTable(changed.sparkSession, folder, changed.schema, AWARD, buckets).merge(changed),
+        lambda changed: award_table(changed.sparkSession, folder).upsert(changed),
         folder,
         every=every,
         output_mode="update",

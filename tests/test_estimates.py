@@ -16,12 +16,7 @@ def tables(request, data_root, awkward_folder):
 
 
 def test_distinct_counts(spark, tables):
-    exact = duckdb_over(tables).sql(
-        """SELECT recipient_state_code, fiscal_year, count(*), count(DISTINCT award_id_fain),
-                  count(DISTINCT recipient_name)
-           FROM award_transactions WHERE recipient_state_code IS NOT NULL GROUP BY CUBE (1, 2)"""
-    )
-    exact = {row[:2]: row for row in exact.fetchall()}
+    exact = {row[:2]: row for row in duckdb_over(tables).sql(sql_for("_exact_distinct_counts")).fetchall()}
     estimated = {row[:2]: row for row in approx_unique_awards(spark, tables).collect()}
     assert {row[:3] for row in estimated.values()} == {row[:3] for row in exact.values()}
     for key, row in exact.items():

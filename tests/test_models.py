@@ -27,12 +27,7 @@ def test_pace_beats_the_mean_on_held_out_awards(spark, data_root):
 
 
 def test_pace_covers_the_awards_that_have_a_share(spark, awkward_folder):
-    expected = duckdb_over(awkward_folder).sql(
-        f"""SELECT award_id_fain, funded_on, day(funded_on) % 5 = 0, least(greatest(last_outlay / net, 0), 1), true
-            FROM ({sql_for("_award_totals")})
-            SEMI JOIN (FROM ({sql_for("_ledger")}) WHERE outlay IS NOT NULL) USING (award_id_fain)
-            WHERE net > 0 AND funded_on IS NOT NULL"""
-    )
+    expected = duckdb_over(awkward_folder).sql(sql_for("_paid_shares")).select("*, true")
     result = forecasts.payout_pace_model(spark, awkward_folder)
     assert_same_rows(result.withColumn("expected_share", F.col("expected_share").between(0, 1)), expected.fetchall())
 
@@ -115,18 +110,7 @@ def test_payout_forecast_accounts_for_every_unspent_dollar(spark, folder):
 
 def test_payout_pace_from_earlier_downloads_predicts_the_payments_seen_in_the_last(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    held_out = duckdb_over(folder).sql(
-        f"""WITH readings AS (
-                SELECT cohort, fiscal_year, award_id_fain, epoch(fetched_at) AS seconds,
-                       greatest(net - max(total_outlayed_amount_for_overall_award), 0)::DOUBLE AS balance
-                FROM refetched_transactions JOIN ({sql_for("_funded_awards")}) USING (award_id_fain)
-                WHERE total_outlayed_amount_for_overall_award IS NOT NULL
-                GROUP BY cohort, fiscal_year, award_id_fain, fetched_at, net)
-            SELECT cohort, (b.seconds - a.seconds) / 86400 / 365.25, sum(a.balance), sum(a.balance - b.balance)
-            FROM readings a JOIN readings b USING (cohort, fiscal_year, award_id_fain)
-            WHERE a.seconds < b.seconds AND b.seconds = (SELECT max(seconds) FROM readings)
-            GROUP BY ALL"""
-    )
+    held_out = duckdb_over(folder).sql(sql_for("_payments_before_last_download"))
     downloads = read_table(spark, folder, "refetched_transactions")
     earlier = downloads.where(F.col(FETCHED_AT) < downloads.agg(F.max(FETCHED_AT)).scalar())
     requests = read_table(spark, folder, "download_requests")

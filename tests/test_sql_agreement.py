@@ -1,4 +1,7 @@
-"""Every query that SQL can state returns what DuckDB returns for it."""
+"""Every query that SQL can state returns what DuckDB returns for it, and no query stumbles over empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -12,26 +15,45 @@ SPARK_TYPES = {"VARCHAR": "string"}
 ROWS_WITHOUT_INPUT = {"spending_summary": 1, "build_dashboard_report": 12, "build_report_from_award_summaries": 12}
 
 
-@pytest.mark.parametrize("name", sql_names())
-def test_query_equals_its_sql(spark, folder, name):
-    result = all_queries()[name](spark, folder)
-    expected = duckdb_over(folder).sql(sql_for(name))
-    types = [SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+def run_ahead(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Start the queries that the selected tests will ask a fixture for. On small tables they mostly wait."""
+
+    def run(name: str) -> tuple[list, list]:
+        result = all_queries()[name](spark, folder)
+        return result.dtypes, result.collect()
+
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in users)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def query_results(request, spark, folder):
+    yield from run_ahead(request, spark, folder)
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results_without_input(request, spark, tmp_path_factory):
+    yield from run_ahead(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("name", sql_names())
+def test_query_equals_its_sql(query_results, folder, name):
+    expected = duckdb_over(folder).sql(sql_for(name))
+    types = [SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
+    columns, rows = query_results[name].result()
+    assert columns == list(zip(expected.columns, types))
+    assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - NEED_STORED_DATA))
-def test_query_runs_on_empty_tables(spark, empty_folder, name):
-    assert len(all_queries()[name](spark, empty_folder).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(results_without_input, name):
+    _, rows = results_without_input[name].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_STORED_DATA))
-def test_query_says_so_when_there_is_nothing_to_load(spark, empty_folder, name):
+def test_query_says_so_when_there_is_nothing_to_load(results_without_input, name):
     with pytest.raises(NothingStoredError, match="No (file|fiscal year)"):
-        all_queries()[name](spark, empty_folder)
+        results_without_input[name].result()

@@ -13,7 +13,8 @@ from fundtrail.operators.awards import rollup
 from fundtrail.operators.status import funded_awards
 from fundtrail.schema import AMOUNT, AWARD, LEDGER, SEQUENCE, YEAR
 from fundtrail.sources import csv_files, year_files
-from fundtrail.sources.store import KeyedTable, NothingStoredError, year_store
+from fundtrail.sources.keyed import BufferedTable, KeyedTable
+from fundtrail.sources.store import NothingStoredError, year_store
 from tests.awkward import TEXTS
 from tests.builders import action, csv_bytes, data_files, download, frame, ledger_of, parquet_bytes, request
 from tests.compare import assert_same_rows, rows_of
@@ -86,6 +87,18 @@ def test_a_merge_stopped_during_its_swap_loses_no_unchanged_row(spark, tmp_path)
         KeyedTable(spark, str(tmp_path), schema, "key", buckets=2)
 
 
+def test_small_upserts_are_visible_at_once_but_rewrite_the_table_only_when_many_have_gathered(spark, tmp_path):
+    schema = StructType.fromDDL("key int, value string")
+    table, expected, rewrites = BufferedTable(spark, str(tmp_path), schema, "key"), {}, []
+    for changes in (dict.fromkeys(range(15), "first"), {1: "a", 99: "new"}, {}, {1: None}, {2: "b"}, {1: "c"}):
+        files = data_files(tmp_path / "current")
+        table.upsert(spark.createDataFrame(list(changes.items()), schema))
+        expected |= changes
+        assert dict(table.read().collect()) == expected
+        rewrites.append(data_files(tmp_path / "current") != files)
+    assert rewrites == [True, False, False, False, True, False]
+
+
 def test_year_files_are_combined_by_name_and_reported(spark, tmp_path, caplog):
     contents = {
         "x_fy2022_awards.parquet": parquet_bytes({AMOUNT: [1, 2]}),
