@@ -37,6 +37,7 @@ _OPTIONS = {
     "--years": dict(nargs="+", type=int, default=(), metavar="YEAR", help="fiscal years (default: all)"),
     "--as-of": dict(type=datetime.fromisoformat, help="awards that ended before this are expired (default: now)"),
     "--source": dict(default=report.DEFAULT_SOURCE, help="label for the report's metadata"),
+    "--compression": dict(metavar="CODEC", help="compress the transactions, such as with gzip (default: plain)"),
     "--stages": dict(choices=dashboard.STAGES, nargs="+", default=dashboard.STAGES, help="default: all"),
     "--every": dict(metavar="INTERVAL", help="keep running, such as '1 minute' (default: stop when caught up)"),
     "--columns": dict(nargs="+", default=(), metavar="NAME", help="columns to write (default: all)"),
@@ -72,8 +73,8 @@ def _import_years(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the JSON report from the stored years, and its small sections once more as a single document."""
-    as_of = args.as_of or datetime.now()
-    report.build_report(spark, f"{args.store}/{args.kind}", args.report, as_of, years=args.years, source=args.source)
+    choices = dict(years=args.years, source=args.source, compression=args.compression)
+    report.build_report(spark, f"{args.store}/{args.kind}", args.report, args.as_of or datetime.now(), **choices)
     write_overview(spark, args.report)
 
 
@@ -156,7 +157,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     "ingest": (_ingest, "--input --store --loose --kinds --programs --years"),
     "import-years": (_import_years, "--input --store --kind"),
-    "report": (_report, "--store --report --kind --years --as-of --source"),
+    "report": (_report, "--store --report --kind --years --as-of --source --compression"),
     "dashboard": (_dashboard, "--input --output --kind --programs --years --as-of --stages"),
     "browse": (_browse, "--report --search --style --states --years --status --sort --ascending --page --rows"),
     "export-awards": (_export_awards, "--report --output --columns"),

@@ -138,7 +138,8 @@ def request_outcomes(store: ExtractStore, requests: DataFrame, run_no: int) -> D
 
     `earlier_files` counts its files that were handled before run `run_no`, and `later_files` the others.
     """
-    progress = store.journal.read().groupBy("request_id").agg(
+    journal = store.journal.read()
+    progress = journal.groupBy("request_id").agg(
         F.count_if(F.col("run_no") < run_no).alias("earlier_files"),
         F.count_if(F.col("run_no") >= run_no).alias("later_files"),
         F.sum("records").alias("records"),
@@ -160,9 +161,8 @@ def log_years(store: ExtractStore, requests: DataFrame, selection: Selection) ->
     """Log each requested year as processed, with its rows before and after the filter, or as failed."""
     requested = selection.of(requests).select("kind", YEAR).distinct()
     contents = store.contents().select("kind", YEAR, "request_id", "records_read", "rows_stored")
-    for kind, year, request_id, records, rows in sorted(
-        collect_bounded(requested.join(contents, ["kind", YEAR], "left"), "fiscal years")
-    ):
+    years = collect_bounded(requested.join(contents, ["kind", YEAR], "left"), "fiscal years")
+    for kind, year, request_id, records, rows in sorted(years):
         if request_id is None:
             logger.warning("FY%d %s failed: no finished request has delivered a record", year, kind)
         else:

@@ -65,9 +65,11 @@ def build_report(
     *,
     years: Sequence[int] = (),
     source: str = DEFAULT_SOURCE,
+    compression: str | None = None,
 ) -> None:
     """Write the report from the Parquet table at `store_path`, such as `<store>/transactions` or `<store>/awards`."""
-    write_report(read_stored_years(spark, store_path, years), report_folder, as_of, source=source)
+    rows = read_stored_years(spark, store_path, years)
+    write_report(rows, report_folder, as_of, source=source, compression=compression)
 
 
 def read_stored_years(spark: SparkSession, store_path: str, years: Sequence[int] = ()) -> DataFrame:
@@ -78,15 +80,20 @@ def read_stored_years(spark: SparkSession, store_path: str, years: Sequence[int]
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise NothingStoredError(f"No fiscal year is stored in {store_path}; load some extracts first") from error
         raise
-    rows = rows.where(F.col(YEAR).isin(*years)) if years else rows
+    if years:
+        rows = rows.where(F.col(YEAR).isin(*years))
+        if rows.isEmpty():
+            raise NothingStoredError(f"No fiscal year out of {sorted(years)} is stored in {store_path}")
     return with_load_order(rows) if "record_no" in rows.columns else rows
 
 
-def write_report(rows: DataFrame, folder: str, as_of: datetime, *, source: str = DEFAULT_SOURCE) -> None:
+def write_report(
+    rows: DataFrame, folder: str, as_of: datetime, *, source: str = DEFAULT_SOURCE, compression: str | None = None
+) -> None:
     """Write every section from typed rows of either kind, replacing the previous report.
 
     The sections run side by side, since the last stage of each is too small to fill a cluster. The metadata is
-    written when all have succeeded.
+    written when all have succeeded. `compression`, such as 'gzip', applies to the transactions, the only large section.
     """
     spark = rows.sparkSession
     download = conform(rows)
@@ -100,7 +107,8 @@ def write_report(rows: DataFrame, folder: str, as_of: datetime, *, source: str =
         def write(name: str) -> None:
             if absent := sorted(REQUIRED_COLUMNS[name] - download.sources.keys()):
                 logger.info("Section %s stays empty for want of %s", name, ", ".join(absent))
-            write_section(no_rows(spark, section_schema(name)) if absent else builders[name](), folder, name)
+            records = no_rows(spark, section_schema(name)) if absent else builders[name]()
+            write_section(records, folder, name, compression if name == "transactions" else None)
 
         run_side_by_side(spark, [partial(write, name) for name in REQUIRED_COLUMNS])
     finally:

@@ -94,8 +94,9 @@ def _evenly_spaced_keys(keys: DataFrame, order: Order, row_count: int, slices: i
         return []
     size = max(MIN_SAMPLED_KEYS, slices * SAMPLED_KEYS_PER_SLICE)
     sample = keys.sample(min(1.0, size / row_count), seed=0).orderBy(*order.sort_columns()).limit(2 * size)
-    found = sample.select(F.to_json(F.struct(*order.columns))).collect()
-    return [found[len(found) * cut // slices][0] for cut in range(1, slices)]
+    found = sample.agg(F.collect_list(F.to_json(F.struct(*order.columns))).alias("keys"))
+    spaced = f"transform(sequence(1L, {slices - 1}), cut -> get(keys, int(size(keys) * cut div {slices})))"
+    return found.select(F.array_compact(F.expr(spaced))).first()[0]
 
 
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:

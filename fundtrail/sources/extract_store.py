@@ -42,6 +42,8 @@ ORIGIN_TYPES = {"request_id": LongType(), "file_id": LongType(), "record_no": Lo
 
 
 class ExtractStore:
+    """Both kinds of download and their journal, under one folder."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.journal = PartitionedTable(spark, f"{folder}/handled_files", "run_no", JOURNAL)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.schema import KINDS, YEAR
+from fundtrail.sources.tables import FILE_STREAM_OPTIONS
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NAME_PATTERN = rf"fy(\d{{4}})_({'|'.join(KINDS)})(?:\.\w+)?\z"
@@ -20,7 +21,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
     """`read_landed` as a stream. Spark passes over a path that it has seen, so a corrected file needs a new name."""
-    return _as_extracts(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, maxFileAge="36500d"))
+    return _as_extracts(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **FILE_STREAM_OPTIONS))
 
 
 def implied_requests(files: DataFrame) -> DataFrame:

@@ -85,14 +85,14 @@ def finite_or_null(name: str) -> Column:
     return F.when(F.abs(name) < float("inf"), F.col(name))
 
 
-def write_section(rows: DataFrame, folder: str, name: str) -> None:
+def write_section(rows: DataFrame, folder: str, name: str, compression: str | None = None) -> None:
     """Write one section as strict JSON with explicit nulls, replacing the previous one."""
     schema, order = section_schema(name), SECTIONS[name].order
     rates = {field.name: finite_or_null(field.name) for field in schema if field.dataType == DoubleType()}
     rows = rows.to(schema).withColumns(rates)
     if order:
         rows = rows.coalesce(1).sortWithinPartitions(*order)
-    rows.write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=False)
+    rows.write.json(f"{folder}/{name}", mode="overwrite", compression=compression, ignoreNullFields=False)
 
 
 def read_section(spark: SparkSession, folder: str, name: str) -> DataFrame:

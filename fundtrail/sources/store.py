@@ -3,6 +3,7 @@
 Nothing here deletes a path. Replacing is Spark's own overwrite, aimed at the partition folders concerned.
 """
 
+import secrets
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,12 @@ class PartitionedTable:
                 no_rows(self.spark, rows.schema).drop(self.column).write.parquet(self._folder(value), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.partitionBy(self.column).parquet(self.path, "append")
+        """Add rows, under an attempt number of their own.
+
+        By default all appends share one temporary folder, and would commit what a killed one has left there.
+        """
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        rows.write.partitionBy(self.column).options(**attempt).parquet(self.path, "append")
 
     def _folder(self, value: int) -> str:
         return f"{self.path}/{self.column}={value}"

@@ -15,6 +15,13 @@ SCHEMAS = {
     "explorer_views": schema.EXPLORER_VIEWS,
 }
 
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in several batches, so that a stop costs only one of them.
+    "maxBytesPerTrigger": 2**40,
+    # By default a file is ignored if its time stamp is a week behind the newest, as a copied download's may be.
+    "maxFileAge": "36500d",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -29,13 +36,9 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "award_transactions")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of the Parquet files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if its time stamp is a week behind the newest, as a copied download's may be.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream takes a folder or a glob, so a table that is a single file is written as a glob.
     path = table_path(folder, name)
     return reader.parquet(table_path(folder, f"{{{name}}}") if is_file(spark, path) else path)

@@ -23,7 +23,8 @@ def test_from_a_dropped_archive_to_a_page_of_awards(run, tmp_path, command):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/x_fy2024_transactions.zip").write_bytes(zip_bytes({"x.csv": extract}))
     run(f"{command} --loose --input {tmp_path}/in --store {tmp_path}/store")
-    run(f"report --store {tmp_path}/store --report {tmp_path}/report --as-of 2025-12-31T12:00")
+    run(f"report --store {tmp_path}/store --report {tmp_path}/report --as-of 2025-12-31T12:00 --compression gzip")
+    assert list((tmp_path / "report/transactions").glob("*.json.gz"))
     page = run(f"browse --report {tmp_path}/report --search dairy")
     assert "$2,000" in page and "20.0%" in page and "Mill" not in page
     run(f"export-awards --report {tmp_path}/report --output {tmp_path}")

@@ -104,6 +104,13 @@ def test_a_store_without_years_is_reported_clearly(spark, tmp_path, path):
         report.build_report(spark, str(tmp_path / path), str(tmp_path / "report"), AS_OF)
 
 
+def test_listed_years_are_skipped_if_absent_unless_all_are(spark, awkward_folder):
+    path = f"{awkward_folder}/award_transactions.parquet"
+    assert_same_rows(report.read_stored_years(spark, path, [2000, 2023]).select("fiscal_year").distinct(), [(2023,)])
+    with pytest.raises(NothingStoredError, match=r"out of \[2000\]"):
+        report.read_stored_years(spark, path, [2000])
+
+
 def test_later_stages_can_be_redone_without_the_input(spark, data_root, tmp_path):
     run_dashboard(spark, f"{data_root}/sf0.001", str(tmp_path), AS_OF, programs=PROGRAMS, stages=["store"])
     store_files = data_files(tmp_path / "store")

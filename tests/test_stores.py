@@ -61,6 +61,15 @@ def test_downloads_may_come_in_any_order_in_pieces_and_twice(spark, store, ledge
     assert untouched and data_files(tmp_path / "transactions/fiscal_year=2022") == untouched
 
 
+def test_the_tasks_of_a_killed_append_are_not_committed_by_the_next(spark, store, tmp_path):
+    first, second = (frame(spark, "refetched_transactions", download(1, n, action("new", 2023, 1))) for n in (1, 2))
+    refresh.apply_downloads(store, first)
+    # What a killed application leaves behind: the output of a finished task, whose job never committed.
+    second.write.partitionBy(YEAR).parquet(str(tmp_path / "transactions/_temporary/0/task_1_0001_m_000000"))
+    refresh.apply_downloads(store, second)
+    assert rows_of(store.read([2023]).select(SEQUENCE)) == [(1,), (2,)]
+
+
 def test_the_status_table_ends_equal_to_a_rebuild_and_a_second_merge_changes_nothing(spark, ledger, tmp_path):
     table = refresh.status_table(spark, str(tmp_path))
     refresh.sync_award_status(table, ledger)

@@ -40,7 +40,7 @@ def run_with_a_stop(spark, awkward_folder, tmp_path: Path, monkeypatch):
 
         def deliver_and_run(part: int) -> None:
             deliver(tmp_path / "in", table, rows[part::3])
-            start(stream_table(spark, str(tmp_path / "in"), table, files_per_batch=1), output).awaitTermination()
+            start(stream_table(spark, str(tmp_path / "in"), table), output).awaitTermination()
 
         deliver_and_run(0)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):

@@ -157,6 +157,13 @@ def test_pages_divide_the_sorted_awards(ledger):
     assert served == {(1, 1): "G1", (1, 2): "G6", (1, 3): "G2", (2, 4): "G5", (2, 5): None, (2, 6): "G4", (3, 7): "G3"}
 
 
+@pytest.mark.parametrize("column, descending", [(STATE, False), (RECIPIENT, True), ("outlay_rate", False)])
+def test_a_page_of_all_rows_is_the_sorted_table(ledger, column, descending):
+    view, table = View(0, GRID, sort_column=column, sort_descending=descending, page_size=-1), awards.rollup(ledger)
+    paged = pages.pages(table, [view]).orderBy("position").select(*table.columns)
+    assert paged.collect() == view.sort(table).collect()
+
+
 def test_select_extract_includes_both_end_days(ledger):
     selected = transactions.select_extract(ledger, date(2021, 10, 1), date(2022, 9, 30))
     assert sorted(row[SEQUENCE] for row in selected.collect()) == [1, 2, 3, 4]
