@@ -37,6 +37,8 @@ class Selection:
     years: Sequence[int] = ()
 
     def __post_init__(self):
+        if isinstance(self.programs, str):
+            raise TypeError(f"Give programs as a list of codes, such as [{self.programs!r}]")
         if unknown := set(self.kinds) - set(KINDS):
             raise ValueError(f"Unknown kinds {sorted(unknown)}; choose from {KINDS}")
 

@@ -39,7 +39,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_names() -> list[str]:
-    """The queries that have a statement in `sql/`. Files that start with an underscore are shared parts."""
+    """The queries that have a statement in `sql/`. Files that start with an underscore state no whole query."""
     files = resources.files(__package__).joinpath("sql").iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if not file.name.startswith("_"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # One report or one batch of a stream generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

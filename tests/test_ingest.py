@@ -98,6 +98,13 @@ def test_a_store_keeps_to_one_choice_of_programs(store):
         load(store, extract_file(2, 1, extract("b")))
 
 
+def test_a_selection_that_would_silently_match_nothing_is_refused():
+    with pytest.raises(TypeError, match="list of codes"):
+        Selection(programs="10.868")
+    with pytest.raises(ValueError, match="Unknown kinds"):
+        Selection(kinds=["award"])
+
+
 def test_all_delivered_columns_are_stored_and_typed(store):
     header = ["Award_ID_FAIN", AWARD, "fiscal_year", "loan.value", "signed_date", "consolidated_flag"]
     record = ["X", "a", "1999", "1e2", "01/05/2022", "Y"]
