@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are texts.
+"""Connected components of a graph whose nodes are texts or integers.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014), whose number of passes grows with the logarithm of a component's size, not with its diameter.
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merged(links: DataFrame) -> DataFrame:
     # What a task merges depends on the order of its rows, so its output is written down before anything shuffles it.
-    return materialize(links.where("node != root").mapInArrow(_merge_nearby, "node string, root string"))
+    kind = links.schema["node"].dataType.simpleString()
+    return materialize(links.where("node != root").mapInArrow(_merge_nearby, f"node {kind}, root {kind}"))
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -49,13 +50,13 @@ def _is_settled(links: DataFrame) -> bool:
     return nodes.where("lowest < node AND lowest != highest").isEmpty()
 
 
-def _large_star(links: DataFrame, hubs: list[str]) -> DataFrame:
+def _large_star(links: DataFrame, hubs: list) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     around = with_group_values(_both_directions(links), "node", hubs, lowest=F.min("neighbour"))
     return around.where("neighbour > node").selectExpr("neighbour AS node", "least(lowest, node) AS root")
 
 
-def _small_star(links: DataFrame, hubs: list[str]) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list) -> DataFrame:
     """Hand each node's lower neighbours over to its lowest one."""
     below = with_group_values(links, "node", hubs, lowest=F.min("root"))
     return below.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
