@@ -30,6 +30,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_whole_row(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and the struct `row` of all columns, for a filter that must replace none of them."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def unpack(rows: DataFrame, struct: str) -> DataFrame:
     """Replace a struct column by its fields, which take the place of columns with the same names."""
     return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)
@@ -66,7 +71,7 @@ def chunked_udf(compute: Callable[..., Sequence], fields: str) -> Callable[...,
     return F.arrow_udf(compute_in_chunks, schema).asNondeterministic()
 
 
-def with_results(rows: DataFrame, compute: Callable[..., Sequence], fields: str, *arguments: Column) -> DataFrame:
+def with_results(rows: DataFrame, compute: Callable[..., Sequence], fields: str, *arguments: Column | str) -> DataFrame:
     """Add the columns `fields`, computed by a `chunked_udf`. Only the arguments travel to Python."""
     result = unused_name(rows, "result")
     return unpack(rows.withColumn(result, chunked_udf(compute, fields)(*arguments)), result)
@@ -93,10 +98,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     mark = unused_name(docs, "repeated")
     marked = attach(docs, F.col("doc_id"), materialize(repeated), mark, n_repeated)
-    repeats = marked.where(F.col(mark).isNotNull()).drop(mark)
-    row = F.struct("*")
-    chosen = repeats.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("order"))
-    chosen = chosen.groupBy("doc_id").agg(F.max_by("row", "order").alias("row")).select("row.*")
+    repeats = with_whole_row(marked.where(F.col(mark).isNotNull()).drop(mark))
+    greatest = F.max_by("row", F.struct("text", F.to_json("row")))
+    chosen = repeats.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
     return marked.where(F.col(mark).isNull()).drop(mark).union(chosen)
 
 

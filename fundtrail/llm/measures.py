@@ -47,6 +47,11 @@ class Measures:
     def n_words(self) -> np.ndarray:
         return self.words.counts
 
+    @cached_property
+    def n_distinct_words(self) -> np.ndarray:
+        distinct = arrays.sorted_distinct(self.words.owners << 32 | self.words.ids)
+        return np.bincount(distinct >> 32, minlength=len(self.texts))
+
     @cached_property
     def word_chars(self) -> np.ndarray:
         """Code points in words."""

@@ -8,14 +8,18 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.llm import arrays, bpe, token_lengths
 from fundtrail.llm.decontamination import find_contamination
 from fundtrail.llm.frames import with_results
+from fundtrail.llm.near_duplicates import Similarity, near_duplicate_groups
+from fundtrail.llm.quality_model import fit_quality, score_quality
 from fundtrail.llm.quality_rules import apply_rules
 from fundtrail.llm.repeated_passages import remove_repeated_passages
+from fundtrail.llm.secret_scan import find_secrets
+from fundtrail.llm.toxicity import fit_toxicity, score_toxicity
 from fundtrail.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -26,6 +30,15 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.load_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels no model sees, so that models can be tested on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
@@ -59,12 +72,49 @@ def _digest_ids(token_ids: pa.Array) -> tuple[list[str]]:
     return ([hashlib.sha256(ids[first:end]).hexdigest() for first, end in zip(bounds[:-1], bounds[1:])],)
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of texts linked by 85% of their 3-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(_documents(spark, folder), Similarity(shingle_words=3, min_percent=85))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is good text, by a model trained on heuristic votes alone, and whether to keep it."""
+    docs = _documents(spark, folder)
+    return score_quality(docs, fit_quality(docs)).select("doc_id", F.col("quality").alias("score"), "kept")
+
+
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the words that lie in a 20-word window seen earlier in the corpus, and a digest of the others."""
     cut = remove_repeated_passages(_documents(spark, folder), window=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the counts and a digest of its assignments, access keys and hex strings, and all its secrets."""
+    base_kinds = ("assign", "access", "hex")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return find_secrets(_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, learnt from the `labels` that are not held out, and the verdict at 0.3."""
+    docs = _documents(spark, folder)
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)), threshold=0.3)
+    predicted = F.col("is_toxic").cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_length_histogram(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per encoded length: its documents, the corpus totals, its quantile, and the tokens left by a cut there."""
     histogram = token_lengths.length_histogram(_documents(spark, folder), standard_vocabulary(tokenizer_dir))

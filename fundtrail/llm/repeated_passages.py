@@ -154,7 +154,8 @@ def _send(window: int, n_buckets: int, hot: Broadcast, batches: Iterator[pa.Reco
         routes = np.where(pc.binary_length(strings).to_numpy() > 0, routes, places["doc_id"].astype(np.uint64))
         buckets = (arrays.scramble(routes) % np.uint64(n_buckets)).astype(np.int64)
         order = np.argsort(buckets, kind="stable")
-        buckets, places, (data, bounds) = buckets[order], np.asarray(places)[order], arrays.flat_bytes(strings.take(order))
+        buckets, places = buckets[order], np.asarray(places)[order]
+        data, bounds = arrays.flat_bytes(strings.take(order))
         sizes = np.diff(bounds).astype("<i4")
         firsts = np.flatnonzero(arrays.run_starts(buckets)).tolist()
         parcels = [

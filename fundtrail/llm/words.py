@@ -86,11 +86,11 @@ class Words:
         """The first word of every run of `size` words that lies within one text."""
         return arrays.ranges(self.bounds[:-1], np.maximum(self.counts - size + 1, 0))
 
-    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes and bounds of all words, each followed by one space."""
-        bounds = arrays.bounds_of(self.ends - self.starts + 1)
+    def spaced(self, gap: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes and bounds of all words, each followed by `gap` spaces."""
+        bounds = arrays.bounds_of(self.ends - self.starts + gap)
         is_letter = np.ones(bounds[-1], bool)
-        is_letter[bounds[1:] - 1] = False
+        is_letter[bounds[1:] - np.arange(1, gap + 1)[:, None]] = False
         spaced = np.full(bounds[-1], ord(" "), np.uint8)
         spaced[is_letter] = self.data[self.inside]
         return spaced, bounds
