@@ -13,20 +13,20 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions import roles
-from fundtrail.functions.money import or_zero
-from fundtrail.operators.cleaning import typed
+from fundtrail.functions.money import or_zero, total
+from fundtrail.jobs import load_log
+from fundtrail.operators.cleaning import NO_PROGRAM, typed
 from fundtrail.scaling.bounded import broadcast_if_small, collect_bounded
 from fundtrail.scaling.parallel import run_side_by_side
 from fundtrail.schema import KINDS, YEAR
 from fundtrail.sources.extract_store import JOURNAL, ORIGIN_TYPES, ExtractStore, newest_requests, stored_names
-from fundtrail.sources.extracts import decode_records, distinct_files, inspect_files
+from fundtrail.sources.extracts import decode_records, inspect_files
+from fundtrail.sources.payloads import payload_column
 from fundtrail.sources.tables import read_table
 from fundtrail.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-UNREADABLE_FILES_LOGGED = 20
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -76,16 +76,32 @@ def load_extracts(files: DataFrame, requests: DataFrame, store: ExtractStore, se
     arrivals = arrivals.join(broadcast_if_small(finished), "request_id")
 
     stamps = {"programs": F.lit(programs).cast("array<string>"), "run_no": F.lit(run_no)}
-    inspected = materialize(inspect_files(distinct_files(arrivals)).withColumns(stamps).select(*JOURNAL.names))
-    run = _Run(store, run_no, programs, arrivals, journal=handled.unionByName(inspected))
+    inspected = materialize(inspect_files(arrivals).withColumns(stamps).select(*JOURNAL.names, "outline"))
+    entries = inspected.drop("outline")
+    run = _Run(store, run_no, programs, _with_records(arrivals, inspected), journal=handled.unionByName(entries))
     changed = collect_bounded(newest_requests(run.journal).where(F.col("last_run_no") == run_no), "fiscal years")
 
-    writes = [partial(run.store_years, kind, [year for year in changed if year.kind == kind]) for kind in KINDS]
-    run_side_by_side(store.spark, [*writes, partial(_log_unreadable, inspected, store)])
-    store.journal.replace(inspected, [run_no])
+    steps = [partial(run.store_years, kind, [year for year in changed if year.kind == kind]) for kind in KINDS]
+    steps.append(partial(load_log.log_unreadable, entries, store))
+    if programs:
+        steps.append(partial(load_log.log_unfiltered, entries.where(_of_requests(changed))))
+    run_side_by_side(store.spark, steps)
+    run.explain_empty(changed)
+    store.journal.replace(entries, [run_no])
     return run_no
 
 
+def _of_requests(years: Sequence[Row]) -> Column:
+    return F.col("request_id").isin([year.request_id for year in years])
+
+
+def _with_records(arrivals: DataFrame, inspected: DataFrame) -> DataFrame:
+    """The files in which the inspection found records, with their outlines."""
+    outlines = inspected.where("records > 0").select("file_id", "outline")
+    (size,) = outlines.agg(F.count("*") + total(F.array_size("outline.cuts") + F.array_size("outline.columns"))).first()
+    return arrivals.join(broadcast_if_small(outlines, size), "file_id")
+
+
 def _not_yet_handled(files: DataFrame, handled: DataFrame, programs: list[str]) -> DataFrame:
     file_count, earlier_programs = handled.agg(F.count("*"), F.first("programs")).first()
     if file_count and earlier_programs != programs:
@@ -107,20 +123,30 @@ class _Run:
         """Replace the years whose newest request is new, and add to those whose request has delivered more files."""
         if not years:
             return
-        request_ids = [year.request_id for year in years]
-        names = stored_names(self.journal.where(F.col("kind") == kind), F.col("request_id").isin(request_ids))
+        names = stored_names(self.journal.where(F.col("kind") == kind), _of_requests(years))
         if replaced := [year for year in years if year.first_run_no == self.number]:
             self.store.years(kind).replace(self._rows(replaced, names), [year[YEAR] for year in replaced])
         if continued := [year for year in years if year.first_run_no < self.number]:
             self.store.years(kind).append(self._not_yet_stored(self._rows(continued, names), kind, continued))
 
+    def explain_empty(self, years: Sequence[Row]) -> None:
+        """Record and log the program codes that were delivered for those of the years that now have no rows."""
+        filled = self.store.filled_years([year[YEAR] for year in years])
+        if empty := [year for year in years if (year.kind, year[YEAR]) not in filled]:
+            records = decode_records(self._files(empty, "kind"), {"program": roles.PROGRAM})
+            code = F.coalesce("program", F.lit(NO_PROGRAM)).alias("program_code")
+            counts = records.groupBy("file_id", "request_id", "kind", YEAR, code).agg(F.count("*").alias("records"))
+            self.store.rejected_codes.replace(counts.withColumn("run_no", F.lit(self.number)))
+            load_log.log_empty_years(self.store.rejected_codes.read().where(_of_requests(empty)))
+
+    def _files(self, years: Sequence[Row], *more: str) -> DataFrame:
+        files = self.arrivals.where(_of_requests(years))
+        return files.select("request_id", "file_id", YEAR, *more, "outline", payload_column(files.columns))
+
     def _rows(self, years: Sequence[Row], names: dict[str, str]) -> DataFrame:
         """The typed rows that the years' requests deliver. A file without a program column keeps all its records."""
-        files = self.arrivals.where(F.col("request_id").isin([year.request_id for year in years]))
         fields = {f"field_{place}": header for place, header in enumerate(names)}
-        records = decode_records(
-            files.select("request_id", "file_id", YEAR, "content"), fields | {"program": roles.PROGRAM}
-        )
+        records = decode_records(self._files(years), fields | {"program": roles.PROGRAM})
         if self.programs:
             records = records.where(F.isnull("program_column") | F.col("program").isin(*self.programs))
         return typed(records.select(*ORIGIN_TYPES, *fields).toDF(*ORIGIN_TYPES, *names.values()))
@@ -128,8 +154,7 @@ class _Run:
     def _not_yet_stored(self, rows: DataFrame, kind: str, years: Sequence[Row]) -> DataFrame:
         """Leave out the rows that a stopped run stored without entering their files in the journal."""
         in_years = F.col(YEAR).isin([year[YEAR] for year in years])
-        of_requests = F.col("request_id").isin([year.request_id for year in years])
-        new_files = self.journal.where(of_requests & (F.col("run_no") == self.number)).select("file_id")
+        new_files = self.journal.where(_of_requests(years) & (F.col("run_no") == self.number)).select("file_id")
         new_files = broadcast_if_small(new_files, sum(year.files for year in years))
         leftovers = self.store.read_columns(kind).where(in_years).join(new_files, "file_id", "left_semi")
         return rows.join(leftovers, ["file_id", "record_no"], "left_anti") if leftovers.count() else rows
@@ -170,12 +195,3 @@ def log_years(store: ExtractStore, requests: DataFrame, selection: Selection) ->
         else:
             message = "FY%d %s processed from request %d: %d records before the program filter, %d after"
             logger.log(logging.INFO if rows else logging.WARNING, message, year, kind, request_id, records, rows)
-
-
-def _log_unreadable(inspected: DataFrame, store: ExtractStore) -> None:
-    unreadable = inspected.where("format = 'unreadable'").select("file_name", "problem").orderBy("file_name")
-    named = unreadable.take(UNREADABLE_FILES_LOGGED)
-    for file_name, problem in named:
-        logger.warning("Skipped the unreadable file %s: %s", file_name, problem)
-    if len(named) == UNREADABLE_FILES_LOGGED:
-        logger.warning("All unreadable files are listed in %s", store.journal.path)

@@ -123,5 +123,9 @@ def commonest_programs(records: DataFrame, containing: str = "", size: int = TOP
         raise ValueError(f"No program column among {records.columns}")
     code = F.coalesce(parse_text(quoted(column)), F.lit(NO_PROGRAM)).alias(PROGRAM)
     counts = records.groupBy(YEAR, code).agg(F.count("*").alias("record_count"))
-    top = top_per_group(counts, [YEAR], [F.desc("record_count"), PROGRAM], size, rank="code_rank")
-    return top.where(F.col(PROGRAM).contains(containing))
+    return top_codes(counts, [YEAR], PROGRAM, size).where(F.col(PROGRAM).contains(containing))
+
+
+def top_codes(counts: DataFrame, group: Sequence[str], code: str, size: int = TOP_PROGRAM_CODES) -> DataFrame:
+    """Each group's codes with the highest `record_count`, numbered as `code_rank`. Ties go to the lower code."""
+    return top_per_group(counts, group, [F.desc("record_count"), code], size, rank="code_rank")

@@ -7,16 +7,13 @@ from fundtrail.functions import roles
 from fundtrail.functions.money import or_zero
 from fundtrail.functions.parsing import parse_amount
 from fundtrail.schema import AWARD, YEAR
-from fundtrail.sources.extracts import decode_records, distinct_files, inspect_files
+from fundtrail.sources.extracts import decode_records, inspect_files
 from fundtrail.workspace import materialize
 
 
 def audit(files: DataFrame) -> DataFrame:
     """Every file's real format, members, records and columns, and how often it was delivered."""
-    delivered = files.groupBy("file_id").agg(
-        F.first("file_name").alias("file_name"), F.count("*").alias("deliveries"), F.first("content").alias("content")
-    )
-    return inspect_files(delivered.withColumn("size_bytes", F.length("content"))).select(
+    return inspect_files(files.withColumn("size_bytes", F.length("content"))).select(
         "file_id",
         "file_name",
         "deliveries",
@@ -40,7 +37,7 @@ def column_roles(files: DataFrame) -> DataFrame:
         "state_column": roles.STATE,
     }
     several = {"date_columns": roles.DATE_LIKE, "amount_columns": roles.AMOUNT}
-    headers = inspect_files(distinct_files(files).select("file_id", "content")).where("size(columns) > 0")
+    headers = inspect_files(files.select("file_id", "content")).where("size(columns) > 0")
     return headers.select(
         "file_id",
         *(role.pick_in("columns").alias(name) for name, role in single.items()),
@@ -58,7 +55,7 @@ def canonical_records(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame, requests: DataFrame) -> DataFrame:
     """Per kind, year and column that the kind has in any year: the files that carry it, and how well it is filled."""
-    headers = inspect_files(distinct_files(files).select("request_id", "content"), count_filled=True)
+    headers = inspect_files(files.select("file_id", "request_id", "content"), count_filled=True)
     # Each file gives a row for each of its columns, and one without a name that counts it in its year's totals.
     entries = F.arrays_zip(F.array_append("columns", F.lit(None)).alias("column_name"), "filled")
     tallies = materialize(

@@ -4,11 +4,14 @@ import csv
 import io
 import lzma
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import attrgetter
 from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from fundtrail.sources.csv_blocks import Block, read_blocks
+from fundtrail.sources.payloads import Payload, open_payload
 
 _DAMAGE = (csv.Error, BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
@@ -26,22 +29,42 @@ class Piece(NamedTuple):
     file_columns: list[str]
 
 
+class Cut(NamedTuple):
+    """Where a block lies in the unpacked bytes of the file's CSV number `csv`."""
+
+    csv: int
+    start: int
+    size: int
+    records: int
+
+
+class Outline(NamedTuple):
+    """What one reading of a whole file shows: its header names in order of appearance, and its blocks."""
+
+    columns: list[str]
+    cuts: list[Cut]
+
+
 class Download:
-    """A file's content. Whether it is an archive is decided by its bytes, since names mislead."""
+    """A delivered file. Whether it is an archive is decided by its bytes, since names mislead."""
 
-    def __init__(self, content: bytes):
-        self._content = content
+    def __init__(self, payload: Payload):
+        self._file = open_payload(payload)
+        self.size = self._file.seek(0, io.SEEK_END)
         try:
-            self._archive = ZipFile(io.BytesIO(content))
+            self._archive = ZipFile(self._file)
         except _DAMAGE:
-            self.format, self.csvs = ("csv", [None]) if content else ("empty", [])
-            self.other_members, self.unpacked_bytes = 0, len(content)
+            self.format, self.csvs = ("csv", [None]) if self.size else ("empty", [])
+            self.other_members, self.unpacked_bytes = 0, self.size
         else:
             members = self._archive.infolist()
             self.format, self.csvs = "zip", [member for member in members if member.filename.endswith(".csv")]
             self.other_members = len(members) - len(self.csvs)
             self.unpacked_bytes = sum(member.file_size for member in self.csvs)
 
+    def content(self) -> bytes:
+        return self._open(None).read()
+
     def blocks(self) -> Iterator[tuple[ZipInfo | None, Block]]:
         """Stream all CSVs in order, with the member if there is one. Raises `UnreadableFile` on reaching damage."""
         try:
@@ -51,23 +74,31 @@ class Download:
         except _DAMAGE as error:
             raise UnreadableFile(str(error)) from error
 
-    def pieces(self) -> Iterator[Piece]:
-        """Cut the file between records, so that other tasks can take over. Raises `UnreadableFile` before any piece.
+    def outline(self, visit: Callable[[Block], object] = lambda block: None) -> Outline:
+        """Parse the whole file, showing each block to `visit`. Raises `UnreadableFile`.
 
         Only a reading from the start can tell a line break within quotes from the end of a record, and damage at the
-        very end voids the whole file. So the file is streamed twice: to find the cuts, and to copy its bytes.
+        very end voids the whole file. So this is the one step that tasks cannot share.
         """
-        columns, outlines = {}, {}
+        numbers, columns, cuts = {member: number for number, member in enumerate(self.csvs)}, {}, []
         for member, block in self.blocks():
             columns |= dict.fromkeys(block.header)
-            outlines.setdefault(member, []).append((block.span, len(block.records)))
+            cuts.append(Cut(numbers[member], block.span.start, len(block.span), len(block.records)))
+            visit(block)
+        return Outline(list(columns), cuts)
+
+    def pieces(self, outline: Outline | None = None) -> Iterator[Piece]:
+        """Cut the file between records, so that other tasks can take over. A known `outline` spares the parsing."""
+        columns, cuts = outline or self.outline()
         records_before = 0
-        for member, outline in outlines.items():
-            stream, (first_span, _) = self._open(member), outline[0]
-            header = stream.read(first_span.start)
-            for span, record_count in outline:
-                yield Piece(header + stream.read(len(span)), member and member.filename, records_before, list(columns))
-                records_before += record_count
+        for number, own_cuts in groupby(cuts, attrgetter("csv")):
+            member, header = self.csvs[number], None
+            stream = self._open(member)
+            for cut in own_cuts:
+                header = header or stream.read(cut.start)
+                yield Piece(header + stream.read(cut.size), member and member.filename, records_before, columns)
+                records_before += cut.records
 
     def _open(self, member: ZipInfo | None) -> BinaryIO:
-        return self._archive.open(member) if member else io.BytesIO(self._content)
+        self._file.seek(0)
+        return self._archive.open(member) if member else self._file

@@ -1,14 +1,16 @@
 """The store that extracts are loaded into.
 
-    <folder>/<kind>/fiscal_year=<year>/   the rows of that year's newest download, with all delivered columns
-    <folder>/handled_files/run_no=<n>/    the journal: one row for each file that run n has finished
+    <folder>/<kind>/fiscal_year=<year>/      the rows of that year's newest download, with all delivered columns
+    <folder>/handled_files/run_no=<n>/       the journal: one row for each file that run n has finished
+    <folder>/rejected_codes/run_no=<n>/      the program codes in the files of the years that run n left empty
+    <folder>/waiting_files/request_id=<r>/   the files that a stream saw before their request was finished
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
@@ -16,7 +18,7 @@ from fundtrail.functions import quoted
 from fundtrail.functions.money import or_zero
 from fundtrail.scaling.bounded import broadcast_if_small, collect_bounded
 from fundtrail.scaling.slices import Order, number_rows
-from fundtrail.schema import AWARD, KINDS, LEDGER, SEQUENCE, YEAR, struct_of
+from fundtrail.schema import AWARD, EXTRACT_FILES, KINDS, LEDGER, SEQUENCE, YEAR, struct_of
 from fundtrail.sources.column_names import distinct_names
 from fundtrail.sources.store import PartitionedTable, year_store
 from fundtrail.workspace import materialize
@@ -37,6 +39,11 @@ JOURNAL = struct_of(
     }
 )
 
+REJECTED_CODES = struct_of(
+    {name: JOURNAL[name].dataType for name in ("file_id", "request_id", "kind", YEAR, "records", "run_no")}
+    | {"program_code": StringType()}
+)
+
 # What every stored row says about its origin. Within a year, rows are ordered by file_id and record_no.
 ORIGIN_TYPES = {"request_id": LongType(), "file_id": LongType(), "record_no": LongType(), YEAR: IntegerType()}
 
@@ -47,6 +54,8 @@ class ExtractStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.journal = PartitionedTable(spark, f"{folder}/handled_files", "run_no", JOURNAL)
+        self.rejected_codes = PartitionedTable(spark, f"{folder}/rejected_codes", "run_no", REJECTED_CODES)
+        self.waiting_files = PartitionedTable(spark, f"{folder}/waiting_files", "request_id", EXTRACT_FILES)
 
     def years(self, kind: str) -> PartitionedTable:
         return year_store(self.spark, self.folder, kind)
@@ -59,22 +68,34 @@ class ExtractStore:
     def read_as_delivered(self, kind: str) -> DataFrame:
         """All rows, with the columns of the files that gave any, in order of year, file and place in the header."""
         origins = self.read_columns(kind)
-        giving_rows = origins.select("file_id", F.lit(True).alias("gave_rows")).distinct()
-        handled = self.journal.read().where(F.col("kind") == kind).join(giving_rows, "file_id", "left")
-        names = stored_names(handled, F.col("gave_rows")).values()
+        names = self.delivered_names(kind, origins).values()
         return self.years(kind).read().select(*ORIGIN_TYPES, *map(quoted, names)) if names else origins
 
+    def delivered_names(self, kind: str, rows: DataFrame) -> dict[str, str]:
+        """The `stored_names` of the files that some stored `rows` came from."""
+        giving_rows = rows.select("file_id", F.lit(True).alias("gave_rows")).distinct()
+        handled = self.journal.read().where(F.col("kind") == kind).join(giving_rows, "file_id", "left")
+        return stored_names(handled, F.col("gave_rows"))
+
     def contents(self) -> DataFrame:
         """Per kind and year: the request that fills it, its files and records, and the rows and awards stored."""
-        kinds = [self.read_columns(kind, [AWARD]).withColumn("kind", F.lit(kind)) for kind in KINDS]
         stored = (
-            reduce(DataFrame.unionByName, kinds)
+            self._of_all_kinds([AWARD])
             .groupBy("kind", YEAR)
             .agg(F.count("*").alias("rows_stored"), F.count_distinct(AWARD).alias("unique_awards"))
         )
         filled = newest_requests(self.journal.read()).join(stored, ["kind", YEAR], "left")
         return filled.withColumns({name: or_zero(name) for name in ("rows_stored", "unique_awards")})
 
+    def filled_years(self, among: Sequence[int] | None = None) -> list[tuple[str, int]]:
+        """Each kind and year that has rows. No column is read to find out."""
+        rows = self._of_all_kinds() if among is None else self._of_all_kinds().where(F.col(YEAR).isin(among))
+        return sorted(map(tuple, collect_bounded(rows.select("kind", YEAR).distinct(), "fiscal years")))
+
+    def _of_all_kinds(self, columns: Sequence[str] = ()) -> DataFrame:
+        kinds = (self.read_columns(kind, columns).withColumn("kind", F.lit(kind)) for kind in KINDS)
+        return reduce(DataFrame.unionByName, kinds)
+
 
 def newest_requests(journal: DataFrame) -> DataFrame:
     """Per kind and year, the highest request that delivered a record, with its `files` and `records_read`.
@@ -96,13 +117,16 @@ def stored_names(journal: DataFrame, of_files: Column) -> dict[str, str]:
     """The store's column for each header name of some files, in order of year, file and place in the header.
 
     Columns are named in the order that the whole journal of the kind met them, so no run changes an earlier choice.
+    Of other files' names, only those that could clash with a wanted one are looked at.
     """
     headers = journal.select("run_no", YEAR, "file_id", of_files.alias("wanted"), F.posexplode("columns"))
     seen = headers.groupBy(F.col("col").alias("name")).agg(
         F.expr("min((run_no, file_id, pos)) AS first_met"),
         F.expr(f"min(({YEAR}, file_id, pos)) FILTER (WHERE wanted) AS place"),
     )
-    found = collect_bounded(seen, "column names")
+    namesakes = Window.partitionBy(F.regexp_replace(F.lower("name"), r"(_\d+)+\z", ""))
+    seen = seen.withColumn("matters", F.count("place").over(namesakes) > 0)
+    found = collect_bounded(seen.where("matters"), "column names")
     names = distinct_names(row.name for row in sorted(found, key=attrgetter("first_met")))
     wanted = sorted((row for row in found if row.place), key=attrgetter("place"))
     return {row.name: names[row.name] for row in wanted}

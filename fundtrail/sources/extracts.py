@@ -1,8 +1,9 @@
-"""Downloaded files as tables. `files` has a `file_id` and a binary `content`; its other columns are carried along.
+"""Downloaded files as tables. `files` has a `file_id` and a `content` or `path`; other columns are carried along.
 
 Files are unpacked on the executors, in parallel, and everything after the unpacking is left to Spark.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from functools import partial
@@ -11,16 +12,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from fundtrail.functions.roles import Role
+from fundtrail.scaling.parallel import across_all_cores
 from fundtrail.schema import struct_of
-from fundtrail.sources.archives import Download, Piece, UnreadableFile
+from fundtrail.sources.archives import Cut, Download, Outline, Piece, UnreadableFile
+from fundtrail.sources.csv_blocks import Block
+from fundtrail.sources.payloads import payload_column
 
 # A file that unpacks to more than this is cut into pieces, which the whole cluster decodes.
 MAX_UNCUT_BYTES = 4 * 2**20
 
+_OUTLINE = struct_of(
+    {"columns": ArrayType(StringType()), "cuts": ArrayType(struct_of(dict.fromkeys(Cut._fields, LongType())))}
+)
+
 INSPECTION = struct_of(
     {
         "format": StringType(),
@@ -30,6 +39,7 @@ INSPECTION = struct_of(
         "records": LongType(),
         "columns": ArrayType(StringType()),
         "filled": ArrayType(LongType()),
+        "outline": _OUTLINE,
     }
 )
 
@@ -49,38 +59,49 @@ Batches = Iterator[pa.RecordBatch]
 Fields = Mapping[str, str | Role]
 
 
-def distinct_files(files: DataFrame) -> DataFrame:
-    """One row per `file_id`. Copies are dropped within each task first, and the shuffle evens out the file sizes."""
-    return files.dropDuplicates(["file_id"])
-
-
 def inspect_files(files: DataFrame, count_filled: bool = False) -> DataFrame:
-    """Replace `content` by the columns of `INSPECTION`. No file makes the job fail.
+    """One row per `file_id`, with its `deliveries` and the columns of `INSPECTION`. No damage makes the job fail.
 
     `format` is 'zip', 'csv', 'empty' or 'unreadable', and `problem` explains the last. `columns` lists the header
-    names in order of first appearance. With `count_filled`, `filled` counts the non-missing values of each.
+    names in order of first appearance. With `count_filled`, `filled` counts the non-missing values of each. A large
+    file gets an `outline`. Files are inspected where they are read, and only the findings are de-duplicated.
     """
     inspect = partial(_inspect_batches, schema=to_arrow_schema(INSPECTION), count_filled=count_filled)
-    return files.mapInArrow(inspect, _in_place_of_content(files, INSPECTION))
+    findings = across_all_cores(files).mapInArrow(inspect, _in_place_of_content(files, INSPECTION))
+    files = findings.groupBy("file_id").agg(F.first(F.struct("*")).alias("found"), F.count("*").alias("deliveries"))
+    return files.select("found.*", "deliveries")
 
 
 def decode_records(files: DataFrame, fields: Fields) -> DataFrame:
     """One row per record of each distinct file: `record_no` from 1, `member_name` and a text column for each field.
 
     A field is a header name, or a `Role` that picks one for each file; the name picked is added as `<field>_column`.
-    Absent columns and missing values are null, and unreadable files give no rows. A single shuffle both drops the
-    repeated deliveries and spreads the pieces of large files.
+    Absent columns and missing values are null, and unreadable files give no rows. Files that come with the `outline` of
+    their inspection are not parsed again to be cut. One shuffle, without a sort, spreads the pieces and brings repeated
+    deliveries together.
     """
     cut = partial(_cut_batches, schema=to_arrow_schema(_PIECE))
-    pieces = files.mapInArrow(cut, _in_place_of_content(files, _PIECE)).dropDuplicates(["file_id", "piece_no"])
+    pieces = files.mapInArrow(cut, _in_place_of_content(files, _PIECE)).repartition("file_id", "piece_no")
 
     picked = [f"{name}_column" for name, field in fields.items() if isinstance(field, Role)]
     record = struct_of({"record_no": LongType()} | dict.fromkeys(["member_name", *picked, *fields], StringType()))
     return pieces.mapInArrow(partial(_decode_batches, fields=dict(fields)), _in_place_of_content(files, record))
 
 
+def _carried(columns: list[str]) -> list[str]:
+    return [name for name in columns if name not in (payload_column(columns), "outline")]
+
+
 def _in_place_of_content(files: DataFrame, added: StructType) -> StructType:
-    return StructType([field for field in files.schema if field.name != "content"] + added.fields)
+    return StructType([files.schema[name] for name in _carried(files.columns)] + added.fields)
+
+
+def _downloads(batch: pa.RecordBatch) -> Iterator[Download]:
+    return (Download(payload.as_py()) for payload in batch[payload_column(batch.schema.names)])
+
+
+def _is_large(download: Download) -> bool:
+    return max(download.size, download.unpacked_bytes) > MAX_UNCUT_BYTES
 
 
 def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
@@ -89,28 +110,29 @@ def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch
 
 def _inspect_batches(batches: Batches, schema: pa.Schema, count_filled: bool) -> Batches:
     for batch in batches:
-        findings = [_inspect(Download(content.as_py()), count_filled) for content in batch["content"]]
-        yield _side_by_side(batch.drop_columns("content"), pa.RecordBatch.from_pylist(findings, schema))
+        findings = [_inspect(download, count_filled) for download in _downloads(batch)]
+        yield _side_by_side(batch.select(_carried(batch.schema.names)), pa.RecordBatch.from_pylist(findings, schema))
 
 
 def _inspect(download: Download, count_filled: bool) -> dict:
-    record_count, filled = 0, {}
+    filled = Counter()
+
+    def tally(block: Block) -> None:
+        for name, values in block.columns(block.header).items():
+            filled[name] += len(values) - values.null_count
+
     try:
-        for _, block in download.blocks():
-            record_count += len(block.records)
-            filled |= {name: 0 for name in block.header if name not in filled}
-            if count_filled:
-                for name, values in block.columns(block.header).items():
-                    filled[name] += len(values) - values.null_count
+        outline = download.outline(tally) if count_filled else download.outline()
     except UnreadableFile as problem:
         return dict(format="unreadable", problem=str(problem), csv_members=0, other_members=0, records=0, columns=[])
     return dict(
         format=download.format,
         csv_members=len(download.csvs),
         other_members=download.other_members,
-        records=record_count,
-        columns=list(filled),
-        filled=list(filled.values()) if count_filled else None,
+        records=sum(cut.records for cut in outline.cuts),
+        columns=outline.columns,
+        filled=[filled[name] for name in outline.columns] if count_filled else None,
+        outline=outline if _is_large(download) else None,
     )
 
 
@@ -118,27 +140,32 @@ def _cut_batches(batches: Batches, schema: pa.Schema) -> Batches:
     """Pass the small files on whole, each as its own only piece, and cut the large ones."""
 
     def as_batch(files: pa.RecordBatch, pieces: list[dict]) -> pa.RecordBatch:
-        return _side_by_side(files.drop_columns("content"), pa.RecordBatch.from_pylist(pieces, schema))
+        return _side_by_side(files.select(_carried(files.schema.names)), pa.RecordBatch.from_pylist(pieces, schema))
 
     for batch in batches:
         small = {}
-        for row, content in enumerate(batch["content"].to_pylist()):
-            download = Download(content)
-            if download.unpacked_bytes <= MAX_UNCUT_BYTES:
-                small[row] = dict(content=content, records_before=0, piece_no=0)
+        for row, download in enumerate(_downloads(batch)):
+            if not _is_large(download):
+                small[row] = dict(content=download.content(), records_before=0, piece_no=0)
                 continue
+            known = batch["outline"][row].as_py() if "outline" in batch.schema.names else None
+            outline = known and Outline(known["columns"], [Cut(**cut) for cut in known["cuts"]])
             with suppress(UnreadableFile):
-                for number, piece in enumerate(download.pieces()):
+                for number, piece in enumerate(download.pieces(outline)):
                     yield as_batch(batch.slice(row, 1), [dict(piece._asdict(), piece_no=number)])
         if small:
             yield as_batch(batch.take(list(small)), list(small.values()))
 
 
 def _decode_batches(batches: Batches, fields: Fields) -> Batches:
-    """Gather the records of many small files into each Arrow batch, since every batch has a fixed cost."""
+    """Decode each piece once. Every Arrow batch has a fixed cost, so it gathers the records of many small files."""
+    seen = set()
     for batch in batches:
         carried, parts, record_count = batch.drop_columns(_PIECE.names), [], 0
-        for row, piece in enumerate(batch.select(Piece._fields).to_pylist()):
+        for row, piece in enumerate(batch.select(["file_id", *_PIECE.names]).to_pylist()):
+            if (key := (piece.pop("file_id"), piece.pop("piece_no"))) in seen:
+                continue
+            seen.add(key)
             for part in _decode(row, Piece(**piece), fields):
                 parts.append(part)
                 record_count += len(part.numbers)

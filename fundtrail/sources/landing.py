@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.schema import KINDS, YEAR
+from fundtrail.sources.payloads import LISTING_SCHEMA, listed
 from fundtrail.sources.tables import FILE_STREAM_OPTIONS
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NAME_PATTERN = rf"fy(\d{{4}})_({'|'.join(KINDS)})(?:\.\w+)?\z"
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's extracts, with the columns of `schema.EXTRACT_FILES`."""
-    return _as_extracts(spark.read.load(folder, "binaryFile", _FILE_SCHEMA))
+    """The folder's extracts, with the columns of `schema.EXTRACT_FILES` but a `path` in place of the content."""
+    return _as_extracts(spark.read.load(folder, "binaryFile", LISTING_SCHEMA))
 
 
 def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
     """`read_landed` as a stream. Spark passes over a path that it has seen, so a corrected file needs a new name."""
-    return _as_extracts(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **FILE_STREAM_OPTIONS))
+    return _as_extracts(spark.readStream.load(folder, "binaryFile", LISTING_SCHEMA, **FILE_STREAM_OPTIONS))
 
 
 def implied_requests(files: DataFrame) -> DataFrame:
@@ -35,14 +35,14 @@ def _with_year_and_kind(files: DataFrame) -> DataFrame:
 
 
 def _as_extracts(found: DataFrame) -> DataFrame:
-    named = _with_year_and_kind(found.withColumn("file_name", F.substring_index("path", "/", -1)))
+    named = _with_year_and_kind(listed(found))
     # The digits are the time, the year and the kind, so ids are unique and higher means newer.
     kind_digit = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    request_id = F.unix_millis("modificationTime") * 100_000 + F.col(YEAR) * 10 + kind_digit
+    request_id = F.unix_millis("modified_at") * 100_000 + F.col(YEAR) * 10 + kind_digit
     return named.select(
-        F.xxhash64("file_name", "modificationTime").alias("file_id"),
+        F.xxhash64("file_name", "modified_at").alias("file_id"),
         request_id.alias("request_id"),
         "file_name",
-        F.col("modificationTime").alias("received_at"),
-        "content",
+        F.col("modified_at").alias("received_at"),
+        "path",
     )

@@ -14,6 +14,7 @@ from fundtrail.functions import roles
 from fundtrail.session import temporary_settings
 from fundtrail.sources import csv_blocks, extracts
 from fundtrail.sources.archives import Download, UnreadableFile
+from fundtrail.sources.payloads import StorageFailure
 from fundtrail.sources.tables import read_table
 from tests.builders import RAW_COLUMNS, csv_bytes, zip_bytes
 from tests.compare import assert_same_rows, rows_of
@@ -53,6 +54,18 @@ def test_a_large_file_is_decoded_by_all_tasks_unless_its_last_line_is_damaged(sp
     assert rows_of(records.where("n != string(record_no)")) == [(1, size, "n.csv", long_text)]
 
 
+def test_an_inspected_file_is_cut_without_being_parsed_again(monkeypatch):
+    outline = Download(ARCHIVE).outline()
+    pieces = list(Download(ARCHIVE).pieces())
+    monkeypatch.delattr(Download, "blocks")
+    assert list(Download(ARCHIVE).pieces(outline)) == pieces
+
+
+def test_a_file_that_the_storage_cannot_deliver_is_not_taken_for_a_damaged_one(tmp_path):
+    with pytest.raises(StorageFailure):
+        Download(f"file:{tmp_path}/absent.zip")
+
+
 def test_cutting_files_into_pieces_changes_no_record(spark, awkward_folder, monkeypatch):
     files = read_table(spark, awkward_folder, "extract_files")
     fields = {name: name for name in RAW_COLUMNS} | {"program": roles.PROGRAM, "outlay": roles.OUTLAY}
