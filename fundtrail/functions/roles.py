@@ -59,6 +59,8 @@ COMMITMENT_COLUMNS = ("federal_action_obligation", "total_obligated_amount", "aw
 PROGRAM = Role(_any_of("cfda", "program_number"))
 OBLIGATION = Role("federal_action_obligation", _any_of("obligat"))
 COMMITMENT = Role.named(*COMMITMENT_COLUMNS)
+PROFILED_OBLIGATION = Role.named("federal_action_obligation", "total_obligation")
+RANKING_AMOUNT = Role.named("federal_action_obligation", "total_obligation", "award_amount")
 TOTAL_OUTLAY = Role(_all_of("outlay", "total"))
 OUTLAY = Role(_all_of("outlay", "total"), _any_of("outlay"))
 AWARD = Role(_all_of("award", "id"))
@@ -67,6 +69,13 @@ STATE = Role(_all_of("state", "code"))
 DATE_LIKE = Role(_any_of("date"))
 AMOUNT = Role(_any_of("amount", "obligation", "outlay", "value"))
 
-# Typing a column as a date erases whatever else it holds, so for that "date" must be a word of its own:
-# action_date and ActionDate are dates, consolidated_flag is not.
-DATE = Role(r"(?i:(?<![a-z])dates?(?![a-z]))", r"Dates?(?![a-z])")
+# The beginnings of ordinary words that end in "date".
+_NOT_DATES = ("accommo", "candi", "consoli", "liqui", "man", "up", "vali")
+
+# Typing a column as a date erases whatever else it holds, so for that "date" must begin or end a word:
+# action_date, ActionDate, enddate and datesigned are dates; consolidated_flag and candidate are not.
+DATE = Role(
+    r"(?i:(?<![a-z])date)",
+    r"Dates?(?![a-z])",
+    rf"(?i:{''.join(f'(?<!{start})' for start in _NOT_DATES)}dates?(?![a-z]))",
+)

@@ -1,39 +1,67 @@
 """Quick checks of what a load has stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
 from fundtrail.functions import quoted, roles
 from fundtrail.functions.money import percent, total
+from fundtrail.functions.parsing import parse_date
 from fundtrail.operators.spending import unique_awards
 from fundtrail.scaling.bounded import top_per_group
-from fundtrail.schema import ACTION_DATE, AMOUNT, MONEY, RECIPIENT, STATE, YEAR
+from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, MONEY, RECIPIENT, STATE, YEAR
 
 TOP_LIST_SIZE = 10
 RECIPIENT_LABEL_LENGTH = 50
 
 
-def profile(ledger: DataFrame, by: Sequence[str] = (YEAR,)) -> DataFrame:
-    """Rows, columns, net commitments, awards and the range of the first date column that has any value."""
-    dates = [field.name for field in ledger.schema if isinstance(field.dataType, DateType)]
-    ranges = [
-        F.when(F.count(quoted(name)) > 0, F.struct(F.lit(name), F.min(quoted(name)), F.max(quoted(name))))
-        for name in dates
-    ]
+class ProfileColumns(NamedTuple):
+    """The columns that a profile reads; None where a download has none for the purpose."""
+
+    award: str | None = AWARD
+    recipient: str | None = RECIPIENT
+    state: str | None = STATE
+    obligation: str | None = AMOUNT
+    # The top lists may also rank by an award's face value, which is no commitment and is not totalled.
+    ranking: str | None = AMOUNT
+    # By default, the columns that are typed as dates.
+    dates: Sequence[str] | None = None
+
+    @classmethod
+    def by_role(cls, names: Mapping[str, str]) -> "ProfileColumns":
+        """Find them among header names, each of which maps to the column that holds it."""
+        single = (roles.AWARD, roles.RECIPIENT, roles.STATE, roles.PROFILED_OBLIGATION, roles.RANKING_AMOUNT)
+        dates = [column for name, column in names.items() if roles.DATE_LIKE.fits(name)]
+        return cls(*(names.get(role.pick(names)) for role in single), dates)
+
+
+def profile(rows: DataFrame, by: Sequence[str] = (YEAR,), columns: ProfileColumns = ProfileColumns()) -> DataFrame:
+    """Rows, columns, net commitments, awards and the range of the first date column that has any value.
+
+    A figure whose column the rows lack is null.
+    """
+    typed = {field.name: F.col(quoted(field.name)) for field in rows.schema if isinstance(field.dataType, DateType)}
+    names = typed if columns.dates is None else columns.dates
+    days = {name: typed.get(name, parse_date(_column(name).cast("string"))) for name in names}
+    ranges = [F.when(F.count(day) > 0, F.struct(F.lit(name), F.min(day), F.max(day))) for name, day in days.items()]
     date_range = _first_present(ranges, "struct<date_column: string, date_start: date, date_end: date>")
-    profiled = ledger.groupBy(*by).agg(
+    profiled = rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
-        F.lit(len(ledger.columns)).alias("column_count"),
-        total(AMOUNT).alias("total_obligations"),
-        unique_awards(),
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.when(F.lit(bool(columns.obligation)), total(_column(columns.obligation, MONEY))).alias("total_obligations"),
+        F.when(F.lit(bool(columns.award)), F.count_distinct(_column(columns.award))).alias("unique_awards"),
         date_range.alias("date_range"),
     )
     return profiled.select("*", "date_range.*").drop("date_range")
 
 
+def _column(name: str | None, type_if_absent: DataType = StringType()) -> Column:
+    return F.col(quoted(name)) if name else F.lit(None).cast(type_if_absent)
+
+
 def year_contents(ledger: DataFrame) -> DataFrame:
     """Rows, awards, net commitments and the range of action dates per fiscal year."""
     return ledger.groupBy(YEAR).agg(
@@ -45,9 +73,15 @@ def year_contents(ledger: DataFrame) -> DataFrame:
     )
 
 
-def top_recipients_and_states(ledger: DataFrame, by: Sequence[str] = (YEAR,), size: int = TOP_LIST_SIZE) -> DataFrame:
-    """The lists 'recipient' and 'state' of the largest net commitments. Names are shortened only after ranking."""
-    named = ledger.select(*by, AMOUNT, F.col(RECIPIENT).alias("recipient"), F.col(STATE).alias("state"))
+def top_recipients_and_states(
+    rows: DataFrame, by: Sequence[str] = (YEAR,), size: int = TOP_LIST_SIZE, columns: ProfileColumns = ProfileColumns()
+) -> DataFrame:
+    """The lists 'recipient' and 'state' of the largest net commitments. Names are shortened only after ranking.
+
+    A list whose group or amount column the rows lack is empty.
+    """
+    groups = (_column(getattr(columns, name)).cast("string").alias(name) for name in ("recipient", "state"))
+    named = rows.where(F.lit(bool(columns.ranking))).select(*by, _column(columns.ranking, MONEY).alias(AMOUNT), *groups)
     totals = (
         named.unpivot([*by, AMOUNT], ["recipient", "state"], "list_name", "name")
         .where(F.isnotnull("name"))

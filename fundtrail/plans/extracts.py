@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.jobs.ingest import Selection, ingest, load_extracts, request_outcomes
+from fundtrail.jobs.load_log import explain_filter
+from fundtrail.jobs.store_profile import profile_store
 from fundtrail.operators import cleaning, extracts, profiles
 from fundtrail.plans.catalog import query
 from fundtrail.plans.settings import AGENCY_CODE_PART, FIRST_RUN_CUTOFF, PROGRAMS
@@ -89,6 +91,19 @@ def resume_interrupted_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.withColumnsRenamed({"earlier_files": "first_run_files", "later_files": "second_run_files"})
 
 
+@query
+def explain_load_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both kinds, and return what the program filter did to each year and which codes an empty one had."""
+    store = ingest(spark, folder, scratch_folder(spark, "store"), Selection(PROGRAMS))
+    return explain_filter(store, AGENCY_CODE_PART)
+
+
+@query
+def profile_loaded_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both kinds, and return each stored year's size, money, awards, dates and top recipients and states."""
+    return profile_store(ingest(spark, folder, scratch_folder(spark, "store"), Selection(PROGRAMS)))
+
+
 @query
 def clean_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The followed program's raw records with typed dates and amounts; a bad value is null and its row stays."""

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def run_side_by_side(spark: SparkSession, steps: Collection[Callable[[], object]]) -> None:
+def run_side_by_side(spark: SparkSession, steps: Collection[Callable[[], object]]) -> list:
     """Submit independent Spark jobs together, so that one's last small stage does not leave the cluster idle.
 
-    All steps are waited for, and then the first failure is raised.
+    All steps are waited for, and then their results are returned or the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
 
 
 def across_all_cores(scan: DataFrame) -> DataFrame:

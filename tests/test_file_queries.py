@@ -4,6 +4,7 @@ import io
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 from fundtrail.plans import extracts, reports, stores, streams
 from fundtrail.plans.settings import FIRST_RUN_CUTOFF
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, DESCRIPTION, END_DATE, OUTLAY, PROGRAM, RECIPIENT, STATE, YEAR
-from tests.brute_force import amount, as_float, day, is_finished, opened_files, stored_files, stored_rows
+from tests.brute_force import Opened, amount, as_float, day, is_finished, opened_files, stored_files, stored_rows
 from tests.builders import read_rows
 from tests.compare import assert_same_rows
 
@@ -191,3 +192,44 @@ def test_year_files(spark, folder):
             for number, row in enumerate(rows, 1)
         ]
     assert_same_rows(stores.load_year_files(spark, folder), expected)
+
+
+def test_explained_filter(spark, folder):
+    expected = []
+    for (kind, year), files in stored_files(folder).items():
+        opened = [(file["opened"], file["opened"].first_column("cfda|program_number")) for file in files]
+        unfiltered = [len(found.records) for found, column in opened if found.records and column is None]
+        stored = sum(len(found.kept(FOLLOWED)) for found, _ in opened)
+        codes = Counter(fields.get(column, "nan") for found, column in opened for _, fields in found.records)
+        ranked = [] if stored else sorted(codes, key=lambda code: (-codes[code], code))[:20]
+        shown = [(code, codes[code], rank) for rank, code in enumerate(ranked, 1) if "10." in code]
+        counts = (files[0]["request_id"], codes.total(), stored, len(unfiltered), sum(unfiltered))
+        expected += [(kind, year, code, *counts, count, rank) for code, count, rank in shown or [(None,) * 3]]
+    assert_same_rows(extracts.explain_load_filter(spark, folder), expected)
+
+
+def profiled_year(files: list[Opened]) -> Iterator[tuple]:
+    rows = [fields for found in files for _, fields in found.kept(FOLLOWED)]
+    year = Opened("csv", columns=list(dict.fromkeys(name for found in files for name in found.columns)))
+    money = next((name for name in (AMOUNT, "total_obligation", "award_amount") if name in year.columns), None)
+    total = None if money in (None, "award_amount") else float(sum(amount(row.get(money)) or 0 for row in rows))
+    award = year.first_column("award", "id")
+    awards = award and len({row[award] for row in rows if award in row})
+    days = {name: {day(row.get(name)) for row in rows} - {None} for name in year.columns if "date" in name.lower()}
+    label, *span = next(((name, min(valid), max(valid)) for name, valid in days.items() if valid), (None,) * 3)
+    yield "profile", 0, label, total, len(rows), len({YEAR, *year.columns}), awards, *span
+    for list_name, second_word, width in (("recipient", "name", 50), ("state", "code", None)):
+        group, sums = year.first_column(list_name, second_word), defaultdict(Decimal)
+        for row in rows:
+            if money and group in row:
+                sums[row[group]] += amount(row.get(money)) or 0
+        for position, name in enumerate(sorted(sums, key=lambda name: (-sums[name], name))[:10], 1):
+            yield list_name, position, name[:width], float(sums[name]), *[None] * 5
+
+
+def test_profile_of_loaded_extracts(spark, folder):
+    expected = []
+    for key, files in stored_files(folder).items():
+        if giving_rows := [file["opened"] for file in files if file["opened"].kept(FOLLOWED)]:
+            expected += [(*key, *row) for row in profiled_year(giving_rows)]
+    assert_same_rows(extracts.profile_loaded_extracts(spark, folder), expected)

@@ -101,6 +101,8 @@ def test_the_fiscal_year_turns_on_1_october(spark):
         (roles.COMMITMENT, ["award_amount", "total_obligated_amount\n", "x_federal_action_obligation"], "award_amount"),
         (roles.DATE_LIKE, ["consolidated_flag", "action_date"], "consolidated_flag"),
         (roles.DATE, ["consolidated_flag", "last_update", "ActionDate"], "ActionDate"),
+        (roles.DATE, ["candidate", "MANDATES", "enddate"], "enddate"),
+        (roles.DATE, ["validated", "datesigned"], "datesigned"),
     ],
 )
 def test_a_role_picks_the_same_name_from_a_list_and_from_an_array_column(spark, role, names, picked):

@@ -7,6 +7,8 @@ from decimal import Decimal
 import pytest
 
 from fundtrail.jobs.ingest import Selection, ingest, load_extracts
+from fundtrail.jobs.load_log import explain_filter
+from fundtrail.jobs.store_profile import profile_store
 from fundtrail.schema import AMOUNT, AWARD, AWARDS, PROGRAM, SEQUENCE, TRANSACTIONS, YEAR
 from fundtrail.sources import landing
 from fundtrail.sources.extract_store import ExtractStore, with_load_order
@@ -133,6 +135,54 @@ def test_ingest_selects_kinds_and_years_and_reports_what_happened(spark, tmp_pat
     assert "unreadable file file3.zip" in caplog.text
 
 
+def test_the_log_counts_all_unreadable_files(store, caplog):
+    load(store, *(extract_file(file_id, 1, b"\xff") for file_id in range(25)))
+    assert "FY2022 transactions: skipped 25 unreadable files" in caplog.text
+
+
+def test_a_load_explains_years_that_end_empty_and_files_that_it_cannot_filter(store, caplog):
+    header = [f"c{number}" for number in range(22)]
+    unfiltered = [extract_file(file_id, 1, csv_bytes(header, ["x"], ["y"])) for file_id in (1, 2)]
+    load(store, *unfiltered, extract_file(3, 2, extract("a", program="10.870")))
+    assert f"2 files that have no program column; their columns begin with {header[:20]}" in caplog.text
+    load(store, extract_file(4, 2, extract("b", "c", program="NA")))
+    assert "FY2023 transactions: no record passed the program filter" in caplog.text
+    assert "the commonest codes are 'nan' (2), '10.870' (1)" in caplog.text
+    explained = [(2022, None, 1, 4, 4, 2, 4, None, None), (2023, "10.870", 2, 3, 0, 0, 0, 1, 2)]
+    assert rows_of(explain_filter(store, "10.").drop("kind")) == explained
+
+
+def test_the_headers_of_superseded_files_cannot_fail_a_load(store):
+    sprawling = csv_bytes([f"column_{number}" for number in range(25_000)], ["x"])
+    load(store, extract_file(1, 2, sprawling), extract_file(2, 3, extract("new")))
+    assert stored(store) == [(2023, "new")]
+
+
+def test_a_loose_file_beyond_two_gibibytes_is_streamed(spark, store, tmp_path):
+    (tmp_path / "in").mkdir()
+    # An archive may follow other bytes; these are a hole that takes no room on disk.
+    with open(tmp_path / "in/a 100%_fy2022_transactions.zip", "wb") as file:
+        file.seek(2**31)
+        file.write(zip_bytes({"a.csv": extract("a", "b")}))
+    files = landing.read_landed(spark, str(tmp_path / "in"))
+    load_extracts(files, landing.implied_requests(files), store, FOLLOWED)
+    assert stored(store) == [(2022, "a"), (2022, "b")]
+
+
+def test_stored_years_are_profiled_by_the_roles_of_their_own_columns(store):
+    header = ["Award ID", "RecipientName", "total_obligation", "candidate", "bad_date", "enddate"]
+    first = csv_bytes(header, ["a", "Mill", "5", "Y", "TBD", "2024-01-02"], ["a", "Farm", "7", "N", "", "01/01/2024"])
+    second = csv_bytes(["award_amount", "state_code", YEAR], ["3", "IA", "1"], ["$9", "IA", "1"])
+    load(store, extract_file(1, 1, first), extract_file(2, 2, second))
+    assert rows_of(profile_store(store).drop("kind")) == [
+        (2022, "profile", 0, "enddate", 12, 2, 7, 1, date(2024, 1, 1), date(2024, 1, 2)),
+        (2022, "recipient", 1, "Farm", 7, *[None] * 5),
+        (2022, "recipient", 2, "Mill", 5, *[None] * 5),
+        (2023, "profile", 0, None, None, 2, 3, None, None, None),
+        (2023, "state", 1, "IA", 3, *[None] * 5),
+    ]
+
+
 def test_of_loose_files_the_newest_per_year_and_kind_wins(spark, store, tmp_path):
     (tmp_path / "in").mkdir()
     names = ["z_fy2022_transactions.zip", "a_fy2022_transactions.csv", "a_fy2023_transactions.zip", "notes.txt"]
