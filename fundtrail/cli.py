@@ -125,24 +125,24 @@ def _stream_extracts(spark: SparkSession, args: Namespace) -> None:
     """Load extracts as they land."""
     selection = ingest.Selection(args.programs, args.kinds, args.years)
     start = ingest_landed_as_ready if args.loose else ingest_as_ready
-    start(spark, args.input, args.store, selection, args.every).awaitTermination()
+    start(spark, args.input, args.store, selection, args.every).wait()
 
 
 def _stream_monthly(spark: SparkSession, args: Namespace) -> None:
     """Keep monthly totals current while transactions arrive."""
     transactions = stream_table(spark, args.input, "award_transactions")
-    track_monthly_totals(transactions, args.output, args.every).awaitTermination()
+    track_monthly_totals(transactions, args.output, args.every).wait()
 
 
 def _stream_awards(spark: SparkSession, args: Namespace) -> None:
     """Keep one current row per award while transactions arrive."""
-    track_awards(stream_table(spark, args.input, "award_transactions"), args.output, args.every).awaitTermination()
+    track_awards(stream_table(spark, args.input, "award_transactions"), args.output, args.every).wait()
 
 
 def _stream_expiration(spark: SparkSession, args: Namespace) -> None:
     """Keep the report of unspent money current while years are downloaded again."""
     downloads = stream_table(spark, args.input, "refetched_transactions")
-    track_expiration(read_ledger(spark, args.input), downloads, args.output, args.every).awaitTermination()
+    track_expiration(read_ledger(spark, args.input), downloads, args.output, args.every).wait()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -19,7 +19,7 @@ from fundtrail.workspace import scratch_folder
 def ingest_extracts_as_ready(spark: SparkSession, folder: str) -> DataFrame:
     """Load extracts of both kinds as they land, and return what each year of the store holds."""
     store_folder = scratch_folder(spark, "store")
-    ingest_as_ready(spark, folder, store_folder, Selection(PROGRAMS)).awaitTermination()
+    ingest_as_ready(spark, folder, store_folder, Selection(PROGRAMS)).wait()
     contents = ExtractStore(spark, store_folder).contents()
     return contents.select("kind", YEAR, "request_id", "files", "records_read", "rows_stored", "unique_awards")
 
@@ -28,7 +28,7 @@ def ingest_extracts_as_ready(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of monthly totals current while transactions arrive, however late."""
     output_folder = scratch_folder(spark, "monthly")
-    track_monthly_totals(stream_table(spark, folder, "award_transactions"), output_folder).awaitTermination()
+    track_monthly_totals(stream_table(spark, folder, "award_transactions"), output_folder).wait()
     return read_monthly_totals(spark, output_folder)
 
 
@@ -36,7 +36,7 @@ def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_award_status(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table with one current row per award while its transactions arrive in any order."""
     output_folder = scratch_folder(spark, "awards")
-    track_awards(stream_table(spark, folder, "award_transactions"), output_folder).awaitTermination()
+    track_awards(stream_table(spark, folder, "award_transactions"), output_folder).wait()
     return award_table(spark, output_folder).read()
 
 
@@ -45,7 +45,7 @@ def stream_refresh_expiration(spark: SparkSession, folder: str) -> DataFrame:
     """Replace years as their new downloads arrive, and keep the report of unspent money by end year current."""
     output_folder = scratch_folder(spark, "expiration")
     downloads = stream_table(spark, folder, "refetched_transactions")
-    track_expiration(read_ledger(spark, folder), downloads, output_folder).awaitTermination()
+    track_expiration(read_ledger(spark, folder), downloads, output_folder).wait()
     return read_expiration(spark, output_folder).select(
         "obligation_fy", "expiration_year", "awards_count", "total_obligations", "total_outlays", "unspent_amount"
     )

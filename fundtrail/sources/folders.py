@@ -13,8 +13,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def _statuses(spark: SparkSession, folder: str) -> list:
+    file_system, located = _locate(spark, folder)
+    return list(file_system.listStatus(located)) if file_system.exists(located) else []
+
+
 def folder_entries(spark: SparkSession, folder: str) -> set[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, located = _locate(spark, folder)
-    entries = file_system.listStatus(located) if file_system.exists(located) else []
-    return {entry.getPath().getName() for entry in entries}
+    return {entry.getPath().getName() for entry in _statuses(spark, folder)}
+
+
+def newest_entries(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with `prefix`, the one modified last first."""
+    times = {entry.getPath().getName(): entry.getModificationTime() for entry in _statuses(spark, folder)}
+    return sorted((name for name in times if name.startswith(prefix)), key=times.get, reverse=True)

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtrail.sources.folders import folder_entries
+from fundtrail.sources.folders import folder_entries, newest_entries
 from fundtrail.sources.store import PartitionedTable
 from fundtrail.workspace import materialize
 
 DEFAULT_BUCKETS = 8
 
+# Spark's dynamic partition overwrite stages its output in such a folder within the table.
+_STAGING_PREFIX = ".spark-staging-"
+
 # Buffered changes are merged once they amount to this share of the table's rows.
 MAX_PENDING_SHARE = 0.2
 
@@ -17,8 +20,8 @@ MAX_PENDING_SHARE = 0.2
 class KeyedTable:
     """One row per non-null key at `<folder>/current`, in hash buckets so that a merge rewrites only those it touches.
 
-    Merged buckets are written to `<folder>/staged` before they are swapped in. If a run stops during the swap, the
-    next merge finds the missing buckets there, so rows that did not change are never lost.
+    Merged buckets are written once: Spark stages them all and then swaps them in. If a run stops during the swap, the
+    next merge finds the missing bucket in that staging folder, so rows that did not change are never lost.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int = DEFAULT_BUCKETS):
@@ -26,7 +29,6 @@ class KeyedTable:
         self._bucket = f"bucket_of_{buckets}"
         stored = StructType(list(schema)).add(self._bucket, "integer")
         self._current = PartitionedTable(spark, f"{folder}/current", self._bucket, stored)
-        self._staged = PartitionedTable(spark, f"{folder}/staged", self._bucket, stored)
         layouts = {name.split("=")[0] for name in folder_entries(spark, self._current.path) if "=" in name}
         if layouts - {self._bucket}:
             raise ValueError(f"{self._current.path} is partitioned by {', '.join(layouts)}, not {self._bucket}")
@@ -35,12 +37,19 @@ class KeyedTable:
         return self._current.read().select(*self._columns)
 
     def is_new(self) -> bool:
-        return not (self._current.partitions() or self._staged.partitions())
+        return not (self._current.partitions() or self._abandoned())
 
     def finish_swap(self) -> None:
         """Bring back the buckets that a stopped merge left out of the table."""
-        if missing := set(self._staged.partitions()) - set(self._current.partitions()):
-            self._current.replace(self._staged.read(missing), missing)
+        for staged in self._abandoned():
+            if missing := set(staged.partitions()) - set(self._current.partitions()):
+                self._current.replace(staged.read(missing), missing)
+
+    def _abandoned(self) -> list[PartitionedTable]:
+        """What stopped merges have staged, newest first."""
+        table = self._current
+        folders = newest_entries(table.spark, table.path, _STAGING_PREFIX)
+        return [PartitionedTable(table.spark, f"{table.path}/{name}", table.column, table.schema) for name in folders]
 
     def merge(self, changes: DataFrame, is_deletion: str = "false") -> None:
         """Insert or update each row of `changes`, or delete its key where `is_deletion` holds.
@@ -59,15 +68,14 @@ class KeyedTable:
         changes = materialize(changes)
         if touched := [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]:
             kept = self._current.read(touched).join(changes, self._key, "left_anti")
-            self._staged.replace(kept.unionByName(upserts(changes)), touched)
-            self._current.replace(self._staged.read(touched), touched)
+            self._current.replace(kept.unionByName(upserts(changes)), touched)
 
 
 class BufferedTable:
     """A `KeyedTable` for frequent small upserts, which would otherwise rewrite most of its buckets every time.
 
-    Upserts are added to `<folder>/changes` and laid over the table when it is read. They are merged only when many have
-    gathered, so the cost of keeping the table follows the changes and not its size.
+    Upserts are added to `<folder>/changes` and laid over the table when it is read. They are merged when many have
+    gathered or `merge_pending` is called, so the cost of keeping the table follows the changes and not its size.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
@@ -92,8 +100,12 @@ class BufferedTable:
         self._table.finish_swap()
         number = max(self._changes.partitions() + self._merged.partitions(), default=0) + 1
         self._changes.replace(rows.withColumn("change_no", F.lit(number)))
-        pending = self._pending()
-        if self._changes.read(pending).count() > MAX_PENDING_SHARE * self._table.read().count():
+        if self._changes.read(self._pending()).count() > MAX_PENDING_SHARE * self._table.read().count():
+            self.merge_pending()
+
+    def merge_pending(self) -> None:
+        """Bring `<folder>/current` up to date, for readers that take it as plain Parquet."""
+        if pending := self._pending():
             self._table.merge(self._latest(pending))
             self._merged.replace(self._changes.read([]), [max(pending)])
 

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.operators.status import award_totals
 from fundtrail.schema import AWARD, COHORT, LEDGER
 from fundtrail.sources.keyed import BufferedTable
 from fundtrail.sources.store import no_rows
-from fundtrail.streaming.runner import start_stream
+from fundtrail.streaming.runner import RunningStream, start_stream
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,8 +22,8 @@ def award_table(spark: SparkSession, folder: str) -> BufferedTable:
     return BufferedTable(spark, folder, _current_rows(no_rows(spark, LEDGER)).schema, AWARD)
 
 
-def track_awards(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Upsert the awards that each batch changes into `award_table`.
+def track_awards(transactions: DataFrame, folder: str, every: str | None = None) -> RunningStream:
+    """Upsert the awards that each batch changes into `award_table`. Once caught up, `<folder>/current` has them all.
 
     An award's state is one fixed-size row, and "last" is decided by file order, never by arrival. No award is ever
     forgotten, so the state lives in RocksDB unless the session has chosen a store.
@@ -33,6 +32,7 @@ def track_awards(transactions: DataFrame, folder: str, every: str | None = None)
         _current_rows(transactions),
         lambda changed: award_table(changed.sparkSession, folder).upsert(changed),
         folder,
+        settle=lambda: award_table(transactions.sparkSession, folder).merge_pending(),
         every=every,
         output_mode="update",
         settings={_STATE_STORE: transactions.sparkSession.conf.get(_STATE_STORE, _ROCKSDB)},

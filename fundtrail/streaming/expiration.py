@@ -1,18 +1,17 @@
 """Replace years as their new downloads arrive, and keep the report of unspent money by end year current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.jobs.refresh import apply_downloads, ledger_store, seed_years
 from fundtrail.operators.cohorts import money_expiration
 from fundtrail.operators.status import OutlayRule, funded_awards
 from fundtrail.sources.folders import folder_entries
-from fundtrail.streaming.runner import start_stream
+from fundtrail.streaming.runner import RunningStream, start_stream
 
 _REPORT = "money_expiration"
 
 
-def track_expiration(ledger: DataFrame, downloads: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def track_expiration(ledger: DataFrame, downloads: DataFrame, folder: str, every: str | None = None) -> RunningStream:
     """Start the store in `folder` from `ledger` and apply the stream of `downloads` to it.
 
     A replaced year can move awards between cohorts or remove them, which running totals cannot undo. So the report is

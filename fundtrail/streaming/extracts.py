@@ -1,34 +1,54 @@
 """Load extracts as they land, in any order, keeping the store equal to a batch load of all the files seen so far."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from fundtrail.jobs.ingest import Selection, load_extracts
+from fundtrail.jobs.ingest import Selection, has_status, load_extracts
+from fundtrail.scaling.bounded import broadcast_if_small
 from fundtrail.sources.extract_store import ExtractStore
 from fundtrail.sources.landing import implied_requests, stream_landed
 from fundtrail.sources.tables import read_table, stream_table
-from fundtrail.streaming.runner import start_stream
+from fundtrail.streaming.runner import RunningStream, start_stream
+from fundtrail.workspace import materialize
 
 
 def ingest_as_ready(
     spark: SparkSession, input_folder: str, store_folder: str, selection: Selection, every: str | None = None
-) -> StreamingQuery:
+) -> RunningStream:
     """Follow the table `extract_files`, reading `download_requests` anew for every batch.
 
-    A file that lands before its request is marked finished is passed over; a batch load into the same store picks it
-    up later.
+    A file that lands before its request is listed as finished waits in the store. It is loaded with the first batch
+    after that, or when the stream has caught up.
     """
 
     def load(files: DataFrame) -> None:
-        requests = read_table(files.sparkSession, input_folder, "download_requests")
-        load_extracts(files, requests, ExtractStore(files.sparkSession, store_folder), selection)
+        store = ExtractStore(files.sparkSession, store_folder)
+        # One snapshot decides both what waits and what is loaded, so no file falls between the two.
+        requests = materialize(read_table(store.spark, input_folder, "download_requests"))
+        due = _due_files(store, requests, selection)
+        finished = broadcast_if_small(requests.where(has_status("finished")).select("request_id"))
+        store.waiting_files.append(files.join(finished, "request_id", "left_anti"))
+        load_extracts(files if due is None else files.unionByName(due), requests, store, selection)
 
-    return start_stream(stream_table(spark, input_folder, "extract_files"), load, store_folder, every=every)
+    def load_waiting() -> None:
+        store, requests = ExtractStore(spark, store_folder), read_table(spark, input_folder, "download_requests")
+        if (due := _due_files(store, requests, selection)) is not None:
+            load_extracts(due, requests, store, selection)
+
+    files = stream_table(spark, input_folder, "extract_files")
+    return start_stream(files, load, store_folder, settle=load_waiting, every=every)
+
+
+def _due_files(store: ExtractStore, requests: DataFrame, selection: Selection) -> DataFrame | None:
+    """The waiting files of the finished requests that still have one to be handled, if there are any."""
+    unhandled = store.waiting_files.read().join(store.journal.read(), "file_id", "left_anti")
+    due = selection.of(requests).where(has_status("finished")).join(unhandled, "request_id", "left_semi")
+    request_ids = {request_id for (request_id,) in due.select("request_id").toLocalIterator()}
+    return store.waiting_files.read(request_ids) if request_ids else None
 
 
 def ingest_landed_as_ready(
     spark: SparkSession, landing_folder: str, store_folder: str, selection: Selection, every: str | None = None
-) -> StreamingQuery:
+) -> RunningStream:
     """Follow a folder into which whole-year extracts are dropped, as described in `sources.landing`."""
 
     def load(files: DataFrame) -> None:

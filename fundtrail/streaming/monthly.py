@@ -1,16 +1,15 @@
 """Monthly totals that follow the arriving transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.operators.spending import by_month
-from fundtrail.streaming.runner import start_stream
+from fundtrail.streaming.runner import RunningStream, start_stream
 
 # Every task reduces its rows to one per month before the shuffle, so the state is tiny at any input size.
 STATE_PARTITIONS = 2
 
 
-def track_monthly_totals(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def track_monthly_totals(transactions: DataFrame, folder: str, every: str | None = None) -> RunningStream:
     """Rewrite `<folder>/monthly_totals` after every batch."""
     return start_stream(
         by_month(transactions),

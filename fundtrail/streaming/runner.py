@@ -1,29 +1,62 @@
 """Starting a stream whose batches go to a function."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.session import temporary_settings
 
+IDLE_SECONDS = 300
+
+
+@dataclass(frozen=True)
+class RunningStream:
+    """A started `query`, and the work that its batches leave for the time when it has caught up."""
+
+    query: StreamingQuery
+    settle: Callable[[], object]
+
+    def wait(self, idle_seconds: float = IDLE_SECONDS) -> None:
+        """Wait for the query to end. Settle then, and whenever it has finished no batch for `idle_seconds`."""
+        last_seen = self._last_batch()
+        while not self.query.awaitTermination(idle_seconds):
+            before, last_seen = last_seen, self._last_batch()
+            if before == last_seen:
+                self.settle()
+        self.settle()
+
+    def _last_batch(self) -> int:
+        return max((progress.batchId for progress in self.query.recentProgress if progress.numInputRows), default=-1)
+
 
 def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame], object],
     folder: str,
     *,
+    settle: Callable[[], object] = lambda: None,
     every: str | None = None,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
+) -> RunningStream:
     """Pass each batch to `handle`, keeping progress in `<folder>/checkpoint`.
 
-    With `every`, such as '1 minute', the query keeps running; otherwise it ends when it has caught up. `settings`
-    apply to this query only.
+    With `every`, such as '1 minute', the query keeps running; otherwise it ends when it has caught up. `settle` never
+    runs at the same time as a batch. `settings` apply to this query only.
     """
+    writing = Lock()
+
+    def alone(step: Callable, *arguments: DataFrame) -> None:
+        with writing:
+            step(*arguments)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(lambda batch, _: handle(batch))
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+    writer = writer.foreachBatch(lambda batch, _: alone(handle, batch))
     # A query copies its session's settings when it starts, so they can be put back straight away.
     with temporary_settings(stream.sparkSession, settings or {}):
-        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    return RunningStream(query, lambda: alone(settle))

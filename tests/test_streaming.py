@@ -6,19 +6,20 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from fundtrail.jobs.ingest import Selection, ingest
 from fundtrail.plans.catalog import published, sql_for
 from fundtrail.plans.settings import PROGRAMS
-from fundtrail.schema import KINDS
+from fundtrail.schema import AWARD, KINDS, TRANSACTIONS
 from fundtrail.sources.extract_store import ExtractStore
 from fundtrail.sources.tables import read_ledger, stream_table
 from fundtrail.streaming.awards import award_table, track_awards
 from fundtrail.streaming.expiration import read_expiration, track_expiration
 from fundtrail.streaming.extracts import ingest_as_ready
 from fundtrail.streaming.monthly import read_monthly_totals, track_monthly_totals
-from tests.builders import deliver, read_rows
+from fundtrail.streaming.runner import RunningStream
+from tests.builders import action, csv_bytes, deliver, extract_file, numbered, read_rows, request
 from tests.compare import assert_same_rows, duckdb_over
 
 
@@ -34,13 +35,13 @@ def run_with_a_stop(spark, awkward_folder, tmp_path: Path, monkeypatch):
 
         return for_each_batch(writer, handle_and_stop)
 
-    def run(table: str, start: Callable[..., StreamingQuery]) -> str:
+    def run(table: str, start: Callable[..., RunningStream]) -> str:
         rows, output = read_rows(awkward_folder, table), str(tmp_path / "out")
         Random(0).shuffle(rows)
 
         def deliver_and_run(part: int) -> None:
             deliver(tmp_path / "in", table, rows[part::3])
-            start(stream_table(spark, str(tmp_path / "in"), table), output).awaitTermination()
+            start(stream_table(spark, str(tmp_path / "in"), table), output).wait()
 
         deliver_and_run(0)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -84,3 +85,34 @@ def test_extracts(spark, awkward_folder, run_with_a_stop, tmp_path):
     streamed, at_once = ExtractStore(spark, output), ingest(spark, awkward_folder, str(tmp_path / "batch"), selection)
     for kind in KINDS:
         assert_same_rows(streamed.read_as_delivered(kind), at_once.read_as_delivered(kind))
+
+
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_a_file_that_lands_before_its_request_is_finished_waits_for_it(spark, tmp_path, n_files):
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    files = [extract_file(number, 1, csv_bytes([AWARD], [f"award {number}"])) for number in range(n_files)]
+    deliver(folder, "download_requests", [])
+    deliver(folder, "extract_files", files[:1])
+    ingest_as_ready(spark, str(folder), output, Selection()).wait()
+    deliver(folder, "download_requests", [request(1, 2024)])
+    for file in files[1:]:
+        deliver(folder, "extract_files", [file])
+    for _ in range(2):
+        ingest_as_ready(spark, str(folder), output, Selection()).wait()
+    at_once = ingest(spark, str(folder), str(tmp_path / "batch"), Selection()).read_as_delivered(TRANSACTIONS)
+    assert at_once.count() == n_files
+    assert_same_rows(ExtractStore(spark, output).read_as_delivered(TRANSACTIONS), at_once)
+
+
+@pytest.mark.parametrize("every", [None, "1 second"])
+def test_the_plain_award_table_is_current_once_a_small_batch_is_followed_by_none(spark, tmp_path, every):
+    def start(every: str | None) -> RunningStream:
+        return track_awards(stream_table(spark, f"{tmp_path}/in", "award_transactions"), f"{tmp_path}/out", every)
+
+    deliver(tmp_path / "in", "award_transactions", numbered(action(str(number), 2024, 1) for number in range(50)))
+    start(None).wait()
+    deliver(tmp_path / "in", "award_transactions", numbered([action("0", 2024, 100)], first=51))
+    stream = start(every)
+    stream.query.processAllAvailable()
+    RunningStream(stream.query, lambda: (stream.settle(), stream.query.stop())).wait(idle_seconds=1)
+    assert spark.read.parquet(f"{tmp_path}/out/current").groupBy().sum("net_obligations").first()[0] == 150
