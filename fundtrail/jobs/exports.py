@@ -26,4 +26,4 @@ def export_requested(ledger: DataFrame, requests: DataFrame, folder: str, column
     selected = select_for_requests(ledger, requests.where(F.col("kind") == TRANSACTIONS))
     rows, path = selected.select("request_id", *(columns or ledger.columns)), f"{folder}/extracts"
     write_csv(rows, path, "request_id")
-    return read_csv(ledger.sparkSession, path, rows.schema)
+    return read_csv(ledger.sparkSession, path, rows.schema, "request_id")

@@ -1,8 +1,9 @@
 """Load whatever yearly Parquet files exist into one typed ledger."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
@@ -17,21 +18,27 @@ from fundtrail.workspace import scratch_folder
 logger = logging.getLogger(__name__)
 
 
-def load_ledger(files: DataFrame, kind: str = AWARDS, inventory_path: str | None = None) -> DataFrame:
-    """The rows of all files of one kind, with every column that any of them has.
+def load_ledger(
+    files: DataFrame, kind: str = AWARDS, columns: Sequence[str] = (), inventory_path: str | None = None
+) -> DataFrame:
+    """The rows of all files of one kind, with the given `columns` or else every column that any of them has.
 
     Each file's row count, null if it is unreadable, is written as JSON to the new path `inventory_path`, and the
     years found are logged. It is an error if no file has a fitting name.
     """
     spark = files.sparkSession
-    matching = across_all_cores(year_files.of_kind(files, kind))
+    parts = year_files.in_parts(year_files.of_kind(files, kind))
     path = inventory_path or scratch_folder(spark, "inventory")
-    inventory = year_files.inventory(matching)
+    inventory = year_files.inventory(parts)
     inventory.write.json(path, ignoreNullFields=False)
     inventory = spark.read.json(path, inventory.schema)
-    if not _log_years(inventory, path):
+    years = _log_years(inventory, path)
+    if not years:
         raise NothingStoredError(f"No file is named like ..._fy<year>_{kind}.parquet")
-    return year_files.read_rows(matching, _columns_in_order(inventory))
+    if n_unreadable := sum(year.unreadable for year in years):
+        unreadable = inventory.where(F.isnull("row_count")).select("file_name")
+        parts = parts.join(broadcast_if_small(unreadable, n_unreadable), "file_name", "left_anti")
+    return year_files.read_rows(parts, columns or _columns_in_order(inventory.where(F.isnotnull("row_count"))))
 
 
 def import_years(files: DataFrame, store_folder: str, kind: str = AWARDS) -> None:
@@ -42,15 +49,19 @@ def import_years(files: DataFrame, store_folder: str, kind: str = AWARDS) -> Non
     year_store(files.sparkSession, store_folder, kind).replace(rows.join(broadcast_if_small(file_ids), "file_name"))
 
 
-def _log_years(inventory: DataFrame, path: str) -> int:
-    """Log what was found for each year named, and return the number of those years."""
-    counts = (F.count("row_count"), total("row_count"), F.count_if(F.isnull("row_count")))
-    years = sorted(collect_bounded(inventory.groupBy("named_year").agg(*counts), "fiscal years"))
-    for year, readable, rows, unreadable in years:
+def _log_years(inventory: DataFrame, path: str) -> list[Row]:
+    """Log what was found for each year named, and return it."""
+    counts = (F.count("row_count"), total("row_count"), F.count_if(F.isnull("row_count")).alias("unreadable"))
+    years = inventory.groupBy("named_year").agg(*counts, F.count_if(F.array_size("untypable") > 0))
+    years = sorted(collect_bounded(years, "fiscal years"))
+    for year, readable, rows, unreadable, untypable in years:
         logger.info("FY%d: %d rows in %d files, listed in %s", year, rows, readable, path)
         if unreadable:
             logger.warning("FY%d: skipped %d unreadable files, listed in %s", year, unreadable, path)
-    return len(years)
+        if untypable:
+            message = "FY%d: %d files have nested values in a date or amount column, which become null; see %s"
+            logger.warning(message, year, untypable, path)
+    return years
 
 
 def _columns_in_order(inventory: DataFrame) -> list[str]:

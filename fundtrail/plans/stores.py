@@ -7,22 +7,9 @@ from pyspark.sql import functions as F
 
 from fundtrail.jobs import refresh, year_files
 from fundtrail.operators import downloads, profiles
-from fundtrail.operators.cleaning import with_columns_of
 from fundtrail.operators.status import funded_awards
 from fundtrail.plans.catalog import query
-from fundtrail.schema import (
-    ACTION_DATE,
-    AMOUNT,
-    AWARD,
-    END_DATE,
-    FETCHED_AT,
-    LEDGER,
-    OUTLAY,
-    RECIPIENT,
-    SEQUENCE,
-    STATE,
-    YEAR,
-)
+from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, END_DATE, FETCHED_AT, OUTLAY, RECIPIENT, SEQUENCE, STATE, YEAR
 from fundtrail.sources.tables import read_ledger, read_table, table_path
 from fundtrail.workspace import scratch_folder
 
@@ -32,8 +19,7 @@ _CORE_COLUMNS = (AWARD, ACTION_DATE, AMOUNT, OUTLAY, END_DATE, RECIPIENT)
 @query
 def load_year_files(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly Parquet files of earlier loads as one typed ledger, whatever their columns and types."""
-    rows = with_columns_of(year_files.load_ledger(read_table(spark, folder, "year_files")), LEDGER)
-    return rows.select("file_name", "row_no", YEAR, *_CORE_COLUMNS, STATE)
+    return year_files.load_ledger(read_table(spark, folder, "year_files"), columns=(*_CORE_COLUMNS, STATE))
 
 
 @query

@@ -1,42 +1,34 @@
 """CSV files in the usual dialect: a header, doubled quotes, and line breaks inside quotes."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-# Null is written as nothing and empty text as "". The reader keeps them apart only if its marker for null is some
-# other text, here one that no field holds.
-_NULL_MARKER = "\N{SYMBOL FOR NULL}\N{WORD JOINER}"
+# Null is written as nothing and empty text as "". Spark's reader keeps them apart only if it is told that null is some
+# other text, here one that no field holds. It is never written.
+_READERS_NULL = "\N{SYMBOL FOR NULL}\N{WORD JOINER}"
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write `rows` to a path that must not exist yet."""
-    writer = rows.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by)
-    # In a file with a single column, nothing would make a blank line, which readers skip.
-    has_one_column = len(rows.columns) - len(partition_by) == 1
-    writer.csv(path, nullValue=_NULL_MARKER if has_one_column else "")
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what `write_csv` wrote, unchanged."""
-    reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, nullValue=_NULL_MARKER, mode="FAILFAST")
-    return reader.schema(schema).csv(path).select(*schema.names)
+    """Write `rows` to a path that must not exist yet.
 
-
-def read_layouts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read bare CSV extracts as text with Spark's own reader, and line their columns up by name.
-
-    Each path is a file, folder or glob whose files share one header; a file that does not is an error, because
-    Spark would otherwise match its columns by position. For mixed or zipped files see `sources.extracts`.
+    The lines of a single column end in a comma, because a null alone would be a blank line, which readers skip.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return union_by_name(reader.csv(path) for path in paths)
+    if len(rows.columns) - len(partition_by) == 1:
+        rows = rows.withColumn("", F.lit(None).cast("string"))
+    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, repeats included. A column that a table lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+def read_csv(spark: SparkSession, path: str, schema: StructType, *partition_by: str) -> DataFrame:
+    """Read back what `write_csv` wrote, unchanged."""
+    stored = StructType(list(schema)).add("", "string") if len(schema) - len(partition_by) == 1 else schema
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_READERS_NULL, mode="FAILFAST")
+    return reader.schema(stored).csv(path).select(*schema.names)

@@ -1,9 +1,11 @@
 """Yearly Parquet files left by earlier loads, whose columns and types differ from file to file.
 
-Spark's own reader refuses conflicting types and nanosecond timestamps, so each file is opened in a task, its columns
-are rendered as text, and Spark types them uniformly. `files` has the columns of `schema.YEAR_FILES`.
+Spark's own reader refuses conflicting types and nanosecond timestamps, so tasks open the files. They hand each column
+over in whichever of a few wide types holds it without loss, and Spark makes one type of those. `files` has a
+`file_name`, and a `content` or a `path`.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -12,92 +14,162 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fundtrail.functions import quoted, roles
+from fundtrail.functions import roles
 from fundtrail.functions.parsing import parse_amount, parse_iso_date
-from fundtrail.schema import YEAR, struct_of
+from fundtrail.scaling.parallel import across_all_cores
+from fundtrail.schema import MONEY, YEAR
 from fundtrail.sources.column_names import distinct_names
+from fundtrail.sources.payloads import Payload, listed, open_payload, payload_column
+from fundtrail.workspace import materialize
 
 _BATCH_ROWS = 16_384
+_DAMAGE = (pa.ArrowException, OSError, ValueError)
+_CARRIERS = {"text": pa.string(), "day": pa.date32(), "floating": pa.float64(), "exact": pa.decimal128(38, 12)}
+_FINDINGS = pa.schema({"row_count": pa.int64(), "columns": pa.list_(pa.string()), "untypable": pa.list_(pa.string())})
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files that lie in a folder, as a `files` table."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-    return found.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    """The Parquet files that lie in a folder, as a `files` table of paths."""
+    return listed(spark.read.load(folder, "binaryFile", pathGlobFilter="*.parquet")).select("file_name", "path")
 
 
 def of_kind(files: DataFrame, kind: str) -> DataFrame:
     """The files called `..._fy<year>_<kind>.parquet`, with that year as `named_year`."""
     pattern = rf"_fy(\d{{4}})_{kind}\.parquet\z"
-    named_year = F.regexp_extract("file_name", pattern, 1).try_cast("int")
-    return files.where(F.col("file_name").rlike(pattern)).select("file_name", named_year.alias("named_year"), "content")
+    named_year = F.regexp_extract("file_name", pattern, 1).try_cast("int").alias("named_year")
+    return files.where(F.col("file_name").rlike(pattern)).select("file_name", named_year, payload_column(files.columns))
+
+
+def in_parts(year_files: DataFrame) -> DataFrame:
+    """Spread the files of `of_kind` over the cluster: those with a path by `row_group`, the others whole."""
+    if "content" in year_files.columns:
+        return across_all_cores(year_files).withColumn("row_group", F.lit(None).cast("int"))
+    counted = year_files.mapInArrow(_count_row_groups, "file_name string, named_year int, path string, groups int")
+    parts = materialize(counted.withColumn("row_group", F.expr("explode(sequence(0, groups - 1))")).drop("groups"))
+    return parts.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
 
+def inventory(parts: DataFrame) -> DataFrame:
+    """Each file with its `row_count`, null if any of it cannot be decoded, and the `columns` that its footer lists.
 
-def inventory(year_files: DataFrame) -> DataFrame:
-    """Each file of `of_kind` with its `row_count` and `columns`, which are null if it is unreadable."""
-    schema = "file_name string, named_year int, row_count bigint, columns array<string>"
-    return year_files.mapInArrow(_list_contents, schema)
+    `untypable` are the columns that are named like a date or an amount but hold lists or records.
+    """
+    schema = "file_name string, named_year int, row_count bigint, columns array<string>, untypable array<string>"
+    row_count = F.when(F.every(F.isnotnull("row_count")), F.sum("row_count")).alias("row_count")
+    files = parts.mapInArrow(_check_parts, schema).groupBy("file_name", "named_year")
+    return files.agg(row_count, F.max("columns").alias("columns"), F.max("untypable").alias("untypable"))
 
 
-def read_rows(year_files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`file_name`, `row_no`, the fiscal year and the typed `columns` of the files of `of_kind`.
+def read_rows(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`file_name`, `row_no`, the fiscal year and the typed `columns` of the parts of readable files.
 
-    A file's own fiscal year column wins over the year in its name. Columns that a file lacks are null, and unreadable
-    files give no rows.
+    A file's own fiscal year column wins over the year in its name, and columns that it lacks are null. Columns that
+    are neither dates nor amounts become text: lists and records as JSON, and bytes that are not UTF-8 as escapes.
     """
     names = {YEAR: YEAR} | distinct_names(name for name in columns if name != YEAR)
-    schema = struct_of({"file_name": StringType(), "row_no": LongType()} | dict.fromkeys(names.values(), StringType()))
-    texts = year_files.mapInArrow(partial(_render_rows, names=names), schema)
-    return texts.select("file_name", "row_no", *(_typed(name).alias(name) for name in names.values()))
+    fields = {f"{carrier}_{place}": (name, carrier) for place, name in enumerate(names) for carrier in _carriers(name)}
+    types = {field: _CARRIERS[carrier] for field, (_, carrier) in fields.items()}
+    schema = from_arrow_schema(pa.schema({"file_name": pa.string(), "row_no": pa.int64()} | types))
+    carried = parts.mapInArrow(partial(_read_parts, fields=fields), schema)
+    typed = (_typed(place, name).alias(names[name]) for place, name in enumerate(names))
+    return carried.select("file_name", "row_no", *typed)
+
+
+def _carriers(name: str) -> tuple[str, ...]:
+    """The types in which a column may reach Spark."""
+    if roles.DATE.fits(name):
+        return "day", "text"
+    return ("exact", "floating", "text") if name == YEAR or roles.AMOUNT.fits(name) else ("text",)
 
 
-def _typed(name: str) -> Column:
-    text = F.col(quoted(name))
+def _typed(place: int, name: str) -> Column:
+    *values, text = (F.col(f"{carrier}_{place}") for carrier in _carriers(name))
     if name == YEAR:
-        return text.try_cast("int")
+        return F.coalesce(*(F.when(value % 1 == 0, value).try_cast("int") for value in values), text.try_cast("int"))
     if roles.DATE.fits(name):
-        return parse_iso_date(text)
-    return parse_amount(text) if roles.AMOUNT.fits(name) else text
+        return F.coalesce(F.when(F.year(values[0]).between(1, 9999), values[0]), parse_iso_date(text))
+    amounts = [value.try_cast(MONEY.simpleString()) for value in values]
+    return F.coalesce(*amounts, parse_amount(text)) if amounts else text
+
+
+def _carried(values: pa.Array, carriers: Sequence[str]) -> tuple[str, pa.Array]:
+    """The first of the carriers that suits the values, and the values in it. A timestamp gives its day, unshifted."""
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    if pa.types.is_timestamp(values.type) and "day" in carriers:
+        values = values.cast(pa.timestamp(values.type.unit)).cast(pa.date32(), safe=False)
+    kind = values.type
+    fits_exactly = pa.types.is_decimal(kind) and kind.scale <= 12 and kind.precision - kind.scale <= 26
+    suits = {
+        "day": pa.types.is_date(kind),
+        "exact": pa.types.is_integer(kind) or fits_exactly,
+        "floating": pa.types.is_floating(kind),
+    }
+    carrier = next((carrier for carrier in carriers if suits.get(carrier)), "text")
+    return carrier, _as_text(values) if carrier == "text" else values.cast(_CARRIERS[carrier])
+
+
+def _as_text(values: pa.Array) -> pa.Array:
+    def written(value: object) -> str:
+        return value.decode(errors="backslashreplace") if isinstance(value, bytes) else str(value)
+
+    try:
+        return values.cast(pa.string())
+    except pa.ArrowException:
+        write = partial(json.dumps, default=written, ensure_ascii=False) if pa.types.is_nested(values.type) else written
+        return pa.array([None if value is None else write(value) for value in values.to_pylist()], pa.string())
+
+
+def _open(payload: Payload) -> pq.ParquetFile:
+    return pq.ParquetFile(pa.BufferReader(payload) if isinstance(payload, bytes) else open_payload(payload))
 
 
-def _text_batches(content: pa.BinaryScalar) -> Iterator[pa.RecordBatch]:
-    """Stream a file with every plain column as text. A timestamp gives its day, without any shift of zone."""
-    for batch in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(_BATCH_ROWS, use_threads=False):
-        texts = []
-        for values in batch.columns:
-            if pa.types.is_timestamp(values.type):
-                values = values.cast(pa.timestamp(values.type.unit)).cast(pa.date32(), safe=False)
-            texts.append((pa.nulls(len(values)) if pa.types.is_nested(values.type) else values).cast(pa.string()))
-        yield pa.record_batch(texts, names=batch.schema.names)
+def _open_part(part: dict) -> tuple[pq.ParquetFile, range]:
+    """The file and the row groups that belong to the part."""
+    file = _open(part[payload_column(part)])
+    groups = range(file.num_row_groups)
+    return file, groups if part["row_group"] is None else groups[part["row_group"] :][:1]
+
+
+def _count_row_groups(batches: Batches) -> Batches:
+    def count(path: str) -> int:
+        try:
+            return max(_open(path).num_row_groups, 1)
+        except _DAMAGE:
+            return 1
+
+    for batch in batches:
+        yield batch.append_column("groups", pa.array(map(count, batch["path"].to_pylist()), pa.int32()))
 
 
-def _check(content: pa.BinaryScalar) -> tuple[int | None, pa.RecordBatch | None]:
-    """Read a file to its end, and give its row count and last batch. An unreadable file has neither."""
-    row_count, batch = 0, None
+def _check(part: dict) -> dict:
     try:
-        for batch in _text_batches(content):
-            row_count += batch.num_rows
-    except (pa.ArrowException, OSError, ValueError):
-        return None, None
-    return row_count, batch
+        file, groups = _open_part(part)
+        row_count = sum(map(len, file.iter_batches(_BATCH_ROWS, groups, use_threads=False))) if groups else 0
+        nested = [field.name for field in file.schema_arrow if pa.types.is_nested(field.type)]
+    except _DAMAGE:
+        return {}
+    untypable = [name for name in nested if _carriers(name) != ("text",)]
+    return dict(row_count=row_count, columns=file.schema_arrow.names, untypable=untypable)
 
 
-def _list_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _check_parts(batches: Batches) -> Batches:
     for batch in batches:
-        found = [(row_count, last and last.schema.names) for row_count, last in map(_check, batch["content"])]
-        row_counts = pa.array([row_count for row_count, _ in found], pa.int64())
-        columns = pa.array([names for _, names in found], pa.list_(pa.string()))
-        yield batch.drop_columns("content").append_column("row_count", row_counts).append_column("columns", columns)
+        findings = pa.RecordBatch.from_pylist(list(map(_check, batch.to_pylist())), _FINDINGS)
+        yield findings.add_column(0, "file_name", batch["file_name"]).add_column(1, "named_year", batch["named_year"])
 
 
-def _render_rows(batches: Iterator[pa.RecordBatch], names: dict[str, str]) -> Iterator[pa.RecordBatch]:
+def _read_parts(batches: Batches, fields: dict[str, tuple[str, str]]) -> Batches:
     """Gather the rows of many small files into each Arrow batch, since every batch has a fixed cost."""
+    carriers = {name: _carriers(name) for name, _ in fields.values()}
     gathered, row_count = [], 0
     for batch in batches:
-        for file_name, named_year, content in zip(*batch.columns):
-            for rows in _rows_of_file(file_name, named_year, content, names):
+        for part in batch.to_pylist():
+            for rows in _rows_of_part(part, fields, carriers):
                 gathered.append(rows)
                 row_count += rows.num_rows
                 if row_count >= _BATCH_ROWS:
@@ -107,17 +179,16 @@ def _render_rows(batches: Iterator[pa.RecordBatch], names: dict[str, str]) -> It
         yield pa.concat_batches(gathered)
 
 
-def _rows_of_file(
-    file_name: pa.StringScalar, named_year: pa.Int32Scalar, content: pa.BinaryScalar, names: dict[str, str]
-) -> Iterator[pa.RecordBatch]:
-    row_count, last = _check(content)
-    if not row_count:
-        return
-    next_number = 1
-    for batch in [last] if row_count == last.num_rows else _text_batches(content):
-        size = batch.num_rows
-        texts = {YEAR: pa.repeat(str(named_year), size)} | dict(zip(batch.schema.names, batch.columns))
-        origin = {"file_name": pa.repeat(file_name, size), "row_no": np.arange(next_number, next_number + size)}
-        absent = pa.nulls(size, pa.string())
-        yield pa.record_batch(origin | {stored: texts.get(name, absent) for name, stored in names.items()})
+def _rows_of_part(part: dict, fields: dict[str, tuple[str, str]], carriers: dict[str, tuple[str, ...]]) -> Batches:
+    file, groups = _open_part(part)
+    next_number = 1 + sum(file.metadata.row_group(group).num_rows for group in range(groups.start))
+    for batch in file.iter_batches(_BATCH_ROWS, groups, list(carriers), use_threads=False) if groups else ():
+        size, found = batch.num_rows, {}
+        stored = {YEAR: pa.repeat(part["named_year"], size)} | dict(zip(batch.schema.names, batch.columns))
+        for name, values in stored.items():
+            carrier, values = _carried(values, carriers.get(name, ()))
+            found[name, carrier] = values
+        origin = {"file_name": pa.repeat(part["file_name"], size), "row_no": np.arange(next_number, next_number + size)}
+        absent = {carrier: pa.nulls(size, kind) for carrier, kind in _CARRIERS.items()}
+        yield pa.record_batch(origin | {field: found.get(key, absent[key[1]]) for field, key in fields.items()})
         next_number += size

@@ -1,7 +1,10 @@
+import os
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import permutations
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
@@ -12,11 +15,11 @@ from fundtrail.jobs.year_files import import_years, load_ledger
 from fundtrail.operators.awards import rollup
 from fundtrail.operators.status import funded_awards
 from fundtrail.schema import AMOUNT, AWARD, LEDGER, SEQUENCE, YEAR
-from fundtrail.sources import csv_files, year_files
+from fundtrail.sources import csv_files, keyed, year_files
 from fundtrail.sources.keyed import BufferedTable, KeyedTable
-from fundtrail.sources.store import NothingStoredError, year_store
+from fundtrail.sources.store import NothingStoredError, PartitionedTable, year_store
 from tests.awkward import TEXTS
-from tests.builders import action, csv_bytes, data_files, download, frame, ledger_of, parquet_bytes, request
+from tests.builders import action, data_files, download, frame, ledger_of, parquet_bytes, request
 from tests.compare import assert_same_rows, rows_of
 
 LEDGER_ROWS = (action("A", 2022, 100, 10, "2022-01-01"), action("B", 2023, 50), action("C", 2023, 5))
@@ -87,7 +90,9 @@ def test_a_merge_stopped_during_its_swap_loses_no_unchanged_row(spark, tmp_path)
     schema = StructType.fromDDL("key string, value int")
     table = KeyedTable(spark, str(tmp_path), schema, "key", buckets=1)
     # The state after such a stop: the merged bucket is staged, and the table has neither the old one nor the new.
-    spark.createDataFrame([("kept", 1), ("changed", 2)], schema).write.parquet(str(tmp_path / "staged/bucket_of_1=0"))
+    for staging, value in (("of-an-earlier-stop", 0), ("last", 1)):
+        staged = spark.createDataFrame([("kept", value), ("changed", 2)], schema)
+        staged.write.parquet(str(tmp_path / f"current/.spark-staging-{staging}/bucket_of_1=0"))
     table.merge(spark.createDataFrame([("changed", 2)], schema))
     assert rows_of(table.read()) == [("changed", 2), ("kept", 1)]
     table.merge(spark.createDataFrame([("kept", None), ("changed", None)], schema), is_deletion="value IS NULL")
@@ -96,6 +101,18 @@ def test_a_merge_stopped_during_its_swap_loses_no_unchanged_row(spark, tmp_path)
         KeyedTable(spark, str(tmp_path), schema, "key", buckets=2)
 
 
+def test_spark_stages_a_merge_where_the_next_one_would_look_for_it(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def look_while_writing(batches):
+        for batch in batches:
+            yield pa.record_batch({"seen": [" ".join(os.listdir(path))], "part": batch["id"]})
+
+    rows = spark.range(1).mapInArrow(look_while_writing, "seen string, part long")
+    PartitionedTable(spark, path, "part").replace(rows)
+    assert spark.read.parquet(path).first().seen.startswith(keyed._STAGING_PREFIX)
+
+
 def test_small_upserts_are_visible_at_once_but_rewrite_the_table_only_when_many_have_gathered(spark, tmp_path):
     schema = StructType.fromDDL("key int, value string")
     table, expected, rewrites = BufferedTable(spark, str(tmp_path), schema, "key"), {}, []
@@ -125,11 +142,34 @@ def test_year_files_are_combined_by_name_and_reported(spark, tmp_path, caplog):
     assert "FY2022: 2 rows in 1 files" in caplog.text and "FY2023: skipped 1 unreadable" in caplog.text
 
 
+def test_year_files_keep_odd_columns_and_exact_cents(spark, caplog):
+    columns = {
+        "single_amount": pa.array([1234567.875, float("inf")], pa.float32()),
+        "whole_amount": [2**53 + 1, 2**62],
+        "fine_amount": pa.array([Decimal("-0.005"), None], pa.decimal128(38, 30)),
+        "raw": [b"a\xff", None],
+        "tags": [[{"name": "é"}], []],
+        "listed_amount": [[1], None],
+    }
+    files = frame(spark, "year_files", [dict(file_name="x_fy2022_awards.parquet", content=parquet_bytes(columns))])
+    assert list(map(tuple, load_ledger(files).orderBy("row_no").select(*columns).collect())) == [
+        (Decimal("1234567.88"), 2**53 + 1, Decimal("-0.01"), "a\\xff", '[{"name": "é"}]', None),
+        (None, None, None, None, "[]", None),
+    ]
+    assert "1 files have nested values in a date or amount column" in caplog.text
+    assert rows_of(load_ledger(files, columns=[AWARD]).drop("file_name")) == [(1, 2022, None), (2, 2022, None)]
+
+
 def test_imported_years_keep_the_order_of_their_files_and_rows(spark, tmp_path):
     (tmp_path / "in").mkdir()
     nanoseconds = pa.array([datetime(2022, 3, 1, 23, 59)], pa.timestamp("ns"))
     (tmp_path / "in/b_fy2022_awards.parquet").write_bytes(parquet_bytes({AMOUNT: [40_000], "due_date": nanoseconds}))
-    (tmp_path / "in/a_fy2022_awards.parquet").write_bytes(parquet_bytes({AMOUNT: range(40_000)}))
+    pq.write_table(pa.table({AMOUNT: range(40_000)}), tmp_path / "in/a %20_fy2022_awards.parquet", 17_000)
+    # Made-up damage: the footer is sound, but the last row group is not.
+    damaged = tmp_path / "in/c_fy2022_awards.parquet"
+    pq.write_table(pa.table({AMOUNT: [1, 2]}), damaged, row_group_size=1)
+    content, place = damaged.read_bytes(), pq.read_metadata(damaged).row_group(1).column(0).dictionary_page_offset
+    damaged.write_bytes(content[:place] + b"\xff" * 20 + content[place + 20 :])
     import_years(year_files.read_folder(spark, str(tmp_path / "in")), str(tmp_path))
     rows = read_stored_years(spark, str(tmp_path / "awards")).orderBy(SEQUENCE).collect()
     assert [row[AMOUNT] for row in rows] == list(range(40_001))
@@ -143,11 +183,12 @@ def test_csv_reads_back_unchanged(spark, tmp_path):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
 
 
-def test_bare_csv_layouts_are_lined_up_by_name(spark, tmp_path):
-    (tmp_path / "one.csv").write_bytes(csv_bytes(["a", "b"], ["10.870", 'x,"y"\nz\\']))
-    (tmp_path / "two.csv").write_bytes(csv_bytes(["c", "a"], ["1", "007"]))
-    rows = csv_files.read_layouts(spark, [str(tmp_path / "one.csv"), str(tmp_path / "two.csv")])
-    assert rows_of(rows) == [("007", None, "1"), ("10.870", 'x,"y"\nz\\', None)]
+def test_a_single_column_writes_null_as_nothing_too(spark, tmp_path):
+    rows = spark.createDataFrame([("a",), (None,), ("",)], "name string").coalesce(1)
+    csv_files.write_csv(rows, str(tmp_path / "csv"))
+    (file,) = (tmp_path / "csv").glob("*.csv")
+    assert file.read_text().splitlines()[1:] == ["a,", ",", '"",']
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
 
 
 def test_the_listing_has_the_chosen_columns(ledger, tmp_path):
