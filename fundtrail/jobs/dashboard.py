@@ -10,13 +10,14 @@ from fundtrail.jobs.report import read_stored_years, write_report
 from fundtrail.operators.awards import rollup
 from fundtrail.operators.cleaning import with_columns_of
 from fundtrail.schema import LEDGER, TRANSACTIONS
-from fundtrail.sources.report_files import read_section
+from fundtrail.sources.report_files import read_section, require_complete
 
 STAGES = ("store", "report", "awards")
 
 
 def awards_from_report(spark: SparkSession, report_folder: str) -> DataFrame:
     """The award table as the browser builds it, from the report's transactions."""
+    require_complete(spark, report_folder)
     return rollup(read_section(spark, report_folder, "transactions"))
 
 

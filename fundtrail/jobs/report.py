@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.display import fiscal_years_label
 from fundtrail.functions.money import total
-from fundtrail.operators import cohorts, deobligations, seasonality, spending, transactions
+from fundtrail.operators import cohorts, deobligations, seasonality, spending, subtotals, transactions
 from fundtrail.operators.cleaning import Conformed, conform
-from fundtrail.operators.status import OutlayRule, award_outlay, funded_awards
+from fundtrail.operators.status import OutlayRule, award_outlay, award_totals
 from fundtrail.scaling.parallel import run_side_by_side
-from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, END_DATE, OUTLAY, RECIPIENT, SEQUENCE, STATE, YEAR
+from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, COHORT, END_DATE, OUTLAY, RECIPIENT, SEQUENCE, STATE, YEAR
 from fundtrail.sources.extract_store import with_load_order
-from fundtrail.sources.report_files import read_section, section_schema, write_section
+from fundtrail.sources.report_files import read_section, require_complete, section_schema, write_section
 from fundtrail.sources.store import NothingStoredError, no_rows
 from fundtrail.workspace import materialize
 
@@ -67,7 +68,10 @@ def build_report(
     source: str = DEFAULT_SOURCE,
     compression: str | None = None,
 ) -> None:
-    """Write the report from the Parquet table at `store_path`, such as `<store>/transactions` or `<store>/awards`."""
+    """Write the report from the Parquet table at `store_path`, such as `<store>/transactions` or `<store>/awards`.
+
+    If no year has a row, `NothingStoredError` is raised and the previous report stays.
+    """
     rows = read_stored_years(spark, store_path, years)
     write_report(rows, report_folder, as_of, source=source, compression=compression)
 
@@ -80,10 +84,10 @@ def read_stored_years(spark: SparkSession, store_path: str, years: Sequence[int]
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise NothingStoredError(f"No fiscal year is stored in {store_path}; load some extracts first") from error
         raise
-    if years:
-        rows = rows.where(F.col(YEAR).isin(*years))
-        if rows.isEmpty():
-            raise NothingStoredError(f"No fiscal year out of {sorted(years)} is stored in {store_path}")
+    rows = rows.where(F.col(YEAR).isin(*years)) if years else rows
+    if rows.isEmpty():
+        wanted = f" out of {sorted(years)}" if years else ""
+        raise NothingStoredError(f"No fiscal year{wanted} has any row in {store_path}")
     return with_load_order(rows) if "record_no" in rows.columns else rows
 
 
@@ -93,16 +97,21 @@ def write_report(
     """Write every section from typed rows of either kind, replacing the previous report.
 
     The sections run side by side, since the last stage of each is too small to fill a cluster. The metadata is
-    written when all have succeeded. `compression`, such as 'gzip', applies to the transactions, the only large section.
+    emptied first and written when all have succeeded, so a report that lacks it is known to be incomplete.
+    `compression`, such as 'gzip', applies to the transactions, the only large section.
     """
     spark = rows.sparkSession
     download = conform(rows)
     logger.info("Obligations: %s; outlays: %s", download.sources.get(AMOUNT), download.sources.get(OUTLAY))
     ledger = download.ledger
-    awards = funded_awards(ledger, award_outlay(ledger, OutlayRule.MAX).alias("max_outlays")).persist()
-    months = seasonality.year_to_date(ledger).persist()
+    shared = _Shared(
+        days=subtotals.daily_ledger(ledger).persist(),
+        totals=subtotals.totals_by_each(ledger, YEAR, STATE).persist(),
+        awards=award_totals(ledger, award_outlay(ledger, OutlayRule.MAX).alias("max_outlays")).persist(),
+    )
     try:
-        builders = _section_builders(ledger, awards, months, as_of)
+        write_section(no_rows(spark, section_schema("metadata")), folder, "metadata")
+        builders = _section_builders(ledger, shared, as_of)
 
         def write(name: str) -> None:
             if absent := sorted(REQUIRED_COLUMNS[name] - download.sources.keys()):
@@ -111,34 +120,42 @@ def write_report(
             write_section(records, folder, name, compression if name == "transactions" else None)
 
         run_side_by_side(spark, [partial(write, name) for name in REQUIRED_COLUMNS])
+        write_section(_metadata(download, shared.days, as_of, source), folder, "metadata")
     finally:
-        awards.unpersist()
-        months.unpersist()
-    write_section(_metadata(download, as_of, source), folder, "metadata")
+        for aggregate in shared:
+            aggregate.unpersist()
+
+
+class _Shared(NamedTuple):
+    """The aggregates from which nine of the sections and the metadata are made, at one scan of the ledger each."""
+
+    days: DataFrame
+    totals: DataFrame
+    awards: DataFrame
 
 
-def _section_builders(
-    ledger: DataFrame, awards: DataFrame, months: DataFrame, as_of: datetime
-) -> dict[str, Callable[[], DataFrame]]:
+def _section_builders(ledger: DataFrame, shared: _Shared, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
     # Rows without an order of their own get an arbitrary one, fixed by writing it down.
     has_order = SEQUENCE in ledger.columns
     ordered = ledger if has_order else materialize(ledger.withColumn(SEQUENCE, F.monotonically_increasing_id()))
+    days, totals, awards = shared
+    funded = awards.where(F.isnotnull(COHORT))
     return {
-        "summary": lambda: spending.summary(ledger),
-        "monthly_data": lambda: spending.by_month(ledger),
-        "state_data": lambda: spending.by_state(ledger),
+        "summary": lambda: spending.summary(days, awards.agg(F.count("*")).scalar()),
+        "monthly_data": lambda: spending.by_month(days),
+        "state_data": lambda: spending.by_state(totals),
         "top_recipients": lambda: spending.top_recipients(ordered),
-        "year_comparison": lambda: spending.year_comparison(ledger),
-        "cyclical_data": lambda: months,
-        "outlay_by_obligation_year": lambda: cohorts.cohort_outlays(awards, as_of),
-        "money_expiration": lambda: cohorts.money_expiration(awards.withColumn("outlays", F.col("max_outlays"))),
-        "deobligation_analysis": lambda: deobligations.by_year(ledger),
-        "outlay_progression": lambda: seasonality.outlay_progression(months),
-        "transactions": lambda: transactions.details(ordered),
+        "year_comparison": lambda: spending.year_comparison(totals),
+        "cyclical_data": lambda: seasonality.year_to_date(days),
+        "outlay_by_obligation_year": lambda: cohorts.cohort_outlays(funded, as_of),
+        "money_expiration": lambda: cohorts.money_expiration(funded.withColumn("outlays", F.col("max_outlays"))),
+        "deobligation_analysis": lambda: deobligations.by_year(totals),
+        "outlay_progression": lambda: seasonality.outlay_progression(seasonality.year_to_date(days)),
+        "transactions": lambda: transactions.details(ordered, days.agg(subtotals.count_rows(days)).first()[0]),
     }
 
 
-def _metadata(download: Conformed, as_of: datetime, source: str) -> DataFrame:
+def _metadata(download: Conformed, days: DataFrame, as_of: datetime, source: str) -> DataFrame:
     texts = {
         "generated_at": datetime.now(UTC).isoformat(timespec="seconds"),
         "as_of": as_of.isoformat(),
@@ -146,12 +163,13 @@ def _metadata(download: Conformed, as_of: datetime, source: str) -> DataFrame:
         "obligation_column": download.sources.get(AMOUNT),
         "outlay_column": download.sources.get(OUTLAY),
     }
-    years = spending.fiscal_years(download.ledger).withColumn("fiscal_years_string", fiscal_years_label("fiscal_years"))
+    years = spending.fiscal_years(days).withColumn("fiscal_years_string", fiscal_years_label("fiscal_years"))
     return years.withColumns({name: F.lit(text).cast("string") for name, text in texts.items()})
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Read a report back and give each section's record count and the sum of one telling column."""
+    require_complete(spark, folder)
     records = [
         read_section(spark, folder, name).selectExpr(f"'{name}'", "1", f"cast({value} AS decimal(38,12))")
         for name, value in CONTROL_VALUES.items()

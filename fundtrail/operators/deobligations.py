@@ -5,36 +5,24 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.money import cancelled, committed, is_deobligation, percent
 from fundtrail.operators.spending import unique_awards
+from fundtrail.operators.subtotals import totals_by
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, COHORT, YEAR
 
 
-def _award_years(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(AWARD, YEAR).agg(
-        committed().alias("obligations"),
-        cancelled().alias("deobligations"),
-        F.count_if(is_deobligation()).alias("deobligation_count"),
-    )
-
-
 def by_year(ledger: DataFrame) -> DataFrame:
     """Per fiscal year with cancellations: their size against new commitments, and the share of awards touched.
 
     The cancelled amount is given as a positive number. Rows without an award id count as one award.
     """
-    years = (
-        _award_years(ledger)
-        .groupBy(YEAR)
-        .agg(
-            F.abs(F.sum("deobligations")).alias("total_deobligation_amount"),
-            F.sum("obligations").alias("total_obligation_amount"),
-            percent(F.abs(F.sum("deobligations")), F.sum("obligations")).alias("deobligation_rate"),
-            F.sum("deobligation_count").alias("deobligation_count"),
-            F.count_if(F.col("deobligations") < 0).alias("awards_with_deobligations"),
-            F.count("*").alias("total_awards"),
-        )
-    )
-    return years.where("deobligation_count > 0").withColumn(
-        "percent_awards_deobligated", percent("awards_with_deobligations", "total_awards")
+    return totals_by(YEAR, ledger).where("deobligation_count > 0").select(
+        YEAR,
+        F.abs("deobligations").alias("total_deobligation_amount"),
+        F.col("obligations").alias("total_obligation_amount"),
+        percent(F.abs("deobligations"), "obligations").alias("deobligation_rate"),
+        "deobligation_count",
+        "awards_with_deobligations",
+        "total_awards",
+        percent("awards_with_deobligations", "total_awards").alias("percent_awards_deobligated"),
     )
 
 
@@ -55,7 +43,9 @@ def by_award_age(ledger: DataFrame) -> DataFrame:
     # The window sees one row per year of an award, however many transactions it has.
     cohort = F.min(F.when(F.col("obligations") > 0, F.col(YEAR))).over(Window.partitionBy(AWARD))
     ages = (
-        _award_years(ledger.where(F.isnotnull(AWARD)))
+        ledger.where(F.isnotnull(AWARD))
+        .groupBy(AWARD, YEAR)
+        .agg(committed().alias("obligations"), cancelled().alias("deobligations"))
         .withColumn(COHORT, cohort)
         .where(F.isnotnull(COHORT))
         .groupBy(COHORT, (F.col(YEAR) - F.col(COHORT)).alias("age"))

@@ -11,6 +11,7 @@ from fundtrail.functions.display import years_label
 from fundtrail.functions.fiscal import month_label
 from fundtrail.functions.money import cancelled, committed, is_not_zero, money_flows, percent, rounded_percent, total
 from fundtrail.functions.ordering import file_order, first_known
+from fundtrail.operators.subtotals import count_rows, totals_by
 from fundtrail.schema import ACTION_DATE, AGENCY, AMOUNT, AWARD, OUTLAY, PROGRAM, RECIPIENT, STATE, YEAR
 
 TOP_RECIPIENTS = 20
@@ -26,11 +27,14 @@ def fiscal_years(ledger: DataFrame) -> DataFrame:
     return ledger.select(YEAR).distinct().agg(F.sort_array(F.collect_list(YEAR)).alias("fiscal_years"))
 
 
-def summary(ledger: DataFrame) -> DataFrame:
-    """One row of headline figures. Rows with an amount of exactly 0 do not count as transactions."""
+def summary(ledger: DataFrame, award_count: Column | None = None) -> DataFrame:
+    """One row of headline figures. Rows with an amount of exactly 0 do not count as transactions.
+
+    A `subtotals.daily_ledger` will do, if the `award_count` is given.
+    """
     return ledger.agg(
-        F.count_if(is_not_zero()).alias("total_transactions"),
-        unique_awards(),
+        count_rows(ledger, is_not_zero()).alias("total_transactions"),
+        unique_awards() if award_count is None else award_count.alias("unique_awards"),
         years_label(fiscal_years(ledger).scalar()).alias("fiscal_years"),
         F.min(ACTION_DATE).alias("date_start"),
         F.max(ACTION_DATE).alias("date_end"),
@@ -42,9 +46,11 @@ def summary(ledger: DataFrame) -> DataFrame:
 
 
 def by_month(ledger: DataFrame) -> DataFrame:
-    """Totals per calendar month; undated rows form a month of their own. `ledger` may be a stream."""
+    """Totals per calendar month; undated rows form a month of their own. `ledger` may be a stream, or daily."""
     return ledger.groupBy(month_label(ACTION_DATE).alias("month")).agg(
-        *money_flows(), F.count(AWARD).alias("transaction_count"), total(OUTLAY).alias("outlays")
+        *money_flows(),
+        count_rows(ledger, F.isnotnull(AWARD)).alias("transaction_count"),
+        total(OUTLAY).alias("outlays"),
     )
 
 
@@ -60,12 +66,8 @@ def by_year_and_month(ledger: DataFrame) -> DataFrame:
 
 def by_state(ledger: DataFrame) -> DataFrame:
     """Totals per recipient state, without the states whose commitments net to zero."""
-    return (
-        ledger.where(F.isnotnull(STATE))
-        .groupBy(STATE)
-        .agg(*money_flows(), unique_awards(), total(OUTLAY).alias("outlays"))
-        .where("net_obligations != 0")
-    )
+    states = totals_by(STATE, ledger.where(F.isnotnull(STATE))).where("net_obligations != 0")
+    return states.select(STATE, "obligations", "deobligations", "net_obligations", "unique_awards", "outlays")
 
 
 def by_recipient(ledger: DataFrame) -> DataFrame:
@@ -101,14 +103,10 @@ def year_comparison(ledger: DataFrame) -> DataFrame:
 
     The rate has one decimal. It is negative for a negative net and null for a net of 0.
     """
-    has_several_years = ledger.agg(F.min(YEAR) < F.max(YEAR)).scalar()
-    rate = rounded_percent("total_outlays", "total_obligations", half_even=True)
-    return (
-        ledger.groupBy(YEAR)
-        .agg(unique_awards(), total(AMOUNT).alias("total_obligations"), total(OUTLAY).alias("total_outlays"))
-        .where(has_several_years)
-        .withColumn("outlay_rate", rate)
-    )
+    years = totals_by(YEAR, ledger).select(YEAR, "unique_awards", "net_obligations", "outlays")
+    years = years.withColumnsRenamed({"net_obligations": "total_obligations", "outlays": "total_outlays"})
+    several = years.agg(F.collect_list(F.struct("*")).alias("years")).where("size(years) > 1").select(F.inline("years"))
+    return several.withColumn("outlay_rate", rounded_percent("total_outlays", "total_obligations", half_even=True))
 
 
 def state_year_over_year(ledger: DataFrame) -> DataFrame:

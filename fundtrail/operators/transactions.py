@@ -37,6 +37,9 @@ _AWARD_HISTORY = Order((AWARD, "_undated", ACTION_DATE, YEAR, SEQUENCE))
 # Each list of a download request, and the ledger column that it restricts.
 _REQUEST_LISTS = {"agencies": AGENCY, "program_numbers": PROGRAM, "award_types": AWARD_TYPE}
 
+# A longer list of values would skip too little of a scan to be worth checking there; the join still applies it.
+MAX_PUSHED_VALUES = 1_000
+
 
 def with_fiscal_calendar(ledger: DataFrame) -> DataFrame:
     """Add each row's calendar and fiscal date parts and its transaction type.
@@ -56,10 +59,10 @@ def with_fiscal_calendar(ledger: DataFrame) -> DataFrame:
     )
 
 
-def details(ledger: DataFrame) -> DataFrame:
+def details(ledger: DataFrame, row_count: int | None = None) -> DataFrame:
     """Every transaction with its display columns, sorted and numbered newest first, undated rows last."""
     shown = [AWARD, RECIPIENT, STATE, CITY, ACTION_DATE, AMOUNT, DESCRIPTION, OFFICE, YEAR, OUTLAY]
-    numbered = number_rows(ledger.select(SEQUENCE, *shown), NEWEST_FIRST)
+    numbered = number_rows(ledger.select(SEQUENCE, *shown), NEWEST_FIRST, row_count)
     return numbered.select(SEQUENCE, "position", *shown, transaction_type().alias("transaction_type"))
 
 
@@ -93,8 +96,10 @@ def select_extract(
 def select_for_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """`select_extract` for a whole table of requests in one pass: `request_id`, then the ledger's columns.
 
-    A request is listed under each calendar year that it spans, which turns the date range into a join key.
+    The scan is first narrowed to what any request asks for. A request is then listed under each calendar year that it
+    spans, which turns the date range into a join key.
     """
+    ledger = _within_any_request(ledger, requests)
     spanned_years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
     by_year = requests.select("request_id", "start_date", "end_date", *_REQUEST_LISTS, spanned_years.alias("_year"))
     conditions = [
@@ -108,6 +113,21 @@ def select_for_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return ledger.join(broadcast_if_small(by_year), conditions).select("request_id", ledger["*"])
 
 
+def _within_any_request(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """`select_extract` by the overall date range, and by the union of each list that every request restricts."""
+
+    def union_of(allowed: str) -> Column:
+        values = requests.select(F.explode(allowed).alias("value")).dropna().distinct().limit(MAX_PUSHED_VALUES + 1)
+        union = values.agg(F.collect_list("value")).scalar()
+        return F.when(F.every(or_zero(F.array_size(allowed)) > 0) & (F.size(union) <= MAX_PUSHED_VALUES), union)
+
+    start, end, *lists = requests.agg(F.min("start_date"), F.max("end_date"), *map(union_of, _REQUEST_LISTS)).first()
+    if start is None or end is None:
+        return ledger.limit(0)
+    agencies, programs, award_types = (allowed or () for allowed in lists)
+    return select_extract(ledger, start, end, agencies=agencies, programs=programs, award_types=award_types)
+
+
 def running_balance(ledger: DataFrame) -> DataFrame:
     """Each award's net commitment and end date in force after every action, in date order with undated rows last.
 

@@ -1,22 +1,31 @@
 """The JSON report behind the dashboard."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.jobs.dashboard import run_dashboard
-from fundtrail.jobs.report import build_report, control_totals
+from fundtrail.jobs.report import build_report, control_totals, write_report
 from fundtrail.plans.catalog import query
 from fundtrail.plans.settings import AS_OF, PROGRAMS
 from fundtrail.schema import COHORT
 from fundtrail.sources.report_files import read_section
+from fundtrail.sources.store import NothingStoredError
 from fundtrail.sources.tables import table_path
 from fundtrail.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 def _checked_report(spark: SparkSession, store_path: str, as_of: datetime) -> DataFrame:
     report_folder = scratch_folder(spark, "report")
-    build_report(spark, store_path, report_folder, as_of)
+    try:
+        build_report(spark, store_path, report_folder, as_of)
+    except NothingStoredError as error:
+        # The folder is new, so there is no earlier report to protect.
+        logger.warning("%s; the report is empty", error)
+        write_report(spark.read.parquet(store_path), report_folder, as_of)
     return control_totals(spark, report_folder)
 
 

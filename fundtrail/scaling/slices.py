@@ -99,12 +99,12 @@ def _evenly_spaced_keys(keys: DataFrame, order: Order, row_count: int, slices: i
     return found.select(F.array_compact(F.expr(spaced))).first()[0]
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, row_count: int | None = None) -> DataFrame:
     """Sort `rows` and add `position`, counting from 1 without gaps.
 
-    The order's columns are read several times, so materialize `rows` if it is costly.
+    The order's columns are read several times, so materialize `rows` if it is costly. A known `row_count` saves one.
     """
-    slicing = Slicing.of(rows, order)
+    slicing = Slicing.of(rows, order, row_count)
     labelled = slicing.label(rows)
     return _with_position(slicing.spread(labelled), order, _rows_before(labelled, slicing))
 

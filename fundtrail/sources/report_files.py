@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from fundtrail.schema import AMOUNT, OUTLAY
+from fundtrail.sources.folders import folder_entries
+from fundtrail.sources.store import NothingStoredError
 
 
 class Section(NamedTuple):
@@ -99,8 +101,15 @@ def read_section(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SECTIONS[name].schema).json(f"{folder}/{name}", mode="FAILFAST")
 
 
+def require_complete(spark: SparkSession, folder: str) -> None:
+    """Refuse a report that is missing, is being written, or was left by a run that failed halfway."""
+    if not folder_entries(spark, f"{folder}/metadata") or read_section(spark, folder, "metadata").isEmpty():
+        raise NothingStoredError(f"There is no complete report in {folder}; write it again")
+
+
 def write_overview(spark: SparkSession, folder: str) -> None:
     """Gather all sections but the transactions into one JSON document under `<folder>/overview`, for a web page."""
+    require_complete(spark, folder)
 
     def nested(name: str) -> Column:
         order = SECTIONS[name].order

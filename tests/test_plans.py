@@ -1,36 +1,63 @@
-"""Properties of the physical plans that matter on a large cluster."""
+"""Properties of the physical plans that matter on a large cluster, in every step that a query writes or returns."""
 
 import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
-from fundtrail.operators.transactions import select_extract
-from fundtrail.plans import cohorts, quality, spending, transactions
+from fundtrail.jobs.report import write_report
+from fundtrail.plans import extracts, forecasts, streams
 from fundtrail.plans.catalog import all_queries
+from fundtrail.plans.settings import AS_OF
 from fundtrail.session import temporary_settings
 from fundtrail.sources.tables import read_ledger
+from tests.builders import request, write_tables
 
-LEDGER_MODULES = {module.__name__ for module in (cohorts, quality, spending, transactions)}
-LEDGER_QUERIES = sorted(name for name, query in all_queries().items() if query.__module__ in LEDGER_MODULES)
-NEED_DESCRIPTIONS = {"transaction_details", "repeated_transactions"}
+UNCHECKED_MODULES = {forecasts.__name__, streams.__name__}
+BATCH_QUERIES = sorted(name for name, query in all_queries().items() if query.__module__ not in UNCHECKED_MODULES)
+FILE_QUERIES = {name for name, query in all_queries().items() if query.__module__ == extracts.__name__}
+FILE_QUERIES -= {"clean_extract_rows", "conversion_loss_report", "program_code_diagnostic"}
+NEED_PYTHON = FILE_QUERIES | {"extracts_to_dashboard", "load_year_files", "recipient_identity_groups"}
+NEED_DESCRIPTIONS = {
+    "transaction_details",
+    "repeated_transactions",
+    "award_explorer_pages",
+    "award_grid_pages",
+    "build_dashboard_report",
+    "build_report_from_award_summaries",
+    "extracts_to_dashboard",
+    "ingest_transaction_extracts",
+    "read_selected_years",
+    "replace_refetched_years",
+}
+
+
+def explained(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
-    def explain(name: str) -> str:
+def plan_of(spark, data_root, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(explained(rows)) or writer_of(rows)))
+
+    def explain(name: str, folder: str = f"{data_root}/sf0.001") -> str:
         with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            all_queries()[name](spark, f"{data_root}/sf0.001").explain("formatted")
-        return capsys.readouterr().out
+            plans.append(explained(all_queries()[name](spark, folder)))
+        return "\n".join(plans)
 
     return explain
 
 
-@pytest.mark.parametrize("name", LEDGER_QUERIES)
-def test_plan_stays_in_the_jvm_joins_on_keys_and_prunes_columns(plan_of, name):
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_plan_stays_in_the_jvm_joins_on_keys_prunes_columns_and_sorts_no_file(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("EvalPython|MapInPandas|MapInArrow|CartesianProduct|NestedLoop", plan)
+    assert not re.search("EvalPython|MapInPandas|CartesianProduct|NestedLoop", plan)
+    assert ("MapInArrow" in plan) == (name in NEED_PYTHON)
     assert bool(re.search("ReadSchema: .*award_description", plan)) == (name in NEED_DESCRIPTIONS)
+    assert not re.search(r"\) Sort\w*\nInput .*\bcontent#", plan)
 
 
 @pytest.mark.parametrize("name", ["cohort_outlays", "money_expiration", "outlay_rule_comparison"])
@@ -40,8 +67,25 @@ def test_cohort_reports_are_two_hash_aggregations_over_one_scan(plan_of, name):
     assert not {"Sort", "SortAggregate", "Window"} & set(operators)
 
 
-def test_selection_reaches_the_scan(spark, sample_folder, capsys):
-    ledger = read_ledger(spark, sample_folder)
-    select_extract(ledger, date(2022, 10, 1), date(2023, 9, 30), programs=["10.868", "10.870"]).explain("formatted")
-    pushed = re.search("PushedFilters: .*", capsys.readouterr().out)[0]
-    assert "GreaterThanOrEqual(action_date,2022-10-01)" in pushed and "In(cfda_number" in pushed
+def test_what_all_requests_restrict_reaches_the_scan(plan_of, tmp_path):
+    requests = [
+        request(1, 2023, program_numbers=["10.868"], agencies=["Energy"]),
+        request(2, 2023, program_numbers=["10.870", None], end_date=date(2023, 12, 31)),
+        request(3, 2021, "awards"),
+    ]
+    plan = plan_of("select_requested_transactions", write_tables(tmp_path, download_requests=requests))
+    pushed = re.search(r"PushedFilters: .*action_date.*", plan)[0]
+    assert "GreaterThanOrEqual(action_date,2022-10-01), LessThanOrEqual(action_date,2023-12-31)" in pushed
+    assert "In(cfda_number" in pushed and "awarding_agency_name" not in pushed
+
+
+def test_the_report_reads_the_ledger_eight_times_at_most(spark, sample_folder, tmp_path):
+    ledger, rows_read = read_ledger(spark, sample_folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    write_report(ledger.mapInArrow(counted, ledger.schema), str(tmp_path), AS_OF)
+    assert 1 <= rows_read.value / ledger.count() <= 8

@@ -10,7 +10,7 @@ from fundtrail.plans.catalog import all_queries, published
 from fundtrail.plans.settings import AS_OF, PROGRAMS
 from fundtrail.schema import ACTION_DATE, AMOUNT, OUTLAY
 from fundtrail.sources.report_files import SECTIONS, read_section, section_schema, write_overview, write_section
-from fundtrail.sources.store import NothingStoredError
+from fundtrail.sources.store import NothingStoredError, year_store
 from fundtrail.sources.tables import read_ledger
 from tests.builders import action, data_files, ledger_of
 from tests.compare import assert_same_rows
@@ -104,6 +104,25 @@ def test_a_store_without_years_is_reported_clearly(spark, tmp_path, path):
         report.build_report(spark, str(tmp_path / path), str(tmp_path / "report"), AS_OF)
 
 
+def test_a_store_of_empty_years_is_refused_and_the_old_report_survives(spark, written, tmp_path):
+    year_store(spark, str(tmp_path), "transactions").replace(ledger_of(spark), [2024])
+    before = strict_records(written / "summary")
+    with pytest.raises(NothingStoredError, match="No fiscal year has any row"):
+        report.build_report(spark, str(tmp_path / "transactions"), str(written), AS_OF)
+    assert strict_records(written / "summary") == before and strict_records(written / "metadata")
+
+
+def test_a_report_with_a_failed_section_cannot_pass_for_a_complete_one(spark, tmp_path, monkeypatch):
+    ledger = ledger_of(spark, action("A", 2022, 5))
+    report.write_report(ledger, str(tmp_path), AS_OF)
+    monkeypatch.setattr(report.spending, "by_state", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        report.write_report(ledger, str(tmp_path), AS_OF)
+    for read in (report.control_totals, write_overview, awards_from_report):
+        with pytest.raises(NothingStoredError, match="no complete report"):
+            read(spark, str(tmp_path))
+
+
 def test_listed_years_are_skipped_if_absent_unless_all_are(spark, awkward_folder):
     path = f"{awkward_folder}/award_transactions.parquet"
     assert_same_rows(report.read_stored_years(spark, path, [2000, 2023]).select("fiscal_year").distinct(), [(2023,)])
