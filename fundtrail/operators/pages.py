@@ -1,19 +1,23 @@
 """Pages of the award table. Many views are served by the same few passes, however deep their pages lie."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from itertools import batched, starmap
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, islice, starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundtrail.operators.views import DEFAULT_PAGE_SIZE, NUMBER_SORT_COLUMNS, View, searchable, sort_value
-from fundtrail.scaling.bounded import collect_bounded
+from fundtrail.scaling.bounded import top_per_group
 from fundtrail.scaling.slices import Order, number_rows, rows_at
 from fundtrail.schema import AWARD, EXPLORER_VIEWS
-from fundtrail.workspace import materialize
+from fundtrail.workspace import materialize, scratch_folder
 
 VIEWS_PER_PASS = 64
+VIEWS_PER_FETCH = 10_000
+
+# Up to this position, Spark limits each view's rows before the shuffle. Deeper pages are found by slicing.
+MAX_EARLY_POSITION = 1_000
 
 # Views sort by different types and in different directions. Each fills one of these columns and leaves the others
 # null, so that a single order serves them all.
@@ -27,9 +31,11 @@ _VIEW_ORDER = Order(("view_id", *_SORT_SLOTS, "_no_id", AWARD), descending=("_nu
 _MOST_UNSPENT_FIRST = Order(("unspent", "_no_id", AWARD), descending=("unspent",))
 
 
-def saved_views(settings: DataFrame) -> list[View]:
-    """The views in a table of saved settings. They become part of the query, like any other parameter."""
-    return [View(**row.asDict()) for row in collect_bounded(settings.select(*EXPLORER_VIEWS.names), "saved views")]
+def saved_views(settings: DataFrame) -> Iterator[View]:
+    """The views in a table of saved settings, however many: they are fetched in portions while they are served."""
+    settings = settings.select(*EXPLORER_VIEWS.names)
+    portions = settings.repartition(settings.count() // VIEWS_PER_FETCH + 1, "view_id")
+    return (View(**row.asDict()) for row in portions.toLocalIterator())
 
 
 def paginate(awards: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -58,18 +64,25 @@ def page_info(awards: DataFrame, views: Iterable[View]) -> DataFrame:
 def _in_passes(
     serve: Callable[[DataFrame, Sequence[View]], DataFrame], awards: DataFrame, views: Iterable[View]
 ) -> DataFrame:
-    """Serve the views a batch at a time, which keeps each plan small however many there are."""
-    batches = list(batched(views, VIEWS_PER_PASS))
-    if not batches:
+    """Serve the views a batch at a time. Several passes add to one table, so no plan grows with their number."""
+    batches = batched(views, VIEWS_PER_PASS)
+    ahead = list(islice(batches, 2))
+    if not ahead:
         return _in_passes(serve, awards.limit(0), [View()]).limit(0)
-    awards = materialize(awards) if len(batches) > 1 else awards
-    return reduce(DataFrame.unionByName, (serve(_matched(awards, batch), batch) for batch in batches))
+    if len(ahead) == 1:
+        return serve(_matched(awards, ahead[0]), ahead[0])
+    awards, path = materialize(awards), scratch_folder(awards.sparkSession, "pages")
+    for batch in chain(ahead, batches):
+        serve(_matched(awards, batch), batch).write.parquet(path, "append")
+    return awards.sparkSession.read.parquet(path)
 
 
 def _matched(awards: DataFrame, views: Sequence[View]) -> DataFrame:
-    """Add `_kept_by`, which holds for each of the views its id if it keeps the award, and null otherwise."""
+    """The awards that any view keeps, with `_kept_by`: for each view its id if it keeps the award, or else null."""
     kept_by = F.array(*(F.when(view.condition(), F.expr(f"{view.view_id:d}L")) for view in views))
-    return searchable(awards).select(*awards.columns, kept_by.alias("_kept_by"))
+    # As a generator, since a filter would have every condition evaluated twice.
+    if_any = F.explode(F.when(F.isnotnull(F.array_max("_kept_by")), F.array("_kept_by")))
+    return searchable(awards).select(*awards.columns, kept_by.alias("_kept_by")).withColumn("_kept_by", if_any)
 
 
 def _page_info(matched: DataFrame, views: Sequence[View]) -> DataFrame:
@@ -89,24 +102,45 @@ def _page_info(matched: DataFrame, views: Sequence[View]) -> DataFrame:
 
 
 def _pages(matched: DataFrame, views: Sequence[View]) -> DataFrame:
-    """Line the views' matches up one view after another; every page is then a range of positions in that line."""
     if len({view.view_id for view in views}) < len(views):
         raise ValueError("Views that are served together need different ids")
-    columns = matched.drop("_kept_by").columns
+    early = [view for view in views if math.prod(view.page) <= MAX_EARLY_POSITION]
+    if len(early) == len(views):
+        return _early_pages(matched, early)
     matched = materialize(matched)
+    deep = _page_info(matched, views).where(~F.col("view_id").isin([view.view_id for view in early]))
+    return _early_pages(matched, early).union(_deep_pages(matched, views, deep.where("showing_start > 0").collect()))
+
+
+def _lined_up(matched: DataFrame, views: Sequence[View]) -> DataFrame:
+    """A row for each of the views and award that it keeps, with the columns of `_VIEW_ORDER`."""
+    line = matched.withColumn("view_id", F.explode("_kept_by")).drop("_kept_by")
+    line = line.where(F.col("view_id").isin([view.view_id for view in views]))
+    return line.withColumns({**_sort_slots(views), "_no_id": F.isnull(AWARD)})
+
+
+def _early_pages(matched: DataFrame, views: Sequence[View]) -> DataFrame:
+    """Every task keeps only each view's first rows, so one reading is enough and little is shuffled."""
+    ends = {view.view_id: math.prod(view.page) for view in views if min(view.page) >= 1}
+    starts = {view.view_id: F.lit(ends[view.view_id] - view.page[1] + 1) for view in views if view.view_id in ends}
+    order = _VIEW_ORDER.sort_columns()[1:]
+    top = top_per_group(_lined_up(matched, views), ["view_id"], order, max(ends.values(), default=0))
+    is_shown = F.col("position").between(_per_view(starts), _per_view({key: F.lit(end) for key, end in ends.items()}))
+    return top.where(is_shown).select("view_id", F.col("position").cast("long"), *matched.drop("_kept_by").columns)
+
+
+def _deep_pages(matched: DataFrame, views: Sequence[View], infos: Sequence[Row]) -> DataFrame:
+    """Line the matches up one view after another; the page of each of `infos` is then a range of positions."""
     spans, rows_before, line_length = [], {}, 0
-    for info in sorted(_page_info(matched, views).where("showing_start > 0").collect()):
+    for info in sorted(infos):
         spans.append(range(line_length + info.showing_start, line_length + info.showing_end + 1))
         rows_before[info.view_id] = F.lit(line_length)
         line_length += info.total_records
 
-    line = (
-        matched.select(F.explode("_kept_by").alias("view_id"), *columns)
-        .where(F.col("view_id").isin(*rows_before))
-        .withColumns({**_sort_slots(views), "_no_id": F.isnull(AWARD)})
-    )
+    line = _lined_up(matched, [view for view in views if view.view_id in rows_before])
+    position = F.col("position") - _per_view(rows_before).cast("long")
     shown = rows_at(line, _VIEW_ORDER, spans, line_length)
-    return shown.select("view_id", (F.col("position") - _per_view(rows_before)).alias("position"), *columns)
+    return shown.select("view_id", position.alias("position"), *matched.drop("_kept_by").columns)
 
 
 def _sort_slots(views: Sequence[View]) -> dict[str, Column]:

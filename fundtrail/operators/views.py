@@ -66,11 +66,6 @@ class View:
         """All the rows of the award table that the view keeps, unsorted and unpaged."""
         return searchable(awards).where(self.condition()).drop(*_BASIC_TEXTS, *_GRID_TEXTS)
 
-    def sort(self, awards: DataFrame) -> DataFrame:
-        """The award table in the view's order. Ties go by award id, with the award that has none last."""
-        value = sort_value(self.sorted_by)
-        return awards.orderBy(value.desc() if self.sort_descending else value, F.asc_nulls_last(AWARD))
-
     def condition(self) -> Column:
         """Whether a row of the `searchable` award table is kept."""
         conditions = []

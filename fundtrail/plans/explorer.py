@@ -1,18 +1,17 @@
 """The award table, and searching, filtering, sorting and paging it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.display import years_label
-from fundtrail.jobs.dashboard import awards_from_report
 from fundtrail.jobs.exports import export_listing
 from fundtrail.operators import awards, pages, transactions
 from fundtrail.operators.views import BASIC, GRID, View
 from fundtrail.plans.catalog import query
 from fundtrail.schema import AWARD, CITY, RECIPIENT, STATE
-from fundtrail.sources.report_files import write_section
+from fundtrail.sources.report_files import read_section, write_section
 from fundtrail.sources.tables import read_ledger, read_table
 from fundtrail.workspace import scratch_folder
 
@@ -30,10 +29,10 @@ def _awards(spark: SparkSession, folder: str) -> DataFrame:
 def _awards_through_report(spark: SparkSession, folder: str) -> DataFrame:
     report_folder = scratch_folder(spark, "report")
     write_section(transactions.details(read_ledger(spark, folder)), report_folder, "transactions")
-    return awards_from_report(spark, report_folder).select(*_BROWSED)
+    return awards.rollup(read_section(spark, report_folder, "transactions"), _DESCRIPTION).select(*_BROWSED)
 
 
-def _views(spark: SparkSession, folder: str, *styles: str) -> list[View]:
+def _views(spark: SparkSession, folder: str, *styles: str) -> Iterator[View]:
     return pages.saved_views(read_table(spark, folder, "explorer_views").where(F.col("page_style").isin(*styles)))
 
 

@@ -1,6 +1,7 @@
 """Eleven made-up transactions with answers worked out by hand. They pin the rules on nulls, order and signs."""
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,10 +10,10 @@ from pytest import approx
 from fundtrail.functions.money import is_deobligation, is_not_zero, is_obligation
 from fundtrail.operators import awards, cohorts, deobligations, pages, profiles, seasonality, spending, transactions
 from fundtrail.operators.status import OutlayRule, award_status, award_totals, funded_awards
-from fundtrail.operators.views import GRID, View
+from fundtrail.operators.views import GRID, View, sort_value
 from fundtrail.plans.catalog import published
 from fundtrail.schema import AWARD, COHORT, RECIPIENT, SEQUENCE, STATE, YEAR
-from tests.builders import action, ledger_of
+from tests.builders import action, frame, ledger_of
 
 AS_OF = datetime(2025, 1, 1, 12)
 
@@ -161,7 +162,25 @@ def test_pages_divide_the_sorted_awards(ledger):
 def test_a_page_of_all_rows_is_the_sorted_table(ledger, column, descending):
     view, table = View(0, GRID, sort_column=column, sort_descending=descending, page_size=-1), awards.rollup(ledger)
     paged = pages.pages(table, [view]).orderBy("position").select(*table.columns)
-    assert paged.collect() == view.sort(table).collect()
+    value = sort_value(column).desc() if descending else sort_value(column)
+    assert paged.collect() == table.orderBy(value, table[AWARD].asc_nulls_last()).collect()
+
+
+def test_early_and_deep_pages_and_any_number_of_passes_give_the_same_rows(ledger, monkeypatch):
+    settings = product((STATE, "unspent"), (True, False), ((1, 3), (3, 3), (4, 3), (0, 3), (-1, -3)))
+    views = [
+        View(view_id, sort_column=column, sort_descending=descending, page_number=number, page_size=size)
+        for view_id, (column, descending, (number, size)) in enumerate(settings)
+    ]
+    early = pages.pages(awards.rollup(ledger), views).collect()
+    monkeypatch.setattr(pages, "MAX_EARLY_POSITION", -1)
+    monkeypatch.setattr(pages, "VIEWS_PER_PASS", 7)
+    assert len(early) == 16 and sorted(pages.pages(awards.rollup(ledger), iter(views)).collect()) == sorted(early)
+
+
+def test_the_number_of_saved_views_has_no_limit(spark):
+    settings = frame(spark, "explorer_views", [{"view_id": view_id} for view_id in range(25_000)])
+    assert sorted(view.view_id for view in pages.saved_views(settings)) == list(range(25_000))
 
 
 def test_select_extract_includes_both_end_days(ledger):
