@@ -10,19 +10,18 @@ the latest fiscal year's cancellations against the balance they left behind. Tha
 payments, so these rates err on the high side.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtrail.functions.fiscal import lapse_year
+from fundtrail.functions.fiscal import LIQUIDATION_YEARS, lapse_year
 from fundtrail.functions.money import is_deobligation, total
-from fundtrail.operators.downloads import outlay_readings
+from fundtrail.operators.downloads import outlay_readings, refreshed_ledger
 from fundtrail.operators.status import funded_awards
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, COHORT, FETCHED_AT, YEAR
 from fundtrail.workspace import materialize
 
-HORIZON_YEARS = 10
 _SECONDS_PER_DAY = 24 * 60 * 60
 _SECONDS_PER_YEAR = 365.25 * _SECONDS_PER_DAY
 
@@ -33,31 +32,39 @@ def final_payouts(
     as_of: datetime,
     *,
     requests: DataFrame | None = None,
-    horizon: int = HORIZON_YEARS,
+    min_years: int = LIQUIDATION_YEARS,
 ) -> DataFrame:
     """Per cohort and coming year: `opening_unspent`, split into `paid`, `cancelled`, `lapsed` and `closing_unspent`.
 
-    Only awards with money left count. Money whose window has already closed lapses in the first year, and money
-    without an end date never lapses. The ledger does not record when it was downloaded, so the earliest possible time
-    stands in: that of its last action or of the first of the download `requests`, whichever is later.
+    The balances are those of each year's newest download up to `as_of`, and only awards with money left count. A
+    cohort runs until its last award lapses, and for `min_years` at least. Money whose window has already closed lapses
+    in the first year. Money without an end date never does; `closing_without_end_date` is its part of the closing
+    balance, and in the last year all of it.
+
+    The ledger does not record when it was downloaded, so the earliest possible time stands in: that of its last action
+    or of the first of the download `requests`, whichever is later.
     """
+    downloads = downloads.where(F.col(FETCHED_AT) <= (as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)))
     latest_year, last_day = ledger.agg(F.max(YEAR), F.unix_date(F.max(ACTION_DATE))).first()
     first_request = None if requests is None else requests.agg(F.unix_seconds(F.min("requested_at"))).first()[0]
     ledger_second = max((last_day or 0) * _SECONDS_PER_DAY, first_request or 0)
     recently_cancelled = -total(AMOUNT, where=is_deobligation() & (F.col(YEAR) == latest_year))
-    awards = materialize(funded_awards(ledger, recently_cancelled.alias("recently_cancelled")))
+    current = refreshed_ledger(ledger, downloads)
+    awards = materialize(funded_awards(current, recently_cancelled.alias("recently_cancelled")))
     payments = _observed_payments(outlay_readings(ledger, downloads), awards, ledger_second)
-    balances = (
-        awards.where("unspent > 0")
-        .groupBy(COHORT, (lapse_year("end_date") - as_of.year).alias("years_left"))
-        .agg(F.sum("unspent").cast("double").alias("balance"))
-    )
-    survival = _survival(materialize(_cohort_rates(awards, payments, as_of)), horizon)
+    awards = awards.withColumn("years_left", F.when(F.col("unspent") > 0, lapse_year("end_date") - as_of.year))
+    balances = awards.where("unspent > 0").groupBy(COHORT, "years_left").agg(F.expr("double(sum(unspent)) AS balance"))
+    survival = _survival(materialize(_cohort_rates(awards, payments, as_of)), min_years)
     return _run_off(balances.join(survival, COHORT), as_of)
 
 
 def _observed_payments(readings: DataFrame, awards: DataFrame, ledger_second: int) -> DataFrame:
-    """Per cohort, the money paid between downloads and the dollar-years that were waiting to be paid."""
+    """Per cohort, the money paid between downloads and the dollar-years that were waiting to be paid.
+
+    An award that lies in several downloaded years shows the same payments in each, so only its latest year counts.
+    """
+    latest_year = F.max(YEAR).over(Window.partitionBy(AWARD))
+    readings = readings.withColumn("counts", F.col(YEAR) == latest_year).where("counts")
     since = F.coalesce(F.unix_seconds(f"previous_{FETCHED_AT}"), F.lit(ledger_second))
     years = (F.unix_seconds(FETCHED_AT) - since) / _SECONDS_PER_YEAR
     before, after = (F.expr(f"double(greatest(net_obligations - {name}, 0))") for name in ("previous_outlay", "outlay"))
@@ -70,11 +77,12 @@ def _observed_payments(readings: DataFrame, awards: DataFrame, ledger_second: in
 
 
 def _cohort_rates(awards: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
-    """Today's yearly `pay_rate` and `cancel_rate` of every cohort that has money left."""
+    """Today's yearly `pay_rate` and `cancel_rate` of every cohort that has money left, and its `years_left`."""
     cohorts = awards.groupBy(COHORT).agg(
         F.expr("double(sum(greatest(unspent, 0))) AS unspent"),
         F.expr("double(sum(greatest(net_obligations, unspent, 0))) AS committed"),
         F.expr("double(sum(recently_cancelled)) AS cancelled"),
+        F.max("years_left").alias("years_left"),
     )
     age = F.greatest(as_of.year - F.col(COHORT), F.lit(0)) + 0.5
     pay_rate = F.coalesce(F.try_divide("paid", "exposure"), F.expr("ln(committed / unspent)") / age)
@@ -83,15 +91,16 @@ def _cohort_rates(awards: DataFrame, payments: DataFrame, as_of: datetime) -> Da
         .join(payments, COHORT, "left")
         .select(
             COHORT,
+            "years_left",
             F.greatest(pay_rate, F.lit(0.0)).alias("pay_rate"),
             F.expr("log1p(cancelled / unspent)").alias("cancel_rate"),
         )
     )
 
 
-def _survival(rates: DataFrame, horizon: int) -> DataFrame:
+def _survival(rates: DataFrame, min_years: int) -> DataFrame:
     """Per cohort and `step` from 1: that year's rates, and the share of today's balance that lasts to its start."""
-    steps = rates.select(COHORT, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    steps = rates.selectExpr(COHORT, f"explode(sequence(1, greatest(years_left, {min_years:d}, 1))) AS step")
     # An older cohort's rates apply from the step at which this cohort reaches its age, and stay until the next.
     peers = rates.withColumnRenamed(COHORT, "peer")
     so_far = f"OVER (PARTITION BY {COHORT} ORDER BY step)"
@@ -116,4 +125,5 @@ def _run_off(years: DataFrame, as_of: datetime) -> DataFrame:
         total(F.expr("try_divide(leaving * cancel_rate, rate)")).alias("cancelled"),
         F.sum("lapsing").alias("lapsed"),
         F.sum(F.expr("opening - leaving - lapsing")).alias("closing_unspent"),
+        total(F.expr("opening - leaving"), where=F.isnull("years_left")).alias("closing_without_end_date"),
     )

@@ -15,7 +15,7 @@ from fundtrail.plans.catalog import sql_for
 from fundtrail.plans.settings import AS_OF
 from fundtrail.schema import ACTION_DATE, AMOUNT, AWARD, COHORT, FETCHED_AT, PROGRAM, YEAR
 from fundtrail.sources.tables import read_ledger, read_table
-from tests.builders import action, frame, ledger_of, numbered, read_rows, write_tables
+from tests.builders import action, download, frame, ledger_of, numbered, read_rows, write_tables
 from tests.compare import assert_same_rows, duckdb_over, rows_of
 
 
@@ -98,14 +98,40 @@ def test_monthly_forecast_repeats_a_single_year(spark, tmp_path):
 
 
 def test_payout_forecast_accounts_for_every_unspent_dollar(spark, folder):
-    awards = duckdb_over(folder).sql(sql_for("_funded_awards")).filter("net > last_outlay")
+    awards = duckdb_over(folder).sql(sql_for("_refreshed_awards")).filter("net > last_outlay")
     balances = dict(awards.aggregate("cohort, sum(net - last_outlay)::DOUBLE").fetchall())
-    forecast = rows_of(forecasts.final_payout_forecast(spark, folder))
-    assert [row[:2] for row in forecast] == list(product(sorted(balances), range(2026, 2036)))
-    for cohort, _, opening, *parts in forecast:
+    years, without_end_date = dict.fromkeys(balances, AS_OF.year), {}
+    for cohort, year, opening, *parts, undated in sorted(forecasts.final_payout_forecast(spark, folder).collect()):
         assert opening == pytest.approx(balances[cohort], abs=1e-4) == sum(parts)
-        assert min(parts) >= 0
-        balances[cohort] = parts[-1]
+        assert min(parts) >= 0 and year == years[cohort] + 1
+        balances[cohort], years[cohort], without_end_date[cohort] = parts[-1], year, undated
+    assert balances == pytest.approx(without_end_date, abs=1e-4)
+
+
+def test_every_award_lapses_in_its_year_and_money_without_an_end_date_remains(spark):
+    ledger = ledger_of(spark, action("A", 2025, 1000, end="2032-06-30"), action("endless", 2025, 30))
+    forecast = rows_of(final_payouts(ledger, frame(spark, "refetched_transactions", []), AS_OF))
+    assert forecast[-2:] == [(2025, 2036, 1030, 0, 0, 0, 1030, 30), (2025, 2037, 1030, 0, 0, 1000, 30, 30)]
+
+
+def test_the_forecast_opens_with_the_newest_download_up_to_the_as_of_time(spark):
+    ledger = ledger_of(spark, action("paid", 2024, 1000, 0), action("corrected", 2025, 50))
+    rows = download(1, 1, action("paid", 2024, 1000, 1000), action("corrected", 2025, 70), action("new", 2025, 5))
+    downloads = frame(spark, "refetched_transactions", rows + download(3, 9, action("too late", 2025, 900)))
+    forecast = final_payouts(ledger, downloads, datetime(2025, 11, 2), min_years=1)
+    assert rows_of(forecast.select(COHORT, "opening_unspent")) == [(2025, 75)]
+
+
+def test_an_award_in_two_downloaded_years_counts_once_in_the_payment_rate(spark):
+    def forecast(*more_years: int) -> list[tuple]:
+        def rows(outlay: int) -> list[dict]:
+            paying = [action("paying", 2024, 100, outlay), *(action("paying", year, 0, outlay) for year in more_years)]
+            return [*paying, action("idle", 2024, 100, 0, "2024-11-01")]
+
+        downloads = frame(spark, "refetched_transactions", download(1, 1, *rows(50)))
+        return rows_of(final_payouts(ledger_of(spark, *rows(0)), downloads, AS_OF))
+
+    assert_same_rows(forecast(2025), forecast())
 
 
 def test_payout_pace_from_earlier_downloads_predicts_the_payments_seen_in_the_last(spark, data_root):
@@ -114,7 +140,8 @@ def test_payout_pace_from_earlier_downloads_predicts_the_payments_seen_in_the_la
     downloads = read_table(spark, folder, "refetched_transactions")
     earlier = downloads.where(F.col(FETCHED_AT) < downloads.agg(F.max(FETCHED_AT)).scalar())
     requests = read_table(spark, folder, "download_requests")
-    first_year = final_payouts(read_ledger(spark, folder), earlier, AS_OF, requests=requests, horizon=1)
+    first_year = final_payouts(read_ledger(spark, folder), earlier, AS_OF, requests=requests)
+    first_year = first_year.where(F.col("forecast_year") == AS_OF.year + 1)
     pay_rates = {
         cohort: -math.log(1 - (paid + cancelled) / opening) * paid / (paid + cancelled)
         for cohort, _, opening, paid, cancelled, *_ in first_year.collect()
@@ -126,20 +153,21 @@ def test_payout_pace_from_earlier_downloads_predicts_the_payments_seen_in_the_la
 
 def test_payout_forecast_recovers_a_known_pace_and_lapses_the_rest(spark):
     """Payments run at half of the balance a year, seen over a tenth of a year. The money lapses at the end of 2027."""
-    stored = action("A", 2021, 1_000_000, 0, "2021-01-01", "2022-06-30")
-    later = action("A", 2021, 1_000_000, round(1_000_000 * (1 - 0.5**0.1), 2))
+    committed = round(1_000_000 / 0.5**0.1)
+    stored = action("A", 2021, committed, 0, "2021-01-01", "2022-06-30")
+    later = action("A", 2021, committed, committed - 1_000_000, "2021-01-01", "2022-06-30")
     later[FETCHED_AT] = datetime(2021, 2, 6, 12, 36, tzinfo=UTC)
     downloads = frame(spark, "refetched_transactions", numbered([later]))
-    forecast = rows_of(final_payouts(ledger_of(spark, stored), downloads, AS_OF, horizon=3))
+    forecast = rows_of(final_payouts(ledger_of(spark, stored), downloads, AS_OF, min_years=3))
     assert forecast == [
-        pytest.approx((2021, 2026, 1e6, 5e5, 0, 0, 5e5), rel=1e-3),
-        pytest.approx((2021, 2027, 5e5, 2.5e5, 0, 2.5e5, 0), rel=1e-3),
-        (2021, 2028, 0, 0, 0, 0, 0),
+        pytest.approx((2021, 2026, 1e6, 5e5, 0, 0, 5e5, 0), rel=1e-3),
+        pytest.approx((2021, 2027, 5e5, 2.5e5, 0, 2.5e5, 0, 0), rel=1e-3),
+        (2021, 2028, 0, 0, 0, 0, 0, 0),
     ]
 
 
 def test_a_young_cohort_takes_on_the_cancellations_of_an_older_one(spark):
     ledger = ledger_of(spark, action("old", 2024, 100), action("old", 2025, -20), action("young", 2025, 100))
-    forecast = final_payouts(ledger, frame(spark, "refetched_transactions", []), AS_OF, horizon=3)
+    forecast = final_payouts(ledger, frame(spark, "refetched_transactions", []), AS_OF, min_years=3)
     young = rows_of(forecast.where(F.col(COHORT) == 2025).select("forecast_year", "cancelled"))
     assert all(math.isclose(cancelled, expected) for (_, cancelled), expected in zip(young, [0, 20, 16], strict=True))
