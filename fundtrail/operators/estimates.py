@@ -31,11 +31,14 @@ def distinct_counts(ledger: DataFrame) -> DataFrame:
         .groupBy(STATE, YEAR)
         .agg(F.count("*").alias("row_count"), _sketch(AWARD).alias("awards"), _sketch(RECIPIENT).alias("recipients"))
     )
-    return cells.cube(STATE, YEAR).agg(
+    groups = cells.cube(STATE, YEAR).agg(
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("awards")).alias("unique_awards"),
         F.hll_sketch_estimate(F.hll_union_agg("recipients")).alias("unique_recipients"),
     )
+    # A cube of nothing has no overall row.
+    zeros = ledger.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "NULL", "0L", "0L", "0L")
+    return groups.union(zeros).groupBy(STATE, YEAR).agg(*(F.max(name).alias(name) for name in groups.columns[2:]))
 
 
 def cohort_percentiles(awards: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -59,13 +59,17 @@ def quality_report(ledger: DataFrame) -> DataFrame:
 
 
 def repeated_transactions(ledger: DataFrame) -> DataFrame:
-    """Sets of rows that are equal in everything but their load position, and the money their copies add."""
-    content = [quoted(name) for name in ledger.columns if name != SEQUENCE]
-    sets = ledger.groupBy(*content).agg(F.min(SEQUENCE).alias("first_txn_seq"), F.count("*").alias("copies"))
+    """Sets of rows that are equal in everything but their load position, and the money their copies add.
+
+    The columns that are not shown are shuffled as one SHA-256 digest, in which each value follows its length.
+    """
+    shown = (YEAR, AWARD, ACTION_DATE, AMOUNT)
+    texts = (F.col(quoted(name)).cast("string") for name in ledger.columns if name not in (SEQUENCE, *shown))
+    rest = F.concat_ws(",", *(F.concat_ws(":", F.octet_length(text), text) for text in texts))
+    sets = ledger.groupBy(*shown, F.unhex(F.sha2(rest, 256)))
+    sets = sets.agg(F.min(SEQUENCE).alias("first_txn_seq"), F.count("*").alias("copies"))
     excess = (F.col("copies") - 1) * or_zero(AMOUNT)
-    return sets.where("copies > 1").select(
-        "first_txn_seq", YEAR, AWARD, ACTION_DATE, AMOUNT, "copies", excess.alias("excess_amount")
-    )
+    return sets.where("copies > 1").select("first_txn_seq", *shown, "copies", excess.alias("excess_amount"))
 
 
 def coverage_bridge(ledger: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.operators import cohorts, estimates
+from fundtrail.operators import cohorts, estimates, history
 from fundtrail.operators.status import OutlayRule, award_status, funded_awards
 from fundtrail.plans.catalog import query
 from fundtrail.plans.settings import AS_OF
-from fundtrail.sources.tables import read_ledger
+from fundtrail.sources.tables import read_ledger, read_table
 
 
 @query
@@ -63,3 +63,15 @@ def end_date_extensions(spark: SparkSession, folder: str) -> DataFrame:
 def approx_unspent_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of award size and unspent money in each cohort."""
     return estimates.cohort_percentiles(funded_awards(read_ledger(spark, folder)))
+
+
+@query
+def cohort_money_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """What was committed, cancelled, paid, corrected and withdrawn in each cohort between yearly downloads."""
+    return history.money_flows(read_table(spark, folder, "ledger_downloads"))
+
+
+@query
+def time_to_full_payout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per program, the share of awards that are fully spent after each number of years, allowing for open ones."""
+    return history.time_to_full_payout(read_table(spark, folder, "ledger_downloads"))

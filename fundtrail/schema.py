@@ -71,6 +71,14 @@ LEDGER = struct_of(LEDGER_TYPES)
 
 REFETCHED_LEDGER = struct_of(LEDGER_TYPES | {FETCHED_AT: TimestampType()})
 
+LEDGER_DOWNLOADS = struct_of(
+    {
+        name: REFETCHED_LEDGER[name].dataType
+        for name in REFETCHED_LEDGER.names
+        if name not in (RECIPIENT, CITY, DESCRIPTION, OFFICE, AGENCY)
+    }
+)
+
 DOWNLOAD_REQUESTS = struct_of(
     {
         "request_id": LongType(),

@@ -9,6 +9,7 @@ from fundtrail.sources.folders import is_file
 SCHEMAS = {
     "award_transactions": schema.LEDGER,
     "refetched_transactions": schema.REFETCHED_LEDGER,
+    "ledger_downloads": schema.LEDGER_DOWNLOADS,
     "download_requests": schema.DOWNLOAD_REQUESTS,
     "extract_files": schema.EXTRACT_FILES,
     "year_files": schema.YEAR_FILES,

@@ -42,6 +42,10 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "extract_files": _extract_files(random, len(requests)),
         "year_files": _year_files(),
         "explorer_views": _views(random),
+        "ledger_downloads": [
+            {**row, schema.FETCHED_AT: datetime(random.randrange(2021, 2025), 12, 31, 23, 59, tzinfo=UTC)}
+            for row in _ledger(random, 1_500, YEARS[:3])
+        ],
     }
 
 

@@ -12,7 +12,12 @@ from tests.compare import assert_same_rows, duckdb_over
 
 NEED_STORED_DATA = {"load_year_files", "extracts_to_dashboard"}
 SPARK_TYPES = {"VARCHAR": "string"}
-ROWS_WITHOUT_INPUT = {"spending_summary": 1, "build_dashboard_report": 12, "build_report_from_award_summaries": 12}
+ROWS_WITHOUT_INPUT = {
+    "spending_summary": 1,
+    "approx_unique_awards": 1,
+    "build_dashboard_report": 12,
+    "build_report_from_award_summaries": 12,
+}
 
 
 def run_ahead(request, spark, folder: str) -> Iterator[dict[str, Future]]:
