@@ -71,11 +71,16 @@ def _forms_one_edit_apart(forms: DataFrame) -> DataFrame:
 
     Two forms are one replacement apart if deleting the same position makes them equal, and one insertion apart if
     a deletion turns one into the other. A remainder is shared by at most one form per position and character, so no
-    join key grows with the size of a state or with a common word in its names.
+    join key grows with the size of a state or with a common word in its names. All deletions within a run of equal
+    characters leave the same remainder, so the run gives one, which may meet any position.
     """
     remainder = F.expr("concat(left(plain, deleted - 1), substring(plain, deleted + 1))")
-    remainders = forms.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("plain")))).select(
-        F.xxhash64(STATE, remainder).alias("remainder"), "deleted", "form"
+    before, own, after = (F.substring("plain", F.col("deleted") + step, F.lit(1)) for step in (-1, 0, 1))
+    deletions = forms.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("plain"))))
+    remainders = deletions.where((F.col("deleted") <= 1) | (own != before)).select(
+        F.xxhash64(STATE, remainder).alias("remainder"),
+        F.when(own == after, 0).otherwise(F.col("deleted")).alias("deleted"),
+        "form",
     )
     return (
         remainders.alias("a")

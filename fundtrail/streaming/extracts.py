@@ -26,7 +26,8 @@ def ingest_as_ready(
         requests = materialize(read_table(store.spark, input_folder, "download_requests"))
         due = _due_files(store, requests, selection)
         finished = broadcast_if_small(requests.where(has_status("finished")).select("request_id"))
-        store.waiting_files.append(files.join(finished, "request_id", "left_anti"))
+        if not (early := files.join(finished, "request_id", "left_anti")).isEmpty():
+            store.waiting_files.append(early)
         load_extracts(files if due is None else files.unionByName(due), requests, store, selection)
 
     def load_waiting() -> None:

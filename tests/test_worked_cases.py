@@ -135,6 +135,12 @@ def test_recipient_spelling_variants(run):
     )
 
 
+def test_spelling_variants_within_long_runs_of_one_letter(run):
+    names = ["A" * 3000, "A" * 3001, f"{'A' * 1000}B{'A' * 1999}"]
+    pairs = run("recipient_spelling_variants", *(action("A", 2022, 1, name=name, state="IA") for name in names))
+    assert_same_rows(pairs, [("IA", names[0], other, 1) for other in names[1:]])
+
+
 def test_explorer_facets(run):
     ledger = [action("A", 2022, 1, day="2022-01-01", state="MN"), action("A", 2021, 1, day="2022-06-01", state="IA")]
     ledger += [action(award, 2022, 1, state=state) for award, state in zip("BCDE", (None, "", "null", "oh"))]
