@@ -26,9 +26,9 @@ from fundtrail.workspace import materialize
 
 MINIMISER_WORDS = 4
 BUCKET_BYTES = 6 * 2**20
-# A survey of some documents chooses the number of buckets and the minimisers to spread. It cannot change a result.
-SURVEY_SHARE = 0.02
-MIN_SURVEYED_RUNS = 4
+# A probe of some documents chooses the number of buckets and the minimisers to spread. It cannot change a result.
+PROBE_SHARE = 0.02
+MIN_PROBED_RUNS = 4
 MAX_HOT_MINIMISERS = 500_000
 
 _PLACE = np.dtype([("doc_id", "<i8"), ("first", "<i4"), ("n_windows", "<i4")])
@@ -42,7 +42,7 @@ class Runs(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES, survey_share: float = SURVEY_SHARE
+    docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES, probe_share: float = PROBE_SHARE
 ) -> DataFrame:
     """Add `n_words`, `n_removed`, `kept_text` and `removed_spans` to each document.
 
@@ -53,11 +53,12 @@ def remove_repeated_passages(
 
     A null or empty text has no words, a text shorter than a window stays, and a long one is searched whole. Rows that
     share an id are one document, the one with the greatest text. A row without an id has no place in the order, so
-    it neither loses words nor removes any. No rows give no rows.
+    it neither loses words nor removes any. No rows give no rows. `docs` is read more than once, so it should be a
+    stored table.
     """
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).dropna()
-    n_buckets, hot = _plan_buckets(texts, window, bucket_bytes, survey_share)
+    n_buckets, hot = _plan_buckets(texts, window, bucket_bytes, probe_share)
     parcels = texts.mapInArrow(partial(_send, window, n_buckets, hot), "bucket long, parcel binary")
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,23 +77,23 @@ def remove_repeated_passages(
     return with_results(rows, partial(_cut_out, window), fields, *arguments).drop(name)
 
 
-def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int, survey_share: float) -> tuple[int, Broadcast]:
+def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int, probe_share: float) -> tuple[int, Broadcast]:
     """How many buckets to use, and the minimisers that would each fill half a bucket or more."""
     spark = texts.sparkSession
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, chunk in in_chunks(batch.columns for batch in batches):
             runs, minimisers = _super_kmers(doc_ids, chunk, window, np.zeros(0, np.uint64))
             sizes = pc.binary_length(_without_copies(runs).strings)
             yield pa.record_batch({"minimiser": minimisers.view(np.int64), "size": sizes}).filter(pc.greater(sizes, 0))
 
-    surveyed = texts.sample(survey_share, seed=0).mapInArrow(survey, "minimiser long, size long")
-    loads = materialize(surveyed.groupBy("minimiser").agg(F.sum("size").alias("size"), F.count("*").alias("n_runs")))
+    probed = texts.sample(probe_share, seed=0).mapInArrow(probe, "minimiser long, size long")
+    loads = materialize(probed.groupBy("minimiser").agg(F.sum("size").alias("size"), F.count("*").alias("n_runs")))
     total = loads.agg(F.sum("size")).first()[0] or 0
     # Several buckets per task even out the hash partitioning.
     least = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(least, math.ceil(total / survey_share / bucket_bytes))
-    heavy = loads.where((F.col("size") > total / n_buckets / 2) & (F.col("n_runs") >= MIN_SURVEYED_RUNS))
+    n_buckets = max(least, math.ceil(total / probe_share / bucket_bytes))
+    heavy = loads.where((F.col("size") > total / n_buckets / 2) & (F.col("n_runs") >= MIN_PROBED_RUNS))
     hot = heavy.orderBy(F.desc("size")).limit(MAX_HOT_MINIMISERS).toArrow()["minimiser"].to_numpy()
     return n_buckets, spark.sparkContext.broadcast(hot.view(np.uint64))
 
