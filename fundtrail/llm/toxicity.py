@@ -31,7 +31,9 @@ SAMPLE_BYTES = 8 * 2**20
 # A stem is the start of a word, with the space before it and perhaps the one after it.
 STEM_BYTES = range(5, 14)
 MAX_STEMS = 2000
-# A stem is telling if its G statistic reaches this, and one class has it in so many times the share of documents.
+# A document counts for a stem once per distinct word that has it, up to this many.
+WORDS_PER_STEM = 3
+# A stem is telling if its G statistic reaches this, and one class has it so many times as often per document.
 MIN_SIGNIFICANCE = 20
 MIN_RATIO = 3
 # The bytes that a window gains are graded by the thresholds from minus this to plus this.
@@ -152,10 +154,14 @@ def _vocabularies(texts: pa.Array) -> tuple[list[int], list[list[bytes]]]:
 
 def _count_stems(sample: DataFrame, n_docs: dict[bool, int]) -> DataFrame:
     """For each `stem`: whether it speaks for `toxic` text, or null if for neither class, and its `significance`."""
-    lengths = F.lit(list(STEM_BYTES))
-    starts = F.transform("words", lambda word: F.transform(lengths, lambda length: word.substr(F.lit(1), length)))
-    # As strings, which unlike byte arrays are made distinct by hashing.
-    stems = sample.select("toxic", F.explode(F.array_distinct(F.flatten(starts).cast("array<string>"))).alias("stem"))
+
+    def stems_of(word: Column) -> Column:
+        lengths = F.filter(F.lit(list(STEM_BYTES)), lambda length: length <= F.length(word))
+        return F.transform(lengths, lambda length: word.substr(F.lit(1), length))
+
+    listed = sample.select("toxic", F.sort_array(F.flatten(F.transform("words", stems_of))).alias("stems"))
+    first_few = F.filter("stems", lambda stem, place: ~stem.eqNullSafe(F.get("stems", place - WORDS_PER_STEM)))
+    stems = listed.select("toxic", F.explode(first_few).alias("stem"))
     counts = {label: F.count_if(F.col("toxic") == label) for label in n_docs}
 
     def speaks_for(label: bool) -> Column:
@@ -165,7 +171,6 @@ def _count_stems(sample: DataFrame, n_docs: dict[bool, int]) -> DataFrame:
         expected = F.count("*") * n_docs[label] / sum(n_docs.values())
         return F.when(counts[label] > 0, 2 * counts[label] * F.log(counts[label] / expected)).otherwise(0)
 
-    stems = stems.withColumn("stem", F.col("stem").cast("binary")).where(F.length("stem") >= STEM_BYTES.start)
     return stems.groupBy("stem").agg(
         F.when(speaks_for(True), True).when(speaks_for(False), False).alias("toxic"),
         (surprise(True) + surprise(False)).alias("significance"),
