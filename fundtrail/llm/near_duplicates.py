@@ -10,7 +10,10 @@ Only the components of the links are wanted, so the pairs of a group are never l
 2. Each candidate is verified against one central member of its buckets. That connects an ordinary group of near
    copies, whatever its size, with one comparison per member.
 3. Buckets that still span several components are cut into cells of bounded size. There every pair across components
-   is either ruled out by a bound that cannot err, or verified.
+   is either ruled out by a bound that cannot err, or verified, and only links that join two components leave the
+   task. A bucket that a common passage has crowded first loses the members that have too much text of their own.
+
+Aggregates are written down before they are joined back to their rows, because only then can Spark split a hot key.
 """
 
 import math
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 from fundtrail.llm import shingles
 from fundtrail.llm.frames import attach, one_row_per_id, text_of, unused_name, with_results
 from fundtrail.llm.shingles import Similarity
-from fundtrail.scaling.bounded import broadcast_if_small, top_per_group
+from fundtrail.scaling.bounded import broadcast_if_small
 from fundtrail.scaling.components import connected_components
 from fundtrail.workspace import materialize
 
+# A block holds about this many documents. A long one counts once for every `SHINGLES_PER_PLACE`.
 BLOCK_SIZE = 512
-# A pass verifies this many partners per document. While a document may have more, a pass with more follows.
-FIRST_PARTNERS = 8
+SHINGLES_PER_PLACE = 1000
+# From this many blocks outside its largest component on, it pays to thin a bucket out by counting shingles.
+CROWDED_BLOCKS = 8
 LINKS_PER_TASK = 400_000
 
 
@@ -63,12 +68,13 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     sketches = materialize(with_results(texts, partial(shingles.sketch, similarity), fields, "text").drop("text"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("n_copies"))
-    copies = linkable.join(originals.where("n_copies > 1"), "digest").where("doc_id != original_id")
-    copies = materialize(copies.select("doc_id", "original_id"))
+    copies = linkable.join(materialize(originals.where("n_copies > 1")), "digest").where("doc_id != original_id")
+    copies = broadcast_if_small(materialize(copies.select("doc_id", "original_id")))
 
-    roots = _components(texts, linkable.join(broadcast_if_small(copies), "doc_id", "anti"), similarity, block_size)
+    roots = _components(texts, linkable.join(copies, "doc_id", "anti"), similarity, block_size)
     nodes = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("original_id", "doc_id"))
-    groups = nodes.join(roots, "node", "left").selectExpr("doc_id", "n_shingles", "nvl(root, node) AS component_id")
+    groups = nodes.join(broadcast_if_small(roots), "node", "left")
+    groups = groups.selectExpr("doc_id", "n_shingles", "coalesce(root, node) AS component_id")
     return groups.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
@@ -77,50 +83,46 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, b
     candidates = materialize(_candidates(sketches, similarity.n_half_keys))
     ids = broadcast_if_small(candidates.select("doc_id"))
     texts = materialize(texts.join(ids, "doc_id", "semi"))
-    right_keys = F.slice("half_keys", similarity.n_half_keys + 1, similarity.n_half_keys).alias("right_keys")
-    sketches = sketches.join(ids, "doc_id", "semi").select("doc_id", "n_shingles", right_keys, "bitmap")
-
     to_centres = candidates.where("doc_id != centre_id").selectExpr("doc_id", "centre_id AS other_id")
     roots = _connect(_verified(to_centres, texts, similarity))
-    limit = FIRST_PARTNERS
-    while True:
-        screened = _open_cells(candidates, sketches, roots, block_size).mapInArrow(
-            partial(shingles.screen_cells, similarity, limit), "doc_id long, other_id long, distance double"
-        )
-        pairs = materialize(top_per_group(screened.distinct(), ["doc_id"], ["distance", "other_id"], limit))
-        most_partners = pairs.agg(F.max("position")).first()[0]
-        if most_partners:
-            roots = _connect(roots.union(_verified(pairs, texts, similarity)))
-        if most_partners != limit:
-            return roots
-        limit *= FIRST_PARTNERS
+
+    members = _open_members(candidates, roots, texts, similarity, block_size)
+    undecided = _cells(members, sketches.join(ids, "doc_id", "semi")).mapInArrow(
+        partial(shingles.screen_cells, similarity), "cell long, doc_id long, component long, asks boolean"
+    )
+    links = undecided.join(texts, "doc_id").groupBy("cell").applyInArrow(
+        lambda cell: shingles.spanning_links(similarity, cell), "doc_id long, other_id long"
+    )
+    return _connect(roots.union(links))
 
 
 def _candidates(sketches: DataFrame, n_half_keys: int) -> DataFrame:
     """The documents that share a table key: the left halves of those keys, and the most central document met."""
-    halves = sketches.select("doc_id", F.posexplode("half_keys").alias("place", "half"))
-    halves = halves.select("doc_id", "half", (F.col("place") < n_half_keys).alias("is_left"))
+    weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE).alias("weight")
+    halves = sketches.select("doc_id", weight, F.posexplode("half_keys").alias("place", "half"))
+    halves = halves.select("doc_id", "weight", "half", (F.col("place") < n_half_keys).alias("is_left"))
     # A half key that no other document has is part of no shared table key, so most documents form none at all.
     shared = halves.groupBy("half").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
     # The text that others were derived from lies in the fullest buckets. A hash breaks ties alike in all of them.
     centrality = F.sum("n_docs") * 2**16 + F.pmod(F.xxhash64("doc_id"), F.lit(2**16))
-    collections = halves.join(shared, "half").groupBy("doc_id").agg(
+    collections = halves.join(materialize(shared), "half").groupBy("doc_id", "weight").agg(
         F.collect_list(F.when(F.col("is_left"), F.col("half"))).alias("lefts"),
         F.collect_list(F.when(~F.col("is_left"), F.col("half"))).alias("rights"),
         centrality.alias("centrality"),
     )
     tables = materialize(collections.where("size(lefts) > 0 AND size(rights) > 0"))
     tables = tables.withColumn("left", F.explode("lefts")).withColumn("right", F.explode("rights"))
+    tables = tables.withColumn("table_key", F.xxhash64("left", "right"))
     centre = F.max_by("doc_id", "centrality").alias("centre_id"), F.max("centrality").alias("highest")
-    buckets = tables.groupBy("left", "right").agg(F.count("*").alias("n_docs"), *centre).where("n_docs > 1")
-    return tables.join(buckets, ["left", "right"]).groupBy("doc_id").agg(
+    buckets = tables.groupBy("table_key").agg(F.count("*").alias("n_docs"), *centre).where("n_docs > 1")
+    return tables.join(materialize(buckets), "table_key").groupBy("doc_id", "weight").agg(
         F.collect_set("left").alias("left_keys"),
         F.max_by("centre_id", "highest").alias("centre_id"),
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
+    both = broadcast_if_small(pairs).join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
     judged = with_results(both, partial(shingles.are_linked, similarity), "linked boolean", "text", "other_text")
     return judged.where("linked").select("doc_id", "other_id")
 
@@ -131,36 +133,68 @@ def _connect(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links.coalesce(max(math.ceil(links.count() / LINKS_PER_TASK), 1))))
 
 
-def _open_cells(candidates: DataFrame, sketches: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
-    """Lists of `members` in which every two candidates of different components with a common left key meet.
+def _open_members(
+    candidates: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """A row for each candidate and left `key` that several components have, with that bucket's `_open_buckets` row.
 
-    All tables with one left key are handled together, so a sketch travels m times and not m * m times. The members
-    are dealt into blocks, and a cell is one block or a pair of blocks. The largest component has blocks of its own,
-    which need not meet each other.
+    All tables with one left key are handled together, so a sketch travels m times and not m * m times.
     """
-    members = candidates.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    members = members.selectExpr("doc_id", "coalesce(root, doc_id) AS component", "explode(left_keys) AS key")
-    size = F.col("count")
-    buckets = members.groupBy("key", "component").count().groupBy("key").agg(
-        F.max(F.struct(size, "component"))["component"].alias("largest"),
+    members = candidates.join(broadcast_if_small(roots).toDF("doc_id", "root"), "doc_id", "left")
+    members = members.selectExpr("doc_id", "weight", "coalesce(root, doc_id) AS component", "explode(left_keys) AS key")
+    buckets = _open_buckets(members, block_size)
+    crowded = buckets.where(F.col("n_open") >= CROWDED_BLOCKS)
+    if crowded.count():
+        crowd = members.join(crowded, "key", "semi")
+        hopeful = _sharing_enough(crowd.drop("key").distinct().join(texts, "doc_id"), similarity)
+        members = members.join(crowded, "key", "anti").unionByName(crowd.join(materialize(hopeful), "doc_id", "semi"))
+        buckets = _open_buckets(members, block_size)
+    return members.join(buckets, "key")
+
+
+def _open_buckets(members: DataFrame, block_size: int) -> DataFrame:
+    """Per `key` with several components: the `largest`, and the blocks that it and that all others fill."""
+    size = F.col("size")
+    buckets = members.groupBy("key", "component").agg(F.sum("weight").alias("size")).groupBy("key").agg(
+        F.max_by("component", size).alias("largest"),
         F.ceil(F.max(size) / block_size).alias("n_settled"),
         F.ceil((F.sum(size) - F.max(size)) / block_size).alias("n_open"),
     )
+    return materialize(buckets.where("n_open > 0"))
+
+
+def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share enough shingles for a link with all those of other components taken together."""
+    listed = with_results(docs, partial(shingles.hash_lists, similarity), "shingles array<long>", "text")
+    held = listed.selectExpr("doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    counts = held.join(materialize(spread.where("is_shared")), "shingle").groupBy("doc_id", "size").count()
+    return counts.where(100 * F.col("count") >= similarity.min_percent * F.col("size")).select("doc_id")
+
+
+def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Lists of `members` in which every two of a bucket meet, unless both are in its largest component.
+
+    The members are dealt into blocks, and a cell is one block or a pair of blocks. The largest component has blocks of
+    its own, which need not meet each other.
+    """
     is_settled, n_open = F.col("component") == F.col("largest"), F.col("n_open")
 
     def dealt(n_blocks: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), n_blocks)
 
-    placed = members.join(buckets.where(n_open > 0), "key").select(
+    placed = members.select(
         "doc_id",
         "component",
         "key",
         F.when(is_settled, n_open + dealt("n_settled")).otherwise(dealt("n_open")).alias("block"),
         F.when(is_settled, n_open).otherwise(n_open + F.col("n_settled")).alias("n_met"),
     )
+    short_keys = F.transform("half_keys", lambda key: F.shiftright(key, 32).cast("int"))
+    sketches = sketches.select("doc_id", "n_shingles", short_keys.alias("half_keys"), "bitmap")
     placed = placed.join(sketches, "doc_id").withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
     # Within one block components face each other; between two, the open block faces the later one.
     side = F.when(F.col("block") == F.col("met"), F.col("component")).otherwise(-F.col("block"))
-    member = F.struct(side.alias("side"), "component", "doc_id", "n_shingles", "right_keys", "bitmap")
-    cells = placed.groupBy("key", F.least("block", "met"), F.greatest("block", "met"))
-    return cells.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members").where("size(members) > 1")
+    member = F.struct(side.alias("side"), "component", "doc_id", "n_shingles", "half_keys", "bitmap")
+    cells = placed.groupBy("key", F.xxhash64("key", F.least("block", "met"), F.greatest("block", "met")).alias("cell"))
+    return cells.agg(F.sort_array(F.collect_list(member)).alias("members")).where("size(members) > 1")

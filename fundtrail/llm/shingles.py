@@ -74,6 +74,12 @@ def sketch(similarity: Similarity, texts: pa.Array) -> tuple:
     return sets.sizes, digests, halves, _parity_bitmaps(sets, hashes)
 
 
+def hash_lists(similarity: Similarity, texts: pa.Array) -> tuple[pa.Array]:
+    """The hashes of each text's distinct shingles."""
+    sets = ShingleSets(texts, similarity.shingle_words)
+    return (arrays.list_column(sets.hashes().view(np.int64), arrays.bounds_of(sets.sizes)),)
+
+
 def _half_keys(sets: ShingleSets, hashes: np.ndarray, count: int) -> np.ndarray:
     """`count` keys per text, each a hash of its own place and a few MinHash values."""
     filled = np.flatnonzero(sets.sizes)
@@ -110,34 +116,51 @@ def are_linked(similarity: Similarity, left: pa.Array, right: pa.Array) -> tuple
     return (similarity.reached(sizes, sizes - 2 * shared),)
 
 
-def screen_cells(similarity: Similarity, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each member of each cell, the `limit` closest members of earlier sides that it may be linked with.
+def screen_cells(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each cell that are in a pair which the sketches cannot rule out. Of each pair, one `asks`.
 
-    A cell's members come sorted by `side`. A pair is passed over only if it is already in one component, shares no
-    table key, or is proved too different by its sizes or bitmaps.
+    A cell's members come sorted by `side`, and each faces those of the earlier sides. A pair is passed over only if it
+    is in one component already, shares no table key, meets under an earlier left key too, or is proved too different.
     """
     for batch in batches:
         members, bounds = batch["members"].flatten(), arrays.list_bounds(batch["members"])
-        sides, components, ids, sizes = (
-            members.field(name).to_numpy() for name in ("side", "component", "doc_id", "n_shingles")
-        )
-        keys = members.field("right_keys").flatten().to_numpy().astype(np.int32).reshape(-1, similarity.n_half_keys)
+        sides, components, sizes = (members.field(name).to_numpy() for name in ("side", "component", "n_shingles"))
+        keys = members.field("half_keys").flatten().to_numpy().reshape(-1, 2, similarity.n_half_keys)
         bitmaps, cells = members.field("bitmap"), arrays.owners_of(bounds)
+        key_places = (keys[:, 0] == (batch["key"].to_numpy() >> 32)[cells, None]).argmax(1)
         opens_side = arrays.run_starts(cells) | arrays.run_starts(sides)
-        n_partners = np.maximum.accumulate(np.where(opens_side, np.arange(len(ids)), 0)) - bounds[cells]
+        n_partners = np.maximum.accumulate(np.where(opens_side, np.arange(len(members)), 0)) - bounds[cells]
         widths = pc.binary_length(bitmaps).to_numpy()
 
-        for some in arrays.bounded_slices(n_partners * (widths + 128), _SCREENED_BYTES):
+        asks, is_asked = np.zeros((2, len(members)), bool)
+        for some in arrays.bounded_slices(n_partners * (widths + keys[0].nbytes), _SCREENED_BYTES):
             own = np.repeat(np.arange(some.start, some.stop), n_partners[some])
             pairs = np.stack([own, arrays.ranges(bounds[cells[some]], n_partners[some])])
             is_apart = components[pairs[0]] != components[pairs[1]]
             pairs = pairs[:, is_apart & similarity.reached(sizes[pairs].sum(0), np.ptp(sizes[pairs], 0))]
-            pairs = pairs[:, (keys[pairs[0]] == keys[pairs[1]]).any(1)]
-            total, differing = sizes[pairs].sum(0), _differing_bits(bitmaps, widths, pairs)
-            is_possible = similarity.reached(total, differing)
-            (own, other), distance = pairs[:, is_possible], (differing / total)[is_possible]
-            closest = np.lexsort((distance, own))[np.arange(len(own)) - own.searchsorted(own) < limit]
-            yield pa.record_batch({"doc_id": ids[own], "other_id": ids[other], "distance": distance}).take(closest)
+            agreeing = keys[pairs[0]] == keys[pairs[1]]
+            pairs = pairs[:, (agreeing[:, 0].argmax(1) == key_places[pairs[0]]) & agreeing[:, 1].any(1)]
+            pairs = pairs[:, similarity.reached(sizes[pairs].sum(0), _differing_bits(bitmaps, widths, pairs))]
+            asks[pairs[0]] = is_asked[pairs[1]] = True
+        columns = {"cell": batch["cell"].take(cells), "doc_id": members.field("doc_id"), "component": components}
+        yield pa.record_batch({**columns, "asks": asks}).filter(asks | is_asked)
+
+
+def spanning_links(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    """Compare the full set of each member that `asks` with all others, and give a link per merger of components."""
+    sets = ShingleSets(cell["text"].combine_chunks(), similarity.shingle_words)
+    bounds, components, links = arrays.bounds_of(sets.sizes), cell["component"].to_numpy().copy(), []
+    for own in np.flatnonzero(cell["asks"].to_numpy()):
+        if np.all(components == components[own]):
+            break
+        is_held = np.zeros(len(sets.numbers), bool)
+        is_held[sets.numbers[bounds[own] : bounds[own + 1]]] = True
+        sizes = sets.sizes + sets.sizes[own]
+        is_linked = similarity.reached(sizes, sizes - 2 * arrays.row_sums(is_held[sets.numbers], bounds))
+        reached = np.setdiff1d(components[is_linked], components[own])
+        links += [(components[own], other) for other in reached]
+        components[np.isin(components, reached)] = components[own]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
 
 
 def _differing_bits(bitmaps: pa.Array, widths: np.ndarray, pairs: np.ndarray) -> np.ndarray:

@@ -62,13 +62,26 @@ def brute_force(docs: list[tuple], size: int, percent: int) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), min(group), doc_id == min(group)) for doc_id, group in groups.items()]
 
 
-@pytest.mark.parametrize(("size", "percent", "block_size", "partners"), [(3, 85, 512, 8), (5, 80, 7, 2)])
-def test_odd_rows_match_brute_force(spark, monkeypatch, size, percent, block_size, partners):
-    monkeypatch.setattr(near_duplicates, "FIRST_PARTNERS", partners)
+@pytest.mark.parametrize(("size", "percent", "block_size"), [(3, 85, 512), (5, 80, 4)])
+def test_odd_rows_match_brute_force(spark, size, percent, block_size):
     groups = near_duplicate_groups(frame(spark, odd_corpus()), Similarity(size, percent), block_size)
     assert_same_rows(groups, brute_force(odd_corpus(), size, percent))
 
 
+def test_a_bucket_crowded_by_a_common_passage_is_thinned_out_without_losing_a_link(spark, monkeypatch):
+    docs = [(number, f"{prose(1, 100)} {prose(number // 2 if number < 8 else number, 30)}") for number in range(4, 400)]
+    docs = [(doc_id, f"{text} end{doc_id}") for doc_id, text in docs]
+    cells, sizes = near_duplicates._cells, []
+
+    def measured_cells(members, sketches):
+        sizes.append(members.groupBy().max("n_open").first()[0] or 0)
+        return cells(members, sketches)
+
+    monkeypatch.setattr(near_duplicates, "_cells", measured_cells)
+    assert_same_rows(near_duplicate_groups(frame(spark, docs), block_size=2), brute_force(docs, 5, 80))
+    assert max(sizes) < near_duplicates.CROWDED_BLOCKS
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked():
     words = [f"w{number}" for number in range(22)]
     whole, at_85, below = (" ".join(words[:end]) for end in (22, 19, 18))
