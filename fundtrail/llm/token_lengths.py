@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.llm.bpe import Vocabulary, count_tokens
+from fundtrail.scaling.bounded import broadcast_if_small
 from fundtrail.workspace import materialize
 
-# Sums run within bands of this many lengths. No text has 2**31 tokens, so there are 2**19 bands at most.
-BAND_WIDTH = 4096
+# Sums run within bands of this many lengths, and then over the bands: under a million even for 10**13 tokens.
+BAND_WIDTH = 64
 
 
 def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -46,7 +47,7 @@ def suffix_sums(histogram: DataFrame, band_width: int = BAND_WIDTH) -> DataFrame
         *(F.sum(name).over(every).alias(f"total_{name}") for name in ("docs", "tokens")),
     )
     in_band = Window.partitionBy("band").orderBy(F.desc("n_tokens"))
-    sums = lengths.join(F.broadcast(carries), "band").select(
+    sums = lengths.join(broadcast_if_small(carries), "band").select(
         "n_tokens",
         "n_docs",
         (F.col("higher_docs") + F.sum("n_docs").over(in_band)).alias("docs_at_least"),
