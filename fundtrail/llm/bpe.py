@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding, in merge rounds over the symbols of many words at once."""
 
 import json
-from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -71,7 +70,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, the encoding of the whole `text`, and `n_tokens`. No token is added and nothing is shuffled.
 
     A null or empty text has no tokens. Each row is encoded on its own, whatever its length, its other columns or its
-    copies, and no rows give no rows.
+    copies, and no rows give no rows. Input columns named like a result are replaced.
     """
     shared = _shared(docs, vocabulary)
 

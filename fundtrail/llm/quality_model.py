@@ -112,7 +112,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """Add `quality`, the scorer's probability that the whole text is good, and `kept`, whether it reaches `threshold`.
 
     A null text is scored as the empty one, and a text without words scores 0. Each row is judged by its text alone,
-    so repeated rows and null ids get their own results, and no rows give no rows.
+    so repeated rows and null ids get their own results, and no rows give no rows. Input columns named like a result
+    are replaced.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 

@@ -50,7 +50,8 @@ def apply_rules(
     rules is named, never `kept`. The `Measures` named in `report` become columns, for rejected documents too.
 
     A null or empty text has no words and is too short; a long one is measured whole. Each row is judged by its text
-    alone, so repeated rows and null ids get their own results, and no rows give no rows.
+    alone, so repeated rows and null ids get their own results, and no rows give no rows. Input columns named like a
+    result are replaced.
     """
     order = [step.rule for step in plan_cascade(docs, rules, report, sample_docs)]
     fields = ", ".join([*(f"{name} long" for name in report), "kept boolean", "rejected_by string"])

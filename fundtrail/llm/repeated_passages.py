@@ -54,7 +54,7 @@ def remove_repeated_passages(
     A null or empty text has no words, a text shorter than a window stays, and a long one is searched whole. Rows that
     share an id are one document, the one with the greatest text. A row without an id has no place in the order, so
     it neither loses words nor removes any. No rows give no rows. `docs` is read more than once, so it should be a
-    stored table.
+    stored table. Input columns named like a result are replaced.
     """
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).dropna()

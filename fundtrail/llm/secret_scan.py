@@ -50,7 +50,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     the trigrams that the rules ask for is built.
 
     A null or empty text has no secrets, and a long one is searched whole. Repeated rows and null ids get their own
-    results, and no rows give no rows.
+    results, and no rows give no rows. Input columns named like a result are replaced.
     """
     queries = {rule.pattern: trigrams.query_for(rule.pattern) for rule in rules}
     queries = {pattern: query for pattern, query in queries.items() if query != trigrams.EVERYTHING}

@@ -77,7 +77,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     """Add `score`, the calibrated probability that the text is toxic, and `is_toxic`, whether it reaches `threshold`.
 
     Every window of the text counts, and nothing but the text does. A null or empty text, or any without words, scores
-    0. Repeated rows and null ids get their own results, and no rows give no rows.
+    0. Repeated rows and null ids get their own results, and no rows give no rows. Input columns named like a result
+    are replaced.
     """
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

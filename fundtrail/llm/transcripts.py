@@ -69,7 +69,7 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
 
     A null or blank transcript has no turns and an empty chat, and a long one is parsed whole. Between equally likely
     readings the role listed first wins. Each row is parsed on its own, so repeated rows get their own results, and no
-    rows give no rows.
+    rows give no rows. Input columns named like a result are replaced.
     """
     fields = "turns array<struct<role: string, text: string>>"
     parsed = with_results(transcripts, lambda texts: [_parse(model, texts)], fields, text_of())
