@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
 from fundtrail.scaling.bounded import broadcast_if_small, collect_bounded
-from fundtrail.scaling.parallel import across_all_cores
 from fundtrail.scaling.slices import Order, number_rows
 from fundtrail.schema import AWARDS
 from fundtrail.sources import year_files

@@ -1,7 +1,6 @@
 import math
 from collections import defaultdict
 from datetime import UTC, datetime
-from itertools import product
 
 import numpy as np
 import pytest

@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter on a large cluster, in every step that a query writes or returns."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.jobs.report import write_report
 from fundtrail.plans import extracts, forecasts, streams
@@ -37,23 +40,34 @@ def explained(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-@pytest.fixture
-def plan_of(spark, data_root, monkeypatch):
-    frame_type, plans = type(spark.range(0)), []
+def plans_of(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, str]:
+    """Run the queries, a few at a time, and give for each the plans of all that it writes and of its result."""
+    context, frame_type, plans = spark.sparkContext, type(spark.range(0)), defaultdict(list)
     writer_of = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(explained(rows)) or writer_of(rows)))
 
-    def explain(name: str, folder: str = f"{data_root}/sf0.001") -> str:
-        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            plans.append(explained(all_queries()[name](spark, folder)))
-        return "\n".join(plans)
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans[context.getLocalProperty("query")].append(explained(rows))
+        return rows
 
-    return explain
+    def run(name: str) -> None:
+        context.setLocalProperty("query", name)
+        recorded(all_queries()[name](spark, folder))
+
+    no_broadcasts = temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frame_type, "write", property(lambda rows: writer_of(recorded(rows))))
+        list(pool.map(run, names))
+    return {name: "\n".join(steps) for name, steps in plans.items()}
+
+
+@pytest.fixture(scope="module")
+def plans(spark, data_root) -> dict[str, str]:
+    return plans_of(spark, f"{data_root}/sf0.001", BATCH_QUERIES)
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_plan_stays_in_the_jvm_joins_on_keys_prunes_columns_and_sorts_no_file(plan_of, name):
-    plan = plan_of(name)
+def test_plan_stays_in_the_jvm_joins_on_keys_prunes_columns_and_sorts_no_file(plans, name):
+    plan = plans[name]
     assert not re.search("EvalPython|MapInPandas|CartesianProduct|NestedLoop", plan)
     assert ("MapInArrow" in plan) == (name in NEED_PYTHON)
     assert bool(re.search("ReadSchema: .*award_description", plan)) == (name in NEED_DESCRIPTIONS)
@@ -61,19 +75,20 @@ def test_plan_stays_in_the_jvm_joins_on_keys_prunes_columns_and_sorts_no_file(pl
 
 
 @pytest.mark.parametrize("name", ["cohort_outlays", "money_expiration", "outlay_rule_comparison"])
-def test_cohort_reports_are_two_hash_aggregations_over_one_scan(plan_of, name):
-    operators = re.findall(r"^\(\d+\) (\w+)", plan_of(name), re.MULTILINE)
+def test_cohort_reports_are_two_hash_aggregations_over_one_scan(plans, name):
+    operators = re.findall(r"^\(\d+\) (\w+)", plans[name], re.MULTILINE)
     assert (operators.count("Scan"), operators.count("Exchange")) == (1, 2)
     assert not {"Sort", "SortAggregate", "Window"} & set(operators)
 
 
-def test_what_all_requests_restrict_reaches_the_scan(plan_of, tmp_path):
+def test_what_all_requests_restrict_reaches_the_scan(spark, tmp_path):
     requests = [
         request(1, 2023, program_numbers=["10.868"], agencies=["Energy"]),
         request(2, 2023, program_numbers=["10.870", None], end_date=date(2023, 12, 31)),
         request(3, 2021, "awards"),
     ]
-    plan = plan_of("select_requested_transactions", write_tables(tmp_path, download_requests=requests))
+    folder = write_tables(tmp_path, download_requests=requests)
+    (plan,) = plans_of(spark, folder, ["select_requested_transactions"]).values()
     pushed = re.search(r"PushedFilters: .*action_date.*", plan)[0]
     assert "GreaterThanOrEqual(action_date,2022-10-01), LessThanOrEqual(action_date,2023-12-31)" in pushed
     assert "In(cfda_number" in pushed and "awarding_agency_name" not in pushed
