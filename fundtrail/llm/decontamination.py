@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import ahocorasick
@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.llm.frames import attach, chunked_udf, text_of, unpack, unused_name
+from fundtrail.llm.frames import attach, text_of, unused_name, with_results
 from fundtrail.llm.words import CHARACTER_START, Words, byte_class, in_class
 from fundtrail.workspace import materialize
 
@@ -53,8 +53,7 @@ def find_contamination(
     texts = F.explode(F.array(*map(text_of, item_columns)))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), texts.alias("text"))
     first, *further = _shares(items, window, max_pattern_bytes)
-    found = unused_name(docs, "found")
-    rows = unpack(docs.withColumn(found, _scanner(first, window)(text_of())), found)
+    rows = _scanned(docs, first, window)
     if further:
         rows = _with_further_hits(rows, [_hits_by_text(docs, share, window) for share in further])
     hit_words = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)
@@ -91,8 +90,7 @@ def _in_overlapping_parts(items: DataFrame, window: int, windows_per_part: int =
             parts.append([encoded[spaces[i] : spaces[min(i + windows_per_part + window - 1, n_words)]] for i in firsts])
         return (parts,)
 
-    cut_items = items.select("item_id", chunked_udf(cut, "parts array<string>")("text").alias("cut"))
-    return cut_items.select("item_id", F.explode("cut.parts").alias("text"))
+    return with_results(items, cut, "parts array<string>", "text").select("item_id", F.explode("parts").alias("text"))
 
 
 def _normalised(words: Words) -> Iterator[tuple[str, np.ndarray]]:
@@ -103,8 +101,8 @@ def _normalised(words: Words) -> Iterator[tuple[str, np.ndarray]]:
         yield joined[bounds[first] : bounds[end] + 1], bounds[first : end + 1] - bounds[first]
 
 
-def _scanner(items: DataFrame, window: int) -> Callable[[Column], Column]:
-    """A UDF that scans texts with the broadcast automaton of these items."""
+def _scanned(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add what the broadcast automaton of these items finds."""
     item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
     sources = defaultdict(set)
     for item_id, (line, spaces) in zip(item_ids.to_pylist(), _normalised(Words(pc.ascii_lower(texts), WORD_BYTES))):
@@ -115,7 +113,7 @@ def _scanner(items: DataFrame, window: int) -> Callable[[Column], Column]:
     for (pattern, size), ids in sources.items():
         automaton.add_word(pattern, (size, tuple(ids - {None})))
     automaton.make_automaton()
-    return chunked_udf(partial(_scan, items.sparkSession.sparkContext.broadcast(automaton)), _FOUND)
+    return with_results(docs, partial(_scan, docs.sparkSession.sparkContext.broadcast(automaton)), _FOUND, text_of())
 
 
 def _scan(shared: Broadcast, texts: pa.Array) -> tuple[np.ndarray, list, list]:
@@ -146,8 +144,8 @@ def _in_original(words: Words, text: int, runs: list[tuple[int, int]]) -> list[t
 
 
 def _hits_by_text(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    found = docs.select(F.sha2(text_of(), 256).alias("digest"), _scanner(items, window)(text_of()).alias("found"))
-    return materialize(found.select("digest", "found.item_ids", "found.hit_spans").where("size(hit_spans) > 0"))
+    found = _scanned(docs, items, window).where("size(hit_spans) > 0")
+    return materialize(found.select(F.sha2(text_of(), 256).alias("digest"), "item_ids", "hit_spans"))
 
 
 def _with_further_hits(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from fundtrail.workspace import materialize
 
 # Tasks work on this much text at a time, or on one longer document. Their arrays take some fifty times as much.
 CHUNK_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -35,11 +36,6 @@ def with_whole_row(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
-def unpack(rows: DataFrame, struct: str) -> DataFrame:
-    """Replace a struct column by its fields, which take the place of columns with the same names."""
-    return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)
-
-
 def _row_bytes(column: pa.Array) -> pa.Array:
     if pa.types.is_list(column.type):
         return pc.multiply(pc.list_value_length(column).cast(pa.int64()), 4)
@@ -47,34 +43,37 @@ def _row_bytes(column: pa.Array) -> pa.Array:
 
 
 def in_chunks(batches: Iterable[Sequence[pa.Array]], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
-    """Cut batches of columns, which Spark sizes by rows, into chunks of a bounded number of bytes."""
+    """Cut a task's batches of columns into chunks of a bounded number of bytes."""
     for columns in batches:
         sizes = sum(_row_bytes(column).fill_null(0).cast(pa.int64()).to_numpy() for column in columns)
         for rows in arrays.bounded_slices(sizes, chunk_bytes):
             yield [column[rows] for column in columns]
+    # A Python worker outlives its task, and would sit idle on the memory of its largest chunk.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
-def chunked_udf(compute: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
-    """An Arrow UDF that gives a struct of `fields`; `compute` maps a chunk of its arguments to one array per field."""
-    schema = StructType.fromDDL(fields)
+def with_results(rows: DataFrame, compute: Callable[..., Sequence], fields: str, *arguments: Column | str) -> DataFrame:
+    """Add the columns `fields`. In an Arrow UDF, `compute` maps a chunk of the arguments to one array per field.
+
+    Spark's default batches hold tens of megabytes of documents, several times over in the JVM and in Python. So unless
+    the session has chosen their size, it is set to a chunk's.
+    """
+    conf, schema = rows.sparkSession.conf, StructType.fromDDL(fields)
+    conf.set(_BATCH_BYTES_SETTING, conf.get(_BATCH_BYTES_SETTING, str(CHUNK_BYTES * 7 // 8)))
     struct = to_arrow_type(schema)
 
     def typed(values: Sequence, field: pa.Field) -> pa.Array:
         return values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
 
-    def compute_in_chunks(*columns: pa.Array) -> pa.Array:
-        results = (compute(*chunk) for chunk in in_chunks([columns]))
-        parts = [pa.StructArray.from_arrays(list(map(typed, found, struct)), fields=list(struct)) for found in results]
-        return pa.concat_arrays(parts or [pa.array([], struct)])
-
-    # Otherwise Spark would run the function twice when a filter and the output both use its result.
-    return F.arrow_udf(compute_in_chunks, schema).asNondeterministic()
+    def compute_in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for chunk in in_chunks(batch if isinstance(batch, tuple) else [batch] for batch in batches):
+            yield pa.StructArray.from_arrays(list(map(typed, compute(*chunk), struct)), fields=list(struct))
 
-
-def with_results(rows: DataFrame, compute: Callable[..., Sequence], fields: str, *arguments: Column | str) -> DataFrame:
-    """Add the columns `fields`, computed by a `chunked_udf`. Only the arguments travel to Python."""
-    result = unused_name(rows, "result")
-    return unpack(rows.withColumn(result, chunked_udf(compute, fields)(*arguments)), result)
+    # As a deterministic function it would run twice when a filter and the output both use its result.
+    function, result = F.arrow_udf(compute_in_chunks, schema).asNondeterministic(), unused_name(rows, "result")
+    rows = rows.withColumn(result, function(*arguments))
+    return rows.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
 def attach(rows: DataFrame, key: Column, facts: DataFrame, name: str, size: int | None = None) -> DataFrame:
