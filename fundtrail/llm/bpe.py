@@ -104,6 +104,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    shared = _shared(docs, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array, list[str]]:
+        own = Vocabulary(*shared.value)
+        ids = encode_texts(own, texts)
+        return ids, ids.value_lengths(), decode_ids(own, ids)
+
+    return with_results(docs, there_and_back, "token_ids array<int>, n_tokens long, decoded_text string", text_of())
+
+
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """What a task of `encode` does with one chunk of texts."""
     encodings, pieces, bounds = _encode_pieces(vocabulary, texts)

@@ -59,8 +59,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text that they decode to."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(_documents(spark, folder), vocabulary), vocabulary)
+    decoded = bpe.round_trip(_documents(spark, folder), standard_vocabulary(tokenizer_dir))
     digests = decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded_text", 256).alias("decoded_sha256"))
     digests = with_results(digests, _digest_ids, "ids_sha256 string", F.col("token_ids"))
     return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
