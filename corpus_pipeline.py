@@ -54,8 +54,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty and has no tokens.
     """
-    vocabulary = standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select("doc_id", "text"), standard_vocabulary())
     return decoded.select("doc_id", "n_tokens", "token_ids", (F.col("decoded_text") == text_of()).alias("round_trips"))
 
 
