@@ -1,4 +1,4 @@
-"""Small cases whose answers were worked out by hand, through the named queries."""
+"""Small made-up cases whose answers were worked out by hand, through the named queries."""
 
 from datetime import date
 from decimal import Decimal
