@@ -113,4 +113,6 @@ def bounded_sample(docs: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
             drawn.append(lot)
             room -= size
     chosen = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(drawn, pa.int64())}))
-    return texts.join(F.broadcast(chosen), "lot", "left_semi").select("text").distinct()
+    sample = texts.join(F.broadcast(chosen), "lot", "left_semi").select("text").distinct()
+    # Its size does not grow with the corpus, so neither does its number of tasks.
+    return sample.coalesce(max_bytes // 2**20 + 1)
