@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -178,7 +179,7 @@ def _ranks(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.nd
 
 
 def _merge_rounds(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
-    """The ids of each word. Every round merges the lowest-ranked pair of every unfinished word.
+    """The ids of each word. Every round merges the lowest-ranked pair of every unfinished word, and more in long ones.
 
     `symbols` holds the unfinished words one after the other, `ranks` the rank of each symbol with its successor, and
     `origins` the byte at which each symbol starts. Finished words leave these arrays for `result`.
@@ -189,17 +190,22 @@ def _merge_rounds(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     result = np.full(len(data), -1, np.int32)
     symbols, origins = vocabulary.byte_ids[data], np.arange(len(data))
     ranks, is_new = np.full(len(data), NO_MERGE, np.int32), np.ones(len(data), bool)
+    longest_token = pc.max(pc.binary_length(vocabulary.tokens)).as_py()
     while len(symbols):
         is_first = opens_word[origins]
         changed = np.flatnonzero((is_new[:-1] | is_new[1:]) & ~is_first[1:])
         ranks[changed] = _ranks(vocabulary, symbols[changed], symbols[changed + 1])
         firsts = np.flatnonzero(is_first)
-        lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(symbols)))
+        lengths = np.diff(firsts, append=len(symbols))
+        lowest = np.repeat(np.minimum.reduceat(ranks, firsts), lengths)
         stays = lowest != NO_MERGE
         finished = np.flatnonzero(~stays)
         result[origins[finished]] = symbols[finished]
 
-        merging = _leftmost_disjoint(np.flatnonzero(stays & (ranks == lowest)))
+        is_due = stays & (ranks == lowest)
+        if lengths.max() > 3 * longest_token:
+            is_due |= _out_of_reach(ranks, longest_token)
+        merging = _leftmost_disjoint(np.flatnonzero(is_due))
         symbols[merging] = vocabulary.merged_ids[ranks[merging]]
         ranks[merging] = NO_MERGE
         is_new = np.zeros(len(symbols), bool)
@@ -211,6 +217,18 @@ def _merge_rounds(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     return arrays.list_column(result[filled], filled.searchsorted(bounds))
 
 
+def _out_of_reach(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """The pairs that need not wait their turn, because no better merge can take one of their symbols.
+
+    A token that did would have to grow from a better pair within `reach`, the length of the longest token. Equal pairs
+    that overlap, as in `aaa`, do wait: which of them merge depends on where their run will start.
+    """
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, constant_values=NO_MERGE)
+    best_nearby = np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), reach)[: len(ranks)]
+    differs = np.append(arrays.run_starts(ranks), True)
+    return (ranks == best_nearby) & (ranks != NO_MERGE) & differs[:-1] & differs[1:]
+
+
 def _leftmost_disjoint(pairs: np.ndarray) -> np.ndarray:
     """Of pairs at neighbouring positions, as in `aaaa`, the first, third and so on."""
     places = np.arange(len(pairs))

@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 import struct
 import sys
 from pathlib import Path
@@ -35,6 +37,16 @@ def test_characters_of_all_unicode_blocks_are_classed_as_the_library_does(vocabu
     assert bpe.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library_ids(library_tokenizer, texts)
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [string.ascii_letters, "aab", "0001", ["-" * 31, "-", "=" * 9, "_"], ["ÃÂ" * 15, "Ã", "Â"], prose(3, 200).split()],
+    ids=["letters", "overlapping pairs", "digits", "rulers", "longest tokens", "words"],
+)
+def test_long_unbroken_words_encode_as_the_library_does(vocabulary, library_tokenizer, parts):
+    texts = ["".join(random.Random(size).choices(parts, k=size)) for size in (3, 100, 385, 1000, 10_000)]
+    assert bpe.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library_ids(library_tokenizer, texts)
+
+
 def test_odd_rows_round_trip(spark, vocabulary, library_tokenizer):
     texts = [*ODD_TEXTS, prose(1, 400_000), prose(2, 3000).replace(" ", ""), "a<|endoftext|> b", "one"]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]), "token_ids", "decoded_text")
