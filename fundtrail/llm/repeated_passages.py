@@ -1,9 +1,9 @@
 """Removing passages that already occur earlier in the corpus, by super-k-mer partitioning.
 
 A window's minimiser is the lowest hash among the short word groups in it, so equal windows have equal minimisers and
-neighbouring windows mostly do. A run of windows that share one, a super-k-mer, travels as a single string to the
-minimiser's bucket. That moves each word about three times instead of once per window, and all copies of a window meet
-in one bucket, where they are sorted and compared word by word.
+neighbouring windows mostly do. A run of windows that share one, a super-k-mer, travels as one packed string to the
+minimiser's bucket. That moves each word's code about three times instead of once per window, and all copies of a window
+meet in one bucket, where they are sorted and compared word by word.
 """
 
 import math
@@ -14,33 +14,40 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.llm import arrays
+from fundtrail.llm import arrays, word_codes
 from fundtrail.llm.frames import attach, in_chunks, one_row_per_id, text_of, unused_name, with_results
 from fundtrail.llm.words import Words, rolling_hashes, word_sequences
 from fundtrail.workspace import materialize
 
 MINIMISER_WORDS = 4
-BUCKET_BYTES = 6 * 2**20
-# A probe of some documents chooses the number of buckets and the minimisers to spread. It cannot change a result.
+BUCKET_BYTES = 2 * 2**20
+# A probe of some documents chooses the codes, the buckets and the minimisers to spread. It cannot change a result.
 PROBE_SHARE = 0.02
 MIN_PROBED_RUNS = 4
 MAX_HOT_MINIMISERS = 500_000
 
-_PLACE = np.dtype([("doc_id", "<i8"), ("first", "<i4"), ("n_windows", "<i4")])
+_PLACE = np.dtype([("doc_id", "<i8"), ("first", "<i4"), ("n_windows", "<i4"), ("n_bytes", "<i4")])
 
 
 class Runs(NamedTuple):
-    """Runs of consecutive windows: where each lies, and its words. A run without words is known to be a repeat."""
+    """Runs of consecutive windows: where each lies, and its packed words. One without words is a known repeat."""
 
     places: np.ndarray
     strings: pa.Array
 
 
+class Routing(NamedTuple):
+    """What all tasks must agree on. The minimisers that would each fill half a bucket or more are `hot`."""
+
+    n_buckets: int
+    hot: Broadcast
+    codebook: Broadcast
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES, probe_share: float = PROBE_SHARE
 ) -> DataFrame:
@@ -58,8 +65,8 @@ def remove_repeated_passages(
     """
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).dropna()
-    n_buckets, hot = _plan_buckets(texts, window, bucket_bytes, probe_share)
-    parcels = texts.mapInArrow(partial(_send, window, n_buckets, hot), "bucket long, parcel binary")
+    routing = _plan_routing(texts, window, bucket_bytes, probe_share)
+    parcels = texts.mapInArrow(partial(_send, window, routing), "bucket long, places binary, strings binary")
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _repeats_in_bucket(window, bucket_bytes, batches)
@@ -77,17 +84,17 @@ def remove_repeated_passages(
     return with_results(rows, partial(_cut_out, window), fields, *arguments).drop(name)
 
 
-def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int, probe_share: float) -> tuple[int, Broadcast]:
-    """How many buckets to use, and the minimisers that would each fill half a bucket or more."""
-    spark = texts.sparkSession
+def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int, probe_share: float) -> Routing:
+    spark, sample = texts.sparkSession, materialize(texts.sample(probe_share, seed=0))
+    codebook = spark.sparkContext.broadcast(word_codes.fit_codebook(sample))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, chunk in in_chunks(batch.columns for batch in batches):
-            runs, minimisers = _super_kmers(doc_ids, chunk, window, np.zeros(0, np.uint64))
+            runs, minimisers = _super_kmers(doc_ids, chunk, window, np.zeros(0, np.uint64), codebook.value)
             sizes = pc.binary_length(_without_copies(runs).strings)
             yield pa.record_batch({"minimiser": minimisers.view(np.int64), "size": sizes}).filter(pc.greater(sizes, 0))
 
-    probed = texts.sample(probe_share, seed=0).mapInArrow(probe, "minimiser long, size long")
+    probed = sample.mapInArrow(probe, "minimiser long, size long")
     loads = materialize(probed.groupBy("minimiser").agg(F.sum("size").alias("size"), F.count("*").alias("n_runs")))
     total = loads.agg(F.sum("size")).first()[0] or 0
     # Several buckets per task even out the hash partitioning.
@@ -95,10 +102,12 @@ def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int, probe_share:
     n_buckets = max(least, math.ceil(total / probe_share / bucket_bytes))
     heavy = loads.where((F.col("size") > total / n_buckets / 2) & (F.col("n_runs") >= MIN_PROBED_RUNS))
     hot = heavy.orderBy(F.desc("size")).limit(MAX_HOT_MINIMISERS).toArrow()["minimiser"].to_numpy()
-    return n_buckets, spark.sparkContext.broadcast(hot.view(np.uint64))
+    return Routing(n_buckets, spark.sparkContext.broadcast(hot.view(np.uint64)), codebook)
 
 
-def _super_kmers(doc_ids: pa.Array, texts: pa.Array, window: int, hot: np.ndarray) -> tuple[Runs, np.ndarray]:
+def _super_kmers(
+    doc_ids: pa.Array, texts: pa.Array, window: int, hot: np.ndarray, codebook: pa.Array
+) -> tuple[Runs, np.ndarray]:
     """The runs of windows with one route, and those routes.
 
     A window's route is its minimiser, or else, where that is `hot`, the hash of all its words.
@@ -114,10 +123,11 @@ def _super_kmers(doc_ids: pa.Array, texts: pa.Array, window: int, hot: np.ndarra
     opening = np.flatnonzero(arrays.run_starts(routes) | arrays.run_starts(words.owners[starts]))
     firsts, n_windows = starts[opening], np.diff(opening, append=len(starts))
     owners = words.owners[firsts]
-    places = np.rec.fromarrays([doc_ids.to_numpy()[owners], firsts - words.bounds[owners], n_windows], dtype=_PLACE)
-    spaced, bounds = words.spaced()
-    strings = arrays.byte_slices(spaced, bounds[firsts], bounds[firsts + n_windows + window - 1] - 1)
-    return Runs(places, strings), routes[opening]
+    data, bounds = word_codes.packed(words, codebook)
+    first_bytes, end_bytes = bounds[firsts], bounds[firsts + n_windows + window - 1]
+    fields = doc_ids.to_numpy()[owners], firsts - words.bounds[owners], n_windows, end_bytes - first_bytes
+    runs = Runs(np.rec.fromarrays(fields, dtype=_PLACE), arrays.byte_slices(data, first_bytes, end_bytes))
+    return runs, routes[opening]
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -142,55 +152,50 @@ def _later_copies(values: pa.Array, doc_ids: np.ndarray, positions: np.ndarray)
 def _without_copies(runs: Runs) -> Runs:
     """Drop the words of every run that equals an earlier one: all its windows are repeats."""
     is_copy = _later_copies(runs.strings, runs.places["doc_id"], runs.places["first"])
-    return Runs(runs.places, pc.if_else(is_copy, pa.scalar(b"", runs.strings.type), runs.strings))
+    places = np.array(runs.places)
+    places["n_bytes"][is_copy] = 0
+    return Runs(places, pc.if_else(is_copy, pa.scalar(b"", runs.strings.type), runs.strings))
+
 
+def _send(window: int, routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One parcel of runs for each chunk of documents and bucket.
 
-def _send(window: int, n_buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One compressed parcel for each chunk of documents and bucket."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    A large corpus has more buckets than a chunk has runs, so nothing may be done per parcel, here or on arrival.
+    """
     for doc_ids, texts in in_chunks(batch.columns for batch in batches):
-        runs, routes = _super_kmers(doc_ids, texts, window, hot.value)
+        runs, routes = _super_kmers(doc_ids, texts, window, routing.hot.value, routing.codebook.value)
         places, strings = _without_copies(runs)
         # Known repeats need not meet anything, so they are spread by document.
-        routes = np.where(pc.binary_length(strings).to_numpy() > 0, routes, places["doc_id"].astype(np.uint64))
-        buckets = (arrays.scramble(routes) % np.uint64(n_buckets)).astype(np.int64)
+        routes = np.where(places["n_bytes"] > 0, routes, places["doc_id"].astype(np.uint64))
+        buckets = (arrays.scramble(routes) % np.uint64(routing.n_buckets)).astype(np.int64)
         order = np.argsort(buckets, kind="stable")
-        buckets, places = buckets[order], np.asarray(places)[order]
         data, bounds = arrays.flat_bytes(strings.take(order))
-        sizes = np.diff(bounds).astype("<i4")
-        firsts = np.flatnonzero(arrays.run_starts(buckets)).tolist()
-        parcels = [
-            compressor.compress(_packed(places[first:end], sizes[first:end], data[bounds[first] : bounds[end]]))
-            for first, end in zip(firsts, [*firsts[1:], len(buckets)])
-        ]
-        yield pa.record_batch({"bucket": buckets[firsts], "parcel": pa.array(parcels, pa.binary())})
-
+        cuts = np.append(np.flatnonzero(arrays.run_starts(buckets[order])), len(order))
+        yield pa.record_batch(
+            {
+                "bucket": buckets[order[cuts[:-1]]],
+                "places": arrays.binary_column(places[order].view(np.uint8), cuts * _PLACE.itemsize),
+                "strings": arrays.binary_column(data, bounds[cuts]),
+            }
+        )
 
-def _packed(places: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> bytes:
-    return b"".join([len(places).to_bytes(4, "little"), places.tobytes(), sizes.tobytes(), data.tobytes()])
 
-
-def _unpacked(parcel: bytes) -> Runs:
-    count = int.from_bytes(parcel[:4], "little")
-    places = np.frombuffer(parcel, _PLACE, count, 4)
-    sizes = np.frombuffer(parcel, "<i4", count, 4 + places.nbytes)
-    data = np.frombuffer(parcel, np.uint8)[4 + places.nbytes + sizes.nbytes :]
-    return Runs(places, arrays.binary_column(data, arrays.bounds_of(sizes)))
+def _received(places: pa.Array, strings: pa.Array) -> Runs:
+    """The runs of many parcels."""
+    places = arrays.flat_bytes(places)[0].view(_PLACE)
+    return Runs(places, arrays.binary_column(arrays.flat_bytes(strings)[0], arrays.bounds_of(places["n_bytes"])))
 
 
 def _repeats_in_bucket(window: int, bucket_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of repeated windows. Whole copies are settled as parcels arrive, so memory holds only distinct runs."""
-    decompressor = zstandard.ZstdDecompressor()
     held, room = [], 2 * bucket_bytes
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            content = decompressor.decompress(parcel.as_py())
-            held.append(_unpacked(content))
-            room -= len(content)
-            if room < 0:
-                copies, distinct = _settle_copies(held)
-                yield copies
-                held, room = [distinct], max(bucket_bytes, distinct.strings.nbytes)
+    for places, strings in in_chunks(((batch["places"], batch["strings"]) for batch in batches), bucket_bytes):
+        held.append(_received(places, strings))
+        room -= places.nbytes + strings.nbytes
+        if room < 0:
+            copies, distinct = _settle_copies(held)
+            yield copies
+            held, room = [distinct], max(bucket_bytes, distinct.strings.nbytes)
     copies, distinct = _settle_copies(held)
     yield copies
     yield _repeated_windows(distinct, window)
@@ -199,7 +204,7 @@ def _repeats_in_bucket(window: int, bucket_bytes: int, batches: Iterator[pa.Reco
 def _settle_copies(parts: list[Runs]) -> tuple[pa.RecordBatch, Runs]:
     runs = Runs(np.concatenate([part.places for part in parts]), pa.concat_arrays([part.strings for part in parts]))
     places, strings = _without_copies(runs)
-    is_open = pc.binary_length(strings).to_numpy() > 0
+    is_open = places["n_bytes"] > 0
     copies = places[~is_open]
     settled = _as_batch(copies["doc_id"], copies["first"], copies["n_windows"])
     return settled, Runs(places[is_open], strings.filter(is_open))
@@ -207,16 +212,16 @@ def _settle_copies(parts: list[Runs]) -> tuple[pa.RecordBatch, Runs]:
 
 def _repeated_windows(runs: Runs, window: int) -> pa.RecordBatch:
     """Sort the windows by a hash to set the lone ones aside, and then the others by their very words."""
-    words = Words(runs.strings)
-    starts = words.window_starts(window)
-    hashes = rolling_hashes(arrays.scramble(words.ids.astype(np.uint64)), window)[starts]
+    ids, bounds = word_codes.numbered_words(runs.strings)
+    starts = arrays.ranges(bounds[:-1], runs.places["n_windows"])
+    hashes = rolling_hashes(arrays.scramble(ids.astype(np.uint64)), window)[starts]
     order = np.argsort(hashes)
     ties = np.flatnonzero(~arrays.run_starts(hashes[order]))
     starts = starts[arrays.sorted_distinct(order[np.concatenate([ties - 1, ties])])]
 
-    owners = words.bounds.searchsorted(starts, "right") - 1
-    doc_ids, positions = runs.places["doc_id"][owners], runs.places["first"][owners] + starts - words.bounds[owners]
-    is_repeat = _later_copies(word_sequences(words.ids, starts, window), doc_ids, positions)
+    owners = bounds.searchsorted(starts, "right") - 1
+    doc_ids, positions = runs.places["doc_id"][owners], runs.places["first"][owners] + starts - bounds[owners]
+    is_repeat = _later_copies(word_sequences(ids, starts, window), doc_ids, positions)
     doc_ids, positions = doc_ids[is_repeat], positions[is_repeat]
     opening = np.flatnonzero(arrays.run_starts(doc_ids) | arrays.run_starts(positions - np.arange(len(positions))))
     return _as_batch(doc_ids[opening], positions[opening], np.diff(opening, append=len(positions)))

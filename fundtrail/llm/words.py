@@ -75,12 +75,16 @@ class Words:
         """Numbers that are equal exactly for equal words. They mean nothing outside these texts."""
         return self._numbered[0]
 
+    @property
+    def spellings(self) -> pa.Array:
+        """The distinct words, in the order of their `ids`."""
+        return self._numbered[1]
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        ids, distinct = self._numbered
-        spellings = distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[ids]
+        spellings = self.spellings.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
 
     def window_starts(self, size: int) -> np.ndarray:
         """The first word of every run of `size` words that lies within one text."""

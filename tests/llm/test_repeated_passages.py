@@ -42,7 +42,7 @@ def brute_force(docs: list[tuple], window: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "settings",
-    [{"window": 20}, {"window": 20, "probe_share": 1.0, "bucket_bytes": 20_000}, {"window": 2, "probe_share": 1e-9}],
+    [{"window": 20}, {"window": 20, "probe_share": 1.0, "bucket_bytes": 8_000}, {"window": 2, "probe_share": 1e-9}],
     ids=["standard", "spread hot minimisers", "overfull buckets"],
 )
 def test_odd_rows_match_brute_force(spark, settings):
