@@ -15,6 +15,7 @@ from fundtrail.operators.subtotals import count_rows, totals_by
 from fundtrail.schema import ACTION_DATE, AGENCY, AMOUNT, AWARD, OUTLAY, PROGRAM, RECIPIENT, STATE, YEAR
 
 TOP_RECIPIENTS = 20
+_RECIPIENT_COLUMNS = (RECIPIENT, "obligations", "deobligations", "net_obligations", "state", "unique_awards", "outlays")
 
 
 def unique_awards() -> Column:
@@ -71,17 +72,18 @@ def by_state(ledger: DataFrame) -> DataFrame:
 
 
 def by_recipient(ledger: DataFrame) -> DataFrame:
-    """Totals per recipient name, with the first state it was reported in."""
-    return (
-        ledger.where(F.isnotnull(RECIPIENT))
-        .groupBy(RECIPIENT)
-        .agg(
-            *money_flows(),
-            first_known(STATE, file_order()).alias("state"),
-            unique_awards(),
-            total(OUTLAY).alias("outlays"),
-        )
-    )
+    """Totals per recipient name, with the first state it was reported in.
+
+    An aggregate that picks a text sorts its input, so the state is picked from the distinct names and states.
+    """
+    named = ledger.where(F.isnotnull(RECIPIENT))
+    seen = named.groupBy(RECIPIENT, STATE).agg(F.min(file_order()).alias("place"))
+    states = seen.groupBy(RECIPIENT).agg(first_known(STATE, F.col("place")).alias("state"))
+    return _recipient_totals(named).join(states, RECIPIENT).select(*_RECIPIENT_COLUMNS)
+
+
+def _recipient_totals(ledger: DataFrame, *extra: Column) -> DataFrame:
+    return ledger.groupBy(RECIPIENT).agg(*money_flows(), *extra, unique_awards(), total(OUTLAY).alias("outlays"))
 
 
 def top_recipients(ledger: DataFrame, size: int = TOP_RECIPIENTS) -> DataFrame:
@@ -91,7 +93,8 @@ def top_recipients(ledger: DataFrame, size: int = TOP_RECIPIENTS) -> DataFrame:
     """
     nets = ledger.where(F.isnotnull(RECIPIENT)).groupBy(RECIPIENT).agg(total(AMOUNT).alias("net"))
     winners = F.broadcast(nets.orderBy(F.desc("net"), RECIPIENT).limit(size).select(RECIPIENT))
-    top = by_recipient(ledger.join(winners, RECIPIENT, "left_semi"))
+    state = first_known(STATE, file_order()).alias("state")
+    top = _recipient_totals(ledger.join(winners, RECIPIENT, "left_semi"), state)
     # At most `size` rows are left. Each starts with its name, which breaks the ties.
     ranked = F.sort_array(F.collect_list(F.struct(F.negative("net_obligations"), F.struct(*top.columns).alias("row"))))
     numbered = top.agg(ranked["row"].alias("rows")).select(F.posexplode("rows").alias("place", "row"))

@@ -81,6 +81,10 @@ def test_cohort_reports_are_two_hash_aggregations_over_one_scan(plans, name):
     assert not {"Sort", "SortAggregate", "Window"} & set(operators)
 
 
+def test_recipient_totals_sort_no_transactions(plans):
+    assert not re.search(r"\) Sort\w*\nInput .*\b(txn_seq|award_id_fain)#", plans["recipient_totals"])
+
+
 def test_what_all_requests_restrict_reaches_the_scan(spark, tmp_path):
     requests = [
         request(1, 2023, program_numbers=["10.868"], agencies=["Energy"]),
