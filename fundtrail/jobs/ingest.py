@@ -78,8 +78,10 @@ def load_extracts(files: DataFrame, requests: DataFrame, store: ExtractStore, se
     stamps = {"programs": F.lit(programs).cast("array<string>"), "run_no": F.lit(run_no)}
     inspected = materialize(inspect_files(arrivals).withColumns(stamps).select(*JOURNAL.names, "outline"))
     entries = inspected.drop("outline")
-    run = _Run(store, run_no, programs, _with_records(arrivals, inspected), journal=handled.unionByName(entries))
-    changed = collect_bounded(newest_requests(run.journal).where(F.col("last_run_no") == run_no), "fiscal years")
+    journal = handled.unionByName(entries)
+    lookups = partial(_with_records, arrivals, inspected), partial(_changed_years, journal, run_no)
+    filled_files, changed = run_side_by_side(store.spark, lookups)
+    run = _Run(store, run_no, programs, filled_files, journal)
 
     steps = [partial(run.store_years, kind, [year for year in changed if year.kind == kind]) for kind in KINDS]
     steps.append(partial(load_log.log_unreadable, entries, store))
@@ -91,6 +93,10 @@ def load_extracts(files: DataFrame, requests: DataFrame, store: ExtractStore, se
     return run_no
 
 
+def _changed_years(journal: DataFrame, run_no: int) -> list[Row]:
+    return collect_bounded(newest_requests(journal).where(F.col("last_run_no") == run_no), "fiscal years")
+
+
 def _of_requests(years: Sequence[Row]) -> Column:
     return F.col("request_id").isin([year.request_id for year in years])
 
