@@ -4,7 +4,7 @@ Files are unpacked on the executors, in parallel, and everything after the unpac
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
@@ -53,7 +53,11 @@ _PIECE = struct_of(
     }
 )
 
+# A task hands on what it has gathered on reaching any of these, so its memory does not follow its share of the files.
+_BATCH_BYTES = 7 * 2**18
+_BATCH_FILES = 512
 _BATCH_RECORDS = 8_192
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Fields = Mapping[str, str | Role]
@@ -67,7 +71,7 @@ def inspect_files(files: DataFrame, count_filled: bool = False) -> DataFrame:
     file gets an `outline`. Files are inspected where they are read, and only the findings are de-duplicated.
     """
     inspect = partial(_inspect_batches, schema=to_arrow_schema(INSPECTION), count_filled=count_filled)
-    findings = across_all_cores(files).mapInArrow(inspect, _in_place_of_content(files, INSPECTION))
+    findings = _map_in_batches(across_all_cores(files), inspect, _in_place_of_content(files, INSPECTION))
     files = findings.groupBy("file_id").agg(F.first(F.struct("*")).alias("found"), F.count("*").alias("deliveries"))
     return files.select("found.*", "deliveries")
 
@@ -81,11 +85,26 @@ def decode_records(files: DataFrame, fields: Fields) -> DataFrame:
     deliveries together.
     """
     cut = partial(_cut_batches, schema=to_arrow_schema(_PIECE))
-    pieces = files.mapInArrow(cut, _in_place_of_content(files, _PIECE)).repartition("file_id", "piece_no")
+    pieces = _map_in_batches(files, cut, _in_place_of_content(files, _PIECE)).repartition("file_id", "piece_no")
 
     picked = [f"{name}_column" for name, field in fields.items() if isinstance(field, Role)]
     record = struct_of({"record_no": LongType()} | dict.fromkeys(["member_name", *picked, *fields], StringType()))
-    return pieces.mapInArrow(partial(_decode_batches, fields=dict(fields)), _in_place_of_content(files, record))
+    return _map_in_batches(pieces, partial(_decode_batches, fields=dict(fields)), _in_place_of_content(files, record))
+
+
+def _map_in_batches(files: DataFrame, step: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """Run `step` over all files, a few at a time.
+
+    By default Spark sends a Python worker 64 MB at once, and the worker keeps that memory after its task. So unless the
+    session has chosen the size of Arrow batches, it is set here. It stays set, because the result is computed later.
+    """
+    conf = files.sparkSession.conf
+    conf.set(_BATCH_BYTES_SETTING, conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    return files.mapInArrow(lambda batches: step(_sliced(batches)), schema)
+
+
+def _sliced(batches: Batches) -> Batches:
+    return (batch.slice(start, _BATCH_FILES) for batch in batches for start in range(0, len(batch), _BATCH_FILES))
 
 
 def _carried(columns: list[str]) -> list[str]:
@@ -139,39 +158,45 @@ def _inspect(download: Download, count_filled: bool) -> dict:
 def _cut_batches(batches: Batches, schema: pa.Schema) -> Batches:
     """Pass the small files on whole, each as its own only piece, and cut the large ones."""
 
-    def as_batch(files: pa.RecordBatch, pieces: list[dict]) -> pa.RecordBatch:
-        return _side_by_side(files.select(_carried(files.schema.names)), pa.RecordBatch.from_pylist(pieces, schema))
+    def as_batch(carried: pa.RecordBatch, pieces: list[dict]) -> pa.RecordBatch:
+        return _side_by_side(carried, pa.RecordBatch.from_pylist(pieces, schema))
 
     for batch in batches:
-        small = {}
+        carried, small, byte_count = batch.select(_carried(batch.schema.names)), {}, 0
         for row, download in enumerate(_downloads(batch)):
             if not _is_large(download):
                 small[row] = dict(content=download.content(), records_before=0, piece_no=0)
+                byte_count += download.size
+                if byte_count >= _BATCH_BYTES:
+                    yield as_batch(carried.take(list(small)), list(small.values()))
+                    small, byte_count = {}, 0
                 continue
             known = batch["outline"][row].as_py() if "outline" in batch.schema.names else None
             outline = known and Outline(known["columns"], [Cut(**cut) for cut in known["cuts"]])
             with suppress(UnreadableFile):
                 for number, piece in enumerate(download.pieces(outline)):
-                    yield as_batch(batch.slice(row, 1), [dict(piece._asdict(), piece_no=number)])
+                    yield as_batch(carried.slice(row, 1), [dict(piece._asdict(), piece_no=number)])
         if small:
-            yield as_batch(batch.take(list(small)), list(small.values()))
+            yield as_batch(carried.take(list(small)), list(small.values()))
 
 
 def _decode_batches(batches: Batches, fields: Fields) -> Batches:
     """Decode each piece once. Every Arrow batch has a fixed cost, so it gathers the records of many small files."""
     seen = set()
     for batch in batches:
-        carried, parts, record_count = batch.drop_columns(_PIECE.names), [], 0
-        for row, piece in enumerate(batch.select(["file_id", *_PIECE.names]).to_pylist()):
-            if (key := (piece.pop("file_id"), piece.pop("piece_no"))) in seen:
+        carried, parts, record_count, byte_count = batch.drop_columns(_PIECE.names), [], 0, 0
+        for row, cells in enumerate(zip(*batch.select(["file_id", "piece_no", *Piece._fields]).columns)):
+            file_id, piece_no, *piece = (cell.as_py() for cell in cells)
+            if (file_id, piece_no) in seen:
                 continue
-            seen.add(key)
-            for part in _decode(row, Piece(**piece), fields):
+            seen.add((file_id, piece_no))
+            for part in _decode(row, Piece(*piece), fields):
                 parts.append(part)
                 record_count += len(part.numbers)
-            if record_count >= _BATCH_RECORDS:
+                byte_count += part.unpacked_bytes
+            if record_count >= _BATCH_RECORDS or byte_count >= _BATCH_BYTES:
                 yield _joined(carried, parts)
-                parts, record_count = [], 0
+                parts, record_count, byte_count = [], 0, 0
         if record_count:
             yield _joined(carried, parts)
 
@@ -183,6 +208,7 @@ class _Part(NamedTuple):
     numbers: np.ndarray
     shared: dict[str, str | None]
     fields: dict[str, pa.Array]
+    unpacked_bytes: int
 
 
 def _decode(row: int, piece: Piece, fields: Fields) -> Iterator[_Part]:
@@ -199,7 +225,7 @@ def _decode(row: int, piece: Piece, fields: Fields) -> Iterator[_Part]:
         size, found = len(block.records), block.columns(sources.values())
         absent = pa.nulls(size, pa.string())
         values = {name: found.get(column, absent) for name, column in sources.items()}
-        yield _Part(row, np.arange(next_number, next_number + size), shared, values)
+        yield _Part(row, np.arange(next_number, next_number + size), shared, values, len(block.span))
         next_number += size
 
 
