@@ -48,6 +48,14 @@ def test_a_year_of_many_files_is_loaded_and_profiled_in_small_batches(watched, t
     assert profile.select("list_name", "row_count", "total").collect() == [("profile", 4_000, 6_000.0)]
 
 
+def test_an_empty_year_of_many_files_is_explained_in_small_batches(watched, tmp_path):
+    files = [extract_file(number, 1, wordy_csv("10.001" if number % 4 else "10.002")) for number in range(400)]
+    folder = write_tables(tmp_path, extract_files=files + files[:50], download_requests=[request(1, 2023)])
+    codes = extracts.explain_load_filter(watched, folder).orderBy("code_rank")
+    found = codes.select("program_code", "record_count", "records_read", "rows_stored").collect()
+    assert found == [("10.001", 3_000, 4_000, 0), ("10.002", 1_000, 4_000, 0)]
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_rows_that_stand_for_much_more_text_are_decoded_in_small_batches(watched, tmp_path, packed):
     path = tmp_path / "extract"
