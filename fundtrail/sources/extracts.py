@@ -21,7 +21,7 @@ from fundtrail.scaling.parallel import across_all_cores
 from fundtrail.schema import struct_of
 from fundtrail.sources.archives import Cut, Download, Outline, Piece, UnreadableFile
 from fundtrail.sources.csv_blocks import Block
-from fundtrail.sources.payloads import payload_column
+from fundtrail.sources.payloads import in_chunks, payload_column, whole_files
 
 # A file that unpacks to more than this is cut into pieces, which the whole cluster decodes.
 MAX_UNCUT_BYTES = 4 * 2**20
@@ -71,7 +71,7 @@ def inspect_files(files: DataFrame, count_filled: bool = False) -> DataFrame:
     file gets an `outline`. Files are inspected where they are read, and only the findings are de-duplicated.
     """
     inspect = partial(_inspect_batches, schema=to_arrow_schema(INSPECTION), count_filled=count_filled)
-    findings = _map_in_batches(across_all_cores(files), inspect, _in_place_of_content(files, INSPECTION))
+    findings = _map_in_batches(in_chunks(across_all_cores(files)), inspect, _in_place_of_content(files, INSPECTION))
     files = findings.groupBy("file_id").agg(F.first(F.struct("*")).alias("found"), F.count("*").alias("deliveries"))
     return files.select("found.*", "deliveries")
 
@@ -85,7 +85,8 @@ def decode_records(files: DataFrame, fields: Fields) -> DataFrame:
     deliveries together.
     """
     cut = partial(_cut_batches, schema=to_arrow_schema(_PIECE))
-    pieces = _map_in_batches(files, cut, _in_place_of_content(files, _PIECE)).repartition("file_id", "piece_no")
+    pieces = _map_in_batches(in_chunks(files), cut, _in_place_of_content(files, _PIECE))
+    pieces = pieces.repartition("file_id", "piece_no")
 
     picked = [f"{name}_column" for name, field in fields.items() if isinstance(field, Role)]
     record = struct_of({"record_no": LongType()} | dict.fromkeys(["member_name", *picked, *fields], StringType()))
@@ -115,10 +116,6 @@ def _in_place_of_content(files: DataFrame, added: StructType) -> StructType:
     return StructType([files.schema[name] for name in _carried(files.columns)] + added.fields)
 
 
-def _downloads(batch: pa.RecordBatch) -> Iterator[Download]:
-    return (Download(payload.as_py()) for payload in batch[payload_column(batch.schema.names)])
-
-
 def _is_large(download: Download) -> bool:
     return max(download.size, download.unpacked_bytes) > MAX_UNCUT_BYTES
 
@@ -128,8 +125,8 @@ def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch
 
 
 def _inspect_batches(batches: Batches, schema: pa.Schema, count_filled: bool) -> Batches:
-    for batch in batches:
-        findings = [_inspect(download, count_filled) for download in _downloads(batch)]
+    for batch, payloads in whole_files(batches):
+        findings = [_inspect(Download(payload), count_filled) for payload in payloads]
         yield _side_by_side(batch.select(_carried(batch.schema.names)), pa.RecordBatch.from_pylist(findings, schema))
 
 
@@ -161,9 +158,9 @@ def _cut_batches(batches: Batches, schema: pa.Schema) -> Batches:
     def as_batch(carried: pa.RecordBatch, pieces: list[dict]) -> pa.RecordBatch:
         return _side_by_side(carried, pa.RecordBatch.from_pylist(pieces, schema))
 
-    for batch in batches:
+    for batch, payloads in whole_files(batches):
         carried, small, byte_count = batch.select(_carried(batch.schema.names)), {}, 0
-        for row, download in enumerate(_downloads(batch)):
+        for row, download in enumerate(map(Download, payloads)):
             if not _is_large(download):
                 small[row] = dict(content=download.content(), records_before=0, piece_no=0)
                 byte_count += download.size

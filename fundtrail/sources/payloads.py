@@ -1,18 +1,24 @@
 """The bytes of a file, which a table either holds in its column `content` or points to in its column `path`.
 
-A file with a path is streamed by the task that needs it, so it may have any size.
+A file with a path is streamed by the task that needs it, so it may have any size. One in a table cell can be sent to
+Python `in_chunks`, so that the worker does not have to hold it in memory either.
 """
 
 import io
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from tempfile import TemporaryFile
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Payload = bytes | str
+Payload = bytes | str | io.RawIOBase
+
+CHUNK_BYTES = 2**20
+_CHUNK_START, _ENDS_FILE = "_chunk_start", "_ends_file"
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,8 +37,71 @@ def listed(found: DataFrame) -> DataFrame:
     return found.select(name.alias("file_name"), F.col("modificationTime").alias("modified_at"), "path")
 
 
+def in_chunks(files: DataFrame) -> DataFrame:
+    """Spread each `content` over consecutive rows, for `whole_files`. No shuffle may come between the two."""
+    if payload_column(files.columns) == "path":
+        return files.withColumn(_ENDS_FILE, F.lit(True))
+    # An empty file keeps its row.
+    size, start = F.greatest(F.length("content"), F.lit(1)), F.col(_CHUNK_START)
+    starts = files.withColumn(_CHUNK_START, F.explode(F.sequence(F.lit(1), size, F.lit(CHUNK_BYTES))))
+    chunk = {"content": F.substring("content", start, CHUNK_BYTES), _ENDS_FILE: size - start < CHUNK_BYTES}
+    return starts.withColumns(chunk).drop(_CHUNK_START)
+
+
+def whole_files(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[Payload]]]:
+    """For each batch of `in_chunks`, the other columns and the payloads of the files that end in it, if any.
+
+    All payloads must be taken, in order. A file of several chunks is put together in a temporary file, which is gone
+    once the next payload is asked for.
+    """
+    spool = None
+
+    def payloads(cells: pa.Array, ends: pa.Array) -> Iterator[Payload]:
+        nonlocal spool
+        for cell, ends_file in zip(cells, ends.to_pylist()):
+            if ends_file and spool is None:
+                yield cell.as_py()
+                continue
+            spool = spool or TemporaryFile()
+            spool.write(cell.as_buffer())
+            if ends_file:
+                with spool:
+                    spool.flush()
+                    spool.seek(0)
+                    yield _SpooledFile(spool)
+                spool = None
+
+    for batch in chunks:
+        column, ends = payload_column(batch.schema.names), batch[_ENDS_FILE]
+        yield batch.drop_columns([column, _ENDS_FILE]).filter(ends), payloads(batch[column], ends)
+
+
 def open_payload(payload: Payload) -> BinaryIO:
-    return io.BytesIO(payload) if isinstance(payload, bytes) else io.BufferedReader(_StoredFile(payload), 2**20)
+    if isinstance(payload, bytes):
+        return io.BytesIO(payload)
+    return io.BufferedReader(payload if isinstance(payload, io.RawIOBase) else _StoredFile(payload), 2**20)
+
+
+class _SpooledFile(io.RawIOBase):
+    """A file on the task's own disk, whose failure must not pass for damage to the file."""
+
+    def __init__(self, file: BinaryIO):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageFailure("Cannot read a temporary file") from error
 
 
 class _StoredFile(io.RawIOBase):

@@ -1,5 +1,6 @@
 """Python workers hold a few files at a time, however many their task has. All files are made up."""
 
+import tracemalloc
 from collections.abc import Iterator
 
 import pytest
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from fundtrail.plans import extracts
 from fundtrail.schema import AMOUNT, DESCRIPTION, PROGRAM
+from fundtrail.sources import payloads
+from fundtrail.sources.archives import Download
 from fundtrail.sources.extracts import decode_records, inspect_files
 from tests.builders import csv_bytes, extract_file, frame, request, write_tables, zip_bytes
+from tests.compare import assert_same_rows
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_BATCH_BYTES = 3 * 2**20
@@ -56,6 +60,58 @@ def test_an_empty_year_of_many_files_is_explained_in_small_batches(watched, tmp_
     assert found == [("10.001", 3_000, 4_000, 0), ("10.002", 1_000, 4_000, 0)]
 
 
+def test_years_of_large_files_are_loaded_and_explained_in_small_batches(watched, tmp_path):
+    def large_csv(program: str) -> bytes:
+        return csv_bytes([PROGRAM, DESCRIPTION], *[[program, "x" * 10_000]] * 800)
+
+    files = [extract_file(1, 1, large_csv("10.868")), extract_file(2, 2, large_csv("10.001"))]
+    folder = write_tables(tmp_path, extract_files=files * 2, download_requests=[request(1, 2023), request(2, 2024)])
+    years = extracts.explain_load_filter(watched, folder).orderBy("request_id")
+    found = years.select("program_code", "record_count", "records_read", "rows_stored").collect()
+    assert found == [(None, None, 800, 800), ("10.001", 800, 800, 0)]
+
+
+def test_a_file_is_put_together_from_its_chunks_without_being_held_in_memory(spark):
+    content = csv_bytes(["text"], *[["x" * 1_000]] * 40_000)
+    chunks = payloads.in_chunks(spark.createDataFrame([(1, content)], "file_id int, content binary")).toArrow()
+    tracemalloc.start()
+    try:
+        batches = payloads.whole_files(chunks.to_batches(3))
+        (outline,) = [Download(payload).outline() for _, ended in batches for payload in ended]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(cut.records for cut in outline.cuts) == 40_000 and peak < len(content) / 4
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 4, 100])
+def test_where_chunks_and_batches_end_changes_no_finding_and_no_record(watched, monkeypatch, chunk_bytes):
+    text = csv_bytes(["x", "y"], *([number, 'é "a",\r\nb'] for number in range(30)))
+    archive = zip_bytes({"a.csv": text, "notes.txt": b"other", "b.csv": b"y\n1\n"})
+    # The damage is made up for the test.
+    damaged = [archive[:-30], archive[:50] + archive[60:], text + b'"open']
+    contents = [text, b"", b"x\n1", b"x\n12", b"x\n123", archive, *damaged, b"x"]
+    files = watched.createDataFrame(list(enumerate(contents)) * 3, "file_id int, content binary")
+
+    def results():
+        return inspect_files(files, count_filled=True).drop("problem"), decode_records(files, {"x": "x", "y": "y"})
+
+    whole = [rows.collect() for rows in results()]
+    monkeypatch.setattr(payloads, "CHUNK_BYTES", chunk_bytes)
+    watched.conf.set(BATCH_SETTING, "150")
+    for rows, expected in zip(results(), whole):
+        assert_same_rows(rows, expected)
+
+
+def test_a_temporary_file_that_cannot_be_read_is_not_taken_for_a_damaged_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(payloads, "TemporaryFile", lambda: open(tmp_path / "write_only", "wb"))
+    content = b"x\n" * payloads.CHUNK_BYTES
+    chunks = payloads.in_chunks(spark.createDataFrame([(1, content)], "file_id int, content binary")).toArrow()
+    ((_, ended),) = payloads.whole_files(chunks.combine_chunks().to_batches())
+    with pytest.raises(payloads.StorageFailure):
+        Download(next(ended))
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_rows_that_stand_for_much_more_text_are_decoded_in_small_batches(watched, tmp_path, packed):
     path = tmp_path / "extract"
